@@ -1,0 +1,39 @@
+"""Monotone curves and survival curves."""
+
+from collections.abc import Sequence
+
+from pyspark.ml.regression import (
+    AFTSurvivalRegression,
+    AFTSurvivalRegressionModel,
+    IsotonicRegression,
+    IsotonicRegressionModel,
+)
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallymill.learning.data import VECTOR, require_rows
+
+
+def fit_isotonic(points: DataFrame) -> IsotonicRegressionModel:
+    """The never-falling curve of ``label`` against ``feature`` with the least squared error.
+
+    Points with equal features are first merged into one weighted point, which gives the same fit and keeps a
+    frequent feature value from overloading the task that gets its range.
+    """
+    merged = require_rows(points).groupBy("feature").agg(F.avg("label").alias("label"), F.count("*").alias("weight"))
+    return IsotonicRegression(featuresCol="feature", weightCol="weight").fit(merged)
+
+
+def fit_survival(rows: DataFrame, lifetime: str, ended: str, quantiles: Sequence[float]) -> AFTSurvivalRegressionModel:
+    """A Weibull accelerated-failure-time model that adds ``prediction`` and ``quantiles``.
+
+    ``ended`` is 1 where the end of the lifetime was seen and 0 where it is only known to be later.
+    """
+    learner = AFTSurvivalRegression(
+        featuresCol=VECTOR,
+        labelCol=lifetime,
+        censorCol=ended,
+        quantileProbabilities=list(quantiles),
+        quantilesCol="quantiles",
+    )
+    return learner.fit(require_rows(rows))
