@@ -3,6 +3,7 @@
 import inspect
 from collections.abc import Callable
 from importlib import resources
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -17,17 +18,28 @@ from tallymill.streaming import jobs as streaming
 from tallymill.text import jobs as text
 from tallymill.vehicles import jobs as vehicles
 
-_LEARNING = (logistic, regression, trees, classifiers, unsupervised)
-_MODULES = (vehicles, ingest, text, graph, mining, recommend, features, *_LEARNING, evaluation, streaming)
+
+def public_functions(*modules: ModuleType) -> dict[str, Callable]:
+    """The public functions that the modules define themselves, in order."""
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in _MODULES
-    for name, function in vars(module).items()
-    if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    **public_functions(vehicles, ingest, text, graph, mining, recommend, features),
+    **public_functions(logistic, regression, trees, classifiers, unsupervised),
+    **public_functions(evaluation, streaming),
 }
 
 
+def summary_of(function: Callable) -> str:
+    return function.__doc__.splitlines()[0]
+
+
 def area_of(name: str) -> str:
     """The package that a job belongs to, such as 'vehicles'."""
     return JOBS[name].__module__.split(".")[1]

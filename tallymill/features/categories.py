@@ -39,12 +39,12 @@ class CategoryIndex:
 
     def encode(self, rows: DataFrame, column: str, name: str) -> DataFrame:
         """Add the number of ``column`` as ``name``; null for null and for values that were not learned."""
-        numbered = self._by_value.renamed({"value": column, "number": name}, [column]).join_to(rows, "left")
+        numbered = self._by_value.view([column], **{column: "value", name: "number"}).join_to(rows, "left")
         return numbered.withColumn(name, F.col(name).cast("int"))
 
     def decode(self, rows: DataFrame, column: str, name: str) -> DataFrame:
         """Add the value that the number in ``column`` stands for as ``name``."""
-        return self._by_value.renamed({"number": column, "value": name}, [column]).join_to(rows, "left")
+        return self._by_value.view([column], **{column: "number", name: "value"}).join_to(rows, "left")
 
 
 def one_hot(number: Column, categories: int) -> Column:

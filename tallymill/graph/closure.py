@@ -5,8 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.joins import skew_join
-from tallymill.plans.lineage import checkpoint_measuring
+from tallymill.operators.joins import LookupTable
 
 
 @dataclass(frozen=True)
@@ -28,11 +27,11 @@ def close_transitively(links: DataFrame) -> Closure:
     paths = links.select("source", "target").distinct().withColumn("hops", F.lit(1))
     while True:
         at_frontier = F.col("hops") == reach
-        paths, measured = checkpoint_measuring(paths, pairs=F.count("*"), frontier=F.count_if(at_frontier))
-        if not measured["frontier"]:
-            return Closure(paths, measured["pairs"])
-        frontier = paths.where(at_frontier).select("source", F.col("target").alias("via"))
-        onward = paths.select(F.col("source").alias("via"), "target", (F.col("hops") + reach).alias("hops"))
-        longer = skew_join(frontier, onward, ["via"]).drop("via")
-        paths = paths.unionByName(longer).groupBy("source", "target").agg(F.min("hops").alias("hops"))
+        known = LookupTable(paths, ["source"], frontier=F.count_if(at_frontier))
+        if not known.measured["frontier"]:
+            return Closure(known.rows, known.count)
+        frontier = known.rows.where(at_frontier).select("source", F.col("target").alias("via"))
+        extended = known.view(["via"], "target", "hops", via="source").expand(frontier)
+        longer = extended.select("source", "target", (F.col("hops") + reach).alias("hops"))
+        paths = known.rows.unionByName(longer).groupBy("source", "target").agg(F.min("hops").alias("hops"))
         reach *= 2

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.graph.links import propagate, with_shares
+from tallymill.graph.links import WeightedGraph
 from tallymill.learning.clustering import assign_to_nearest, fit_kmeans
-from tallymill.plans.lineage import checkpoint, checkpoint_measuring
+from tallymill.plans.lineage import checkpoint_measuring
 
 
 def affinities(links: DataFrame) -> DataFrame:
@@ -26,8 +26,10 @@ def cluster_pages(links: DataFrame, clusters: int = 2, iterations: int = 10) ->
     inside a well-connected group long before they do between groups, so k-means on them separates the groups.
     The embedding is scaled to a mean of 1, and clusters are numbered from its low end.
     """
-    shares, degrees = with_shares(checkpoint(affinities(links)), "target")
-    smoothed = propagate(shares, degrees.withColumnRenamed("degree", "value"), iterations)
+    graph, degree = WeightedGraph(affinities(links)), F.col("degree")
+    # On undirected edges, averaging values is the same as propagating value * degree and dividing at the end.
+    masses = graph.propagate(graph.degrees.select("page", (degree * degree).alias("value")), iterations)
+    smoothed = masses.join(graph.degrees, "page").select("page", (F.col("value") / degree).alias("value"))
     smoothed, measured = checkpoint_measuring(smoothed, mean=F.avg("value"))
     points = smoothed.select("page", F.array(F.col("value") / measured["mean"]).alias("features"))
     assigned = assign_to_nearest(points, sorted(fit_kmeans(points, clusters)))

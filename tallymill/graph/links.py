@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.generators import once
 from tallymill.functions.numbers import decimal_number
 from tallymill.functions.text import tokens
-from tallymill.operators.joins import HotKeys, LookupTable
+from tallymill.operators.joins import LookupTable
 from tallymill.plans.lineage import checkpoint
 
 STEPS_PER_CHECKPOINT = 10
@@ -27,33 +27,37 @@ def parse_links(lines: DataFrame) -> DataFrame:
     )
 
 
-def with_shares(edges: DataFrame, end: str) -> tuple[DataFrame, DataFrame]:
-    """Each edge's ``share`` of the total weight at its ``end``, and that total as ``page`` and ``degree``."""
-    degrees = LookupTable(edges.groupBy(end).agg(F.sum("weight").alias("degree")), [end])
-    shares = degrees.join_to(edges).select("source", "target", (F.col("weight") / F.col("degree")).alias("share"))
-    return shares, degrees.rows.withColumnRenamed(end, "page")
+class WeightedGraph:
+    """Distinct edges (``source``, ``target``, positive ``weight``), prepared for many steps of a random walk.
 
-
-def propagate(
-    edges: DataFrame, values: DataFrame, steps: int, update: Callable[[Column], Column] = lambda received: received
-) -> DataFrame:
-    """Pass each ``page``'s ``value`` along its edges, times their ``share``, ``steps`` times.
-
-    A page's next value is ``update`` of the sum it received; a page that received nothing has no value.
-    Sources with very many edges are split over several tasks, and sums for popular targets are combined before
-    the shuffle. Between two checkpoints all steps read the same shuffled copy of the edges.
+    ``degrees`` holds each ``page`` that has edges, with their total weight as ``degree``.
     """
-    if steps < 0:
-        raise ValueError(f"the number of iterations cannot be negative, got {steps}")
-    edges = checkpoint(edges.withColumnRenamed("source", "page"))
-    hot = HotKeys(edges, ["page"])
-    edges = hot.split(edges)
-    for step in range(1, steps + 1):
-        values = (
-            edges.join(hot.replicate(values), hot.join_columns)
-            .groupBy(F.col("target").alias("page"))
-            .agg(update(F.sum(F.col("value") * F.col("share"))).alias("value"))
-        )
-        if step % STEPS_PER_CHECKPOINT == 0 and step < steps:
-            values = checkpoint(values)
-    return values
+
+    def __init__(self, edges: DataFrame):
+        edges = checkpoint(edges.withColumnRenamed("source", "page"))
+        totals = edges.groupBy("page").agg(F.sum("weight").alias("degree"), F.count("*").alias("edges"))
+        sources = LookupTable(totals, ["page"], load="edges")
+        shares = sources.join_to(edges).select("page", "target", (F.col("weight") / F.col("degree")).alias("share"))
+        self.degrees = sources.rows.drop("edges")
+        self._hot = sources.hot_keys()
+        self._shares = checkpoint(self._hot.split(shares))
+
+    def propagate(self, values: DataFrame, steps: int, update: Callable[[Column], Column] | None = None) -> DataFrame:
+        """Let each ``page`` divide its ``value`` among its targets in proportion to the weights, ``steps`` times.
+
+        A page's next value is ``update`` of the sum it received; a page that received nothing has no value.
+        Sources with very many edges are split over several tasks, and sums for popular targets are combined
+        before the shuffle. Between two checkpoints all steps read the same shuffled copy of the edges.
+        """
+        if steps < 0:
+            raise ValueError(f"the number of iterations cannot be negative, got {steps}")
+        received = F.sum(F.col("value") * F.col("share"))
+        for step in range(1, steps + 1):
+            values = (
+                self._shares.join(self._hot.replicate(values).hint("merge"), self._hot.join_columns)
+                .groupBy(F.col("target").alias("page"))
+                .agg((update(received) if update else received).alias("value"))
+            )
+            if step % STEPS_PER_CHECKPOINT == 0 and step < steps:
+                values = checkpoint(values)
+        return values

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.graph.links import propagate, with_shares
-from tallymill.plans.lineage import checkpoint
+from tallymill.graph.links import WeightedGraph
 
 BASE_RANK = 0.15
 DAMPING = 0.85
@@ -16,8 +15,7 @@ def rank_pages(links: DataFrame, iterations: int = 10) -> DataFrame:
     Repeated links count once. Ranks are not normalised: a dead end keeps what it receives, and a page that
     receives nothing drops out.
     """
-    edges = checkpoint(links.select("source", "target").distinct()).withColumn("weight", F.lit(1))
-    shares, sources = with_shares(edges, "source")
-    start = sources.select("page", F.lit(1.0).alias("value"))
-    ranks = propagate(shares, start, iterations, lambda received: BASE_RANK + DAMPING * received)
+    graph = WeightedGraph(links.select("source", "target").distinct().withColumn("weight", F.lit(1)))
+    start = graph.degrees.select("page", F.lit(1.0).alias("value"))
+    ranks = graph.propagate(start, iterations, lambda received: BASE_RANK + DAMPING * received)
     return ranks.withColumnRenamed("value", "page_rank")

@@ -1,20 +1,22 @@
 """The typed inputs that several groups of jobs read from a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.vectors import is_complete
 from tallymill.ingest.points import DENSE_LAYOUTS, parse_dense_points, parse_sparse_points
 from tallymill.ingest.ratings import parse_ratings
-from tallymill.plans.parallelism import spread
+from tallymill.plans.parallelism import BYTES_PER_TASK, spread
 from tallymill.sources.tables import read_table
 
 FEATURE_COUNT = 10
 
 
-def read_layout(spark: SparkSession, data_dir: str, table: str, layout: str) -> DataFrame:
+def read_layout(
+    spark: SparkSession, data_dir: str, table: str, layout: str, bytes_per_task: int = BYTES_PER_TASK
+) -> DataFrame:
     """``line_no`` and ``line`` of one kind of file in a table that mixes several."""
-    return spread(read_table(spark, data_dir, table).where(F.col("layout") == layout).drop("layout"))
+    return spread(read_table(spark, data_dir, table).where(F.col("layout") == layout).drop("layout"), bytes_per_task)
 
 
 def read_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +36,12 @@ def read_sparse_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_complete_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled points whose ``features`` are exactly ``FEATURE_COUNT`` finite numbers."""
-    return spread(read_table(spark, data_dir, "labeled_points").where(is_complete(F.col("features"), FEATURE_COUNT)))
+    return read_table(spark, data_dir, "labeled_points").where(is_complete(F.col("features"), FEATURE_COUNT))
+
+
+def read_training_points(spark: SparkSession, data_dir: str, usable: Column) -> DataFrame:
+    """The complete points with a ``usable`` label, spread over the cores for a learner that makes many passes."""
+    return spread(read_complete_points(spark, data_dir).where(usable))
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:

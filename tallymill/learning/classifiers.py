@@ -47,7 +47,7 @@ class NaiveBayesModel(JsonModel):
         totals = F.array(*[F.sum(F.col("features")[position]) for position in range(width)])
         per_label = sorted(collect_at_most(rows.groupBy("label").agg(F.count("*"), totals), MAX_LABELS, "labels"))
         if not per_label:
-            raise NoTrainingRows("there are no usable rows to train on")
+            raise NoTrainingRows
         labels, lines, values = zip(*per_label)
         return cls(list(labels), _log_shares(lines, smoothing), [_log_shares(row, smoothing) for row in values])
 

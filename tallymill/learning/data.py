@@ -18,10 +18,13 @@ VECTOR = "vector"
 class NoTrainingRows(ValueError):
     """Raised instead of fitting a model to nothing."""
 
+    def __init__(self):
+        super().__init__("there are no usable rows to train on")
+
 
 def require_rows(rows: DataFrame) -> DataFrame:
     if rows.isEmpty():
-        raise NoTrainingRows("there are no usable rows to train on")
+        raise NoTrainingRows
     return rows
 
 

@@ -5,7 +5,7 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.ingest.inputs import read_complete_points, read_documents, read_sparse_points
+from tallymill.ingest.inputs import read_documents, read_sparse_points, read_training_points
 from tallymill.ingest.points import DEFAULT_SPARSE_WIDTH
 from tallymill.learning import text_models
 from tallymill.learning.classifiers import NaiveBayesModel, fit_perceptron
@@ -23,7 +23,7 @@ TEXT_TRIALS = "buckets int, penalty double, fold_aucs array<double>, mean_auc do
 @returns("point_id bigint, grade int, is_test boolean, prediction int, test_accuracy double")
 def perceptron_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grades predicted from the first four features by a small neural network, judged on 40% held-out rows."""
-    graded = read_complete_points(spark, data_dir).where(F.col("grade").isin(0, 1, 2))
+    graded = read_training_points(spark, data_dir, F.col("grade").isin(0, 1, 2))
     points = with_vector(with_holdout(graded, "point_id", 0.4), 4, F.slice("features", 1, 4))
     model = fit_perceptron(training_part(points), "grade", layers=[4, 5, 4, 3])
     predicted = model.transform(points).select("point_id", "grade", "is_test", "prediction")

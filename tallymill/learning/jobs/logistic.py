@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.vectors import literal_array, with_bias
-from tallymill.ingest.inputs import FEATURE_COUNT, read_complete_points, read_dense_points
+from tallymill.ingest.inputs import FEATURE_COUNT, read_dense_points, read_training_points
 from tallymill.ingest.points import DENSE_LAYOUTS
 from tallymill.learning import gradient_descent, logistic
 from tallymill.learning.data import held_out_part, positive_probability, training_part, with_holdout, with_vector
@@ -130,9 +130,9 @@ def _signed_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _clicks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_vector(read_complete_points(spark, data_dir).where(F.col("clicked").isin(0, 1)), FEATURE_COUNT)
+    return with_vector(read_training_points(spark, data_dir, F.col("clicked").isin(0, 1)), FEATURE_COUNT)
 
 
 def _grades(spark: SparkSession, data_dir: str) -> DataFrame:
-    graded = read_complete_points(spark, data_dir).where(F.col("grade").between(0, GRADES - 1))
+    graded = read_training_points(spark, data_dir, F.col("grade").between(0, GRADES - 1))
     return with_vector(graded, FEATURE_COUNT)

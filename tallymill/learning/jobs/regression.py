@@ -11,7 +11,7 @@ from tallymill.evaluation.regression import measure_errors
 from tallymill.functions.numbers import is_finite
 from tallymill.functions.sampling import DEFAULT_SEED, is_drawn
 from tallymill.functions.vectors import literal_array
-from tallymill.ingest.inputs import FEATURE_COUNT, read_complete_points, read_dense_points
+from tallymill.ingest.inputs import FEATURE_COUNT, read_complete_points, read_dense_points, read_training_points
 from tallymill.learning import curves
 from tallymill.learning.data import held_out_part, training_part, with_holdout, with_test_mean, with_vector
 from tallymill.learning.linear import LinearModel, LinearSetting, fit_linear, search_grid
@@ -49,6 +49,7 @@ def linear_least_squares(spark: SparkSession, data_dir: str, output_dir: str | N
     return _summarise(save_and_reload(model, output_folder(spark, output_dir) / "model"), points)
 
 
+@returns(TRIAL_SCHEMA)
 def regression_grid_search(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Twelve settings of a linear model, judged on a validation split.
 
@@ -85,7 +86,7 @@ def survival_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two quantiles of each row's lifetime, from a Weibull model of lifetimes that may be censored."""
     lifetime = F.col("lifetime")
     usable = is_finite(lifetime) & (lifetime > 0) & F.col("ended").isin(0, 1)
-    points = with_vector(read_complete_points(spark, data_dir).where(usable), FEATURE_COUNT)
+    points = with_vector(read_training_points(spark, data_dir, usable), FEATURE_COUNT)
     model = curves.fit_survival(points, "lifetime", "ended", quantiles=[0.3, 0.6])
     log.info("coefficients: %s; intercept: %s; scale: %s", model.coefficients, model.intercept, model.scale)
     quantiles = vector_to_array(F.col("quantiles"))

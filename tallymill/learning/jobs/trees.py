@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import is_finite
-from tallymill.ingest.inputs import FEATURE_COUNT, read_complete_points
+from tallymill.ingest.inputs import FEATURE_COUNT, read_training_points
 from tallymill.learning import trees
 from tallymill.learning.data import with_holdout, with_test_mean
 from tallymill.learning.results import returns
@@ -61,13 +61,13 @@ def boosted_regressor(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def _predict_clicks(spark: SparkSession, data_dir: str, output_dir: str | None, learner: Estimator) -> DataFrame:
-    points = read_complete_points(spark, data_dir).where(F.col("clicked").isin(0, 1))
+    points = read_training_points(spark, data_dir, F.col("clicked").isin(0, 1))
     predicted = _fit_and_predict(points, "clicked", learner, output_dir)
     return with_test_mean(predicted, F.col("prediction") != F.col("clicked"), "test_error")
 
 
 def _predict_amounts(spark: SparkSession, data_dir: str, output_dir: str | None, learner: Estimator) -> DataFrame:
-    points = read_complete_points(spark, data_dir).where(is_finite(F.col("amount")))
+    points = read_training_points(spark, data_dir, is_finite(F.col("amount")))
     predicted = _fit_and_predict(points, "amount", learner, output_dir)
     return with_test_mean(predicted, (F.col("prediction") - F.col("amount")) ** 2, "test_mse")
 

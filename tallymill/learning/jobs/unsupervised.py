@@ -16,6 +16,9 @@ CLUSTERED_POINTS = "line_no bigint, cluster_no int, centre array<double>, square
 TOPIC_TERMS = "topic_no int, term_no int, weight double"
 TOPIC_ROWS = "kind string, entity_id bigint, top_terms array<int>, term_weights array<double>"
 
+# Inferring a document's topics is a lot of work for a short line.
+TOPIC_BYTES_PER_TASK = 8 << 10
+
 
 @returns(CLUSTERED_POINTS)
 def kmeans_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +62,6 @@ def online_topic_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     layout = DENSE_LAYOUTS["counts"]
-    lines = read_layout(spark, data_dir, "point_lines", "counts")
+    lines = read_layout(spark, data_dir, "point_lines", "counts", TOPIC_BYTES_PER_TASK)
     whole_numbers_only = matches(F.col("line"), "[0-9]{1,9}+(?: [0-9]{1,9}+)*+")
     return with_vector(parse_dense_points(lines.where(whole_numbers_only), layout), layout.width)

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.vectors import dot
+from tallymill.learning.data import NoTrainingRows
 from tallymill.operators.moments import Moments, moments, moments_by_group
 from tallymill.sources.models import JsonModel
 
@@ -90,6 +91,8 @@ def solve(data: Moments, setting: LinearSetting) -> LinearModel:
 
     v is each weight times its feature's standard deviation, and s is the target's.
     """
+    if not data.count:
+        raise NoTrainingRows
     deviations = np.sqrt(np.diag(data.covariance))
     products = data.covariance if setting.with_intercept else data.covariance + np.outer(data.mean, data.mean)
     lasso = setting.penalty * setting.l1_share * deviations[:-1]

@@ -1,11 +1,12 @@
 """Frequent sequences of purchases, grown one product at a time over bitmaps (after Ayres et al., 2002).
 
 MLlib's PrefixSpan needs each shopper's whole history in one row, which a shared till account with a third of
-all baskets does not fit. Here a history is cut into blocks of baskets, and a block holds one bit mask per
-product. Each level joins the blocks with the position at which each pattern first ends for that shopper.
+all baskets does not fit. Here a history is cut into *blocks* of consecutive baskets, and a block holds one bit
+mask per frequent product. A *match* is a block, a pattern, and the mask of the baskets at which the pattern can
+end. An *opening* is a block, a pattern, and the mask of the baskets from which its next product may come.
 
-Inside this module a pattern is text with one space between products and two between baskets, which no product
-name can imitate.
+Nearly every shopper fits into one block, and then nothing but the patterns' counts is shuffled. Only longer
+histories need a join, to tell their later blocks where a pattern has already ended.
 """
 
 from functools import reduce
@@ -15,15 +16,16 @@ from pyspark.sql import functions as F
 
 from tallymill.mining.baskets import least_count
 from tallymill.operators.joins import HotKeys, LookupTable
-from tallymill.operators.ordering import with_rising_id
+from tallymill.operators.ordering import with_row_number
 from tallymill.plans.lineage import checkpoint
+from tallymill.plans.parallelism import shuffle_partitions
 
 # One bit per basket, leaving the sign bit of a bigint free.
 BLOCK_SIZE = 63
-SAME_BASKET, NEXT_BASKET = " ", "  "
+BLOCK = ("shopper_id", "start", "products", "masks")
 
-# Roughly how many patterns are tried on each product of a block; it only decides when a shopper counts as hot.
-TRIES_PER_PRODUCT = 100
+# A pattern is its parent pattern and one more product, which joins the last basket or starts a new one.
+STEP = ("parent", "product", "starts_basket")
 
 
 def mine_sequences(baskets: DataFrame, min_support: float, max_products: int) -> DataFrame:
@@ -36,93 +38,126 @@ def mine_sequences(baskets: DataFrame, min_support: float, max_products: int) ->
     if max_products < 1:
         raise ValueError(f"a pattern has at least one product, got a limit of {max_products}")
     usable = baskets.dropna(subset=["shopper_id", "bought_at"]).where(F.size("products") > 0)
-    ordered = with_rising_id(usable, ["shopper_id", "bought_at", "basket_id"], "position")
-    needed = least_count(min_support, ordered.select("shopper_id").distinct().count())
-
-    purchases = ordered.select("shopper_id", "position", F.explode("products").alias("pattern"))
-    matches = purchases.groupBy("shopper_id", "pattern").agg(F.lit(-1).alias("after"), F.min("position").alias("end"))
-    levels = [_frequent(matches, needed)]
-    blocks = checkpoint(_to_blocks(levels[0].join_to(purchases, "left_semi")))
-    hot = HotKeys(blocks, ["shopper_id"], load=F.size("masks") * TRIES_PER_PRODUCT)
+    ordered, _ = with_row_number(usable, ["shopper_id", "bought_at", "basket_id"], "position")
+    histories = ordered.groupBy("shopper_id").agg(F.min("position").alias("first"), F.count("*").alias("baskets"))
+    shoppers = LookupTable(histories, ["shopper_id"], load="baskets")
+    needed = least_count(min_support, shoppers.count)
+
+    purchases = shoppers.join_to(ordered).withColumn("pattern_text", F.explode("products"))
+    products = _frequent_products(purchases, needed)
+    blocks = checkpoint(_to_blocks(products.join_to(purchases)))
+    routes = [_ShortHistories(blocks.where(~F.col("is_long")))]
+    if (shoppers.measured["heaviest"] or 0) > BLOCK_SIZE:
+        routes.append(_LongHistories(blocks.where(F.col("is_long"))))
+
+    levels = [products]
     while levels[-1].count and len(levels) < max_products:
-        parents = levels[-1].join_to(matches, "left_semi")
-        matches = checkpoint(_extend(hot.split(blocks).join(hot.replicate(parents), hot.join_columns), levels[-1]))
-        levels.append(_frequent(matches, needed))
-
-    text = F.replace("pattern", F.lit(NEXT_BASKET), F.lit(" > ")).alias("pattern_text")
-    found = [level.rows.select(text, F.lit(size).alias("total_products"), "shoppers") for size, level in enumerate(levels, 1)]
+        steps = reduce(DataFrame.unionByName, [route.next_steps(levels[-1]) for route in routes])
+        levels.append(_frequent_patterns(steps, needed, levels[-1], products))
+    found = [
+        level.rows.select("pattern_text", F.lit(size).alias("total_products"), "shoppers")
+        for size, level in enumerate(levels, 1)
+    ]
     return reduce(DataFrame.unionByName, found)
 
 
-def _frequent(matches: DataFrame, needed: int) -> LookupTable:
-    counts = matches.groupBy("pattern").agg(F.count("*").alias("shoppers"))
-    return LookupTable(counts.where(F.col("shoppers") >= needed), ["pattern"])
+class _ShortHistories:
+    """Follows the patterns through shoppers whose history is one block."""
+
+    def __init__(self, blocks: DataFrame):
+        self._blocks = blocks.select(*BLOCK)
+        self._openings: DataFrame | None = None
+
+    def next_steps(self, patterns: LookupTable) -> DataFrame:
+        """One row per shopper and ``STEP`` that extends one of ``patterns``, the next level after the last call."""
+        self._openings = self._open(self._match(patterns)).where(F.col("open") != 0)
+        tried = self._openings.select("*", F.posexplode("products").alias("slot", "product"))
+        fits = F.col("open").bitwiseAND(F.col("masks")[F.col("slot")]) != 0
+        return self._once_per_shopper(tried.where(fits & (F.col("product") > F.col("above"))))
+
+    def _match(self, patterns: LookupTable) -> DataFrame:
+        if self._openings is None:
+            singles = self._blocks.select("*", F.posexplode("products").alias("slot", "product"))
+            return singles.withColumns({"pattern": F.col("product"), "mask": F.col("masks")[F.col("slot")]})
+        children = patterns.view(["parent", "starts_basket"], "pattern", *STEP).join_to(self._openings)
+        holding = F.get("masks", (F.array_position("products", F.col("product")) - 1).cast("int"))
+        return children.withColumn("mask", F.col("open").bitwiseAND(holding)).where(F.col("mask") != 0)
+
+    def _open(self, matches: DataFrame) -> DataFrame:
+        both = F.array(F.struct(*_in_same_basket()), F.struct(*_in_later_basket(_first_end())))
+        return matches.select(*BLOCK, F.inline(both))
+
+    def _once_per_shopper(self, steps: DataFrame) -> DataFrame:
+        return steps.select(*STEP)
+
+
+class _LongHistories(_ShortHistories):
+    """Follows the patterns through shoppers with several blocks, which may lie in different tasks."""
+
+    def __init__(self, blocks: DataFrame):
+        super().__init__(blocks)
+        self._hot = HotKeys.find(self._blocks, ["shopper_id"], load=F.size("masks") * BLOCK_SIZE)
+
+    def _open(self, matches: DataFrame) -> DataFrame:
+        ends = checkpoint(matches.groupBy("shopper_id", "pattern").agg(F.min(_first_end()).alias("end")))
+        later = self._hot.join(self._blocks, ends).select(*BLOCK, *_in_later_basket(F.col("end")))
+        return matches.select(*BLOCK, *_in_same_basket()).unionByName(later)
+
+    def _once_per_shopper(self, steps: DataFrame) -> DataFrame:
+        return steps.select("shopper_id", *STEP).distinct().drop("shopper_id")
+
+
+def _frequent_products(purchases: DataFrame, needed: int) -> LookupTable:
+    """The patterns of one product. Their ids rise with the name, and serve as the products' ids too."""
+    counts = purchases.groupBy("pattern_text").agg(F.count_distinct("shopper_id").alias("shoppers"))
+    frequent = counts.where(F.col("shoppers") >= needed).orderBy("pattern_text")
+    return LookupTable(frequent.withColumn("pattern", F.monotonically_increasing_id()), ["pattern_text"])
+
+
+def _frequent_patterns(steps: DataFrame, needed: int, parents: LookupTable, products: LookupTable) -> LookupTable:
+    frequent = steps.groupBy(*STEP).agg(F.count("*").alias("shoppers")).where(F.col("shoppers") >= needed)
+    frequent = parents.view(["parent"], parent="pattern", parent_text="pattern_text").join_to(frequent)
+    frequent = products.view(["product"], product="pattern", product_text="pattern_text").join_to(frequent)
+    text = F.concat("parent_text", F.when(F.col("starts_basket"), " > ").otherwise(" "), "product_text")
+    named = frequent.select(*STEP, "shoppers", text.alias("pattern_text"))
+    return LookupTable(named.withColumn("pattern", F.monotonically_increasing_id()), ["pattern"])
 
 
 def _to_blocks(purchases: DataFrame) -> DataFrame:
-    """Per shopper and block ``start``: for each product, a bit for every basket of the block that holds it."""
-    bit = F.col("position") % BLOCK_SIZE
+    place = F.col("position") - F.col("first")
+    bit = place % BLOCK_SIZE
+    is_long = F.col("baskets") > BLOCK_SIZE
+    block = ["shopper_id", "start", "is_long"]
     return (
-        purchases.groupBy("shopper_id", (F.col("position") - bit).alias("start"), "pattern")
-        .agg(F.bit_or(_shifted(1, bit)).alias("mask"))
-        .groupBy("shopper_id", "start")
-        .agg(F.map_from_entries(F.collect_list(F.struct("pattern", "mask"))).alias("masks"))
-        .select("shopper_id", "start", F.map_keys("masks").alias("products"), F.map_values("masks").alias("masks"))
+        purchases.withColumns({"start": place - bit, "is_long": is_long, "mask": _shifted(1, bit)})
+        # A fixed number of partitions, because a block is little data but much work.
+        .repartition(shuffle_partitions(purchases.sparkSession), "shopper_id", "start")
+        .groupBy(*block, "pattern")
+        .agg(F.bit_or("mask").alias("mask"))
+        .groupBy(*block)
+        .agg(F.collect_list(F.struct("pattern", "mask")).alias("held"))
+        .select(*block, F.col("held.pattern").alias("products"), F.col("held.mask").alias("masks"))
     )
 
 
-def _extend(tries: DataFrame, frequent: LookupTable) -> DataFrame:
-    """Where each pattern that is one product longer first ends, per shopper.
+def _in_same_basket() -> list[Column]:
+    """A set lists its products in ascending order, so only a greater one can join it."""
+    return _opening(False, F.col("mask"), above=F.col("product"))
 
-    A row of ``tries`` is a block and a frequent pattern whose last set is first found at ``end``, having been
-    searched for behind ``after``. The new product either joins that set or starts a new one behind ``end``.
-    """
-    last_set = F.split(F.substring_index("pattern", NEXT_BASKET, -1), SAME_BASKET)
-    holding_last_set = F.aggregate(last_set, _behind("after"), lambda mask, product: mask.bitwiseAND(_mask_of(product)))
-    steps = F.array(
-        _step(SAME_BASKET, F.col("after"), holding_last_set, F.substring_index("pattern", SAME_BASKET, -1)),
-        _step(NEXT_BASKET, F.col("end"), _behind("end"), F.lit("")),
-    )
-    found = F.col("open").bitwiseAND(F.col("masks")[F.col("slot")])
-    lowest_bit = F.bit_count(F.bitwise_not(found).bitwiseAND(found - 1))
-    longer = (
-        tries.select("shopper_id", "start", "products", "masks", F.inline(steps))
-        .select("*", F.posexplode("products").alias("slot", "product"))
-        .where((found != 0) & (F.col("product") > F.col("above")))
-        .select(
-            "shopper_id",
-            F.concat("stem", "product").alias("longer"),
-            F.concat("tail", "product").alias("pattern"),
-            "after",
-            (F.col("start") + lowest_bit).alias("end"),
-        )
-    )
-    # A pattern can be frequent only if it is still frequent without its first product.
-    promising = frequent.join_to(longer, "left_semi")
-    return promising.groupBy("shopper_id", F.col("longer").alias("pattern"), "after").agg(F.min("end").alias("end"))
-
-
-def _step(joint: str, after: Column, open_baskets: Column, above: Column) -> Column:
-    """One way to extend a pattern: by a product that sorts ``above`` and lies in one of the ``open_baskets``."""
-    stem = F.concat("pattern", F.lit(joint))
-    tail = F.ltrim(F.substr(stem, F.instr(stem, SAME_BASKET)))
-    return F.struct(
-        stem.alias("stem"),
-        tail.alias("tail"),
-        after.cast("bigint").alias("after"),
-        open_baskets.alias("open"),
-        above.alias("above"),
-    )
+
+def _in_later_basket(end: Column) -> list[Column]:
+    skipped = F.least(F.greatest(end + 1 - F.col("start"), F.lit(0)), F.lit(BLOCK_SIZE))
+    return _opening(True, _shifted(-1, skipped), above=F.lit(-1).cast("bigint"))
 
 
-def _mask_of(product: Column) -> Column:
-    return F.zeroifnull(F.get("masks", (F.array_position("products", product) - 1).cast("int")))
+def _opening(starts_basket: bool, baskets: Column, above: Column) -> list[Column]:
+    columns = {"parent": F.col("pattern"), "starts_basket": F.lit(starts_basket), "open": baskets, "above": above}
+    return [value.alias(name) for name, value in columns.items()]
 
 
-def _behind(position: str) -> Column:
-    """The bits of a block's baskets that come later than ``position``."""
-    skipped = F.col(position) + 1 - F.col("start")
-    return _shifted(-1, F.least(F.greatest(skipped, F.lit(0)), F.lit(BLOCK_SIZE)))
+def _first_end() -> Column:
+    mask = F.col("mask")
+    return F.col("start") + F.bit_count(F.bitwise_not(mask).bitwiseAND(mask - 1))
 
 
 def _shifted(bits: int, places: Column) -> Column:

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import copy
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
@@ -19,6 +19,8 @@ from tallymill.settings import BROADCAST_BYTES, ROWS_PER_LANE
 # at most one part in this number of the rows, and is joined unsplit.
 MAX_HOT_KEYS = 100_000
 
+_ADAPTIVE_SKEW_SETTINGS = ("enabled", "skewJoin.enabled", "forceOptimizeSkewedJoin")
+
 
 class LookupTable:
     """The lighter side of a join, computed once and measured.
@@ -26,24 +28,54 @@ class LookupTable:
     It is broadcast if it proved small. Otherwise it is joined by shuffle, with the other side's hot keys split.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        self.keys = list(keys)
-        row_bytes = _size_in_bytes(F.struct(*rows.columns), rows.schema)
-        self.rows, measured = checkpoint_measuring(rows, count=F.count("*"), size=F.sum(row_bytes))
-        self.count: int = measured["count"]
-        self.is_small: bool = (measured["size"] or 0) <= BROADCAST_BYTES.get(rows.sparkSession)
+    def __init__(self, rows: DataFrame, keys: Sequence[str], load: str | None = None, **measures: Column):
+        """``load`` names a column that says how many rows the other side has for a key, if the table knows that.
+
+        Further ``measures`` are aggregates to evaluate along the way, into ``measured``.
+        """
+        self.keys, self._load = list(keys), load
+        self.rows, self.measured = checkpoint_measuring(
+            rows,
+            count=F.count("*"),
+            size=F.sum(_size_in_bytes(F.struct(*rows.columns), rows.schema)),
+            heaviest=F.max(load or F.lit(0)),
+            **measures,
+        )
+        self.count: int = self.measured["count"]
+        self.is_small: bool = (self.measured["size"] or 0) <= BROADCAST_BYTES.get(rows.sparkSession)
 
-    def renamed(self, columns: Mapping[str, str], keys: Sequence[str]) -> LookupTable:
-        """The same stored rows under other column names, joined on ``keys``."""
+    def view(self, keys: Sequence[str], *kept: str, **renamed: str) -> LookupTable:
+        """The same stored rows joined on ``keys``, with the ``kept`` columns and those given as new_name=old_name."""
         view = copy.copy(self)
-        view.rows, view.keys = self.rows.toDF(*[columns.get(name, name) for name in self.rows.columns]), list(keys)
+        view.rows = self.rows.select(*kept, *[F.col(old).alias(new) for new, old in renamed.items()])
+        view.keys, view._load = list(keys), None
         return view
 
     def join_to(self, facts: DataFrame, how: str = "inner") -> DataFrame:
-        """``facts`` joined to this table; ``how`` is inner, left, left_semi or left_anti."""
+        """``facts`` joined to this table, which has few rows per key; ``how`` is inner or one of the left joins.
+
+        Rows that are equal in every column cannot be told apart to split them, so ``facts`` should carry an id or
+        be aggregated first.
+        """
         if self.is_small:
             return facts.join(F.broadcast(self.rows), self.keys, how)
-        return skew_join(facts, self.rows, self.keys, how)
+        if self._load:
+            return self.hot_keys().join(facts, self.rows, how)
+        if _splits_skewed_partitions(facts.sparkSession):
+            return facts.join(self.rows.hint("merge"), self.keys, how)
+        return HotKeys.find(facts, self.keys).join(facts, self.rows, how)
+
+    def expand(self, facts: DataFrame) -> DataFrame:
+        """The inner join for a table with many rows per key, balanced by how many rows each key will produce."""
+        if self.is_small:
+            return self.join_to(facts.repartition(shuffle_partitions(facts.sparkSession), *facts.columns))
+        return HotKeys.of_join(facts, self.rows, self.keys).join(facts, self.rows)
+
+    def hot_keys(self) -> HotKeys:
+        """The hot keys according to the ``load`` column, without a look at the other side."""
+        if (self.measured["heaviest"] or 0) <= ROWS_PER_LANE.get(self.rows.sparkSession):
+            return HotKeys(self.keys)
+        return HotKeys.find(self.rows, self.keys, F.col(self._load))
 
 
 class HotKeys:
@@ -54,22 +86,38 @@ class HotKeys:
     collision only splits a key that did not need it.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], load: Column | None = None):
+    def __init__(self, keys: Sequence[str], key_hash: Column | None = None, lanes: DataFrame | None = None):
+        self._key_hash, self._lanes = key_hash, lanes
+        self.join_columns = list(keys) if lanes is None else [*keys, "_lane"]
+
+    @classmethod
+    def find(cls, rows: DataFrame, keys: Sequence[str], load: Column | None = None) -> HotKeys:
         """``load`` is the work that each row stands for; 1 by default."""
         spark = rows.sparkSession
-        self._key_hash = F.xxhash64(*keys)
-        lanes = F.ceil(F.sum(F.lit(1) if load is None else load) / ROWS_PER_LANE.get(spark))
+        # Equal values of different types hash differently, so another table's keys are cast to these types.
+        key_hash = F.xxhash64(*[F.col(key).try_cast(dict(rows.dtypes)[key]) for key in keys])
         hot = (
-            rows.groupBy(self._key_hash.alias("_hot_hash"))
-            .agg(lanes.alias("_lanes"))
+            rows.groupBy(key_hash.alias("_hot_hash"))
+            .agg(F.ceil(F.sum(F.lit(1) if load is None else load) / ROWS_PER_LANE.get(spark)).alias("_lanes"))
             .where(F.col("_lanes") > 1)
             .orderBy(F.desc("_lanes"), "_hot_hash")
             .limit(MAX_HOT_KEYS)
             .withColumn("_lanes", F.least("_lanes", F.lit(4 * shuffle_partitions(spark))))
         )
-        self._hot, measured = checkpoint_measuring(hot, count=F.count("*"))
-        self.count: int = measured["count"]
-        self.join_columns = [*keys, "_lane"] if self.count else list(keys)
+        lanes, measured = checkpoint_measuring(hot, count=F.count("*"))
+        return cls(keys, key_hash, lanes) if measured["count"] else cls(keys)
+
+    @classmethod
+    def of_join(cls, facts: DataFrame, other: DataFrame, keys: Sequence[str]) -> HotKeys:
+        """The keys for which joining the two tables produces too many rows."""
+        sizes = facts.groupBy(*keys).count().join(other.groupBy(*keys).agg(F.count("*").alias("partners")), list(keys))
+        return cls.find(sizes, keys, F.col("count").cast("double") * F.col("partners"))
+
+    def join(self, facts: DataFrame, other: DataFrame, how: str = "inner") -> DataFrame:
+        """Join by shuffle, with the hot keys of ``facts`` spread over their lanes."""
+        if how not in ("inner", "left", "left_semi", "left_anti"):
+            raise ValueError(f"a {how} join would return the replicated rows more than once")
+        return self.split(facts).join(self.replicate(other).hint("merge"), self.join_columns, how).drop("_lane")
 
     def split(self, rows: DataFrame) -> DataFrame:
         """Give each row one lane. It follows from the row's content, so a retried task chooses the same."""
@@ -80,21 +128,15 @@ class HotKeys:
         return self._with_lane(rows, F.explode(F.sequence(F.lit(0), F.col("_lanes") - 1)))
 
     def _with_lane(self, rows: DataFrame, lane: Column) -> DataFrame:
-        if not self.count:
+        if self._lanes is None:
             return rows
-        marked = rows.join(F.broadcast(self._hot), self._key_hash == F.col("_hot_hash"), "left")
+        marked = rows.join(F.broadcast(self._lanes), self._key_hash == F.col("_hot_hash"), "left")
         return marked.fillna({"_lanes": 1}).select(*rows.columns, lane.alias("_lane"))
 
 
-def skew_join(facts: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join by shuffle, spreading each hot key of ``facts`` over several tasks.
-
-    Rows that are equal in every column share a lane, so ``facts`` should carry an id or be aggregated first.
-    """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a {how} join would return the replicated rows more than once")
-    hot = HotKeys(facts, keys)
-    return hot.split(facts).join(hot.replicate(other).hint("merge"), hot.join_columns, how).drop("_lane")
+def _splits_skewed_partitions(spark: SparkSession) -> bool:
+    """Whether adaptive execution is set to split every skewed join, which needs no extra pass to find hot keys."""
+    return all(spark.conf.get(f"spark.sql.adaptive.{name}") == "true" for name in _ADAPTIVE_SKEW_SETTINGS)
 
 
 def _size_in_bytes(value: Column, kind: DataType) -> Column:

@@ -32,11 +32,6 @@ def top_rows_per_group(rows: DataFrame, groups: Sequence[str], order: Order, cou
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
-def with_rising_id(rows: DataFrame, order: Order, name: str) -> DataFrame:
-    """Add a unique bigint that rises in ``order``, consecutively except for a jump between sorted ranges."""
-    return checkpoint(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
-
-
 def with_row_number(rows: DataFrame, order: Order, name: str, first: int = 0) -> tuple[DataFrame, int]:
     """Number the rows in ``order`` without gaps. Also returns how many there are."""
     marks = {"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()}
@@ -59,7 +54,8 @@ def with_row_number_per_group(
 ) -> DataFrame:
     """Number the rows of each non-null group in ``order``. A hot group is spread over as many tasks as it needs."""
     numbered, _ = with_row_number(rows, [*groups, *order], name)
-    starts = LookupTable(numbered.groupBy(*groups).agg(F.min(name).alias("_start")), groups)
+    spans = numbered.groupBy(*groups).agg(F.min(name).alias("_start"), F.count("*").alias("_rows"))
+    starts = LookupTable(spans, groups, load="_rows")
     return starts.join_to(numbered).select(*rows.columns, (F.col(name) - F.col("_start") + first).alias(name))
 
 

@@ -12,6 +12,7 @@ from tallymill.paths import Location
 Result = TypeVar("Result")
 
 SPLIT_BYTES = 128 << 20
+BYTES_PER_TASK = 256 << 10
 MAX_CONCURRENT_ACTIONS = 8
 
 
@@ -19,7 +20,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(rows: DataFrame, bytes_per_task: int = 512 << 10) -> DataFrame:
+def spread(rows: DataFrame, bytes_per_task: int = BYTES_PER_TASK) -> DataFrame:
     """Deal the rows of a few small files out to more tasks, ahead of work that is heavy per byte.
 
     Inputs that split into enough tasks by themselves are returned unchanged, so large scans are never shuffled.

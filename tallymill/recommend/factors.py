@@ -18,10 +18,12 @@ from tallymill.paths import Location
 from tallymill.plans.bounded import small_frame
 from tallymill.plans.parallelism import run_together
 from tallymill.plans.workspace import shared_folder
+from tallymill.recommend.skewed_als import fit_from_partial_sums
+from tallymill.settings import RATINGS_PER_TASK
 from tallymill.sources.text_files import write_lines
 
 SIDES = ("user", "item")
-RATINGS_PER_BLOCK = 2_000_000
+MIN_RATINGS_PER_TASK = 25_000
 
 
 @dataclass(frozen=True)
@@ -79,16 +81,26 @@ def fit_factors(
     implicit: bool = False,
     seed: int = DEFAULT_SEED,
 ) -> FactorModel:
-    """Fit ``rank`` factors per user and item."""
+    """Fit ``rank`` factors per user and item to ``rating``, repeats included.
+
+    As ``implicit`` feedback, a pair with positive ratings is preferred, with a confidence of 1 plus their sum, and
+    every other pair is not, with confidence 1. MLlib does the work unless one id has too many ratings for it.
+    """
+    if iterations < 1:
+        raise ValueError(f"at least one iteration is needed, got {iterations}")
     spark = ratings.sparkSession
     shared_folder(spark)
     if implicit:
         ratings = ratings.groupBy("user_id", "item_id").agg(F.sum(F.greatest("rating", F.lit(0.0))).alias("rating"))
-    size = ratings.count()
-    if not size:
+    per_id = ratings.select(F.posexplode(F.array("user_id", "item_id"))).groupBy("pos", "col").count()
+    mentions, heaviest = per_id.agg(F.sum("count"), F.max("count")).first()
+    if not mentions:
         nothing = small_frame(spark, [], "id bigint, factors array<double>")
         return FactorModel.of(nothing, nothing)
-    blocks = max(min(spark.sparkContext.defaultParallelism, math.ceil(size / 25_000)), size // RATINGS_PER_BLOCK)
+    size, limit = mentions // 2, RATINGS_PER_TASK.get(spark)
+    if heaviest > limit:
+        return FactorModel(*fit_from_partial_sums(ratings, rank, iterations, regularisation, implicit, seed))
+    blocks = math.ceil(max(min(spark.sparkContext.defaultParallelism, size / MIN_RATINGS_PER_TASK), size / limit))
     model = ALS(
         userCol="user_id",
         itemCol="item_id",

@@ -10,7 +10,7 @@ without also sharing an ordinary account, in which case they were counted direct
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.joins import HotKeys, LookupTable
+from tallymill.operators.joins import LookupTable
 from tallymill.operators.ordering import top_rows_per_group
 from tallymill.plans.lineage import checkpoint
 from tallymill.recommend.interest import TIE_DECIMALS
@@ -33,7 +33,7 @@ def most_similar_goods(seen: DataFrame, count: int, ordinary_history: int = ORDI
     if heavy.count:
         pairs = _add_heavy_accounts(pairs, heavy.join_to(seen, "left_semi"), audiences, count)
 
-    other_audiences = audiences.renamed({"goods_id": "other_id", "accounts": "other_accounts"}, ["other_id"])
+    other_audiences = audiences.view(["other_id"], other_id="goods_id", other_accounts="accounts")
     scored = other_audiences.join_to(audiences.join_to(pairs)).withColumn("similarity", _cosine("shared_accounts"))
     best = top_rows_per_group(scored, ["goods_id"], _best_first("shared_accounts"), count)
     return best.select("goods_id", "other_id", "place", "shared_accounts", "similarity")
@@ -58,7 +58,7 @@ def _add_heavy_accounts(pairs: DataFrame, heavy_seen: DataFrame, audiences: Look
     described = audiences.join_to(heavy_seen.groupBy("goods_id").agg(*fingerprint))
     profile = F.struct("accounts", "low", "high").alias("profile")
     profiles = LookupTable(described.select("goods_id", profile), ["goods_id"])
-    other_profiles = profiles.renamed({"goods_id": "other_id", "profile": "other_profile"}, ["other_id"])
+    other_profiles = profiles.view(["other_id"], other_id="goods_id", other_profile="profile")
     overlaps = LookupTable(_profile_overlaps(profiles.join_to(heavy_seen)), ["profile", "other_profile"])
 
     counted = overlaps.join_to(other_profiles.join_to(profiles.join_to(pairs, "left"), "left"), "left").select(
@@ -82,10 +82,8 @@ def _add_heavy_accounts(pairs: DataFrame, heavy_seen: DataFrame, audiences: Look
 
 def _profile_overlaps(heavy_seen: DataFrame) -> DataFrame:
     """How many heavy accounts two profiles share. An account with many profiles is split over tasks."""
-    touched = checkpoint(heavy_seen.select("account_id", "profile").distinct())
-    hot = HotKeys(touched.groupBy("account_id").count(), ["account_id"], load=F.col("count") ** 2)
-    others = hot.replicate(touched.withColumnRenamed("profile", "other_profile"))
-    meetings = hot.split(touched).join(others.hint("merge"), hot.join_columns)
+    touched = LookupTable(heavy_seen.select("account_id", "profile").distinct(), ["account_id"])
+    meetings = touched.view(["account_id"], "account_id", other_profile="profile").expand(touched.rows)
     return meetings.groupBy("profile", "other_profile").agg(F.count("*").alias("overlap"))
 
 

@@ -1,0 +1,105 @@
+"""Alternating least squares for ratings in which some user or item has more of them than one task can hold.
+
+MLlib keeps all ratings of an id in one task. But the normal equations of an id are a sum over its ratings, so
+here every task sums those it happens to hold, and only these partial sums meet to be solved. The objective is
+MLlib's, including its scaling of the penalty by each id's number of ratings.
+"""
+
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import groupby, islice
+from operator import itemgetter
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallymill.functions.sampling import uniform_draw
+from tallymill.operators.joins import LookupTable
+from tallymill.operators.moments import moments
+from tallymill.plans.arrays import as_lists, as_matrix
+from tallymill.plans.lineage import checkpoint
+from tallymill.plans.shipping import ship_with_tasks
+
+IDS_PER_BATCH = 500
+
+# An id with a flat vector: its partial equations, or its factors.
+Entry = tuple[int, np.ndarray]
+ENTRY_SCHEMA = "id bigint, numbers array<double>"
+
+ship_with_tasks(__name__)
+
+
+def fit_from_partial_sums(
+    ratings: DataFrame, rank: int, iterations: int, regularisation: float, implicit: bool, seed: int
+) -> tuple[LookupTable, LookupTable]:
+    """The tables of user and item factors. For ``implicit`` feedback a pair must come only once."""
+    count, total = F.count("*").cast("double"), F.sum("rating")
+    preferred = (total > 0).cast("double")
+    terms = F.array(total, preferred * (1 + total), preferred) if implicit else F.array(count, total, count)
+    pairs = ratings.groupBy("user_id", "item_id").agg(terms.alias("terms"))
+    pairs = checkpoint(pairs.repartitionByRange("user_id", "item_id"))
+
+    start = F.array(*[uniform_draw("user_id", seed + position) / rank**0.5 for position in range(rank)])
+    users = LookupTable(pairs.select("user_id").distinct().withColumn("user_factors", start), ["user_id"])
+    for _ in range(iterations):
+        items = _solve_side(pairs, users, "item", rank, regularisation, implicit)
+        users = _solve_side(pairs, items, "user", rank, regularisation, implicit)
+    return users, items
+
+
+def _solve_side(
+    pairs: DataFrame, fixed: LookupTable, side: str, rank: int, regularisation: float, implicit: bool
+) -> LookupTable:
+    key, partners = f"{side}_id", fixed.rows.columns[1]
+    unrated = np.zeros((rank, rank))
+    if implicit:
+        summary = moments(fixed.rows, F.col(partners), rank)
+        unrated = summary.count * (summary.covariance + np.outer(summary.mean, summary.mean))
+    solved = (
+        fixed.join_to(pairs)
+        .select(key, "terms", partners)
+        .sortWithinPartitions(key)
+        .mapInArrow(_partial_equations, ENTRY_SCHEMA)
+        .repartition("id")
+        .sortWithinPartitions("id")
+        .mapInArrow(partial(_solve, unrated, regularisation), ENTRY_SCHEMA)
+    )
+    return LookupTable(solved.toDF(key, f"{side}_factors"), [key])
+
+
+def _partial_equations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per id: the left side of its equations, then the right side, then its number of ratings."""
+
+    def per_run() -> Iterator[Entry]:
+        for batch in batches:
+            ids, starts = np.unique(batch.column(0).to_numpy(), return_index=True)
+            terms, partners = (np.split(as_matrix(column), starts[1:]) for column in batch.columns[1:])
+            for key, own_terms, factors in zip(ids, terms, partners):
+                weights, targets, counts = own_terms.T
+                yield key, np.concatenate([(factors.T * weights @ factors).ravel(), targets @ factors, [counts.sum()]])
+
+    return _to_batches(_add_runs(per_run()))
+
+
+def _solve(unrated: np.ndarray, regularisation: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rank = len(unrated)
+
+    def factors(sums: np.ndarray) -> np.ndarray:
+        left, right, (count,) = np.split(sums, [rank * rank, -1])
+        return np.linalg.solve(left.reshape(rank, rank) + unrated + regularisation * max(count, 1) * np.eye(rank), right)
+
+    parts = (entry for batch in batches for entry in zip(batch["id"].to_numpy(), as_matrix(batch["numbers"])))
+    return _to_batches((key, factors(sums)) for key, sums in _add_runs(parts))
+
+
+def _add_runs(entries: Iterable[Entry]) -> Iterator[Entry]:
+    for key, run in groupby(entries, itemgetter(0)):
+        yield key, sum(numbers for _, numbers in run)
+
+
+def _to_batches(entries: Iterator[Entry]) -> Iterator[pa.RecordBatch]:
+    while chunk := list(islice(entries, IDS_PER_BATCH)):
+        ids, numbers = zip(*chunk)
+        yield pa.record_batch([pa.array(ids, pa.int64()), as_lists(np.array(numbers))], names=["id", "numbers"])

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.vectors import literal_array
+from tallymill.plans.arrays import as_lists, as_matrix
 from tallymill.plans.lineage import checkpoint_measuring
 from tallymill.plans.shipping import ship_with_tasks
 from tallymill.recommend.factors import FactorModel
@@ -36,7 +37,7 @@ def recommend_to_all(model: FactorModel, count: int, items_per_slice: int = ITEM
     for taken in range(items_per_slice, model.items.count + items_per_slice, items_per_slice):
         part = items.orderBy(length.desc(), F.desc("item_id")).limit(items_per_slice).toArrow()
         last_id, shortest = part["item_id"][-1].as_py(), part["length"][-1].as_py()
-        offered = context.broadcast((part["item_id"].to_numpy(), _matrix(part["item_factors"].combine_chunks())))
+        offered = context.broadcast((part["item_id"].to_numpy(), as_matrix(part["item_factors"].combine_chunks())))
         merged = waiting.mapInArrow(partial(_merge_slice, offered, count), LISTS_SO_FAR)
 
         unbeatable = F.get("scores", count - 1) >= _length("user_factors") * shortest
@@ -61,18 +62,10 @@ def _merge_slice(offered: Broadcast, count: int, batches: Iterator[pa.RecordBatc
     for batch in batches:
         for start in range(0, batch.num_rows, step):
             users = batch.slice(start, step)
-            scores = _matrix(users["user_factors"]) @ item_factors.T
+            scores = as_matrix(users["user_factors"]) @ item_factors.T
             best = np.argpartition(scores, -min(count, len(item_ids)), axis=1)[:, -count:]
-            ids = np.hstack([_matrix(users["recommended"]), item_ids[best]])
-            scores = np.hstack([_matrix(users["scores"]), np.take_along_axis(scores, best, axis=1)])
+            ids = np.hstack([as_matrix(users["recommended"]), item_ids[best]])
+            scores = np.hstack([as_matrix(users["scores"]), np.take_along_axis(scores, best, axis=1)])
             order = np.lexsort((ids, -scores))[:, :count]
-            kept = [_lists(np.take_along_axis(values, order, axis=1)) for values in (ids, scores)]
+            kept = [as_lists(np.take_along_axis(values, order, axis=1)) for values in (ids, scores)]
             yield pa.record_batch([users["user_id"], users["user_factors"], *kept], names=users.schema.names)
-
-
-def _matrix(lists: pa.ListArray) -> np.ndarray:
-    return lists.flatten().to_numpy().reshape(len(lists), -1)
-
-
-def _lists(matrix: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())

@@ -56,19 +56,28 @@ def scan(
     credentials and the partitioning of JDBC reads.
     """
     reader = spark.read.options(**(options or {}))
+    rows = reader.table(table) if store == "catalog" else reader.load(**_address(store, table))
+    return rows.select(*columns)
+
+
+def append_to(rows: DataFrame, store: str, table: str, options: Mapping[str, str] | None = None) -> None:
+    """Add rows to a table in any store that ``scan`` reads. Each task writes its own part, in batches."""
+    writer = rows.write.mode("append").options(**(options or {}))
     if store == "catalog":
-        rows = reader.table(table)
-    elif store.startswith("jdbc:"):
-        rows = reader.format("jdbc").options(url=store, dbtable=table).load()
-    elif store.startswith("kudu://"):
-        address = {"kudu.master": store.removeprefix("kudu://"), "kudu.table": table}
-        rows = reader.format("kudu").options(**address).load()
+        writer.saveAsTable(table)
     else:
-        rows = reader.parquet(table_path(store, table))
-    return rows.select(*columns)
+        writer.save(**_address(store, table))
 
 
 def write_in_ranges(rows: DataFrame, order: Sequence[str], ranges: int, path: str | Location) -> None:
     """Write the rows in ``order`` to the folders ``range_no=1`` and up: equal in size, each of many sorted files."""
     tiled = with_tile(rows, order, ranges, "range_no")
     tiled.sortWithinPartitions("range_no", *order).write.partitionBy("range_no").parquet(str(path))
+
+
+def _address(store: str, table: str) -> dict[str, str]:
+    if store.startswith("jdbc:"):
+        return {"format": "jdbc", "url": store, "dbtable": table}
+    if store.startswith("kudu://"):
+        return {"format": "kudu", "kudu.master": store.removeprefix("kudu://"), "kudu.table": table}
+    return {"format": "parquet", "path": table_path(store, table)}

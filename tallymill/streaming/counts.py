@@ -2,15 +2,17 @@
 
 import logging
 from abc import abstractmethod
+from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymill.functions.text import lower_case
 from tallymill.functions.time import interval_start
 from tallymill.paths import Location
+from tallymill.plans.bounded import small_frame
 from tallymill.plans.parallelism import run_together
 from tallymill.streaming.job import StreamJob
 from tallymill.streaming.outputs import KeyedTable, summing
@@ -58,15 +60,12 @@ class RemainderCounts(CountLog):
         return batch.groupBy(remainder).agg(F.count("*").alias("occurrences"))
 
 
+@dataclass
 class _TimedCounts(CountLog):
-    def __init__(
-        self, spark: SparkSession, folder: str | Location, seconds: int, recovery_folder: str | Location | None = None
-    ):
-        super().__init__(spark, folder, recovery_folder)
-        self._seconds = seconds
+    seconds: int
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select(interval_start(F.col("sent_at"), self._seconds).alias("interval_start"), "payload")
+        return stream.select(interval_start(F.col("sent_at"), self.seconds).alias("interval_start"), "payload")
 
 
 class MessageCounts(_TimedCounts):
@@ -96,29 +95,32 @@ class IntervalWordCounts(_TimedCounts):
         return batch.sparkSession.sql(self.statement)
 
 
+@dataclass
 class SlidingWordCounts(_TimedCounts):
-    """Lower-cased words per window of ``window_seconds``, one starting every ``slide_seconds``.
+    """Lower-cased words per window of ``window_seconds``, one starting every ``seconds``.
 
     Words are counted once per slide, and only those counts are copied to the windows that overlap it.
     """
 
+    window_seconds: int
+
     schema = "window_start timestamp_ntz, word string, occurrences bigint"
 
-    def __init__(self, spark: SparkSession, folder: str | Location, window_seconds: int, slide_seconds: int):
-        if window_seconds <= 0 or slide_seconds <= 0 or window_seconds % slide_seconds:
+    def __post_init__(self):
+        if not 0 < self.seconds <= self.window_seconds or self.window_seconds % self.seconds:
             raise ValueError("the window must be a positive multiple of the slide")
-        super().__init__(spark, folder, slide_seconds)
-        self._window_seconds = window_seconds
+        super().__post_init__()
 
     def count(self, batch: DataFrame) -> DataFrame:
         words = split_words(batch.withColumn("payload", lower_case(F.col("payload"))), "payload")
         per_slide = words.groupBy("interval_start", "word").agg(F.count("*").alias("occurrences"))
-        earlier = F.explode(F.lit(list(range(0, self._window_seconds, self._seconds))))
+        earlier = F.explode(F.lit(list(range(0, self.window_seconds, self.seconds))))
         window_start = F.timestamp_add("SECOND", -F.col("earlier"), "interval_start").alias("window_start")
         copies = per_slide.withColumn("earlier", earlier).select(window_start, "word", "occurrences")
         return summing("window_start", "word")(copies)
 
 
+@dataclass
 class RunningWordTotals(StreamJob):
     """A total per word that never expires, counted in Spark's state store on top of ``initial`` (word, total).
 
@@ -126,17 +128,19 @@ class RunningWordTotals(StreamJob):
     initial counts are stored when the job first begins; those given on a restart are ignored.
     """
 
+    initial: DataFrame | None = None
+
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str | Location, initial: DataFrame):
-        super().__init__(spark, folder)
-        self._initial = summing("word")(initial.select("word", F.col("total").cast("bigint")))
+    def __post_init__(self):
+        super().__post_init__()
         self.totals = KeyedTable(
             self.batches, "totals", TOTAL_SCHEMA, lambda rows: rows.groupBy("word").agg(F.max("total").alias("total"))
         )
 
     def begin(self, pending: Location) -> None:
-        self._emit(self._initial, pending)
+        initial = small_frame(self.spark, [], TOTAL_SCHEMA) if self.initial is None else self.initial
+        self._emit(summing("word")(initial.select("word", F.col("total").cast("bigint"))), pending)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return count_words(stream.select(F.col("payload").alias("line")))

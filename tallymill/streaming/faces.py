@@ -1,9 +1,11 @@
 """Jobs on the messages of face-recognition cameras."""
 
 import logging
+from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.generators import if_present, once
@@ -92,15 +94,20 @@ def parse_faces(messages: DataFrame) -> DataFrame:
     )
 
 
+@dataclass
 class FaceAlerts(StreamJob):
     """Appends every face to ``faces``, and keeps in ``alerts`` each window's first face older than ``min_age``.
 
-    A face that arrives late replaces its window's alert if it was sent earlier.
+    A face that arrives late replaces its window's alert if it was sent earlier. ``forward`` also gets each batch of
+    faces, for example to insert them into a database; after a failure it may get the last batch a second time.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | Location, min_age: int = 20, window_seconds: int = 10):
-        super().__init__(spark, folder)
-        self._min_age, self._window_seconds = min_age, window_seconds
+    min_age: int = 20
+    window_seconds: int = 10
+    forward: Callable[[DataFrame], None] | None = None
+
+    def __post_init__(self):
+        super().__post_init__()
         earliest = keeping_first(["window_start"], ["sent_at", "partition_no", "log_offset"])
         self.alerts = KeyedTable(self.batches, "alerts", f"{FACE_SCHEMA}, window_start timestamp_ntz", earliest)
 
@@ -109,9 +116,11 @@ class FaceAlerts(StreamJob):
 
     def process(self, batch: DataFrame, pending: Location) -> None:
         batch.write.parquet(str(pending / "faces"))
-        older = self.batches.read_folders([pending / "faces"], FACE_SCHEMA).where(F.col("age") > self._min_age)
-        window_start = interval_start(F.col("sent_at"), self._window_seconds)
-        self.alerts.upsert(older.withColumn("window_start", window_start), pending)
+        faces = self.batches.read_folders([pending / "faces"], FACE_SCHEMA)
+        window_start = interval_start(F.col("sent_at"), self.window_seconds)
+        self.alerts.upsert(faces.where(F.col("age") > self.min_age).withColumn("window_start", window_start), pending)
+        if self.forward:
+            self.forward(faces)
 
     def faces(self) -> DataFrame:
         return self.batches.read("faces", FACE_SCHEMA)

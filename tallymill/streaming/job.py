@@ -5,6 +5,7 @@ import threading
 import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from dataclasses import KW_ONLY, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -17,6 +18,7 @@ log = logging.getLogger(__name__)
 POLL_SECONDS = 0.02
 
 
+@dataclass
 class StreamJob(ABC):
     """Writes its outputs below ``folder``. A new object on the same folders goes on where the last one stopped.
 
@@ -24,16 +26,20 @@ class StreamJob(ABC):
     No job sets a watermark: late messages update the stored results, so no window has to be held open in memory.
     """
 
+    spark: SparkSession
+    folder: str | Location
+    _: KW_ONLY
+    recovery_folder: str | Location | None = None
+
     output_mode = "append"
 
     # Whether the outputs alone say what has been read, so that the job can continue without its checkpoint.
     outlives_checkpoint = False
 
-    def __init__(self, spark: SparkSession, folder: str | Location, recovery_folder: str | Location | None = None):
-        self.spark = spark
-        folder = Location(spark, folder)
-        self.recovery = Location(spark, recovery_folder or folder / "checkpoint")
-        self.batches = BatchFolders(spark, folder, self.recovery, self.outlives_checkpoint)
+    def __post_init__(self):
+        self.folder = Location(self.spark, self.folder)
+        self.recovery_folder = Location(self.spark, self.recovery_folder or self.folder / "checkpoint")
+        self.batches = BatchFolders(self.spark, self.folder, self.recovery_folder, self.outlives_checkpoint)
 
     def begin(self, pending: Location) -> None:
         """Write what the job starts from. Called once, before the first batch, and not again on a restart."""
@@ -77,7 +83,7 @@ class StreamJob(ABC):
             with self.batches.publishing(0) as pending:
                 self.begin(pending)
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(handle)
-        return writer.option("checkpointLocation", str(self.recovery)).trigger(**trigger).start()
+        return writer.option("checkpointLocation", str(self.recovery_folder)).trigger(**trigger).start()
 
     def _handle(self, batch: DataFrame, batch_id: int) -> bool:
         """Process a batch unless it is published already; says whether it was new."""

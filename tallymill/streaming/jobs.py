@@ -86,7 +86,7 @@ def recommend_table_upsert(spark: SparkSession, data_dir: str, output_dir: str |
 def word_count_sliding(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Lower-cased words counted over six seconds, every two seconds."""
     folder = output_folder(spark, output_dir)
-    job = counts.SlidingWordCounts(spark, folder, window_seconds=6, slide_seconds=2)
+    job = counts.SlidingWordCounts(spark, folder, seconds=2, window_seconds=6)
     job.drain(replay_messages(spark, data_dir, folder, "text"))
     return job.totals()
 
@@ -125,7 +125,7 @@ def word_count_custom_source(spark: SparkSession, data_dir: str, output_dir: str
     tasks = spark.sparkContext.defaultParallelism
     bytes_per_task = min(SPLIT_BYTES, math.ceil(max(documents.size(), 1) / (MIN_REPLAY_BATCHES * tasks)))
     job = counts.LineWordCounts(spark, folder)
-    query = job.start(stream_lines(spark, str(documents), "text", str(job.recovery / "offered"), bytes_per_task, tasks))
+    query = job.start(stream_lines(spark, documents, "text", job.recovery_folder / "offers", bytes_per_task, tasks))
     try:
         query.processAllAvailable()
     finally:

@@ -12,6 +12,7 @@ import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import accumulate
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -20,6 +21,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
+from tallymill.paths import Location
 from tallymill.plans.shipping import ship_with_tasks
 
 log = logging.getLogger(__name__)
@@ -32,12 +34,13 @@ ship_with_tasks(__name__)
 
 
 def stream_lines(
-    spark: SparkSession, path: str, column: str, progress_file: str, bytes_per_task: int, tasks_per_batch: int
+    spark: SparkSession, path: Location, column: str, progress: Location, bytes_per_task: int, tasks_per_batch: int
 ) -> DataFrame:
-    """The stream of ``line`` rows. ``progress_file`` belongs with the checkpoint of the query that reads it."""
+    """The stream of ``line`` rows. The folder ``progress`` belongs with the checkpoint of the query that reads it."""
     spark.dataSource.register(LineSource)
-    reader = spark.readStream.format(LineSource.name()).options(column=column, progress=progress_file)
-    return reader.options(bytesPerTask=bytes_per_task, tasksPerBatch=tasks_per_batch).load(path)
+    uris = {"path": quote(str(path), safe="/:@"), "progress": quote(str(progress), safe="/:@")}
+    limits = {"bytesPerTask": bytes_per_task, "tasksPerBatch": tasks_per_batch}
+    return spark.readStream.format(LineSource.name()).options(column=column, **uris, **limits).load()
 
 
 class LineSource(DataSource):
@@ -69,23 +72,22 @@ class LineReader(DataSourceStreamReader):
         self._column = options["column"]
         self._task_bytes = int(options["bytesPerTask"])
         self._batch_bytes = self._task_bytes * int(options["tasksPerBatch"])
+        self._own_marker: str | None = None
 
     def initialOffset(self) -> dict:
         return {"position": 0}
 
     def latestOffset(self) -> dict:
-        """Offer one more batch. Spark does not say where it stands, so the last offer is kept in a file."""
+        """Offer one more batch. Spark does not say where it stands, so each offer leaves a marker file."""
         offered = self._last_offer()
         position = min(offered + self._batch_bytes, sum(file.size for file in self._files()))
         if position > offered:
-            with self._progress_system.open_output_stream(self._progress + ".new") as file:
-                file.write(str(position).encode())
-            self._progress_system.move(self._progress + ".new", self._progress)
+            self._mark(position)
         return {"position": position}
 
     def partitions(self, start: dict, end: dict) -> list[FileShare]:
         if end["position"] < start["position"]:
-            raise ValueError("files were removed, or the progress file does not belong to this checkpoint")
+            raise ValueError("files were removed, or the progress folder does not belong to this checkpoint")
         files = self._files()
         shares = []
         for file, before in zip(files, accumulate((file.size for file in files), initial=0)):
@@ -127,10 +129,15 @@ class LineReader(DataSourceStreamReader):
         return sorted(visible, key=lambda file: file.path)
 
     def _last_offer(self) -> int:
-        if not self._progress_system.get_file_info(self._progress).is_file:
-            return 0
-        with self._progress_system.open_input_stream(self._progress) as file:
-            return int(file.read())
+        markers = self._progress_system.get_file_info(fs.FileSelector(self._progress, allow_not_found=True))
+        return max((int(marker.base_name) for marker in markers if marker.base_name.isdigit()), default=0)
+
+    def _mark(self, position: int) -> None:
+        previous, self._own_marker = self._own_marker, f"{self._progress}/{position}"
+        self._progress_system.create_dir(self._progress)
+        self._progress_system.open_output_stream(self._own_marker).close()
+        if previous:
+            self._progress_system.delete_file(previous)
 
 
 def reconnecting(connect: Callable[[int], Iterator[pa.Array]]) -> Iterator[pa.Array]:

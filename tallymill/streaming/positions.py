@@ -1,9 +1,10 @@
 """Consumers that keep their read position per consumer group, topic and partition in a table."""
 
 from abc import abstractmethod
+from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.paths import Location
@@ -19,24 +20,20 @@ POSITION_SCHEMA = (
 )
 
 
+@dataclass
 class Consumer(StreamJob):
     """Skips the messages below its group's saved positions, and saves new ones together with each batch.
 
     Positions and outputs are published in one step, so the job resumes exactly even if its Spark checkpoint is
-    lost or it is pointed at another copy of the log. Each group has its own folder below ``folder``.
+    lost or it is pointed at another copy of the log. Each group needs a folder of its own.
     """
 
+    group: str = "default"
+
     outlives_checkpoint = True
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str | Location,
-        group: str = "default",
-        recovery_folder: str | Location | None = None,
-    ):
-        super().__init__(spark, Location(spark, folder) / group, recovery_folder)
-        self.group = group
+    def __post_init__(self):
+        super().__post_init__()
         self.positions = KeyedTable(self.batches, "positions", POSITION_SCHEMA, _merge_positions)
 
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 """Recommendations for a stream of clicks."""
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import LookupTable
@@ -20,11 +22,11 @@ SERVING_SCHEMA = (
 )
 
 
+@dataclass
 class _ClickJob(StreamJob):
-    def __init__(self, spark: SparkSession, folder: str | Location, model: InterestModel):
-        """Assign a new ``model`` at any time to use a fresher dictionary or histories from the next batch on."""
-        super().__init__(spark, folder)
-        self.model = model
+    """Assign a new ``model`` at any time to use a fresher dictionary or histories from the next batch on."""
+
+    model: InterestModel
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return parse_clicks(stream)
@@ -52,8 +54,8 @@ class RecommendationLists(_ClickJob):
 class RecommendationTable(_ClickJob):
     """Keeps in ``serving`` the list for each account's last click that has one, by the time it was sent."""
 
-    def __init__(self, spark: SparkSession, folder: str | Location, model: InterestModel):
-        super().__init__(spark, folder, model)
+    def __post_init__(self):
+        super().__post_init__()
         self._newest_first = [F.desc(name) for name in CLICK_ORDER]
         newest = keeping_first(["account_id"], self._newest_first)
         self.serving = KeyedTable(self.batches, "serving", SERVING_SCHEMA, newest)

@@ -1,6 +1,8 @@
 """Running vehicle counts per roadside device."""
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.generators import if_present
@@ -20,20 +22,22 @@ def parse_passes(messages: DataFrame) -> DataFrame:
     return messages.select(if_present(fields).alias("fields")).select("fields.*").toDF("hphm", "puid")
 
 
+@dataclass
 class DeviceTotals(StreamJob):
     """Counts passes with a readable plate into the table ``totals``; a missing device counts as ''.
 
     If an ``archive`` of earlier passes is given, its counts are loaded when the job first begins.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | Location, archive: DataFrame | None = None):
-        super().__init__(spark, folder)
-        self._archive = archive
+    archive: DataFrame | None = None
+
+    def __post_init__(self):
+        super().__post_init__()
         self.totals = KeyedTable(self.batches, "totals", TOTAL_SCHEMA, summing("device"))
 
     def begin(self, pending: Location) -> None:
-        if self._archive is not None:
-            self.totals.upsert(_increments(self._archive, archived=1, streamed=0), pending)
+        if self.archive is not None:
+            self.totals.upsert(_increments(self.archive, archived=1, streamed=0), pending)
 
     def process(self, batch: DataFrame, pending: Location) -> None:
         self.totals.upsert(_increments(parse_passes(batch), archived=0, streamed=1), pending)

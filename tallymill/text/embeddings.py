@@ -1,92 +1,96 @@
-"""Word vectors learned from contexts, and documents as the mean of their words' vectors.
-
-MLlib's skip-gram trainer holds its whole vocabulary in every task, and a vocabulary grows with the corpus. So
-it trains only the frequent words, a bounded number. Every rarer word gets the mean vector of the trained words
-around it, which is computed with joins; no word is left without a vector.
-"""
+"""Word vectors learned from contexts, and documents as the mean of their words' vectors."""
 
+import numpy as np
 from pyspark.ml.feature import Word2Vec
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.generators import once
+from tallymill.functions.numbers import ratio
 from tallymill.functions.sampling import DEFAULT_SEED
+from tallymill.functions.vectors import literal_array, total
 from tallymill.operators.joins import LookupTable
-from tallymill.plans.bounded import small_frame
-from tallymill.plans.lineage import checkpoint_measuring
 
-MAX_TRAINED_WORDS = 1_000_000
+CONTEXT_BUCKETS = 512
+MAX_SKIP_GRAM_WORDS = 1_000_000
+
+
+def learn_word_vectors(documents: DataFrame, size: int, window: int = 5, buckets: int = CONTEXT_BUCKETS) -> DataFrame:
+    """``word`` and its ``vector`` of ``size`` numbers, for every word among the documents' ``tokens``.
+
+    Skip-gram training implicitly factorises the words' pointwise mutual information (Levy and Goldberg, 2014);
+    this does it from counts. Context words are hashed into ``buckets``, and the main axes of the buckets' positive
+    mutual information are found. A word's vector is the mean position, on those axes, of all tokens within
+    ``window`` of it. It takes two passes, and only the bucket-by-bucket counts leave the cluster.
+    """
+    if not 0 < size < buckets:
+        raise ValueError(f"the size must be positive and below the number of buckets, got {size}")
+    contexts = F.transform("tokens", lambda token: F.pmod(F.hash(token), F.lit(buckets)))
+    hashed = documents.select("tokens", once(contexts).alias("contexts"))
+    axes = _main_axes(_count_neighbours(hashed, window, buckets), size)
+
+    # Beyond the ends of a document lies one more bucket, at the origin.
+    around = {
+        f"neighbour_{slot}": F.coalesce(F.get("contexts", F.col("at") + offset), F.lit(buckets))
+        for slot, offset in enumerate([*range(-window, 0), *range(1, window + 1)])
+    }
 
-# Tasks train on their own and are averaged afterwards, so each needs enough text to learn from.
-MIN_TOKENS_PER_TASK = 250_000
+    def summed(per_bucket: np.ndarray) -> Column:
+        values = literal_array([*per_bucket, 0.0])
+        return F.sum(total([values[F.col(name)] for name in around]))
 
+    mentions = hashed.select("contexts", F.posexplode("tokens").alias("at", "word")).withColumns(around)
+    neighbours = summed(np.ones(buckets))
+    return mentions.groupBy("word").agg(F.array(*[ratio(summed(axis), neighbours) for axis in axes]).alias("vector"))
 
-def learn_word_vectors(
-    documents: DataFrame,
-    size: int,
-    window: int = 5,
-    max_trained_words: int = MAX_TRAINED_WORDS,
-    seed: int = DEFAULT_SEED,
+
+def learn_skip_gram_vectors(
+    documents: DataFrame, size: int, window: int = 5, min_count: int = 1, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """``word`` and its ``vector`` of ``size`` numbers, for every word among the documents' ``tokens``."""
-    spark = documents.sparkSession
-    vocabulary, measured = checkpoint_measuring(
-        documents.select(F.explode("tokens").alias("word")).groupBy("word").agg(F.count("*").alias("occurrences")),
-        words=F.count("*"),
-        tokens=F.sum("occurrences"),
-        most=F.max("occurrences"),
+    """``word`` and ``vector`` by MLlib's Word2Vec, for corpora whose vocabulary fits into every task."""
+    counts = documents.select(F.explode("tokens").alias("word")).groupBy("word").count()
+    words = counts.where(F.col("count") >= min_count).count()
+    if not 0 < words <= MAX_SKIP_GRAM_WORDS:
+        raise ValueError(f"cannot train {words} words by skip-gram; change min_count or use learn_word_vectors")
+    tasks = documents.sparkSession.sparkContext.defaultParallelism
+    learner = Word2Vec(
+        inputCol="tokens", vectorSize=size, windowSize=window, minCount=min_count, numPartitions=tasks, seed=seed
     )
-    min_count = 1 if measured["words"] <= max_trained_words else _least_count_within(vocabulary, max_trained_words)
-    if (measured["most"] or 0) < min_count:
-        trained = small_frame(spark, [], "word string, vector array<double>")
-    else:
-        tasks = min(spark.sparkContext.defaultParallelism, 1 + measured["tokens"] // MIN_TOKENS_PER_TASK)
-        learner = Word2Vec(
-            inputCol="tokens", vectorSize=size, windowSize=window, minCount=min_count, numPartitions=tasks, seed=seed
-        )
-        trained = learner.fit(documents).getVectors().withColumn("vector", vector_to_array(F.col("vector")))
-    if min_count == 1:
-        return trained
-    rare = vocabulary.where(F.col("occurrences") < min_count).select("word")
-    return trained.unionByName(_vectors_from_contexts(documents, rare, trained, size, window))
+    return learner.fit(documents).getVectors().withColumn("vector", vector_to_array(F.col("vector")))
 
 
 def embed_documents(documents: DataFrame, word_vectors: DataFrame, size: int) -> DataFrame:
     """``doc_id``, its number of ``tokens`` and their mean ``vector``, which is all zeros without tokens."""
     words = documents.select("doc_id", F.explode_outer("tokens").alias("word"))
+    means = [F.coalesce(F.avg(F.col("vector")[position]), F.lit(0.0)) for position in range(size)]
     return (
         LookupTable(word_vectors, ["word"])
         .join_to(words, "left")
         .groupBy("doc_id")
-        .agg(F.count("word").alias("tokens"), _mean_vector(size))
+        .agg(F.count("word").alias("tokens"), F.array(*means).alias("vector"))
     )
 
 
-def _least_count_within(vocabulary: DataFrame, words: int) -> int:
-    """The least number of occurrences that at most ``words`` words reach."""
-    most_frequent = vocabulary.select("occurrences").orderBy(F.desc("occurrences")).limit(words + 1)
-    return most_frequent.agg(F.min("occurrences")).first()[0] + 1
-
-
-def _vectors_from_contexts(
-    documents: DataFrame, rare: DataFrame, trained: DataFrame, size: int, window: int
-) -> DataFrame:
-    at = F.col("at")
-    first = F.greatest(at - window, F.lit(0))
-    mentions = (
-        documents.select("doc_id", once(F.col("tokens")).alias("tokens"))
-        .select("*", F.posexplode("tokens").alias("at", "word"))
-        .select("doc_id", "word", F.slice("tokens", first + 1, at + window + 1 - first).alias("context"))
-    )
-    neighbours = (
-        LookupTable(rare, ["word"])
-        .join_to(mentions, "left_semi")
-        .select("doc_id", F.col("word").alias("rare_word"), F.explode("context").alias("word"))
+def _count_neighbours(hashed: DataFrame, window: int, buckets: int) -> np.ndarray:
+    """How often two buckets occur within ``window`` tokens of each other, as a symmetric matrix."""
+    following = F.explode(F.slice("contexts", F.col("at") + 2, window))
+    cells = (
+        hashed.select("contexts", F.posexplode("contexts").alias("at", "bucket"))
+        .select("bucket", following.alias("other"))
+        .groupBy((F.col("bucket") * buckets + F.col("other")).alias("cell"))
+        .count()
+        .toArrow()
     )
-    known = LookupTable(trained, ["word"]).join_to(neighbours, "left")
-    return known.groupBy(F.col("rare_word").alias("word")).agg(_mean_vector(size))
+    counts = np.bincount(cells["cell"].to_numpy(), cells["count"].to_numpy(), buckets**2).reshape(buckets, buckets)
+    return counts + counts.T
 
 
-def _mean_vector(size: int) -> Column:
-    return F.array(*[F.coalesce(F.avg(F.col("vector")[i]), F.lit(0.0)) for i in range(size)]).alias("vector")
+def _main_axes(counts: np.ndarray, size: int) -> np.ndarray:
+    """One row per axis, with every bucket's position on it."""
+    expected = np.outer(counts.sum(axis=0), counts.sum(axis=0)) / max(counts.sum(), 1)
+    lift = np.divide(counts, expected, out=np.ones_like(expected), where=counts > expected)
+    strengths, directions = np.linalg.eigh(np.log(lift))
+    strongest = np.argsort(-np.abs(strengths))[:size]
+    axes = (directions * np.sqrt(np.abs(strengths))).T[strongest]
+    return axes * np.sign([[axis[np.abs(axis).argmax()]] for axis in axes])

@@ -23,9 +23,8 @@ def weigh_terms(documents: DataFrame) -> DataFrame:
     # Every document also contributes one null term, whose count is the number of documents.
     terms = F.array_append(F.array_distinct("tokens"), F.lit(None).cast("string"))
     counted = documents.select(F.explode(terms).alias("term")).groupBy("term").agg(F.count("*").alias("doc_count"))
-    doc_counts = LookupTable(counted, ["term"])
-    total = doc_counts.rows.agg(F.max("doc_count")).first()[0] or 0
-    weight = F.col("term_count") * inverse_frequency(F.col("doc_count"), total)
+    doc_counts = LookupTable(counted, ["term"], load="doc_count", documents=F.max("doc_count"))
+    weight = F.col("term_count") * inverse_frequency(F.col("doc_count"), doc_counts.measured["documents"] or 0)
     return doc_counts.join_to(count_terms(documents)).select(
         "doc_id", "term", "term_count", "doc_count", weight.alias("weight")
     )
