@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.generators import once
 from tallymill.functions.numbers import ratio
-from tallymill.functions.vectors import literal_array
+from tallymill.functions.vectors import literal_array, sum_of
 
 DEFAULT_CUTOFFS = (1, 3, 5)
 
@@ -33,7 +33,7 @@ def measure_rankings(cases: DataFrame, cutoffs: Sequence[int] = DEFAULT_CUTOFFS)
         .withColumn("relevant", once(F.array_distinct(F.array_compact("relevant_items"))))
         .withColumn("hits", once(F.array_compact(hit_places)))
     )
-    average_precision = ratio(_sum(F.transform(hits, lambda place, at: (at + 1) / place)), F.size(relevant))
+    average_precision = ratio(sum_of(F.transform(hits, lambda place, at: (at + 1) / place)), F.size(relevant))
     per_cutoff = [
         F.struct(
             F.lit(cutoff).alias("k"),
@@ -48,10 +48,6 @@ def measure_rankings(cases: DataFrame, cutoffs: Sequence[int] = DEFAULT_CUTOFFS)
 
 
 def _ndcg(hits: Column, relevant_count: Column, cutoff: int) -> Column:
-    gain = _sum(F.transform(hits, lambda place: F.when(place <= cutoff, 1 / F.log2(place + 1)).otherwise(0.0)))
+    gain = sum_of(F.transform(hits, lambda place: F.when(place <= cutoff, 1 / F.log2(place + 1)).otherwise(0.0)))
     best_gains = literal_array(accumulate((1 / math.log2(place + 1) for place in range(1, cutoff + 1)), initial=0.0))
     return ratio(gain, best_gains[F.least(relevant_count, F.lit(cutoff))])
-
-
-def _sum(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)

@@ -113,8 +113,8 @@ def polynomial_expansion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cosine_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequency components of each feature vector, one row per frequency."""
-    spectrum = transforms.cosine_transform(F.col("features"), FEATURE_COUNT)
-    rows = _one_row_per_element(read_complete_points(spark, data_dir), spectrum, "frequency_no", "coefficient")
+    points = transforms.with_cosine_transform(read_complete_points(spark, data_dir), "features", "spectrum")
+    rows = _one_row_per_element(points, F.col("spectrum"), "frequency_no", "coefficient")
     return rows.withColumn("coefficient", transforms.without_noise(F.col("coefficient")))
 
 
@@ -160,4 +160,5 @@ def sample_and_subtract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _one_row_per_element(points: DataFrame, vector: Column, position: str, value: str) -> DataFrame:
-    return points.select("point_id", F.posexplode(vector).alias(position, value))
+    # The vectors are never empty. The plain generator would compute each once more, only to check that.
+    return points.select("point_id", F.posexplode_outer(vector).alias(position, value))

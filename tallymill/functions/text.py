@@ -30,7 +30,8 @@ def matches(text: Column, pattern: str) -> Column:
 
 def lines(text: Column) -> Column:
     """The pieces between CR LF, LF or CR, empty ones included."""
-    return F.split(text, r"\r\n?|\n")
+    line_feed = F.lit("\n")
+    return F.split(F.replace(F.replace(text, F.lit("\r\n"), line_feed), F.lit("\r"), line_feed), "\n")
 
 
 def pieces(text: Column, separators: str = " ") -> Column:

@@ -33,6 +33,11 @@ def total(terms: Sequence[Column]) -> Column:
     return total(terms[:middle]) + total(terms[middle:])
 
 
+def sum_of(values: Column) -> Column:
+    """The sum of an array of any length, in its order."""
+    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+
+
 def dot(vector: Column, weights: Iterable[float]) -> Column:
     """The dot product with constant weights."""
     return total([vector[i] * float(weight) for i, weight in enumerate(weights)])

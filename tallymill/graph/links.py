@@ -9,7 +9,8 @@ from tallymill.functions.generators import once
 from tallymill.functions.numbers import decimal_number
 from tallymill.functions.text import tokens
 from tallymill.operators.joins import LookupTable
-from tallymill.plans.lineage import checkpoint
+from tallymill.plans.lineage import cached, checkpoint
+from tallymill.plans.parallelism import shuffle_partitions
 
 STEPS_PER_CHECKPOINT = 10
 
@@ -40,24 +41,28 @@ class WeightedGraph:
         shares = sources.join_to(edges).select("page", "target", (F.col("weight") / F.col("degree")).alias("share"))
         self.degrees = sources.rows.drop("edges")
         self._hot = sources.hot_keys()
-        self._shares = checkpoint(self._hot.split(shares))
+        self._shares = self._hot.split(shares)
 
     def propagate(self, values: DataFrame, steps: int, update: Callable[[Column], Column] | None = None) -> DataFrame:
         """Let each ``page`` divide its ``value`` among its targets in proportion to the weights, ``steps`` times.
 
         A page's next value is ``update`` of the sum it received; a page that received nothing has no value.
         Sources with very many edges are split over several tasks, and sums for popular targets are combined
-        before the shuffle. Between two checkpoints all steps read the same shuffled copy of the edges.
+        before the shuffle. The edges are partitioned and sorted once, so a step shuffles only the values.
         """
         if steps < 0:
             raise ValueError(f"the number of iterations cannot be negative, got {steps}")
-        received = F.sum(F.col("value") * F.col("share"))
-        for step in range(1, steps + 1):
-            values = (
-                self._shares.join(self._hot.replicate(values).hint("merge"), self._hot.join_columns)
-                .groupBy(F.col("target").alias("page"))
-                .agg((update(received) if update else received).alias("value"))
-            )
-            if step % STEPS_PER_CHECKPOINT == 0 and step < steps:
-                values = checkpoint(values)
+        received, keys = F.sum(F.col("value") * F.col("share")), self._hot.join_columns
+        arranged = self._shares.repartition(shuffle_partitions(values.sparkSession), *keys).sortWithinPartitions(*keys)
+        with cached(arranged) as shares:
+            # Spark relies on the layout of a cached table only once it is filled.
+            shares.count()
+            for step in range(1, steps + 1):
+                values = (
+                    shares.join(self._hot.replicate(values).hint("merge"), keys)
+                    .groupBy(F.col("target").alias("page"))
+                    .agg((update(received) if update else received).alias("value"))
+                )
+                if step % STEPS_PER_CHECKPOINT == 0 or step == steps:
+                    values = checkpoint(values)
         return values

@@ -10,6 +10,7 @@ from tallymill.plans.parallelism import BYTES_PER_TASK, spread
 from tallymill.sources.tables import read_table
 
 FEATURE_COUNT = 10
+TRAINING_BYTES_PER_TASK = 1 << 20
 
 
 def read_layout(
@@ -41,7 +42,7 @@ def read_complete_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_training_points(spark: SparkSession, data_dir: str, usable: Column) -> DataFrame:
     """The complete points with a ``usable`` label, spread over the cores for a learner that makes many passes."""
-    return spread(read_complete_points(spark, data_dir).where(usable))
+    return spread(read_complete_points(spark, data_dir).where(usable), TRAINING_BYTES_PER_TASK, store=True)
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.ml.regression import (
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.learning.data import VECTOR, require_rows
+from tallymill.learning.data import VECTOR, fit, require_rows
 
 
 def fit_isotonic(points: DataFrame) -> IsotonicRegressionModel:
@@ -36,4 +36,4 @@ def fit_survival(rows: DataFrame, lifetime: str, ended: str, quantiles: Sequence
         quantileProbabilities=list(quantiles),
         quantilesCol="quantiles",
     )
-    return learner.fit(require_rows(rows))
+    return fit(learner, rows)

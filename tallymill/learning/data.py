@@ -2,6 +2,9 @@
 
 import logging
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +31,15 @@ def require_rows(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def fit(learner: Estimator, rows: DataFrame) -> Model:
+    """Fit an MLlib learner. Whether there were any rows is looked into only if it fails."""
+    try:
+        return learner.fit(rows)
+    except (Py4JJavaError, PySparkException):
+        require_rows(rows)
+        raise
+
+
 def with_vector(rows: DataFrame, width: int, features: Column | None = None) -> DataFrame:
     """Add ``features`` as an MLlib vector. Its declared width spares the learners a look at the data."""
     vector = array_to_vector(F.col("features") if features is None else features)

@@ -58,12 +58,10 @@ def text_cross_validation(spark: SparkSession, data_dir: str, output_dir: str |
     """
     documents = _documents_with_quality(spark, data_dir)
     settings = [TextSetting(*values) for values in product([10, 100, 1000], [0.1, 0.01])]
-    trials = text_models.cross_validate(documents.dropna(), "quality", settings, folds=2)
-    best = max(trials, key=lambda trial: trial.mean_auc)
-    model = text_models.fit_text_classifier(documents.dropna(), "quality", best.setting)
-    scores = text_models.score_documents(model, documents.where(F.col("quality").isNull()).drop("quality"))
+    tuned = text_models.cross_validate(documents.dropna(), "quality", settings, folds=2)
+    scores = text_models.score_documents(tuned.refitted, documents.where(F.col("quality").isNull()).drop("quality"))
     scores.write.parquet(str(output_folder(spark, output_dir) / "scores"))
-    rows = [(*trial.setting, trial.fold_aucs, trial.mean_auc, trial is best) for trial in trials]
+    rows = [(*trial.setting, trial.fold_aucs, trial.mean_auc, trial is tuned.best) for trial in tuned.trials]
     return small_frame(spark, rows, TEXT_TRIALS)
 
 

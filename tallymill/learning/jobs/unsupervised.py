@@ -10,7 +10,7 @@ from tallymill.learning import clustering, topics
 from tallymill.learning.data import with_vector
 from tallymill.learning.results import returns
 from tallymill.plans.bounded import small_frame
-from tallymill.plans.lineage import cached
+from tallymill.plans.lineage import cached, checkpoint_measuring
 
 CLUSTERED_POINTS = "line_no bigint, cluster_no int, centre array<double>, squared_distance double"
 TOPIC_TERMS = "topic_no int, term_no int, weight double"
@@ -47,17 +47,21 @@ def topic_term_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def online_topic_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten topics learned in ten online iterations.
 
-    A row of kind 'topic' has that topic's three likeliest terms, and one of kind 'document' has the mixture of
-    the line with that number. The corpus's log likelihood and perplexity are repeated in every row.
+    Rows of kind 'topic' have the three likeliest terms. Rows of kind 'document' have the mixture, likelihood and
+    perplexity of the line with that number. The row of kind 'corpus' has the variational bound on the likelihood
+    of all documents, and the perplexity that follows from it.
     """
     with cached(_term_counts(spark, data_dir)) as documents:
-        model = topics.fit_topics(documents, topics=10, iterations=10)
-        fit = topics.explain_documents(model, documents)
-    topic_rows = small_frame(spark, [("topic", *topic) for topic in topics.top_terms(model, 3)], TOPIC_ROWS)
-    document_rows = fit.documents.selectExpr("'document' AS kind", "line_no AS entity_id", "mixture")
-    return topic_rows.unionByName(document_rows, allowMissingColumns=True).withColumns(
-        {"log_likelihood": F.lit(fit.log_likelihood), "perplexity": F.lit(fit.perplexity)}
+        model = topics.fit_topics(documents, topics=10, iterations=10, batch_share=0.2)
+        explained, measured = checkpoint_measuring(topics.explain_documents(model, documents), words=F.sum("words"))
+        corpus = ("corpus", measured["words"], model.logLikelihood(documents))
+    summary = (
+        explained.withColumnRenamed("line_no", "entity_id")
+        .withColumn("kind", F.lit("document"))
+        .unionByName(small_frame(spark, [("topic", *top) for top in topics.top_terms(model, 3)], TOPIC_ROWS), True)
+        .unionByName(small_frame(spark, [corpus], "kind string, words double, log_likelihood double"), True)
     )
+    return summary.withColumn("perplexity", topics.perplexity(F.col("log_likelihood"), F.col("words")))
 
 
 def _term_counts(spark: SparkSession, data_dir: str) -> DataFrame:

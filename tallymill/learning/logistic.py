@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallymill.evaluation.binary import ThresholdCounts, count_thresholds
 from tallymill.functions.vectors import dot, with_bias
-from tallymill.learning.data import VECTOR, require_rows, with_vector
+from tallymill.learning.data import VECTOR, fit, with_vector
 from tallymill.plans.lineage import cached
 from tallymill.plans.parallelism import run_together
 from tallymill.sources.models import JsonModel
@@ -28,7 +28,7 @@ def logistic_learner(label: str, **settings: Any) -> LogisticRegression:
 
 
 def fit_logistic(rows: DataFrame, label: str, **settings: Any) -> LogisticRegressionModel:
-    return logistic_learner(label, **settings).fit(require_rows(rows))
+    return fit(logistic_learner(label, **settings), rows)
 
 
 def fit_multinomial(rows: DataFrame, label: str, classes: int, **settings: Any) -> LogisticRegressionModel:
@@ -41,7 +41,7 @@ def fit_multinomial(rows: DataFrame, label: str, classes: int, **settings: Any)
 def fit_with_overrides(learner: Estimator, rows: DataFrame, *overrides: Mapping[str, Any]) -> Model:
     """Fit with some parameters changed for this fit only. Of two overrides of one parameter the later wins."""
     changes = {learner.getParam(name): value for override in overrides for name, value in override.items()}
-    return learner.fit(require_rows(rows), changes)
+    return fit(learner.copy(changes), rows)
 
 
 def settings_of(stage: Params) -> dict[str, Any]:
@@ -87,9 +87,9 @@ class OneVersusRest(JsonModel):
 
         def fit_class(number: int) -> LogisticRegressionModel:
             binary = training.withColumn(label, (F.col(label) == number).cast("double"))
-            return logistic_learner(label, **settings).fit(binary)
+            return fit_logistic(binary, label, **settings)
 
-        with cached(require_rows(rows).select(label, VECTOR)) as training:
+        with cached(rows.select(label, VECTOR)) as training:
             models = run_together(rows.sparkSession, [partial(fit_class, number) for number in range(classes)])
         return cls([model.coefficients.toArray().tolist() for model in models], [model.intercept for model in models])
 

@@ -1,26 +1,31 @@
 """Classifying raw ``text`` by hashed word counts, and tuning that classifier."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from itertools import product
 from statistics import fmean
 from typing import NamedTuple
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF, SQLTransformer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.evaluation.binary import roc_area_per_group
 from tallymill.functions.sampling import DEFAULT_SEED, uniform_draw
-from tallymill.learning.data import positive_probability, require_rows
+from tallymill.learning.data import fit, positive_probability
 from tallymill.plans.lineage import cached, checkpoint
 from tallymill.plans.parallelism import run_together
 
 MAX_ITERATIONS = 10
 
+# Count vectors are far lighter than the texts they come from, so fewer tasks serve the optimiser better.
+MIN_VECTORS_PER_TASK = 10_000
+
 # As SQL, the tokeniser is saved with the model. MLlib's own tokenisers lower-case by the JVM's locale.
 TOKENISE = r"""
     SELECT *, regexp_extract_all(CAST(lower(collate(text, 'UNICODE')) AS STRING), r'\S+', 0) AS tokens FROM __THIS__
@@ -44,58 +49,83 @@ class ValidatedSetting:
         return fmean(self.fold_aucs)
 
 
+@dataclass(frozen=True)
+class CrossValidation:
+    """All ``trials``, the ``best`` one, and its setting ``refitted`` on all folds."""
+
+    trials: list[ValidatedSetting]
+    best: ValidatedSetting
+    refitted: PipelineModel
+
+
 def fit_text_classifier(documents: DataFrame, label: str, setting: TextSetting) -> PipelineModel:
     """One model that tokenises, hashes and scores raw text."""
-    stages = [SQLTransformer(statement=TOKENISE), _hasher(setting.buckets), _learner(label, setting)]
-    return Pipeline(stages=stages).fit(require_rows(documents))
+    with _count_vectors(documents, [setting], label) as vectors:
+        return _whole_model(vectors, label, setting)
 
 
 def score_documents(model: PipelineModel, documents: DataFrame) -> DataFrame:
     """Replace ``text`` by the ``probability`` of class 1 and the ``prediction``."""
-    scored = model.transform(documents).select(*documents.drop("text").columns, positive_probability().alias("probability"))
-    return scored.withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
+    scored = model.transform(documents).withColumn("probability", positive_probability())
+    prediction = (F.col("probability") > 0.5).cast("int").alias("prediction")
+    return scored.select(*documents.drop("text").columns, "probability", prediction)
 
 
 def cross_validate(
     documents: DataFrame, label: str, settings: Sequence[TextSetting], folds: int, seed: int = DEFAULT_SEED
-) -> list[ValidatedSetting]:
-    """Judge every setting on the same folds.
+) -> CrossValidation:
+    """Judge every setting on the same folds, which are dealt by ``doc_id``.
 
-    Where MLlib's CrossValidator would tokenise the texts twice per fit, they are read once here. The fits run
+    Where MLlib's CrossValidator would tokenise the texts anew for every fit, they are read once here. The fits run
     side by side, and all areas come from one scoring pass and one sort.
     """
-    hashers = [_hasher(buckets) for buckets in sorted({setting.buckets for setting in settings})]
     fold = F.floor(uniform_draw("doc_id", seed) * folds).alias("fold")
-    hashed = PipelineModel([SQLTransformer(statement=TOKENISE), *hashers]).transform(documents)
-    trials = list(product(settings, range(folds)))
-
-    def fit(number: int) -> LogisticRegressionModel:
-        setting, held_out = trials[number]
-        outputs = {"probabilityCol": f"trial_{number}", "rawPredictionCol": "", "predictionCol": f"call_{number}"}
-        return _learner(label, setting, **outputs).fit(training[held_out])
-
-    with cached(hashed.select(label, fold, *[hasher.getOutputCol() for hasher in hashers])) as vectors:
-        training = [require_rows(vectors.where(F.col("fold") != held_out)) for held_out in range(folds)]
-        models = run_together(documents.sparkSession, [partial(fit, number) for number in range(len(trials))])
-        scores = [
-            F.when(F.col("fold") == held_out, positive_probability(f"trial_{number}"))
-            for number, (_, held_out) in enumerate(trials)
+    with _count_vectors(documents, settings, label, fold) as vectors:
+        areas = _held_out_areas(vectors, label, list(product(settings, range(folds))))
+        trials = [
+            ValidatedSetting(setting, [areas.get((setting, held_out), 0.5) for held_out in range(folds)])
+            for setting in settings
         ]
-        scored = PipelineModel(models).transform(vectors)
-        cases = scored.select(F.col(label).alias("outcome"), F.posexplode(F.array(*scores)).alias("trial", "score"))
-        areas = roc_area_per_group(checkpoint(cases), "trial").dropna()
-    found = {trials[number]: area for number, area in areas.collect()}
-    return [
-        ValidatedSetting(setting, [found.get((setting, held_out), 0.5) for held_out in range(folds)])
-        for setting in settings
+        best = max(trials, key=lambda trial: trial.mean_auc)
+        return CrossValidation(trials, best, _whole_model(vectors, label, best.setting))
+
+
+def _held_out_areas(vectors: DataFrame, label: str, runs: Sequence[tuple[TextSetting, int]]) -> dict[tuple, float]:
+    """The ROC area for each pair of a setting and a held-out fold, where it is defined."""
+
+    def fit_run(number: int, setting: TextSetting, held_out: int) -> LogisticRegressionModel:
+        outputs = {"probabilityCol": f"run_{number}", "rawPredictionCol": "", "predictionCol": f"call_{number}"}
+        return fit(_learner(label, setting, **outputs), vectors.where(F.col("fold") != held_out))
+
+    models = run_together(vectors.sparkSession, [partial(fit_run, number, *run) for number, run in enumerate(runs)])
+    scores = [
+        F.when(F.col("fold") == held_out, positive_probability(f"run_{number}"))
+        for number, (_, held_out) in enumerate(runs)
     ]
+    scored = PipelineModel(models).transform(vectors)
+    cases = scored.select(F.col(label).alias("outcome"), F.posexplode(F.array(*scores)).alias("run", "score"))
+    areas = roc_area_per_group(checkpoint(cases.dropna()), "run").dropna()
+    return {runs[number]: area for number, area in areas.collect()}
+
+
+@contextmanager
+def _count_vectors(documents: DataFrame, settings: Iterable[TextSetting], *kept: Column | str) -> Iterator[DataFrame]:
+    tokeniser, *hashers = _text_stages(settings)
+    counted = PipelineModel([tokeniser, *hashers]).transform(documents)
+    with cached(counted.select(*kept, *[hasher.getOutputCol() for hasher in hashers])) as vectors:
+        yield vectors.coalesce(max(1, math.ceil(vectors.count() / MIN_VECTORS_PER_TASK)))
+
+
+def _whole_model(vectors: DataFrame, label: str, setting: TextSetting) -> PipelineModel:
+    return PipelineModel([*_text_stages([setting]), fit(_learner(label, setting), vectors)])
 
 
-def _hasher(buckets: int) -> HashingTF:
-    return HashingTF(numFeatures=buckets, inputCol="tokens", outputCol=f"counts_{buckets}")
+def _text_stages(settings: Iterable[TextSetting]) -> list[Transformer]:
+    sizes = sorted({setting.buckets for setting in settings})
+    hashers = [HashingTF(numFeatures=size, inputCol="tokens", outputCol=f"counts_{size}") for size in sizes]
+    return [SQLTransformer(statement=TOKENISE), *hashers]
 
 
 def _learner(label: str, setting: TextSetting, **outputs: str) -> LogisticRegression:
-    return LogisticRegression(
-        featuresCol=f"counts_{setting.buckets}", labelCol=label, regParam=setting.penalty, maxIter=MAX_ITERATIONS, **outputs
-    )
+    columns = {"featuresCol": f"counts_{setting.buckets}", "labelCol": label, **outputs}
+    return LogisticRegression(regParam=setting.penalty, maxIter=MAX_ITERATIONS, **columns)

@@ -1,34 +1,30 @@
 """Topics of term-count vectors by latent Dirichlet allocation, on rows that have a ``VECTOR`` column."""
 
-from dataclasses import dataclass
-
 import numpy as np
 from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.functions.generators import once
 from tallymill.functions.sampling import DEFAULT_SEED
+from tallymill.functions.vectors import literal_array, sum_of, total
 from tallymill.learning.data import VECTOR, require_rows
-from tallymill.plans.lineage import checkpoint_measuring
 from tallymill.plans.workspace import shared_folder
 
 
-@dataclass(frozen=True)
-class TopicFit:
-    """``documents`` with their topic ``mixture``, a lower bound of their log likelihood, and their perplexity."""
-
-    documents: DataFrame
-    log_likelihood: float
-    perplexity: float | None
-
-
 def fit_topics(
-    documents: DataFrame, topics: int, iterations: int, optimizer: str = "online", seed: int = DEFAULT_SEED
+    documents: DataFrame,
+    topics: int,
+    iterations: int,
+    batch_share: float = 1.0,
+    optimizer: str = "online",
+    seed: int = DEFAULT_SEED,
 ) -> LDAModel:
     """Fit by ``online`` variational Bayes, which shuffles only topic statistics, or by ``em``.
 
-    Every online iteration sees all documents, so its updates carry no sampling noise and need little damping.
+    Each online iteration learns from a fresh draw of ``batch_share`` of the documents. The batches are large and
+    few, so their updates are damped far less than MLlib would by default.
     """
     shared_folder(documents.sparkSession)
     learner = LDA(
@@ -37,7 +33,7 @@ def fit_topics(
         k=topics,
         maxIter=iterations,
         optimizer=optimizer,
-        subsamplingRate=1.0,
+        subsamplingRate=batch_share,
         learningOffset=0.1,
         seed=seed,
     )
@@ -57,10 +53,23 @@ def top_terms(model: LDAModel, count: int) -> list[tuple[int, list[int], list[fl
     return [(topic, terms.tolist(), probabilities[topic, terms].tolist()) for topic, terms in enumerate(best)]
 
 
-def explain_documents(model: LDAModel, documents: DataFrame) -> TopicFit:
-    """Infer each document's mixture, and measure how well the topics explain the ``features`` counts."""
-    mixed = model.transform(documents).withColumn("mixture", vector_to_array(F.col("mixture"))).drop(VECTOR)
-    words = F.aggregate("features", F.lit(0.0), lambda so_far, count: so_far + count)
-    mixed, measured = checkpoint_measuring(mixed, words=F.sum(words))
-    likelihood = model.logLikelihood(documents)
-    return TopicFit(mixed, likelihood, float(np.exp(-likelihood / measured["words"])) if measured["words"] else None)
+def explain_documents(model: LDAModel, documents: DataFrame) -> DataFrame:
+    """Replace the counts by their total ``words``, the topic ``mixture`` and their ``log_likelihood`` under it."""
+    per_term = F.array(*[literal_array(chances) for chances in term_probabilities(model).T])
+
+    def term_likelihood(count: Column, chances: Column) -> Column:
+        return count * F.log(total([F.col("mixture")[topic] * chances[topic] for topic in range(model.getK())]))
+
+    words = sum_of(F.col("features"))
+    likelihood = F.when(words > 0, sum_of(F.zip_with("features", per_term, term_likelihood))).otherwise(0.0)
+    return (
+        model.transform(documents)
+        .withColumn("mixture", once(vector_to_array(F.col("mixture"))))
+        .withColumns({"words": words, "log_likelihood": likelihood})
+        .drop("features", VECTOR)
+    )
+
+
+def perplexity(log_likelihood: Column, words: Column) -> Column:
+    """The number of equally likely terms that would be as hard to predict; null without words."""
+    return F.exp(-F.try_divide(log_likelihood, words))

@@ -1,13 +1,14 @@
 """Decision trees, random forests and gradient-boosted trees."""
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.feature import VectorIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.sampling import DEFAULT_SEED
 from tallymill.functions.vectors import without_negative_zero
-from tallymill.learning.data import VECTOR, require_rows, training_part, with_vector
+from tallymill.learning.data import VECTOR, fit, training_part, with_vector
+from tallymill.plans.lineage import cached
 from tallymill.plans.workspace import shared_folder
 
 MAX_CATEGORIES = 4
@@ -25,10 +26,10 @@ def fit_trees(rows: DataFrame, label: str, learner: Estimator, seed: int = DEFAU
     from all rows, which uses no label and leaves no test row with a category the model has no number for.
     """
     shared_folder(rows.sparkSession)
-    training = require_rows(training_part(rows))
-    indexer = VectorIndexer(inputCol=VECTOR, outputCol="indexed", maxCategories=MAX_CATEGORIES).fit(rows)
     configured = learner.copy({learner.featuresCol: "indexed", learner.labelCol: label, learner.seed: seed})
-    return Pipeline(stages=[indexer, configured]).fit(training)
+    with cached(rows.select(label, "is_test", VECTOR)) as needed:
+        indexer = fit(VectorIndexer(inputCol=VECTOR, outputCol="indexed", maxCategories=MAX_CATEGORIES), needed)
+        return PipelineModel([indexer, fit(configured, indexer.transform(training_part(needed)))])
 
 
 def describe_trees(model: PipelineModel) -> str:

@@ -9,6 +9,7 @@ Nearly every shopper fits into one block, and then nothing but the patterns' cou
 histories need a join, to tell their later blocks where a pattern has already ended.
 """
 
+from abc import ABC, abstractmethod
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -61,8 +62,8 @@ def mine_sequences(baskets: DataFrame, min_support: float, max_products: int) ->
     return reduce(DataFrame.unionByName, found)
 
 
-class _ShortHistories:
-    """Follows the patterns through shoppers whose history is one block."""
+class _Histories(ABC):
+    """Follows the frequent patterns through some shoppers' blocks, level by level."""
 
     def __init__(self, blocks: DataFrame):
         self._blocks = blocks.select(*BLOCK)
@@ -83,6 +84,16 @@ class _ShortHistories:
         holding = F.get("masks", (F.array_position("products", F.col("product")) - 1).cast("int"))
         return children.withColumn("mask", F.col("open").bitwiseAND(holding)).where(F.col("mask") != 0)
 
+    @abstractmethod
+    def _open(self, matches: DataFrame) -> DataFrame: ...
+
+    @abstractmethod
+    def _once_per_shopper(self, steps: DataFrame) -> DataFrame: ...
+
+
+class _ShortHistories(_Histories):
+    """Shoppers whose history is one block."""
+
     def _open(self, matches: DataFrame) -> DataFrame:
         both = F.array(F.struct(*_in_same_basket()), F.struct(*_in_later_basket(_first_end())))
         return matches.select(*BLOCK, F.inline(both))
@@ -91,15 +102,16 @@ class _ShortHistories:
         return steps.select(*STEP)
 
 
-class _LongHistories(_ShortHistories):
-    """Follows the patterns through shoppers with several blocks, which may lie in different tasks."""
+class _LongHistories(_Histories):
+    """Shoppers with several blocks, which may lie in different tasks."""
 
     def __init__(self, blocks: DataFrame):
         super().__init__(blocks)
         self._hot = HotKeys.find(self._blocks, ["shopper_id"], load=F.size("masks") * BLOCK_SIZE)
 
     def _open(self, matches: DataFrame) -> DataFrame:
-        ends = checkpoint(matches.groupBy("shopper_id", "pattern").agg(F.min(_first_end()).alias("end")))
+        matches = checkpoint(matches.select(*BLOCK, "pattern", "product", "mask"))
+        ends = matches.groupBy("shopper_id", "pattern").agg(F.min(_first_end()).alias("end"))
         later = self._hot.join(self._blocks, ends).select(*BLOCK, *_in_later_basket(F.col("end")))
         return matches.select(*BLOCK, *_in_same_basket()).unionByName(later)
 

@@ -8,6 +8,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.paths import Location
+from tallymill.plans.lineage import checkpoint
 
 Result = TypeVar("Result")
 
@@ -20,10 +21,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(rows: DataFrame, bytes_per_task: int = BYTES_PER_TASK) -> DataFrame:
+def spread(rows: DataFrame, bytes_per_task: int = BYTES_PER_TASK, store: bool = False) -> DataFrame:
     """Deal the rows of a few small files out to more tasks, ahead of work that is heavy per byte.
 
     Inputs that split into enough tasks by themselves are returned unchanged, so large scans are never shuffled.
+    With ``store``, rows that were dealt out are checkpointed, for work that reads them many times.
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
@@ -32,7 +34,9 @@ def spread(rows: DataFrame, bytes_per_task: int = BYTES_PER_TASK) -> DataFrame:
         return rows
     size = sum(Location.of_uri(spark, file).size() for file in files)
     tasks = min(cores, size // bytes_per_task)
-    return rows.repartition(tasks) if len(files) < tasks and size < cores * SPLIT_BYTES else rows
+    if len(files) >= tasks or size >= cores * SPLIT_BYTES:
+        return rows
+    return checkpoint(rows.repartition(tasks)) if store else rows.repartition(tasks)
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:

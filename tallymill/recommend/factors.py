@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.sampling import DEFAULT_SEED
-from tallymill.functions.vectors import literal_array
+from tallymill.functions.vectors import literal_array, sum_of
 from tallymill.operators.joins import LookupTable
 from tallymill.operators.ordering import top_rows
 from tallymill.paths import Location
@@ -116,8 +116,7 @@ def fit_factors(
 
 
 def _score() -> Column:
-    products = F.zip_with("user_factors", "item_factors", lambda left, right: left * right)
-    return F.aggregate(products, F.lit(0.0), lambda so_far, product: so_far + product)
+    return sum_of(F.zip_with("user_factors", "item_factors", lambda left, right: left * right))
 
 
 def _best_partners(own: DataFrame, own_id: int, partners: DataFrame, count: int) -> DataFrame:

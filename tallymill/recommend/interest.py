@@ -6,8 +6,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.functions.vectors import sum_of
 from tallymill.operators.joins import LookupTable
-from tallymill.plans.parallelism import run_together
+from tallymill.plans.parallelism import run_together, shuffle_partitions
 from tallymill.recommend.browsing import latest_actions
 from tallymill.recommend.dictionary import parse_dictionary
 
@@ -27,8 +28,7 @@ class InterestModel:
     """
 
     def __init__(self, dictionary: DataFrame, traces: DataFrame, action_weights: Mapping[str, float] = ACTION_WEIGHTS):
-        total = F.aggregate("entries.similarity", F.lit(0.0), lambda so_far, similarity: so_far + similarity)
-        lists = parse_dictionary(dictionary).withColumn("total", total)
+        lists = parse_dictionary(dictionary).withColumn("total", sum_of(F.col("entries.similarity")))
         by_action = [F.when(F.col("last_action") == action, weight) for action, weight in action_weights.items()]
         weights = latest_actions(traces).select(
             "account_id", F.col("goods_id").alias("other_id"), F.coalesce(*by_action, F.lit(0.0)).alias("weight")
@@ -55,7 +55,10 @@ class InterestModel:
         )
 
     def _candidates(self, clicks: DataFrame) -> DataFrame:
-        return self._lists.join_to(clicks.select("account_id", "goods_id").distinct()).select(
+        # A fixed number of partitions: each pair grows a hundredfold, which adaptive execution cannot foresee.
+        keys = ["account_id", "goods_id"]
+        pairs = clicks.select(*keys).distinct().repartition(shuffle_partitions(clicks.sparkSession), *keys)
+        return self._lists.join_to(pairs).select(
             "account_id",
             F.col("goods_id").alias("clicked_goods"),
             F.explode(F.array_distinct("entries.other_id")).alias("goods_id"),

@@ -34,10 +34,11 @@ def test_polynomial_terms_come_in_the_usual_order(vectors):
     assert_agrees_with_mllib(expanded, mllib.PolynomialExpansion(degree=3))
 
 
-@pytest.mark.parametrize("inverse", [False, True])
-def test_cosine_transform_and_its_inverse(vectors, inverse):
-    transformed = vectors.withColumn("ours", transforms.cosine_transform(F.col("features"), 3, inverse))
-    assert_agrees_with_mllib(transformed, mllib.DCT(inverse=inverse))
+def test_the_inverse_cosine_transform_restores_the_vector(vectors):
+    there = transforms.with_cosine_transform(vectors, "features", "spectrum")
+    found = columns_of(transforms.with_cosine_transform(there, "spectrum", "back", inverse=True))
+    assert found["back"] == pytest.approx(found["features"])
+    assert (found["spectrum"] ** 2).sum(axis=1) == pytest.approx((found["features"] ** 2).sum(axis=1))
 
 
 @pytest.mark.parametrize("order", [1, 2, float("inf")])

@@ -287,10 +287,15 @@ def test_clusters(spark, data_dir, run, name, max_share):
     assert cost <= max_share * ((data - data.mean(axis=0)) ** 2).sum()
 
 
+def term_shares(counts):
+    """A term that never occurs contributes nothing, so its share only has to have a logarithm."""
+    return np.maximum(counts.sum(axis=0) / counts.sum(), 1e-300)
+
+
 def test_topic_term_matrix(spark, data_dir):
     topics = columns_of(JOBS["topic_term_matrix"](spark, data_dir), "topic_no", "term_no")["weight"].reshape(3, 30)
     counts = columns_of(read_dense_points(spark, data_dir, "counts"))["features"]
-    shares = counts.sum(axis=0) / counts.sum()
+    shares = term_shares(counts)
     assert (topics > 0).all()
     assert topics.sum(axis=1) == pytest.approx(1)
     assert (counts @ np.log((topics + shares) / (2 * shares)).T).max(axis=1).sum() >= 0.1 * counts.sum()
@@ -298,15 +303,19 @@ def test_topic_term_matrix(spark, data_dir):
 
 def test_online_topic_summary(spark, data_dir):
     summary = JOBS["online_topic_summary"](spark, data_dir)
-    topics, documents = (columns_of(summary.where(F.col("kind") == kind), "entity_id") for kind in ("topic", "document"))
-    counts = columns_of(read_dense_points(spark, data_dir, "counts"))["features"]
-    shares = counts.sum(axis=0) / counts.sum()
+    topics, documents, corpus = (
+        columns_of(summary.where(F.col("kind") == kind), "entity_id") for kind in ("topic", "document", "corpus")
+    )
+    counts = columns_of(read_dense_points(spark, data_dir, "counts"), "line_no")["features"]
+    shares = term_shares(counts)
     assert topics["top_terms"].shape == (10, 3)
     assert (np.diff(topics["term_weights"]) <= 0).all()
     assert documents["mixture"].shape == (len(counts), 10)
     assert documents["mixture"].sum(axis=1) == pytest.approx(1)
-    assert topics["perplexity"] == pytest.approx(np.exp(-topics["log_likelihood"] / counts.sum()))
-    assert topics["perplexity"][0] < np.exp(-shares @ np.log(shares))
+    assert documents["perplexity"] == pytest.approx(np.exp(-documents["log_likelihood"] / counts.sum(axis=1)))
+    assert corpus["log_likelihood"][0] < documents["log_likelihood"].sum()
+    assert corpus["perplexity"] == pytest.approx(np.exp(-corpus["log_likelihood"] / counts.sum()))
+    assert corpus["perplexity"][0] < np.exp(-shares @ np.log(shares))
 
 
 def test_text_classifier(run):
