@@ -3,6 +3,7 @@
 import inspect
 from collections.abc import Callable
 from importlib import resources
+from itertools import groupby
 from types import ModuleType
 
 from pyspark.sql import DataFrame
@@ -45,6 +46,14 @@ def area_of(name: str) -> str:
     return JOBS[name].__module__.split(".")[1]
 
 
+def describe_jobs() -> str:
+    """Every job with its purpose, by package, as Markdown."""
+    lines = ["# Jobs", "", "Run one with `python -m tallymill run JOB DATA_DIR`."]
+    for area, names in groupby(JOBS, area_of):
+        lines += ["", f"## {area}", "", *(f"- `{name}`: {summary_of(JOBS[name])}" for name in names)]
+    return "\n".join(lines).replace("``", "`") + "\n"
+
+
 def sql_definition(name: str) -> str | None:
     """What the job returns, stated independently as DuckDB SQL over the tables; None where SQL cannot say it."""
     file = resources.files("tallymill") / area_of(name) / "sql" / f"{name}.sql"

@@ -23,10 +23,9 @@ from tallymill.vehicles import plates
 log = logging.getLogger(__name__)
 
 
-def jobs(spark: SparkSession) -> None:
+def jobs() -> None:
     """List the ready-made jobs."""
-    for name, job in catalog.JOBS.items():
-        print(f"{catalog.area_of(name):11}{name:31}{catalog.summary_of(job)}")
+    print(catalog.describe_jobs(), end="")
 
 
 def run(spark: SparkSession, job: str, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

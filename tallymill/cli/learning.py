@@ -12,9 +12,10 @@ from tallymill.learning import clustering
 from tallymill.learning.data import held_out_part, training_part, with_holdout, with_vector
 from tallymill.learning.gradient_descent import decaying_steps, descend, summed_steps, weight_table
 from tallymill.learning.logistic import OneVersusRest
-from tallymill.learning.results import held_out_confusion, report
+from tallymill.learning.results import held_out_confusion
 from tallymill.plans.lineage import cached
 from tallymill.recommend.factors import fit_factors
+from tallymill.reporting import report
 from tallymill.sources.text_files import read_lines, read_numbered_lines
 from tallymill.text import embeddings
 
@@ -77,7 +78,9 @@ def factorise(
     fit_factors(parse_ratings(read_lines(spark, path)), rank, iterations, implicit=implicit).save(output)
 
 
-def word_vectors(spark: SparkSession, path: str, *, size: int = 3, window: int = 5, skip_gram: bool = False) -> DataFrame:
+def word_vectors(
+    spark: SparkSession, path: str, *, size: int = 3, window: int = 5, skip_gram: bool = False
+) -> DataFrame:
     """A vector for every word of text files, from co-occurrence counts or by skip-gram training."""
     documents = read_lines(spark, path).select(tokens(F.col("line")).alias("tokens"))
     learn = embeddings.learn_skip_gram_vectors if skip_gram else embeddings.learn_word_vectors

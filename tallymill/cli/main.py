@@ -19,7 +19,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     command, save, rows = values.pop("command"), values.pop("save"), values.pop("rows")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tallymill").setLevel(logging.INFO)
-    result = command(SparkSession.getActiveSession() or build_session(f"tallymill {command.__name__}"), **values)
+    if "spark" in inspect.signature(command).parameters:
+        values["spark"] = SparkSession.getActiveSession() or build_session(f"tallymill {command.__name__}")
+    result = command(**values)
     if result is None:
         return
     if save:
@@ -38,8 +40,10 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _add_arguments(parser: argparse.ArgumentParser, command: Callable[..., DataFrame | None]) -> None:
-    """Parameters after the session are positional arguments, and keyword-only ones are options."""
-    for parameter in list(inspect.signature(command).parameters.values())[1:]:
+    """Keyword-only parameters are options, and the others, apart from the session, are positional arguments."""
+    for parameter in inspect.signature(command).parameters.values():
+        if parameter.name == "spark":
+            continue
         hint = parameter.annotation
         kind, *_ = typing.get_args(hint) or [hint]
         if typing.get_origin(hint) is typing.Literal:

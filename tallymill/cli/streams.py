@@ -61,7 +61,8 @@ def stream(
     def interest() -> InterestModel:
         if not data_dir:
             raise SystemExit(f"{job} needs --data-dir")
-        return InterestModel(read_table(spark, data_dir, "goods_similarity"), read_table(spark, data_dir, "user_traces"))
+        dictionary, traces = (read_table(spark, data_dir, name) for name in ("goods_similarity", "user_traces"))
+        return InterestModel(dictionary, traces)
 
     def forward(faces: DataFrame) -> None:
         append_to(faces, *forward_to)

@@ -65,5 +65,6 @@ class Confusion:
             per_class.where(actual > 0)
             .rollup("class")
             .agg(F.sum(actual).alias("cases"), *means)
-            .select(F.coalesce(F.col("class").cast("string"), F.lit("weighted")).alias("class_name"), "cases", *measures)
+            .withColumn("class_name", F.coalesce(F.col("class").cast("string"), F.lit("weighted")))
+            .select("class_name", "cases", *measures)
         )

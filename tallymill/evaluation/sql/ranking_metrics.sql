@@ -1,7 +1,8 @@
 -- Mean precision, NDCG and average precision of ranked lists.
 WITH lists AS (
     SELECT list_distinct(relevant_items) AS relevant,
-           list_filter(ranked_items, lambda item, i: item IS NOT NULL AND list_position(ranked_items, item) = i) AS ranked
+           list_filter(ranked_items, lambda item, i: item IS NOT NULL AND list_position(ranked_items, item) = i)
+               AS ranked
     FROM scored_cases
     WHERE relevant_items IS NOT NULL AND ranked_items IS NOT NULL
 ),

@@ -55,18 +55,19 @@ def one_hot(number: Column, categories: int) -> Column:
 
 
 def apply_formula(rows: DataFrame, formula: str) -> DataFrame:
-    """Add ``label`` and ``features`` by an R formula such as 'y ~ country + hour', and drop the text columns.
+    """Add ``label`` and ``features`` by an R formula such as 'y ~ country + hour'.
 
-    Text terms become indicators in order of falling frequency, without the last.
+    A text term becomes one indicator per value, in order of falling frequency and without the last.
     """
-    texts = [name for name, kind in rows.dtypes if kind == "string"]
     if rows.isEmpty():
-        return rows.drop(*texts).withColumns({"label": F.lit(0.0), "features": literal_array([])})
+        return rows.withColumns({"label": F.lit(0.0), "features": literal_array([])})
     # RFormula refuses '' as a category and breaks ties by UTF-16 unit. Hex codes are never empty and sort by
     # code point.
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
     coded = rows.withColumns({name: F.concat(F.lit("x"), F.hex(name)) for name in texts})
+    decoded = {name: F.unhex(F.substr(name, F.lit(2))).cast("string") for name in texts}
     expanded = RFormula(formula=formula).fit(coded).transform(coded)
-    return expanded.drop(*texts).withColumn("features", vector_to_array(F.col("features")))
+    return expanded.withColumns({**decoded, "features": vector_to_array(F.col("features"))})
 
 
 def index_vector_categories(rows: DataFrame, width: int, max_categories: int) -> DataFrame:

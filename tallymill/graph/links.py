@@ -10,9 +10,10 @@ from tallymill.functions.numbers import decimal_number
 from tallymill.functions.text import tokens
 from tallymill.operators.joins import LookupTable
 from tallymill.plans.lineage import cached, checkpoint
-from tallymill.plans.parallelism import shuffle_partitions
+from tallymill.plans.parallelism import tasks_for
 
 STEPS_PER_CHECKPOINT = 10
+MIN_EDGES_PER_TASK, MAX_EDGES_PER_TASK = 10_000, 5_000_000
 
 
 def parse_links(lines: DataFrame) -> DataFrame:
@@ -37,11 +38,13 @@ class WeightedGraph:
     def __init__(self, edges: DataFrame):
         edges = checkpoint(edges.withColumnRenamed("source", "page"))
         totals = edges.groupBy("page").agg(F.sum("weight").alias("degree"), F.count("*").alias("edges"))
-        sources = LookupTable(totals, ["page"], load="edges")
+        sources = LookupTable(totals, ["page"], load="edges", edges=F.sum("edges"))
         shares = sources.join_to(edges).select("page", "target", (F.col("weight") / F.col("degree")).alias("share"))
         self.degrees = sources.rows.drop("edges")
         self._hot = sources.hot_keys()
-        self._shares = self._hot.split(shares)
+        keys = self._hot.join_columns
+        tasks = tasks_for(edges.sparkSession, sources.measured["edges"] or 0, MIN_EDGES_PER_TASK, MAX_EDGES_PER_TASK)
+        self._shares = self._hot.split(shares).repartition(tasks, *keys).sortWithinPartitions(*keys)
 
     def propagate(self, values: DataFrame, steps: int, update: Callable[[Column], Column] | None = None) -> DataFrame:
         """Let each ``page`` divide its ``value`` among its targets in proportion to the weights, ``steps`` times.
@@ -53,8 +56,7 @@ class WeightedGraph:
         if steps < 0:
             raise ValueError(f"the number of iterations cannot be negative, got {steps}")
         received, keys = F.sum(F.col("value") * F.col("share")), self._hot.join_columns
-        arranged = self._shares.repartition(shuffle_partitions(values.sparkSession), *keys).sortWithinPartitions(*keys)
-        with cached(arranged) as shares:
+        with cached(self._shares) as shares:
             # Spark relies on the layout of a cached table only once it is filled.
             shares.count()
             for step in range(1, steps + 1):

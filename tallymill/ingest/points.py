@@ -68,7 +68,8 @@ def parse_sparse_points(lines: DataFrame, width: int = DEFAULT_SPARSE_WIDTH) ->
         F.array_prepend(indices, 0.0), F.array_append(indices, width + 1.0), lambda left, right: right - left - 1
     )
     runs = F.transform(
-        gaps, lambda gap, entry: F.concat(F.array_repeat(F.lit(0.0), gap.cast("int")), F.slice(numbers, 2 * entry + 3, 1))
+        gaps,
+        lambda gap, entry: F.concat(F.array_repeat(F.lit(0.0), gap.cast("int")), F.slice(numbers, 2 * entry + 3, 1)),
     )
     return (
         _with_numbers(fitting)

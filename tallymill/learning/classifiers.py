@@ -53,7 +53,7 @@ class NaiveBayesModel(JsonModel):
 
     def predict(self, features: Column) -> Column:
         scores = (dot(features, chances) + prior for chances, prior in zip(self.log_chances, self.log_priors))
-        scored = [F.struct(score.alias("score"), F.lit(label).alias("label")) for score, label in zip(scores, self.labels)]
+        scored = [F.struct(score.alias("score"), F.lit(own).alias("label")) for score, own in zip(scores, self.labels)]
         return F.array_max(F.array(*scored))["label"]
 
 

@@ -84,7 +84,7 @@ class MarginClassifier(_MarginParams, Estimator):
     """
 
     def _fit(self, dataset: DataFrame) -> MarginClassifierModel:
-        points = dataset.select(F.col(self.getLabelCol()).alias("label"), F.col(self.getFeaturesCol()).alias("features"))
+        points = dataset.select(self.getLabelCol(), self.getFeaturesCol()).toDF("label", "features")
         first = points.first()
         initial = [0.0] * len(first.features) if first else []
         weights = descend(points, initial, self.getOrDefault(self.maxIter), mean_steps) if first else []

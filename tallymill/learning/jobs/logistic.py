@@ -11,9 +11,10 @@ from tallymill.ingest.inputs import FEATURE_COUNT, read_dense_points, read_train
 from tallymill.ingest.points import DENSE_LAYOUTS
 from tallymill.learning import gradient_descent, logistic
 from tallymill.learning.data import held_out_part, positive_probability, training_part, with_holdout, with_vector
-from tallymill.learning.results import held_out_confusion, report, returns
+from tallymill.learning.results import held_out_confusion, returns
 from tallymill.plans.parallelism import run_together
 from tallymill.plans.workspace import output_folder
+from tallymill.reporting import report
 from tallymill.sources.models import save_and_reload
 
 log = logging.getLogger(__name__)

@@ -38,7 +38,7 @@ def bisecting_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_term_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three topics of the term-count lines, each as a distribution over the terms."""
     with cached(_term_counts(spark, data_dir)) as documents:
-        probabilities = topics.term_probabilities(topics.fit_topics(documents, topics=3, iterations=20)).tolist()
+        probabilities = topics.term_probabilities(topics.fit_topics(documents, topics=3, iterations=10)).tolist()
     cells = [(topic, term, weight) for topic, row in enumerate(probabilities) for term, weight in enumerate(row)]
     return small_frame(spark, cells, TOPIC_TERMS)
 

@@ -1,4 +1,4 @@
-"""Declaring and reporting the results of a training job."""
+"""Declaring and judging the results of a training job."""
 
 import functools
 import logging
@@ -10,12 +10,11 @@ from pyspark.sql.types import StructType
 
 from tallymill.evaluation.multiclass import Confusion
 from tallymill.learning.data import NoTrainingRows, held_out_part
-from tallymill.plans.bounded import collect_at_most, small_frame
+from tallymill.plans.bounded import small_frame
 
 log = logging.getLogger(__name__)
 
 Job = Callable[..., DataFrame]
-MAX_REPORTED_ROWS = 10_000
 
 
 def returns(schema: str) -> Callable[[Job], Job]:
@@ -40,9 +39,3 @@ def held_out_confusion(predictions: DataFrame, label: str) -> Confusion:
     """The confusion of ``prediction`` with ``label`` over the test rows."""
     pairs = held_out_part(predictions).select(F.col(label).cast("int"), F.col("prediction").cast("int"))
     return Confusion(pairs.toDF("true_class", "predicted_class"))
-
-
-def report(title: str, table: DataFrame) -> None:
-    """Log a small table, such as the metrics per class."""
-    rows = sorted(collect_at_most(table, MAX_REPORTED_ROWS, f"rows of {title}"))
-    log.info("%s:\n%s", title, "\n".join("\t".join(map(str, row)) for row in [table.columns, *rows]))

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.generators import once
 
+MIN_BASKETS_PER_TASK, MAX_BASKETS_PER_TASK = 3_000, 2_000_000
+
 
 def parse_baskets(lines: DataFrame) -> DataFrame:
     """Replace ``line`` by its distinct space-separated ``products``. An empty line is an empty basket."""

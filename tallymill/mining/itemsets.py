@@ -4,9 +4,9 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.mining.baskets import least_count
+from tallymill.mining.baskets import MAX_BASKETS_PER_TASK, MIN_BASKETS_PER_TASK, least_count
 from tallymill.plans.bounded import small_frame
-from tallymill.plans.parallelism import shuffle_partitions
+from tallymill.plans.parallelism import tasks_for
 
 ITEMSET_SCHEMA = "products array<string>, baskets bigint"
 
@@ -21,8 +21,9 @@ def mine_itemsets(baskets: DataFrame, min_support: float) -> DataFrame:
     needed = least_count(min_support, total)
     if not total:
         return small_frame(spark, [], ITEMSET_SCHEMA)
+    tasks = tasks_for(spark, total, MIN_BASKETS_PER_TASK, MAX_BASKETS_PER_TASK)
     # Half a basket below the exact limit keeps the miner's own floating-point ceiling from moving it.
-    miner = FPGrowth(itemsCol="products", minSupport=(needed - 0.5) / total, numPartitions=shuffle_partitions(spark))
+    miner = FPGrowth(itemsCol="products", minSupport=(needed - 0.5) / total, numPartitions=tasks)
     found = miner.fit(baskets.select("products")).freqItemsets
     return found.select(F.sort_array("items").alias("products"), F.col("freq").alias("baskets"))
 

@@ -15,11 +15,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.mining.baskets import least_count
+from tallymill.mining.baskets import MAX_BASKETS_PER_TASK, MIN_BASKETS_PER_TASK, least_count
 from tallymill.operators.joins import HotKeys, LookupTable
 from tallymill.operators.ordering import with_row_number
 from tallymill.plans.lineage import checkpoint
-from tallymill.plans.parallelism import shuffle_partitions
+from tallymill.plans.parallelism import tasks_for
 
 # One bit per basket, leaving the sign bit of a bigint free.
 BLOCK_SIZE = 63
@@ -39,14 +39,15 @@ def mine_sequences(baskets: DataFrame, min_support: float, max_products: int) ->
     if max_products < 1:
         raise ValueError(f"a pattern has at least one product, got a limit of {max_products}")
     usable = baskets.dropna(subset=["shopper_id", "bought_at"]).where(F.size("products") > 0)
-    ordered, _ = with_row_number(usable, ["shopper_id", "bought_at", "basket_id"], "position")
+    ordered, size = with_row_number(usable, ["shopper_id", "bought_at", "basket_id"], "position")
     histories = ordered.groupBy("shopper_id").agg(F.min("position").alias("first"), F.count("*").alias("baskets"))
     shoppers = LookupTable(histories, ["shopper_id"], load="baskets")
     needed = least_count(min_support, shoppers.count)
 
     purchases = shoppers.join_to(ordered).withColumn("pattern_text", F.explode("products"))
     products = _frequent_products(purchases, needed)
-    blocks = checkpoint(_to_blocks(products.join_to(purchases)))
+    tasks = tasks_for(baskets.sparkSession, size, MIN_BASKETS_PER_TASK, MAX_BASKETS_PER_TASK)
+    blocks = checkpoint(_to_blocks(products.join_to(purchases), tasks))
     routes = [_ShortHistories(blocks.where(~F.col("is_long")))]
     if (shoppers.measured["heaviest"] or 0) > BLOCK_SIZE:
         routes.append(_LongHistories(blocks.where(F.col("is_long"))))
@@ -135,7 +136,7 @@ def _frequent_patterns(steps: DataFrame, needed: int, parents: LookupTable, prod
     return LookupTable(named.withColumn("pattern", F.monotonically_increasing_id()), ["pattern"])
 
 
-def _to_blocks(purchases: DataFrame) -> DataFrame:
+def _to_blocks(purchases: DataFrame, tasks: int) -> DataFrame:
     place = F.col("position") - F.col("first")
     bit = place % BLOCK_SIZE
     is_long = F.col("baskets") > BLOCK_SIZE
@@ -143,7 +144,7 @@ def _to_blocks(purchases: DataFrame) -> DataFrame:
     return (
         purchases.withColumns({"start": place - bit, "is_long": is_long, "mask": _shifted(1, bit)})
         # A fixed number of partitions, because a block is little data but much work.
-        .repartition(shuffle_partitions(purchases.sparkSession), "shopper_id", "start")
+        .repartition(tasks, "shopper_id", "start")
         .groupBy(*block, "pattern")
         .agg(F.bit_or("mask").alias("mask"))
         .groupBy(*block)

@@ -68,7 +68,7 @@ class LookupTable:
     def expand(self, facts: DataFrame) -> DataFrame:
         """The inner join for a table with many rows per key, balanced by how many rows each key will produce."""
         if self.is_small:
-            return self.join_to(facts.repartition(shuffle_partitions(facts.sparkSession), *facts.columns))
+            return self.join_to(facts.repartition(facts.sparkSession.sparkContext.defaultParallelism, *facts.columns))
         return HotKeys.of_join(facts, self.rows, self.keys).join(facts, self.rows)
 
     def hot_keys(self) -> HotKeys:

@@ -1,5 +1,6 @@
 """Keeping all cores busy when inputs or single actions are too small to do so."""
 
+import math
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -18,7 +19,14 @@ MAX_CONCURRENT_ACTIONS = 8
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """How many partitions a shuffle has before adaptive execution merges small ones."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def tasks_for(spark: SparkSession, amount: float, worthwhile: int, limit: int) -> int:
+    """One task per core if each then gets a ``worthwhile`` amount, and more if each would get above the ``limit``."""
+    return max(1, min(spark.sparkContext.defaultParallelism, int(amount // worthwhile)), math.ceil(amount / limit))
 
 
 def spread(rows: DataFrame, bytes_per_task: int = BYTES_PER_TASK, store: bool = False) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,7 +15,7 @@ from tallymill.operators.joins import LookupTable
 from tallymill.operators.ordering import top_rows
 from tallymill.paths import Location
 from tallymill.plans.bounded import small_frame
-from tallymill.plans.parallelism import run_together
+from tallymill.plans.parallelism import run_together, tasks_for
 from tallymill.plans.workspace import shared_folder
 from tallymill.recommend.skewed_als import fit_from_partial_sums
 from tallymill.settings import RATINGS_PER_TASK
@@ -100,7 +99,7 @@ def fit_factors(
     size, limit = mentions // 2, RATINGS_PER_TASK.get(spark)
     if heaviest > limit:
         return FactorModel(*fit_from_partial_sums(ratings, rank, iterations, regularisation, implicit, seed))
-    blocks = math.ceil(max(min(spark.sparkContext.defaultParallelism, size / MIN_RATINGS_PER_TASK), size / limit))
+    blocks = tasks_for(spark, size, MIN_RATINGS_PER_TASK, limit)
     model = ALS(
         userCol="user_id",
         itemCol="item_id",

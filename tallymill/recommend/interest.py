@@ -19,6 +19,8 @@ UNSEEN_WEIGHT = 0.1
 # Scores equal to this many decimals are tied, so that the order of a sum cannot reorder a list.
 TIE_DECIMALS = 9
 
+TASKS_PER_CORE = 4
+
 
 class InterestModel:
     """The dictionary and the histories, parsed once and then joined with any number of batches of clicks.
@@ -56,8 +58,9 @@ class InterestModel:
 
     def _candidates(self, clicks: DataFrame) -> DataFrame:
         # A fixed number of partitions: each pair grows a hundredfold, which adaptive execution cannot foresee.
-        keys = ["account_id", "goods_id"]
-        pairs = clicks.select(*keys).distinct().repartition(shuffle_partitions(clicks.sparkSession), *keys)
+        spark, keys = clicks.sparkSession, ["account_id", "goods_id"]
+        tasks = min(shuffle_partitions(spark), TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+        pairs = clicks.select(*keys).distinct().repartition(tasks, *keys)
         return self._lists.join_to(pairs).select(
             "account_id",
             F.col("goods_id").alias("clicked_goods"),

@@ -9,7 +9,6 @@ from tallymill.evaluation.ranking import DEFAULT_CUTOFFS, measure_rankings, prec
 from tallymill.evaluation.regression import measure_errors
 from tallymill.functions.vectors import literal_array
 from tallymill.ingest.inputs import read_ratings
-from tallymill.learning.results import report
 from tallymill.plans.bounded import small_frame
 from tallymill.plans.lineage import checkpoint, checkpoint_measuring
 from tallymill.plans.workspace import output_folder
@@ -19,6 +18,7 @@ from tallymill.recommend.factors import SIDES, fit_factors
 from tallymill.recommend.interest import InterestModel
 from tallymill.recommend.similarity import most_similar_goods
 from tallymill.recommend.top_items import recommend_to_all
+from tallymill.reporting import report
 from tallymill.sources.models import save_and_reload
 from tallymill.sources.tables import read_table, table_path, write_in_ranges
 

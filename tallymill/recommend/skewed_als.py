@@ -88,7 +88,8 @@ def _solve(unrated: np.ndarray, regularisation: float, batches: Iterator[pa.Reco
 
     def factors(sums: np.ndarray) -> np.ndarray:
         left, right, (count,) = np.split(sums, [rank * rank, -1])
-        return np.linalg.solve(left.reshape(rank, rank) + unrated + regularisation * max(count, 1) * np.eye(rank), right)
+        penalty = regularisation * max(count, 1) * np.eye(rank)
+        return np.linalg.solve(left.reshape(rank, rank) + unrated + penalty, right)
 
     parts = (entry for batch in batches for entry in zip(batch["id"].to_numpy(), as_matrix(batch["numbers"])))
     return _to_batches((key, factors(sums)) for key, sums in _add_runs(parts))

@@ -41,7 +41,8 @@ entries AS (
     WHERE regexp_full_match(entry, '\d+:-?\d+(\.\d+)?([eE][-+]?\d+)?') AND isfinite(similarity)
 ),
 candidates AS (
-    SELECT DISTINCT account_id, goods_id AS clicked_goods, other_id AS candidate FROM clicks JOIN entries USING (goods_id)
+    SELECT DISTINCT account_id, goods_id AS clicked_goods, other_id AS candidate
+    FROM clicks JOIN entries USING (goods_id)
 ),
 scores AS (
     SELECT candidates.account_id, clicked_goods, candidate,

@@ -53,10 +53,13 @@ def capture_daily_counts(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def face_alert_windows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stores all recognised faces and raises one alert per ten seconds for a person older than 20."""
-    folder = output_folder(spark, output_dir)
-    job = faces.FaceAlerts(spark, folder)
-    job.drain(replay_messages(spark, data_dir, folder, "face"))
-    return job.alerts.read().select("window_start", F.col("name").alias("person_name"), "age")
+    alerts = _watch_faces(spark, data_dir, output_dir).alerts.read()
+    return alerts.select("window_start", F.col("name").alias("person_name"), "age")
+
+
+def face_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The stored table of all recognised faces, one row per message, with age 0 where it is unknown."""
+    return _watch_faces(spark, data_dir, output_dir).faces()
 
 
 def topic_offset_resume(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -157,5 +160,12 @@ def _drain_with_restart(open_job: Callable[[], Job], stream: DataFrame) -> Job:
     return restarted
 
 
+def _watch_faces(spark: SparkSession, data_dir: str, output_dir: str | None) -> faces.FaceAlerts:
+    folder = output_folder(spark, output_dir)
+    job = faces.FaceAlerts(spark, folder)
+    job.drain(replay_messages(spark, data_dir, folder, "face"))
+    return job
+
+
 def _interest_model(spark: SparkSession, data_dir: str) -> InterestModel:
     return InterestModel(read_table(spark, data_dir, "goods_similarity"), read_table(spark, data_dir, "user_traces"))

@@ -25,7 +25,8 @@ class Consumer(StreamJob):
     """Skips the messages below its group's saved positions, and saves new ones together with each batch.
 
     Positions and outputs are published in one step, so the job resumes exactly even if its Spark checkpoint is
-    lost or it is pointed at another copy of the log. Each group needs a folder of its own.
+    lost or it is pointed at another copy of the log. Each group needs a folder of its own, and the source
+    has to deliver every partition in offset order, as Kafka does.
     """
 
     group: str = "default"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.time import in_utc
 from tallymill.paths import Location
-from tallymill.plans.parallelism import SPLIT_BYTES
+from tallymill.plans.parallelism import SPLIT_BYTES, tasks_for
 from tallymill.sources.tables import SCHEMAS, read_table, table_path
 
 MESSAGE_TABLE = "topic_messages"
@@ -107,7 +107,7 @@ def replay_table(
     files = len(rows.inputFiles())
     if (order or files < MIN_REPLAY_BATCHES) and not queue.exists():
         draft = job_folder / f"queue-draft-{uuid.uuid4().hex}"
-        files_per_batch = _files_for(spark, folder.size() // MIN_REPLAY_BATCHES)
+        files_per_batch = tasks_for(spark, folder.size() / MIN_REPLAY_BATCHES, MIN_FILE_BYTES, SPLIT_BYTES)
         _deal(rows.where(wanted), draft, MIN_REPLAY_BATCHES * files_per_batch, order)
         draft.move_to(queue)
     if queue.exists():
@@ -116,11 +116,6 @@ def replay_table(
     return file_stream(spark, folder, SCHEMAS[table], per_batch).where(wanted)
 
 
-def _files_for(spark: SparkSession, size: int) -> int:
-    """Enough files for every core if they are not tiny then, and more if they would be too large."""
-    return max(1, min(size // MIN_FILE_BYTES, spark.sparkContext.defaultParallelism), size // SPLIT_BYTES)
-
-
 def _deal(rows: DataFrame, folder: Location, files: int, order: str | None) -> None:
     (rows.repartitionByRange(files, order) if order else rows.repartition(files)).write.parquet(str(folder))
     if order:

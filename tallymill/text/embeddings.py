@@ -11,6 +11,7 @@ from tallymill.functions.numbers import ratio
 from tallymill.functions.sampling import DEFAULT_SEED
 from tallymill.functions.vectors import literal_array, total
 from tallymill.operators.joins import LookupTable
+from tallymill.text.tokens import count_terms
 
 CONTEXT_BUCKETS = 512
 MAX_SKIP_GRAM_WORDS = 1_000_000
@@ -62,14 +63,12 @@ def learn_skip_gram_vectors(
 
 def embed_documents(documents: DataFrame, word_vectors: DataFrame, size: int) -> DataFrame:
     """``doc_id``, its number of ``tokens`` and their mean ``vector``, which is all zeros without tokens."""
-    words = documents.select("doc_id", F.explode_outer("tokens").alias("word"))
-    means = [F.coalesce(F.avg(F.col("vector")[position]), F.lit(0.0)) for position in range(size)]
-    return (
-        LookupTable(word_vectors, ["word"])
-        .join_to(words, "left")
-        .groupBy("doc_id")
-        .agg(F.count("word").alias("tokens"), F.array(*means).alias("vector"))
-    )
+    # The extra empty term has no vector; it keeps a row for documents without tokens.
+    padded = documents.select("doc_id", F.size("tokens").alias("length"), F.array_append("tokens", "").alias("tokens"))
+    terms = LookupTable(word_vectors.withColumnRenamed("word", "term"), ["term"]).join_to(count_terms(padded), "left")
+    vector, count, length = F.col("vector"), F.col("term_count"), F.max("length").cast("bigint")
+    means = [ratio(F.sum(vector[position] * count), length) for position in range(size)]
+    return terms.groupBy("doc_id").agg(length.alias("tokens"), F.array(*means).alias("vector"))
 
 
 def _count_neighbours(hashed: DataFrame, window: int, buckets: int) -> np.ndarray:

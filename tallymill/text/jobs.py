@@ -10,6 +10,8 @@ from tallymill.plans.workspace import output_folder
 from tallymill.text import embeddings, weighting, words
 from tallymill.text.tokens import remove_stop_words, to_ngrams
 
+EMBEDDING_SIZE = 3
+
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each word occurs."""
@@ -61,10 +63,14 @@ def term_count_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select("doc_id", vocabulary.alias("vocabulary"), "counts", "given_counts")
 
 
+def word_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A vector of three numbers for every word, learned from the words around it."""
+    return embeddings.learn_word_vectors(_tokenised(spark, data_dir), EMBEDDING_SIZE)
+
+
 def word_embedding_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document as the mean of three-number word vectors learned from the words' contexts."""
-    documents = _tokenised(spark, data_dir)
-    return embeddings.embed_documents(documents, embeddings.learn_word_vectors(documents, size=3), size=3)
+    """Each document as the mean of its words' learned vectors."""
+    return embeddings.embed_documents(_tokenised(spark, data_dir), word_embeddings(spark, data_dir), EMBEDDING_SIZE)
 
 
 def _tokenised(spark: SparkSession, data_dir: str, lower: bool = False) -> DataFrame:

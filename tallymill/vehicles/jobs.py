@@ -21,6 +21,11 @@ def valid_plate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return plates.count_readable_plates(scan(spark, data_dir, "vehicle_passes", ["hphm"]))
 
 
+def strict_plate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passes per plate, leaving out the placeholders and also what is left of one that was cut short."""
+    return plates.count_plates_without_fragments(read_table(spark, data_dir, "vehicle_passes"))
+
+
 def vehicle_table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enter the archive in the session's catalog as ``vehicle_passes`` and show ten of its records."""
     read_table(spark, data_dir, "vehicle_passes").createOrReplaceTempView("vehicle_passes")

@@ -32,6 +32,12 @@ def count_readable_plates(passes: DataFrame, column: str = "hphm") -> DataFrame:
     return count_plates(passes, column).where(is_readable(F.col("plate")))
 
 
+def count_plates_without_fragments(passes: DataFrame, column: str = "hphm") -> DataFrame:
+    """Passes per plate, without the placeholders and without any part of one, such as '00' or '识别'."""
+    parts = {text[start:stop] for text in PLACEHOLDER_PLATES for stop in range(len(text) + 1) for start in range(stop)}
+    return count_plates(passes, column).where(~F.col("plate").isin("", *sorted(parts)))
+
+
 def most_frequent_plates(passes: DataFrame, count: int = 10) -> DataFrame:
     """The non-blank plates with the most passes, placeholders included; ties go to the smaller plate."""
     return top_rows(count_plates(passes).where(has_content(F.col("plate"))), [F.desc("passes"), "plate"], count)

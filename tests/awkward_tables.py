@@ -182,7 +182,10 @@ AWKWARD_TABLES = {
                 "[]",
                 "",
             ],
-            "pipe": ['1|20|F|"cook|01234', "002|old|||", "3| 4|M|a|b", "x|1|M|a|b", "4|1|M|a", "5|1|M|a|b|", "", "||||"],
+            "pipe": [
+                *['1|20|F|"cook|01234', "002|old|||", "3| 4|M|a|b"],
+                *["x|1|M|a|b", "4|1|M|a", "5|1|M|a|b|", "", "||||"],
+            ],
         }
     ),
     "point_lines": by_layout(
@@ -191,7 +194,10 @@ AWKWARD_TABLES = {
                 *["1 1:1 40:-1.5e-2", "0", "2.5 02:0 3:-0", "1 0:1", "1 41:1", "1 2:1 2:1", "1 3:1 2:1", "1 2:"],
                 *["1 2:1 ", "1  2:1", "1 2:1e999", "1 99999999999999999999:1", ""],
             ],
-            "space": [f"{label}" + f" {value}" * 9 + " 1" for label, value in [(1, 0.5), (-1.0, -2), (1, 9), (0, 1), (1, "?")]],
+            "space": [
+                f"{label}" + f" {value}" * 9 + " 1"
+                for label, value in [(1, 0.5), (-1.0, -2), (1, 9), (0, 1), (1, "?")]
+            ],
             "comma": ["1,0.5 1", "0,-1 2e0", "0.0,3 -1", "2,1 1", "1 1 1", "1,1e999 1", "1,1"],
             "pair": ["1,2", "1,2", "0.5,-0", "1,NaN", "1,2\n"],
             "bare": ["1 2 3", "1 2 3", "-1 -2 -3", "1 2", "+1 2 3"],

@@ -1,6 +1,7 @@
 """The commands, on small made-up files."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -34,7 +35,7 @@ def text_file(tmp_path):
 
 @pytest.mark.parametrize(
     "arguments",
-    ["", "top-plates", "sorted-plates", "readable-plates store table", "preview", "word-count", "word-list", "pagerank x"],
+    ["", "top-plates", "sorted-plates", "readable-plates a b", "preview", "word-count", "word-list", "pagerank a"],
 )
 def test_a_missing_argument_gives_the_usage(arguments, capsys):
     with pytest.raises(SystemExit) as stop:
@@ -43,9 +44,14 @@ def test_a_missing_argument_gives_the_usage(arguments, capsys):
     assert capsys.readouterr().err.startswith("usage: tallymill")
 
 
-def test_jobs_are_listed_and_run_by_name(awkward_dir, capsys):
+def test_the_list_of_jobs_is_up_to_date(capsys):
     main(["jobs"])
-    assert len(capsys.readouterr().out.splitlines()) == len(JOBS)
+    listed = capsys.readouterr().out
+    assert listed.count("\n- `") == len(JOBS)
+    assert listed == (Path(__file__).parents[1] / "JOBS.md").read_text(encoding="utf-8")
+
+
+def test_jobs_are_run_by_name(awkward_dir, capsys):
     main(["run", "plate_top10", awkward_dir])
     assert "未识别" in capsys.readouterr().out
     with pytest.raises(SystemExit, match="no job"):
@@ -54,7 +60,8 @@ def test_jobs_are_listed_and_run_by_name(awkward_dir, capsys):
 
 def test_plates_may_be_text_and_come_from_any_store(command, tmp_path):
     archive = tmp_path / "passes.parquet"
-    write_parquet(archive, [("1", "A", "7"), ("2", "A", None), ("3", "-", "7")], "clxxbh string, hphm string, puid string")
+    passes = [("1", "A", "7"), ("2", "A", None), ("3", "-", "7")]
+    write_parquet(archive, passes, "clxxbh string, hphm string, puid string")
     assert command("top-plates", archive, "--count", 1) == [(1, "A", 2)]
     assert command("sorted-plates", archive) == [(1, "A", 2), (2, "-", 1)]
     assert command("readable-plates", tmp_path, "passes", "hphm", "puid") == [("A", 2)]
@@ -114,7 +121,7 @@ def test_kmeans_finds_no_more_centres_than_distinct_points(command, text_file):
 def test_one_vs_rest_with_a_separate_test_file(command, text_file):
     training, test = text_file(*["0 1:1", "1 2:1", "2 3:1"] * 3), text_file("0 1:2", "1 2:2", "2 2:2", "2 3:2")
     metrics = command("one-vs-rest", training, "--test-path", test, "--features", 3, "--penalty", 0.01)
-    assert [(name, recall) for name, _, _, recall, _, _ in metrics] == [("0", 1), ("1", 1), ("2", 0.5), ("weighted", 0.75)]
+    assert {name: recall for name, _, _, recall, _, _ in metrics} == {"0": 1, "1": 1, "2": 0.5, "weighted": 0.75}
 
 
 def test_each_consumer_group_reads_the_stream_once(spark, tmp_path):

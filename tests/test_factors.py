@@ -27,7 +27,8 @@ def rated(ratings):
 
 
 def model_of(spark, users, items):
-    tables = (small_frame(spark, enumerate(side.tolist()), "id bigint, factors array<double>") for side in (users, items))
+    schema = "id bigint, factors array<double>"
+    tables = (small_frame(spark, enumerate(side.tolist()), schema) for side in (users, items))
     return FactorModel.of(*tables)
 
 

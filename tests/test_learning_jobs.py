@@ -175,7 +175,8 @@ def test_linear_elastic_net(spark, run, amounts, tmp_path):
     assert weights == pytest.approx(best, abs=1e-4)
     assert result["rmse"] == pytest.approx(np.sqrt(np.mean(residuals**2)))
     assert result["r2"] == pytest.approx(1 - np.mean(residuals**2) / target.var())
-    assert columns_of(spark.read.parquet(str(tmp_path / "residuals")), "point_id")["residual"] == pytest.approx(residuals)
+    written = columns_of(spark.read.parquet(str(tmp_path / "residuals")), "point_id")
+    assert written["residual"] == pytest.approx(residuals)
 
 
 def test_linear_least_squares(run, amounts):
@@ -193,10 +194,8 @@ def test_regression_grid_search(spark, run, amounts, tmp_path):
     result = run("regression_grid_search", tmp_path)
     design, target = with_ones(amounts["features"]), amounts["amount"]
     (best,) = np.flatnonzero(result["is_best"])
-    errors = [
-        np.sqrt(np.mean((target - design @ weights) ** 2))
-        for weights in (np.append(result["weights"][best], result["intercept"][best]), np.linalg.lstsq(design, target)[0])
-    ]
+    chosen, lowest = np.append(result["weights"][best], result["intercept"][best]), np.linalg.lstsq(design, target)[0]
+    errors = [np.sqrt(np.mean((target - design @ weights) ** 2)) for weights in (chosen, lowest)]
     assert len(set(zip(result["penalty"], result["l1_share"], result["with_intercept"]))) == 12
     assert result["validation_rmse"][best] == result["validation_rmse"].min()
     assert errors[0] <= 1.05 * errors[1]

@@ -44,10 +44,11 @@ def test_sequences_are_found_across_the_blocks_of_long_histories(spark, request,
         for place, basket in enumerate(history)
     ]
     sets = [subset for size in (1, 2, 3, 4) for subset in combinations(PRODUCTS, size)]
-    patterns = [pattern for length in (1, 2, 3, 4) for pattern in product(sets, repeat=length) if sum(map(len, pattern)) <= 4]
+    series = (pattern for length in (1, 2, 3, 4) for pattern in product(sets, repeat=length))
+    patterns = {pattern: size for pattern in series if (size := sum(map(len, pattern))) <= 4}
     counted = [
-        (" > ".join(map(" ".join, pattern)), sum(map(len, pattern)), sum(has_pattern(own, pattern) for own in histories))
-        for pattern in patterns
+        (" > ".join(map(" ".join, pattern)), size, sum(has_pattern(own, pattern) for own in histories))
+        for pattern, size in patterns.items()
     ]
     found = mine_sequences(small_frame(spark, baskets[::-1], SCHEMA), min_support=0.25, max_products=4)
     assert rows_of(found) == sorted(row for row in counted if row[2] >= 2)

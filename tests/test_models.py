@@ -24,11 +24,13 @@ def points(spark):
     features = np.column_stack([random.normal(size=80), random.normal(20, 9, 80), random.integers(0, 3, 80)])
     amounts = features @ [2, 0.1, 0] + random.normal(size=80)
     rows = zip(range(80), features.tolist(), amounts, (amounts > 2).astype(float))
-    return with_holdout(small_frame(spark, rows, "id bigint, features array<double>, amount double, label double"), "id", 0.3)
+    table = small_frame(spark, rows, "id bigint, features array<double>, amount double, label double")
+    return with_holdout(table, "id", 0.3)
 
 
 def assert_reloads(model, rows, folder) -> None:
-    before, after = (rows_of(copy.transform(rows).select("id", "prediction")) for copy in (model, save_and_reload(model, folder)))
+    reloaded = save_and_reload(model, folder)
+    before, after = (rows_of(copy.transform(rows).select("id", "prediction")) for copy in (model, reloaded))
     assert before == after
     assert len({prediction for _, prediction in before}) > 1
 
@@ -67,7 +69,8 @@ def test_linear_models_agree_with_mllib_and_reload(points, tmp_path, setting):
     model = fit_linear(points, "amount", 3, LinearSetting(*setting))
     options = {"regParam": penalty, "elasticNetParam": l1_share, "fitIntercept": with_intercept, "tol": 1e-12}
     theirs = LinearRegression(featuresCol=VECTOR, labelCol="amount", **options).fit(with_vector(points, 3))
-    assert [*model.weights, model.intercept] == pytest.approx([*theirs.coefficients.toArray(), theirs.intercept], abs=1e-4)
+    assert model.weights == pytest.approx(theirs.coefficients.toArray(), abs=1e-4)
+    assert model.intercept == pytest.approx(theirs.intercept, abs=1e-4)
     assert (np.diff(model.objective_history) <= 1e-12).all()
     assert save_and_reload(model, tmp_path / "model") == model
 
@@ -82,7 +85,8 @@ def test_naive_bayes_predicts_labels_even_if_one_is_missing(spark, tmp_path):
 
 def test_overrides_last_for_one_fit_and_the_later_wins(points):
     learner = logistic.logistic_learner("label", regParam=0.01, maxIter=3)
-    model = logistic.fit_with_overrides(learner, with_vector(points, 3), {"regParam": 0.5, "maxIter": 2}, {"regParam": 0.1})
+    overrides = [{"regParam": 0.5, "maxIter": 2}, {"regParam": 0.1}]
+    model = logistic.fit_with_overrides(learner, with_vector(points, 3), *overrides)
     assert logistic.settings_of(model).items() >= {"regParam": 0.1, "maxIter": 2}.items()
     assert logistic.settings_of(learner).items() >= {"regParam": 0.01, "maxIter": 3}.items()
     assert logistic.fit_with_overrides(learner, with_vector(points, 3)).summary.totalIterations == 3
@@ -133,7 +137,8 @@ def test_roc_areas_of_several_groups(spark, as_if_large):
 
 
 def test_a_holdout_does_not_depend_on_the_partitioning(spark):
-    assert rows_of(with_holdout(spark.range(50), "id", 0.3)) == rows_of(with_holdout(spark.range(50).repartition(7), "id", 0.3))
+    ids = spark.range(50)
+    assert rows_of(with_holdout(ids, "id", 0.3)) == rows_of(with_holdout(ids.repartition(7), "id", 0.3))
 
 
 def test_a_learner_refuses_to_fit_nothing(points):

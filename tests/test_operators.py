@@ -27,7 +27,8 @@ def facts(spark):
 
 @pytest.fixture
 def names(spark):
-    return small_frame(spark, [("hot", "a"), ("hot", "b"), ("k1", "c"), (None, "d"), ("x", "e")], "key string, name string")
+    rows = [("hot", "a"), ("hot", "b"), ("k1", "c"), (None, "d"), ("x", "e")]
+    return small_frame(spark, rows, "key string, name string")
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -62,7 +63,8 @@ def test_a_key_is_hot_by_the_rows_it_produces(facts, configure):
 def test_a_table_is_broadcast_only_if_its_bytes_fit(spark, facts, configure):
     configure(BROADCAST_BYTES.key, 1000)
     for length, expected in [(1, True), (200, False)]:
-        table = LookupTable(small_frame(spark, [("hot", ["text"] * length)], "key string, notes array<string>"), ["key"])
+        notes = small_frame(spark, [("hot", ["text"] * length)], "key string, notes array<string>")
+        table = LookupTable(notes, ["key"])
         assert table.is_small == ("BroadcastHashJoin" in plan_of(table.join_to(facts))) == expected
 
 
@@ -82,7 +84,8 @@ def test_row_numbers_and_tiles(facts, as_if_large):
     assert count == len(FACTS)
     assert numbered.rdd.getNumPartitions() > 1
     assert rows_of(numbered) == sorted((*fact, number) for number, fact in enumerate(ordered, 1))
-    assert [tile for *_, tile in rows_of(ordering.with_tile(facts, ["id"], 3, "tile"))] == [1] * 67 + [2] * 67 + [3] * 66
+    tiled = ordering.with_tile(facts, ["id"], 3, "tile")
+    assert [tile for *_, tile in rows_of(tiled)] == [1] * 67 + [2] * 67 + [3] * 66
 
 
 def test_row_numbers_per_group(facts, as_if_large):

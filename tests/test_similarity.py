@@ -35,7 +35,8 @@ def from_all_pairs(accounts: list[set[str]]) -> list[tuple]:
 
 def found_by_spark(spark, accounts: list[set[str]], ordinary_history: int) -> list[tuple]:
     seen = [(account, goods) for account, history in enumerate(accounts) for goods in history]
-    return rows_of(most_similar_goods(small_frame(spark, seen, "account_id bigint, goods_id string"), COUNT, ordinary_history))
+    pairs = small_frame(spark, seen, "account_id bigint, goods_id string")
+    return rows_of(most_similar_goods(pairs, COUNT, ordinary_history))
 
 
 @pytest.mark.parametrize("ordinary_history", [0, 4, 30, 100])

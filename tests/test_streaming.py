@@ -90,7 +90,8 @@ def test_totals_survive_a_crash_and_load_the_archive_once(spark, inbox, folder,
 @pytest.mark.parametrize("after_publishing", [False, True])
 def test_state_survives_a_crash_and_initial_counts_apply_once(spark, inbox, folder, after_publishing):
     def job(hello: int) -> counts.RunningWordTotals:
-        return counts.RunningWordTotals(spark, folder, small_frame(spark, [("hello", hello), ("x", 3)], counts.TOTAL_SCHEMA))
+        initial = small_frame(spark, [("hello", hello), ("x", 3)], counts.TOTAL_SCHEMA)
+        return counts.RunningWordTotals(spark, folder, initial)
 
     for line in ("hello a", "hello hello", "a hello"):
         inbox.send(line)

@@ -16,7 +16,8 @@ def documents_of(spark, texts):
 
 
 def test_hashed_counts_depend_only_on_the_tokens(spark):
-    found = columns_of(weighting.weigh_hashed_terms(documents_of(spark, ["a", "b", "b a b", "a b b", ""]), 20), "doc_id")
+    documents = documents_of(spark, ["a", "b", "b a b", "a b b", ""])
+    found = columns_of(weighting.weigh_hashed_terms(documents, 20), "doc_id")
     a, b, mixed, shuffled, empty = found["counts"]
     assert list(mixed) == list(shuffled) == list(a + 2 * b)
     assert not empty.any()
@@ -31,7 +32,8 @@ def test_hashed_counts_cover_whole_texts_and_all_buckets(spark, data_dir):
 
 
 def test_a_given_stop_list_replaces_the_default(spark):
-    assert rows_of(remove_stop_words(documents_of(spark, ["Über the über, ÜBER"]), ["über"])) == [(0, ["the", "über,"], 2)]
+    documents = documents_of(spark, ["Über the über, ÜBER"])
+    assert rows_of(remove_stop_words(documents, ["über"])) == [(0, ["the", "über,"], 2)]
 
 
 def test_the_vocabulary_needs_enough_documents_and_breaks_ties_by_text(spark):
@@ -51,7 +53,8 @@ def test_words_in_like_contexts_get_like_vectors_and_documents_their_mean(spark,
     for theme in themes:
         nearest = sorted(vectors, key=lambda word: np.linalg.norm(vectors[word] - vectors[theme[0]]))
         assert set(nearest[:4]) == set(theme)
-    for (_, count, vector), words in zip(rows_of(embeddings.embed_documents(documents, learned, 2)), map(str.split, texts)):
+    embedded = rows_of(embeddings.embed_documents(documents, learned, 2))
+    for (_, count, vector), words in zip(embedded, map(str.split, texts), strict=True):
         assert count == len(words)
         assert vector == pytest.approx(np.mean([vectors[word] for word in words] or [np.zeros(2)], axis=0))
 

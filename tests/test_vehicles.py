@@ -28,7 +28,9 @@ def test_quiet_devices_are_counted_exactly(spark, awkward_dir):
 
 
 def test_a_busy_device_is_estimated_within_three_percent(spark):
-    passes = spark.range(300_000).selectExpr("concat('A', id % 100000) hphm", "'7' puid", "timestamp_ntz'2024-03-01' passed_at")
+    passes = spark.range(300_000).selectExpr(
+        "concat('A', id % 100000) AS hphm", "'7' AS puid", "timestamp_ntz'2024-03-01' AS passed_at"
+    )
     (found,) = plates.daily_traffic(passes).collect()
     assert found.passes == 300_000
     assert found.vehicles == pytest.approx(100_000, rel=0.03)
