@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.features import buckets, categories, selection, transforms
+from tallymill.features.estimates import estimate_circle_area
 from tallymill.features.scaling import PrincipalComponents, RangeScaling, StandardScaling
 from tallymill.functions.numbers import is_finite
 from tallymill.ingest.inputs import FEATURE_COUNT, read_complete_points
@@ -159,6 +160,12 @@ def sample_and_subtract(spark: SparkSession, data_dir: str) -> DataFrame:
     return mark_sample_and_rest(points, "point_id", ["clicked", "features"], share=0.6)
 
 
+def hit_ratio_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The area of the unit circle, estimated from the share of points (features 5 and 6) that fall inside it."""
+    features = F.col("features")
+    return estimate_circle_area(read_complete_points(spark, data_dir), features[5], features[6])
+
+
 def _one_row_per_element(points: DataFrame, vector: Column, position: str, value: str) -> DataFrame:
     # The vectors are never empty. The plain generator would compute each once more, only to check that.
     return points.select("point_id", F.posexplode_outer(vector).alias(position, value))

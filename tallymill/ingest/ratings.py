@@ -6,25 +6,23 @@ from pyspark.sql import functions as F
 from tallymill.functions.generators import once
 from tallymill.functions.numbers import DECIMAL, is_finite, whole_number
 
+RATING_SCHEMA = {"user_id": "bigint", "item_id": "bigint", "rating": "double", "rated_seconds": "bigint"}
+
 SEPARATOR = r"(?:\t|,|::)"
 VALID_START = rf"\A[0-9]{{1,9}}{SEPARATOR}[0-9]{{1,9}}{SEPARATOR}{DECIMAL}(?:{SEPARATOR}|\z)"
 
 
 def parse_ratings(lines: DataFrame) -> DataFrame:
-    """Replace ``line`` by ``user_id``, ``item_id``, ``rating`` and ``rated_seconds`` (null if absent or junk).
+    """Replace ``line`` by the columns of ``RATING_SCHEMA``; the time is null if it is absent or junk.
 
     The separators may be mixed. Headers, cut lines and ratings that are not finite decimals are skipped.
     """
     commas_only = F.replace(F.replace("line", F.lit("::"), F.lit(",")), F.lit("\t"), F.lit(","))
+    texts = [F.get("fields", 0), F.get("fields", 1), F.get("fields", 2), whole_number(F.get("fields", 3), 10)]
+    typed = [text.try_cast(kind).alias(name) for text, (name, kind) in zip(texts, RATING_SCHEMA.items())]
     return (
         lines.where(F.col("line").rlike(VALID_START))
         .withColumn("fields", once(F.split(commas_only, ",", 5)))
-        .select(
-            *lines.drop("line").columns,
-            F.get("fields", 0).try_cast("bigint").alias("user_id"),
-            F.get("fields", 1).try_cast("bigint").alias("item_id"),
-            F.get("fields", 2).try_cast("double").alias("rating"),
-            whole_number(F.get("fields", 3), 10).alias("rated_seconds"),
-        )
+        .select(*lines.drop("line").columns, *typed)
         .where(is_finite(F.col("rating")))
     )

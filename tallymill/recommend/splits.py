@@ -5,11 +5,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.ingest.ratings import RATING_SCHEMA
 from tallymill.operators.ordering import with_row_number, with_row_number_per_group, with_tile
 from tallymill.paths import Location
 
-RATING_COLUMNS = ["line_no", "user_id", "item_id", "rating", "rated_seconds"]
-
 
 def number_per_user(ratings: DataFrame) -> DataFrame:
     """Add ``rating_no``, counting each user's ratings from 1."""
@@ -47,5 +46,5 @@ def write_splits(ratings: DataFrame, tests: Mapping[str, Column], path: str | Lo
         F.struct(F.lit(name).alias("split"), F.when(is_test, "test").otherwise("base").alias("part"))
         for name, is_test in tests.items()
     ]
-    copies = ratings.repartitionByRange(*order).select(*RATING_COLUMNS, F.inline(F.array(*places)))
+    copies = ratings.repartitionByRange(*order).select("line_no", *RATING_SCHEMA, F.inline(F.array(*places)))
     copies.sortWithinPartitions("split", "part", *order).write.partitionBy("split", "part").parquet(str(path))
