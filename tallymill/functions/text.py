@@ -1,5 +1,7 @@
 """Decoding, splitting and case-folding text."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,8 +41,11 @@ def pieces(text: Column, separators: str = " ") -> Column:
 
     Empty pieces at the end vanish and other empty pieces stay; an empty text is one empty piece.
     """
-    trimmed = F.rtrim(text, F.lit(separators))
-    pattern = " " if separators == " " else "[" + "".join(rf"\x{{{ord(c):x}}}" for c in separators) + "]"
+    if separators == " ":
+        # Both have a fast path for the plain space.
+        trimmed, pattern = F.rtrim(text), " "
+    else:
+        trimmed, pattern = F.rtrim(text, F.lit(separators)), f"[{re.escape(separators)}]"
     only_separators = (text != "") & (trimmed == "")
     return F.when(only_separators, F.array().cast("array<string>")).otherwise(F.split(trimmed, pattern))
 

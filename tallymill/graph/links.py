@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tallymill.functions.generators import once
 from tallymill.functions.numbers import decimal_number
 from tallymill.functions.text import tokens
-from tallymill.operators.joins import LookupTable
-from tallymill.plans.lineage import cached, checkpoint
+from tallymill.operators.joins import LookupTable, RepeatedJoin
+from tallymill.plans.lineage import checkpoint
 from tallymill.plans.parallelism import tasks_for
 
 STEPS_PER_CHECKPOINT = 10
@@ -41,27 +41,23 @@ class WeightedGraph:
         sources = LookupTable(totals, ["page"], load="edges", edges=F.sum("edges"))
         shares = sources.join_to(edges).select("page", "target", (F.col("weight") / F.col("degree")).alias("share"))
         self.degrees = sources.rows.drop("edges")
-        self._hot = sources.hot_keys()
-        keys = self._hot.join_columns
         tasks = tasks_for(edges.sparkSession, sources.measured["edges"] or 0, MIN_EDGES_PER_TASK, MAX_EDGES_PER_TASK)
-        self._shares = self._hot.split(shares).repartition(tasks, *keys).sortWithinPartitions(*keys)
+        self._shares = RepeatedJoin(shares, sources.hot_keys(), tasks)
 
     def propagate(self, values: DataFrame, steps: int, update: Callable[[Column], Column] | None = None) -> DataFrame:
         """Let each ``page`` divide its ``value`` among its targets in proportion to the weights, ``steps`` times.
 
         A page's next value is ``update`` of the sum it received; a page that received nothing has no value.
         Sources with very many edges are split over several tasks, and sums for popular targets are combined
-        before the shuffle. The edges are partitioned and sorted once, so a step shuffles only the values.
+        before the shuffle.
         """
         if steps < 0:
             raise ValueError(f"the number of iterations cannot be negative, got {steps}")
-        received, keys = F.sum(F.col("value") * F.col("share")), self._hot.join_columns
-        with cached(self._shares) as shares:
-            # Spark relies on the layout of a cached table only once it is filled.
-            shares.count()
+        received = F.sum(F.col("value") * F.col("share"))
+        with self._shares as shares:
             for step in range(1, steps + 1):
                 values = (
-                    shares.join(self._hot.replicate(values).hint("merge"), keys)
+                    shares.join(values)
                     .groupBy(F.col("target").alias("page"))
                     .agg((update(received) if update else received).alias("value"))
                 )

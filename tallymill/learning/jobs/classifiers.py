@@ -44,10 +44,11 @@ def naive_bayes_classifier(spark: SparkSession, data_dir: str, output_dir: str |
 @returns("doc_id bigint, quality int, probability double, prediction int")
 def text_classifier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every document scored by a model of quality learned from hashed word counts, which is saved as ``model``."""
-    documents = _documents_with_quality(spark, data_dir)
-    model = text_models.fit_text_classifier(documents.dropna(), "quality", TextSetting(buckets=1000, penalty=0.001))
+    documents, labels = read_documents(spark, data_dir), _quality_labels(spark, data_dir)
+    setting = TextSetting(buckets=1000, penalty=0.001)
+    model = text_models.fit_text_classifier(documents.join(labels, "doc_id"), "quality", setting)
     model.save(str(output_folder(spark, output_dir) / "model"))
-    return text_models.score_documents(model, documents)
+    return text_models.score_documents(model, documents).join(labels, "doc_id", "left")
 
 
 @returns(TEXT_TRIALS)
@@ -56,15 +57,14 @@ def text_cross_validation(spark: SparkSession, data_dir: str, output_dir: str |
 
     The best one is refitted on all labelled documents and writes the ``scores`` of the unlabelled ones.
     """
-    documents = _documents_with_quality(spark, data_dir)
+    documents, labels = read_documents(spark, data_dir), _quality_labels(spark, data_dir)
     settings = [TextSetting(*values) for values in product([10, 100, 1000], [0.1, 0.01])]
-    tuned = text_models.cross_validate(documents.dropna(), "quality", settings, folds=2)
-    scores = text_models.score_documents(tuned.refitted, documents.where(F.col("quality").isNull()).drop("quality"))
+    tuned = text_models.cross_validate(documents.join(labels, "doc_id"), "quality", settings, folds=2)
+    scores = text_models.score_documents(tuned.refitted, documents.join(labels, "doc_id", "left_anti"))
     scores.write.parquet(str(output_folder(spark, output_dir) / "scores"))
     rows = [(*trial.setting, trial.fold_aucs, trial.mean_auc, trial is tuned.best) for trial in tuned.trials]
     return small_frame(spark, rows, TEXT_TRIALS)
 
 
-def _documents_with_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    labels = read_table(spark, data_dir, "labels").where(F.col("quality").isin(0, 1))
-    return read_documents(spark, data_dir).join(labels, "doc_id", "left")
+def _quality_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "labels").where(F.col("quality").isin(0, 1))

@@ -134,6 +134,32 @@ class HotKeys:
         return marked.fillna({"_lanes": 1}).select(*rows.columns, lane.alias("_lane"))
 
 
+class RepeatedJoin:
+    """A large table that an iteration joins in every step, with a different table each time.
+
+    It is split, partitioned and sorted once and cached for the ``with`` block, so a step shuffles only the other
+    table.
+    """
+
+    def __init__(self, facts: DataFrame, hot: HotKeys, tasks: int):
+        keys = hot.join_columns
+        self._hot, self._arranged = hot, hot.split(facts).repartition(tasks, *keys).sortWithinPartitions(*keys)
+
+    def __enter__(self) -> RepeatedJoin:
+        # Spark relies on the layout of a cached table only once it is filled.
+        self._arranged.persist().count()
+        return self
+
+    def __exit__(self, *error) -> None:
+        self._arranged.unpersist()
+
+    def rows(self) -> DataFrame:
+        return self._arranged.drop("_lane")
+
+    def join(self, other: DataFrame) -> DataFrame:
+        return self._arranged.join(self._hot.replicate(other).hint("merge"), self._hot.join_columns).drop("_lane")
+
+
 def _splits_skewed_partitions(spark: SparkSession) -> bool:
     """Whether adaptive execution is set to split every skewed join, which needs no extra pass to find hot keys."""
     return all(spark.conf.get(f"spark.sql.adaptive.{name}") == "true" for name in _ADAPTIVE_SKEW_SETTINGS)

@@ -1,7 +1,7 @@
 """Row numbers, running totals and top-k lists without a single-partition window.
 
-The rows are sorted into ranges, one per task. Only one summary row per range reaches the application, and
-comes back as the offset at which that range starts.
+The rows are sorted into ranges, one per task. A small summary of the ranges then gives the offset at which each
+of them starts.
 """
 
 from collections.abc import Mapping, Sequence
@@ -34,8 +34,7 @@ def top_rows_per_group(rows: DataFrame, groups: Sequence[str], order: Order, cou
 
 def with_row_number(rows: DataFrame, order: Order, name: str, first: int = 0) -> tuple[DataFrame, int]:
     """Number the rows in ``order`` without gaps. Also returns how many there are."""
-    marks = {"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()}
-    ranged = checkpoint(rows.orderBy(*order).withColumns(marks))
+    ranged = _in_sorted_ranges(rows, order, name)
     ranges = _summarise_ranges(ranged, {"rows": F.count("*"), "first_id": F.min(name)})
     starts = accumulate(ranges["rows"], initial=first)
     shifts = [start - first_id for start, first_id in zip(starts, ranges["first_id"])]
@@ -53,10 +52,12 @@ def with_row_number_per_group(
     rows: DataFrame, groups: Sequence[str], order: Order, name: str, first: int = 0
 ) -> DataFrame:
     """Number the rows of each non-null group in ``order``. A hot group is spread over as many tasks as it needs."""
-    numbered, _ = with_row_number(rows, [*groups, *order], name)
-    spans = numbered.groupBy(*groups).agg(F.min(name).alias("_start"), F.count("*").alias("_rows"))
-    starts = LookupTable(spans, groups, load="_rows")
-    return starts.join_to(numbered).select(*rows.columns, (F.col(name) - F.col("_start") + first).alias(name))
+    ranged = _in_sorted_ranges(rows, [*groups, *order], name)
+    spans = ranged.groupBy("_range", *groups).agg(F.min(name).alias("_first_id"), F.count("*").alias("_rows"))
+    earlier = F.sum("_rows").over(Window.partitionBy(*groups).orderBy("_range")) - F.col("_rows")
+    shifts = spans.withColumn("_shift", first + earlier - F.col("_first_id"))
+    shifted = LookupTable(shifts, ["_range", *groups], load="_rows").join_to(ranged)
+    return shifted.select(*rows.columns, (F.col(name) + F.col("_shift")).alias(name))
 
 
 def with_running_totals(
@@ -76,6 +77,12 @@ def with_running_totals(
     return ranged.withColumns(running).drop("_range"), {name: sum(values) for name, values in sums.items()}
 
 
+def _in_sorted_ranges(rows: DataFrame, order: Order, name: str) -> DataFrame:
+    """Add the ``_range`` and an id that counts up within it. The checkpoint fixes both for every later reader."""
+    marks = {"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    return checkpoint(rows.orderBy(*order).withColumns(marks))
+
+
 def _summarise_ranges(ranged: DataFrame, measures: Mapping[str, Column]) -> dict[str, list[int]]:
     """Each measure as a list indexed by range, with 0 for empty ranges."""
     summary = ranged.groupBy("_range").agg(*[measure.alias(name) for name, measure in measures.items()])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import copy
+import uuid
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -35,9 +36,12 @@ class Location:
         return hash(self._text)
 
     def __truediv__(self, name: str) -> Location:
-        child = copy.copy(self)
-        child._text = f"{self._text.rstrip('/')}/{name}"
-        return child
+        return self._at(f"{self._text.rstrip('/')}/{name}")
+
+    def _at(self, path: str) -> Location:
+        other = copy.copy(self)
+        other._text = path
+        return other
 
     @property
     def _path(self):
@@ -73,12 +77,16 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
-        """Create a small UTF-8 file; an existing one is an error and is left as it is."""
-        stream = self._system.create(self._path, False)
+        """Create a small UTF-8 file, whole or not at all; an existing one is an error and is left as it is."""
+        if self.exists():
+            raise FileExistsError(str(self))
+        draft = self._at(f"{self}.{uuid.uuid4().hex}")
+        stream = self._system.create(draft._path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        draft.move_to(self)
 
     def move_to(self, target: Location) -> None:
         """Rename to ``target``, which must not exist yet."""

@@ -29,6 +29,11 @@ def tasks_for(spark: SparkSession, amount: float, worthwhile: int, limit: int) -
     return max(1, min(spark.sparkContext.defaultParallelism, int(amount // worthwhile)), math.ceil(amount / limit))
 
 
+def file_count(rows: DataFrame) -> int:
+    """How many files the rows are read from. ``inputFiles`` would fetch each name from the JVM in a call of its own."""
+    return len(rows._jdf.inputFiles())
+
+
 def spread(rows: DataFrame, bytes_per_task: int = BYTES_PER_TASK, store: bool = False) -> DataFrame:
     """Deal the rows of a few small files out to more tasks, ahead of work that is heavy per byte.
 
@@ -37,9 +42,9 @@ def spread(rows: DataFrame, bytes_per_task: int = BYTES_PER_TASK, store: bool =
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    files = rows.inputFiles()
-    if len(files) >= cores:
+    if file_count(rows) >= cores:
         return rows
+    files = rows.inputFiles()
     size = sum(Location.of_uri(spark, file).size() for file in files)
     tasks = min(cores, size // bytes_per_task)
     if len(files) >= tasks or size >= cores * SPLIT_BYTES:

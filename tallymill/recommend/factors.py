@@ -15,6 +15,7 @@ from tallymill.operators.joins import LookupTable
 from tallymill.operators.ordering import top_rows
 from tallymill.paths import Location
 from tallymill.plans.bounded import small_frame
+from tallymill.plans.lineage import checkpoint
 from tallymill.plans.parallelism import run_together, tasks_for
 from tallymill.plans.workspace import shared_folder
 from tallymill.recommend.skewed_als import fit_from_partial_sums
@@ -90,16 +91,17 @@ def fit_factors(
     spark = ratings.sparkSession
     shared_folder(spark)
     if implicit:
-        ratings = ratings.groupBy("user_id", "item_id").agg(F.sum(F.greatest("rating", F.lit(0.0))).alias("rating"))
+        strength = F.sum(F.greatest("rating", F.lit(0.0)))
+        ratings = checkpoint(ratings.groupBy("user_id", "item_id").agg(strength.alias("rating")))
     per_id = ratings.select(F.posexplode(F.array("user_id", "item_id"))).groupBy("pos", "col").count()
     mentions, heaviest = per_id.agg(F.sum("count"), F.max("count")).first()
     if not mentions:
         nothing = small_frame(spark, [], "id bigint, factors array<double>")
         return FactorModel.of(nothing, nothing)
-    size, limit = mentions // 2, RATINGS_PER_TASK.get(spark)
+    limit = RATINGS_PER_TASK.get(spark)
+    blocks = tasks_for(spark, mentions // 2, MIN_RATINGS_PER_TASK, limit)
     if heaviest > limit:
-        return FactorModel(*fit_from_partial_sums(ratings, rank, iterations, regularisation, implicit, seed))
-    blocks = tasks_for(spark, size, MIN_RATINGS_PER_TASK, limit)
+        return FactorModel(*fit_from_partial_sums(ratings, rank, iterations, regularisation, implicit, seed, blocks))
     model = ALS(
         userCol="user_id",
         itemCol="item_id",

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.sampling import uniform_draw
-from tallymill.operators.joins import LookupTable
+from tallymill.operators.joins import LookupTable, RepeatedJoin
 from tallymill.operators.moments import moments
 from tallymill.plans.arrays import as_lists, as_matrix
 from tallymill.plans.lineage import checkpoint
@@ -32,34 +32,37 @@ ship_with_tasks(__name__)
 
 
 def fit_from_partial_sums(
-    ratings: DataFrame, rank: int, iterations: int, regularisation: float, implicit: bool, seed: int
+    ratings: DataFrame, rank: int, iterations: int, regularisation: float, implicit: bool, seed: int, tasks: int
 ) -> tuple[LookupTable, LookupTable]:
     """The tables of user and item factors. For ``implicit`` feedback a pair must come only once."""
     count, total = F.count("*").cast("double"), F.sum("rating")
     preferred = (total > 0).cast("double")
+    # What a pair adds to its user's and its item's equations: a weight, a weighted target and a count.
     terms = F.array(total, preferred * (1 + total), preferred) if implicit else F.array(count, total, count)
-    pairs = ratings.groupBy("user_id", "item_id").agg(terms.alias("terms"))
-    pairs = checkpoint(pairs.repartitionByRange("user_id", "item_id"))
+    pairs = checkpoint(ratings.groupBy("user_id", "item_id").agg(terms.alias("terms")))
 
     start = F.array(*[uniform_draw("user_id", seed + position) / rank**0.5 for position in range(rank)])
-    users = LookupTable(pairs.select("user_id").distinct().withColumn("user_factors", start), ["user_id"])
-    for _ in range(iterations):
-        items = _solve_side(pairs, users, "item", rank, regularisation, implicit)
-        users = _solve_side(pairs, items, "user", rank, regularisation, implicit)
+    raters = LookupTable(pairs.groupBy("user_id").count().withColumn("user_factors", start), ["user_id"], load="count")
+    users = raters.view(["user_id"], "user_id", "user_factors")
+    solve = partial(_solve_side, rank=rank, regularisation=regularisation, implicit=implicit)
+    with RepeatedJoin(pairs, raters.hot_keys(), tasks) as by_user:
+        for _ in range(iterations):
+            items = solve("item", by_user.join(users.rows), users.rows)
+            users = solve("user", items.join_to(by_user.rows()), items.rows)
     return users, items
 
 
 def _solve_side(
-    pairs: DataFrame, fixed: LookupTable, side: str, rank: int, regularisation: float, implicit: bool
+    side: str, pairs: DataFrame, fixed: DataFrame, rank: int, regularisation: float, implicit: bool
 ) -> LookupTable:
-    key, partners = f"{side}_id", fixed.rows.columns[1]
+    """The best factors for one side, from ``pairs`` that carry the ``fixed`` factors of the other."""
+    key, partners = f"{side}_id", fixed.columns[1]
     unrated = np.zeros((rank, rank))
     if implicit:
-        summary = moments(fixed.rows, F.col(partners), rank)
+        summary = moments(fixed, F.col(partners), rank)
         unrated = summary.count * (summary.covariance + np.outer(summary.mean, summary.mean))
     solved = (
-        fixed.join_to(pairs)
-        .select(key, "terms", partners)
+        pairs.select(key, "terms", partners)
         .sortWithinPartitions(key)
         .mapInArrow(_partial_equations, ENTRY_SCHEMA)
         .repartition("id")

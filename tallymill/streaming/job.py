@@ -58,6 +58,8 @@ class StreamJob(ABC):
 
     def drain(self, stream: DataFrame, max_batches: int | None = None) -> None:
         """Process what the source holds now and return, or stop early after ``max_batches``."""
+        if max_batches is not None and max_batches < 1:
+            raise ValueError(f"at least one batch has to be allowed, got {max_batches}")
         handled = 0
         limit_reached, launched = threading.Event(), threading.Event()
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.time import in_utc
 from tallymill.paths import Location
-from tallymill.plans.parallelism import SPLIT_BYTES, tasks_for
+from tallymill.plans.parallelism import SPLIT_BYTES, file_count, tasks_for
 from tallymill.sources.tables import SCHEMAS, read_table, table_path
 
 MESSAGE_TABLE = "topic_messages"
@@ -104,7 +104,7 @@ def replay_table(
     wanted = F.lit(True) if wanted is None else wanted
     rows = read_table(spark, data_dir, table)
     folder, queue = Location(spark, table_path(data_dir, table)), job_folder / "queue"
-    files = len(rows.inputFiles())
+    files = file_count(rows)
     if (order or files < MIN_REPLAY_BATCHES) and not queue.exists():
         draft = job_folder / f"queue-draft-{uuid.uuid4().hex}"
         files_per_batch = tasks_for(spark, folder.size() / MIN_REPLAY_BATCHES, MIN_FILE_BYTES, SPLIT_BYTES)

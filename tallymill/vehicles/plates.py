@@ -46,8 +46,9 @@ def most_frequent_plates(passes: DataFrame, count: int = 10) -> DataFrame:
 def first_plates_by_parts(passes: DataFrame, count: int = 10) -> DataFrame:
     """The first non-blank plates by their first space-separated part descending, then their second ascending."""
     parts = F.split("plate", " ", 3)
-    order = [parts[0].desc(), or_empty(F.get(parts, 1)), "plate"]
-    return top_rows(count_plates(passes).where(has_content(F.col("plate"))), order, count)
+    counts = count_plates(passes).where(has_content(F.col("plate")))
+    split = counts.withColumns({"first": parts[0], "second": or_empty(F.get(parts, 1))})
+    return top_rows(split, [F.desc("first"), "second", "plate"], count).drop("first", "second")
 
 
 def preview_table(spark: SparkSession, table: str, count: int = 10) -> DataFrame:

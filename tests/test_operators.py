@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymill.operators import ordering
-from tallymill.operators.joins import HotKeys, LookupTable
+from tallymill.operators.joins import HotKeys, LookupTable, RepeatedJoin
 from tallymill.operators.moments import moments, moments_by_group
 from tallymill.operators.sets import mark_sample_and_rest
 from tallymill.plans.bounded import small_frame
@@ -78,6 +78,16 @@ def test_adaptive_execution_splits_the_hot_key_where_it_is_trusted_to(spark, con
     assert "skew=true" in plan_of(totals)
 
 
+def test_a_repeated_join_shuffles_only_the_other_table(facts, names, as_if_large):
+    with RepeatedJoin(facts, HotKeys.find(facts, ["key"]), tasks=2) as arranged:
+        joined = arranged.join(names)
+        above_the_cache = plan_of(joined).partition("InMemoryTableScan")[0]
+        assert "SortMergeJoin" in above_the_cache
+        assert "Exchange" not in above_the_cache
+        assert "InMemoryTableScan" in plan_of(arranged.rows())
+        assert rows_of(joined) == rows_of(facts.join(names, "key"))
+
+
 def test_row_numbers_and_tiles(facts, as_if_large):
     ordered = sorted(FACTS, key=lambda fact: (fact[1], -fact[0]))
     numbered, count = ordering.with_row_number(facts, ["key", F.desc("id")], "n", first=1)
