@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "faulty"}
 
 
 def json_object(text: Column, fields: str) -> Column:
@@ -14,9 +14,11 @@ def json_object(text: Column, fields: str) -> Column:
     well-formed value. A field of the wrong type is null, except that string fields take any value as text.
     """
     envelope = F.concat(F.lit('{"body":['), text, F.lit('],"envelope_closed":true}'))
-    parsed = F.from_json(envelope, f"body array<struct<{fields}>>, envelope_closed boolean", STRICT_JSON)
+    schema = f"body array<struct<{fields}>>, envelope_closed boolean, faulty string"
 
     def only_object(whole: Column) -> Column:
-        return F.when(whole["envelope_closed"] & (F.size(whole["body"]) == 1), F.get(whole["body"], 0))
+        # A fault in a field is a wrong type or broken syntax. Only then is a second parse needed to tell which.
+        sound = whole["faulty"].isNull() | F.try_parse_json(whole["faulty"]).isNotNull()
+        return F.when(whole["envelope_closed"] & (F.size(whole["body"]) == 1) & sound, F.get(whole["body"], 0))
 
-    return F.get(F.transform(F.array(parsed), only_object), 0)
+    return F.get(F.transform(F.array(F.from_json(envelope, schema, STRICT_JSON)), only_object), 0)

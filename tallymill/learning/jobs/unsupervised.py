@@ -37,8 +37,8 @@ def bisecting_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 @returns(TOPIC_TERMS)
 def topic_term_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three topics of the term-count lines, each as a distribution over the terms."""
-    with cached(_term_counts(spark, data_dir)) as documents:
-        probabilities = topics.term_probabilities(topics.fit_topics(documents, topics=3, iterations=10)).tolist()
+    model = topics.fit_topics(_term_counts(spark, data_dir), topics=3, iterations=10)
+    probabilities = topics.term_probabilities(model).tolist()
     cells = [(topic, term, weight) for topic, row in enumerate(probabilities) for term, weight in enumerate(row)]
     return small_frame(spark, cells, TOPIC_TERMS)
 
@@ -51,10 +51,10 @@ def online_topic_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     perplexity of the line with that number. The row of kind 'corpus' has the variational bound on the likelihood
     of all documents, and the perplexity that follows from it.
     """
-    with cached(_term_counts(spark, data_dir)) as documents:
-        model = topics.fit_topics(documents, topics=10, iterations=10, batch_share=0.2)
-        explained, measured = checkpoint_measuring(topics.explain_documents(model, documents), words=F.sum("words"))
-        corpus = ("corpus", measured["words"], model.logLikelihood(documents))
+    documents = _term_counts(spark, data_dir)
+    model = topics.fit_topics(documents, topics=10, iterations=10, batch_share=0.2)
+    explained, measured = checkpoint_measuring(topics.explain_documents(model, documents), words=F.sum("words"))
+    corpus = ("corpus", measured["words"], model.logLikelihood(documents))
     summary = (
         explained.withColumnRenamed("line_no", "entity_id")
         .withColumn("kind", F.lit("document"))
@@ -68,4 +68,5 @@ def _term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     layout = DENSE_LAYOUTS["counts"]
     lines = read_layout(spark, data_dir, "point_lines", "counts", TOPIC_BYTES_PER_TASK)
     whole_numbers_only = matches(F.col("line"), "[0-9]{1,9}+(?: [0-9]{1,9}+)*+")
-    return with_vector(parse_dense_points(lines.where(whole_numbers_only), layout), layout.width)
+    # MLlib draws its batches by row position, so a recomputed partition has to have the same order.
+    return with_vector(checkpoint(parse_dense_points(lines.where(whole_numbers_only), layout)), layout.width)

@@ -9,6 +9,8 @@ objects AS (
     SELECT *, CASE WHEN json_valid(piece) THEN piece::JSON END AS doc
     FROM pieces
     WHERE json_type(doc) = 'OBJECT'
+      -- DuckDB also accepts trailing commas and NaN, which JSON does not.
+      AND NOT regexp_matches(regexp_replace(piece, '"(\\.|[^"\\])*"', '0', 'g'), '(?i),\s*[]}]|nan|inf')
 ),
 clicks AS (
     SELECT partition_no, log_offset, piece_no, sent_at,

@@ -3,6 +3,8 @@ WITH objects AS (
     SELECT *, CASE WHEN json_valid(payload) THEN payload::JSON END AS doc
     FROM topic_messages
     WHERE topic = 'capture' AND json_type(doc) = 'OBJECT'
+      -- DuckDB also accepts trailing commas and NaN, which JSON does not.
+      AND NOT regexp_matches(regexp_replace(payload, '"(\\.|[^"\\])*"', '0', 'g'), '(?i),\s*[]}]|nan|inf')
 ),
 sighted AS (
     SELECT unnest(doc ->> '$.captureFaces[*].vids[*]') AS vid, coalesce(doc ->> 'cameraId', '') AS camera,
