@@ -10,7 +10,7 @@ from tallymill.learning import clustering, topics
 from tallymill.learning.data import with_vector
 from tallymill.learning.results import returns
 from tallymill.plans.bounded import small_frame
-from tallymill.plans.lineage import cached, checkpoint_measuring
+from tallymill.plans.lineage import cached, checkpoint, checkpoint_measuring
 
 CLUSTERED_POINTS = "line_no bigint, cluster_no int, centre array<double>, squared_distance double"
 TOPIC_TERMS = "topic_no int, term_no int, weight double"
