@@ -47,7 +47,7 @@ def stream(
     data_dir: str | None = None,
     start_from: str | None = None,
     forward_to: Sequence[str] = (),
-) -> None:
+) -> DataFrame:
     """Run a streaming job, keeping its outputs below FOLDER/GROUP; a restart goes on where it stopped.
 
     It reads what the source holds and ends, or with --every-seconds runs until stopped. --seconds is the interval
@@ -55,6 +55,8 @@ def stream(
     --start-from names Parquet files: the archive of passes for 'traffic', or (word, total) for 'running-words'.
     --forward-to STORE TABLE also appends the faces of 'face-alerts' to that table.
     """
+    if len(forward_to) not in (0, 2):
+        raise SystemExit("--forward-to takes a store and a table")
     place = {"spark": spark, "folder": Location(spark, folder) / group, "recovery_folder": recovery_folder}
     earlier = spark.read.parquet(start_from) if start_from else None
 
@@ -84,3 +86,4 @@ def stream(
         chosen.drain(messages)
     else:
         chosen.start(messages, every_seconds).awaitTermination()
+    return chosen.result()

@@ -10,7 +10,7 @@ from tallymill.functions.generators import once
 from tallymill.functions.sampling import DEFAULT_SEED
 from tallymill.functions.vectors import literal_array, sum_of, total
 from tallymill.learning.data import VECTOR, require_rows
-from tallymill.plans.workspace import shared_folder
+from tallymill.plans.workspace import enable_checkpoints
 
 
 def fit_topics(
@@ -26,7 +26,7 @@ def fit_topics(
     Each online iteration learns from a fresh draw of ``batch_share`` of the documents. The batches are large and
     few, so their updates are damped far less than MLlib would by default.
     """
-    shared_folder(documents.sparkSession)
+    enable_checkpoints(documents.sparkSession)
     learner = LDA(
         featuresCol=VECTOR,
         topicDistributionCol="mixture",

@@ -9,7 +9,7 @@ from tallymill.functions.sampling import DEFAULT_SEED
 from tallymill.functions.vectors import without_negative_zero
 from tallymill.learning.data import VECTOR, fit, training_part, with_vector
 from tallymill.plans.lineage import cached
-from tallymill.plans.workspace import shared_folder
+from tallymill.plans.workspace import enable_checkpoints
 
 MAX_CATEGORIES = 4
 
@@ -25,7 +25,7 @@ def fit_trees(rows: DataFrame, label: str, learner: Estimator, seed: int = DEFAU
     Features with at most ``MAX_CATEGORIES`` distinct values are split as categories. Those values are listed
     from all rows, which uses no label and leaves no test row with a category the model has no number for.
     """
-    shared_folder(rows.sparkSession)
+    enable_checkpoints(rows.sparkSession)
     configured = learner.copy({learner.featuresCol: "indexed", learner.labelCol: label, learner.seed: seed})
     with cached(rows.select(label, "is_test", VECTOR)) as needed:
         indexer = fit(VectorIndexer(inputCol=VECTOR, outputCol="indexed", maxCategories=MAX_CATEGORIES), needed)

@@ -7,12 +7,12 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 
-from tallymill.plans.workspace import shared_folder
+from tallymill.plans.workspace import enable_checkpoints
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, fixing their order and partitioning."""
-    shared_folder(rows.sparkSession)
+    enable_checkpoints(rows.sparkSession)
     return rows.checkpoint()
 
 

@@ -10,8 +10,8 @@ from tallymill.paths import Location
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
-def shared_folder(spark: SparkSession) -> Location:
-    """This application's folder below ``spark.checkpoint.dir``; also arms ``checkpoint()`` and MLlib with it.
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Point ``checkpoint()`` and MLlib's iterations at a folder of this application below ``spark.checkpoint.dir``.
 
     Only a local session may leave the setting unset; it then gets a temporary folder of its own.
     """
@@ -27,12 +27,12 @@ def shared_folder(spark: SparkSession) -> Location:
         temporary = Location(spark, "file:" + tempfile.mkdtemp(prefix="tallymill-"))
         temporary.remove_at_exit()
         context.setCheckpointDir(str(temporary))
-    return Location(spark, context.getCheckpointDir())
 
 
 def scratch_folder(spark: SparkSession, label: str) -> Location:
     """A new, empty shared folder that lasts until the application ends."""
-    folder = shared_folder(spark) / f"{label}-{uuid.uuid4().hex}"
+    enable_checkpoints(spark)
+    folder = Location(spark, spark.sparkContext.getCheckpointDir()) / f"{label}-{uuid.uuid4().hex}"
     folder.make_folder()
     folder.remove_at_exit()
     return folder

@@ -15,9 +15,9 @@ from tallymill.operators.joins import LookupTable
 from tallymill.operators.ordering import top_rows
 from tallymill.paths import Location
 from tallymill.plans.bounded import small_frame
-from tallymill.plans.lineage import checkpoint
+from tallymill.plans.lineage import checkpoint_measuring
 from tallymill.plans.parallelism import run_together, tasks_for
-from tallymill.plans.workspace import shared_folder
+from tallymill.plans.workspace import enable_checkpoints
 from tallymill.recommend.skewed_als import fit_from_partial_sums
 from tallymill.settings import RATINGS_PER_TASK
 from tallymill.sources.text_files import write_lines
@@ -88,20 +88,33 @@ def fit_factors(
     """
     if iterations < 1:
         raise ValueError(f"at least one iteration is needed, got {iterations}")
+    fit = partial(_fit, rank=rank, iterations=iterations, regularisation=regularisation, implicit=implicit, seed=seed)
+    if not implicit:
+        return FactorModel.of(*fit(ratings))
+
+    strength, positive = F.sum(F.greatest("rating", F.lit(0.0))), F.col("rating") > 0
+    pairs = ratings.groupBy("user_id", "item_id").agg(strength.alias("rating"))
+    pairs, measured = checkpoint_measuring(pairs, unpreferred=F.count_if(~positive))
+    tables = fit(pairs.where(positive))
+    if measured["unpreferred"]:
+        tables = [_with_zeros_for(pairs.select(f"{side}_id"), table, rank) for side, table in zip(SIDES, tables)]
+    return FactorModel.of(*tables)
+
+
+def _fit(
+    ratings: DataFrame, rank: int, iterations: int, regularisation: float, implicit: bool, seed: int
+) -> tuple[DataFrame, DataFrame]:
     spark = ratings.sparkSession
-    shared_folder(spark)
-    if implicit:
-        strength = F.sum(F.greatest("rating", F.lit(0.0)))
-        ratings = checkpoint(ratings.groupBy("user_id", "item_id").agg(strength.alias("rating")))
     per_id = ratings.select(F.posexplode(F.array("user_id", "item_id"))).groupBy("pos", "col").count()
     mentions, heaviest = per_id.agg(F.sum("count"), F.max("count")).first()
     if not mentions:
         nothing = small_frame(spark, [], "id bigint, factors array<double>")
-        return FactorModel.of(nothing, nothing)
+        return nothing, nothing
     limit = RATINGS_PER_TASK.get(spark)
     blocks = tasks_for(spark, mentions // 2, MIN_RATINGS_PER_TASK, limit)
     if heaviest > limit:
-        return FactorModel(*fit_from_partial_sums(ratings, rank, iterations, regularisation, implicit, seed, blocks))
+        return fit_from_partial_sums(ratings, rank, iterations, regularisation, implicit, seed, blocks)
+    enable_checkpoints(spark)
     model = ALS(
         userCol="user_id",
         itemCol="item_id",
@@ -113,7 +126,13 @@ def fit_factors(
         numItemBlocks=blocks,
         seed=seed,
     ).fit(ratings)
-    return FactorModel.of(model.userFactors, model.itemFactors)
+    return model.userFactors, model.itemFactors
+
+
+def _with_zeros_for(ids: DataFrame, table: DataFrame, rank: int) -> DataFrame:
+    """Add the ids that prefer nothing. Zero factors solve their equations, on which MLlib's solver can fail."""
+    known = ids.distinct().toDF("id").join(table.toDF("id", "factors"), "id", "left")
+    return known.withColumn("factors", F.coalesce("factors", literal_array([0.0] * rank)))
 
 
 def _score() -> Column:

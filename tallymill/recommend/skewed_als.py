@@ -33,12 +33,11 @@ ship_with_tasks(__name__)
 
 def fit_from_partial_sums(
     ratings: DataFrame, rank: int, iterations: int, regularisation: float, implicit: bool, seed: int, tasks: int
-) -> tuple[LookupTable, LookupTable]:
-    """The tables of user and item factors. For ``implicit`` feedback a pair must come only once."""
+) -> tuple[DataFrame, DataFrame]:
+    """The tables of user and item factors. For ``implicit`` feedback a pair must come once, and be positive."""
     count, total = F.count("*").cast("double"), F.sum("rating")
-    preferred = (total > 0).cast("double")
     # What a pair adds to its user's and its item's equations: a weight, a weighted target and a count.
-    terms = F.array(total, preferred * (1 + total), preferred) if implicit else F.array(count, total, count)
+    terms = F.array(total, 1 + total, count) if implicit else F.array(count, total, count)
     pairs = checkpoint(ratings.groupBy("user_id", "item_id").agg(terms.alias("terms")))
 
     start = F.array(*[uniform_draw("user_id", seed + position) / rank**0.5 for position in range(rank)])
@@ -49,7 +48,7 @@ def fit_from_partial_sums(
         for _ in range(iterations):
             items = solve("item", by_user.join(users.rows), users.rows)
             users = solve("user", items.join_to(by_user.rows()), items.rows)
-    return users, items
+    return users.rows, items.rows
 
 
 def _solve_side(
@@ -91,7 +90,7 @@ def _solve(unrated: np.ndarray, regularisation: float, batches: Iterator[pa.Reco
 
     def factors(sums: np.ndarray) -> np.ndarray:
         left, right, (count,) = np.split(sums, [rank * rank, -1])
-        penalty = regularisation * max(count, 1) * np.eye(rank)
+        penalty = regularisation * count * np.eye(rank)
         return np.linalg.solve(left.reshape(rank, rank) + unrated + penalty, right)
 
     parts = (entry for batch in batches for entry in zip(batch["id"].to_numpy(), as_matrix(batch["numbers"])))

@@ -36,7 +36,7 @@ class CountLog(StreamJob):
     def process(self, batch: DataFrame, pending: Location) -> None:
         self.count(batch).write.parquet(str(pending / "counts"))
 
-    def totals(self) -> DataFrame:
+    def result(self) -> DataFrame:
         """The counts of all batches together, read back from the log."""
         return summing(*StructType.fromDDL(self.schema).names[:-1])(self.batches.read("counts", self.schema))
 
@@ -64,6 +64,11 @@ class RemainderCounts(CountLog):
 class _TimedCounts(CountLog):
     seconds: int
 
+    def __post_init__(self):
+        if self.seconds < 1:
+            raise ValueError(f"an interval lasts at least one second, got {self.seconds}")
+        super().__post_init__()
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(interval_start(F.col("sent_at"), self.seconds).alias("interval_start"), "payload")
 
@@ -134,7 +139,7 @@ class RunningWordTotals(StreamJob):
 
     def __post_init__(self):
         super().__post_init__()
-        self.totals = KeyedTable(
+        self._totals = KeyedTable(
             self.batches, "totals", TOTAL_SCHEMA, lambda rows: rows.groupBy("word").agg(F.max("total").alias("total"))
         )
 
@@ -150,6 +155,9 @@ class RunningWordTotals(StreamJob):
         total = F.col("occurrences") + F.zeroifnull("total")
         self._emit(batch.join(initial, "word", "left").select("word", total.alias("total")), pending)
 
+    def result(self) -> DataFrame:
+        return self._totals.read()
+
     def _emit(self, totals: DataFrame, pending: Location) -> None:
         totals.write.parquet(str(pending / "updates"))
-        self.totals.upsert(self.batches.read_folders([pending / "updates"], TOTAL_SCHEMA), pending)
+        self._totals.upsert(self.batches.read_folders([pending / "updates"], TOTAL_SCHEMA), pending)

@@ -66,7 +66,7 @@ class CaptureCounts(Consumer):
                 self.spark, [partial(self._write_counts, captures, pending), partial(_set_aside, malformed, pending)]
             )
 
-    def sightings(self) -> DataFrame:
+    def result(self) -> DataFrame:
         """The counts of all batches together."""
         return summing(*SIGHTING_KEYS)(self.batches.read("counts", SIGHTING_SCHEMA))
 
@@ -109,7 +109,7 @@ class FaceAlerts(StreamJob):
     def __post_init__(self):
         super().__post_init__()
         earliest = keeping_first(["window_start"], ["sent_at", "partition_no", "log_offset"])
-        self.alerts = KeyedTable(self.batches, "alerts", f"{FACE_SCHEMA}, window_start timestamp_ntz", earliest)
+        self._alerts = KeyedTable(self.batches, "alerts", f"{FACE_SCHEMA}, window_start timestamp_ntz", earliest)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return parse_faces(stream)
@@ -118,9 +118,12 @@ class FaceAlerts(StreamJob):
         batch.write.parquet(str(pending / "faces"))
         faces = self.batches.read_folders([pending / "faces"], FACE_SCHEMA)
         window_start = interval_start(F.col("sent_at"), self.window_seconds)
-        self.alerts.upsert(faces.where(F.col("age") > self.min_age).withColumn("window_start", window_start), pending)
+        self._alerts.upsert(faces.where(F.col("age") > self.min_age).withColumn("window_start", window_start), pending)
         if self.forward:
             self.forward(faces)
 
+    def result(self) -> DataFrame:
+        return self._alerts.read().select("window_start", F.col("name").alias("person_name"), "age")
+
     def faces(self) -> DataFrame:
         return self.batches.read("faces", FACE_SCHEMA)

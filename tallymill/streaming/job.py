@@ -52,6 +52,10 @@ class StreamJob(ABC):
     def process(self, batch: DataFrame, pending: Location) -> None:
         """Write one batch's outputs below ``pending``."""
 
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """The job's main output, read back from the batches published so far."""
+
     def start(self, stream: DataFrame, interval_seconds: float = 0) -> StreamingQuery:
         """Run in the background until stopped, with a batch every ``interval_seconds``."""
         return self._launch(stream, self._handle, processingTime=f"{int(interval_seconds * 1000)} milliseconds")

@@ -32,7 +32,7 @@ def traffic_device_totals(spark: SparkSession, data_dir: str, output_dir: str |
     folder = output_folder(spark, output_dir)
     job = DeviceTotals(spark, folder)
     job.drain(replay_messages(spark, data_dir, folder, "traffic"))
-    return job.totals.read().select("device", F.col("streamed").alias("passes"))
+    return job.result().select("device", F.col("streamed").alias("passes"))
 
 
 def traffic_totals_with_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -40,7 +40,7 @@ def traffic_totals_with_history(spark: SparkSession, data_dir: str, output_dir:
     folder = output_folder(spark, output_dir)
     job = DeviceTotals(spark, folder, archive=read_table(spark, data_dir, "vehicle_passes"))
     job.drain(replay_messages(spark, data_dir, folder, "traffic"))
-    return job.totals.read().withColumn("total", F.col("archived") + F.col("streamed"))
+    return job.result().withColumn("total", F.col("archived") + F.col("streamed"))
 
 
 def capture_daily_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -48,13 +48,12 @@ def capture_daily_counts(spark: SparkSession, data_dir: str, output_dir: str | N
     folder = output_folder(spark, output_dir)
     job = faces.CaptureCounts(spark, folder)
     job.drain(replay_messages(spark, data_dir, folder, "capture", in_offset_order=True))
-    return job.sightings()
+    return job.result()
 
 
 def face_alert_windows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stores all recognised faces and raises one alert per ten seconds for a person older than 20."""
-    alerts = _watch_faces(spark, data_dir, output_dir).alerts.read()
-    return alerts.select("window_start", F.col("name").alias("person_name"), "age")
+    return _watch_faces(spark, data_dir, output_dir).result()
 
 
 def face_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -66,8 +65,7 @@ def topic_offset_resume(spark: SparkSession, data_dir: str, output_dir: str | No
     """The read positions per topic and partition after delivering all messages, with a stop on the way."""
     folder = output_folder(spark, output_dir)
     messages = replay_messages(spark, data_dir, folder, in_offset_order=True)
-    job = _drain_with_restart(lambda: PayloadDelivery(spark, folder), messages)
-    return job.positions.read().drop("consumer_group")
+    return _drain_with_restart(lambda: PayloadDelivery(spark, folder), messages).result()
 
 
 def browse_recommend_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -75,7 +73,7 @@ def browse_recommend_stream(spark: SparkSession, data_dir: str, output_dir: str
     folder = output_folder(spark, output_dir)
     job = RecommendationLists(spark, folder, _interest_model(spark, data_dir))
     job.drain(replay_messages(spark, data_dir, folder, "user_trace"))
-    return job.lists()
+    return job.result()
 
 
 def recommend_table_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -83,7 +81,7 @@ def recommend_table_upsert(spark: SparkSession, data_dir: str, output_dir: str |
     folder = output_folder(spark, output_dir)
     job = RecommendationTable(spark, folder, _interest_model(spark, data_dir))
     job.drain(replay_messages(spark, data_dir, folder, "user_trace"))
-    return job.serving.read().select("account_id", "clicked_goods", "recommended")
+    return job.result()
 
 
 def word_count_sliding(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -91,7 +89,7 @@ def word_count_sliding(spark: SparkSession, data_dir: str, output_dir: str | Non
     folder = output_folder(spark, output_dir)
     job = counts.SlidingWordCounts(spark, folder, seconds=2, window_seconds=6)
     job.drain(replay_messages(spark, data_dir, folder, "text"))
-    return job.totals()
+    return job.result()
 
 
 def word_count_per_interval(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -99,7 +97,7 @@ def word_count_per_interval(spark: SparkSession, data_dir: str, output_dir: str
     folder = output_folder(spark, output_dir)
     job = counts.IntervalWordCounts(spark, folder, seconds=2)
     job.drain(replay_messages(spark, data_dir, folder, "text"))
-    return job.totals()
+    return job.result()
 
 
 def word_count_stateful(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -108,7 +106,7 @@ def word_count_stateful(spark: SparkSession, data_dir: str, output_dir: str | No
     initial = small_frame(spark, [("hello", 1), ("world", 1)], counts.TOTAL_SCHEMA)
     job = counts.RunningWordTotals(spark, folder, initial)
     job.drain(replay_messages(spark, data_dir, folder, "text"))
-    return job.totals.read()
+    return job.result()
 
 
 def word_count_recoverable(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -118,7 +116,7 @@ def word_count_recoverable(spark: SparkSession, data_dir: str, output_dir: str |
         lambda: counts.IntervalWordCounts(spark, folder / "log", seconds=1, recovery_folder=folder / "recovery"),
         replay_messages(spark, data_dir, folder, "text"),
     )
-    return job.totals().withColumnRenamed("interval_start", "second_start")
+    return job.result().withColumnRenamed("interval_start", "second_start")
 
 
 def word_count_custom_source(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -133,7 +131,7 @@ def word_count_custom_source(spark: SparkSession, data_dir: str, output_dir: str
         query.processAllAvailable()
     finally:
         query.stop()
-    return job.totals()
+    return job.result()
 
 
 def message_count_per_interval(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -141,7 +139,7 @@ def message_count_per_interval(spark: SparkSession, data_dir: str, output_dir: s
     folder = output_folder(spark, output_dir)
     job = counts.MessageCounts(spark, folder, seconds=2)
     job.drain(replay_messages(spark, data_dir, folder))
-    return job.totals()
+    return job.result()
 
 
 def queued_remainder_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -149,7 +147,7 @@ def queued_remainder_counts(spark: SparkSession, data_dir: str, output_dir: str
     folder = output_folder(spark, output_dir)
     job = counts.RemainderCounts(spark, folder)
     job.drain(replay_table(spark, data_dir, "events", folder).select(F.col("event_id").alias("number")))
-    return job.totals()
+    return job.result()
 
 
 def _drain_with_restart(open_job: Callable[[], Job], stream: DataFrame) -> Job:

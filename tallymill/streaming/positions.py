@@ -69,6 +69,10 @@ class PayloadDelivery(Consumer):
     def consume(self, messages: DataFrame, pending: Location) -> None:
         messages.write.parquet(str(pending / "messages"))
 
+    def result(self) -> DataFrame:
+        """How far each partition has been delivered."""
+        return self.positions.read().drop("consumer_group")
+
 
 def _merge_positions(rows: DataFrame) -> DataFrame:
     merged = {"first_offset": F.min, "next_offset": F.max, "messages": F.sum, "payload_bytes": F.sum}

@@ -44,7 +44,7 @@ class RecommendationLists(_ClickJob):
             )
             records.write.parquet(str(pending / "lists"))
 
-    def lists(self) -> DataFrame:
+    def result(self) -> DataFrame:
         """The ``recommended`` list of every click so far, without its time stamp."""
         recommended = F.split("stamped_list", ":", 2)[1].alias("recommended")
         records = self.batches.read("lists", RECORD_SCHEMA)
@@ -58,7 +58,7 @@ class RecommendationTable(_ClickJob):
         super().__post_init__()
         self._newest_first = [F.desc(name) for name in CLICK_ORDER]
         newest = keeping_first(["account_id"], self._newest_first)
-        self.serving = KeyedTable(self.batches, "serving", SERVING_SCHEMA, newest)
+        self._serving = KeyedTable(self.batches, "serving", SERVING_SCHEMA, newest)
 
     def process(self, batch: DataFrame, pending: Location) -> None:
         # With one click left per account and goods, the join below has no repeated keys.
@@ -67,4 +67,7 @@ class RecommendationTable(_ClickJob):
                 self.model.ranked_lists(clicks), ["account_id", "clicked_goods"]
             )
             recommended = F.array_join("ranked", ",").alias("recommended")
-            self.serving.upsert(listed.select("account_id", "clicked_goods", recommended, *CLICK_ORDER), pending)
+            self._serving.upsert(listed.select("account_id", "clicked_goods", recommended, *CLICK_ORDER), pending)
+
+    def result(self) -> DataFrame:
+        return self._serving.read().drop(*CLICK_ORDER)

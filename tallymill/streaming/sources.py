@@ -16,8 +16,8 @@ MESSAGE_TABLE = "topic_messages"
 MIN_REPLAY_BATCHES = 3
 MIN_FILE_BYTES = 1 << 20
 
-# A replayed batch gives each core of the cluster at most this many files.
-FILES_PER_CORE = 4
+# A replayed batch gives each core of the cluster about this much at most.
+BYTES_PER_CORE = 4 * SPLIT_BYTES
 
 
 def kafka_messages(
@@ -112,8 +112,8 @@ def replay_table(
         draft.move_to(queue)
     if queue.exists():
         folder, files = queue, len(queue.children("part-"))
-    per_batch = min(max(files // MIN_REPLAY_BATCHES, 1), FILES_PER_CORE * spark.sparkContext.defaultParallelism)
-    return file_stream(spark, folder, SCHEMAS[table], per_batch).where(wanted)
+    batches = max(MIN_REPLAY_BATCHES, folder.size() // (BYTES_PER_CORE * spark.sparkContext.defaultParallelism))
+    return file_stream(spark, folder, SCHEMAS[table], max(files // batches, 1)).where(wanted)
 
 
 def _deal(rows: DataFrame, folder: Location, files: int, order: str | None) -> None:

@@ -33,14 +33,17 @@ class DeviceTotals(StreamJob):
 
     def __post_init__(self):
         super().__post_init__()
-        self.totals = KeyedTable(self.batches, "totals", TOTAL_SCHEMA, summing("device"))
+        self._totals = KeyedTable(self.batches, "totals", TOTAL_SCHEMA, summing("device"))
 
     def begin(self, pending: Location) -> None:
         if self.archive is not None:
-            self.totals.upsert(_increments(self.archive, archived=1, streamed=0), pending)
+            self._totals.upsert(_increments(self.archive, archived=1, streamed=0), pending)
 
     def process(self, batch: DataFrame, pending: Location) -> None:
-        self.totals.upsert(_increments(parse_passes(batch), archived=0, streamed=1), pending)
+        self._totals.upsert(_increments(parse_passes(batch), archived=0, streamed=1), pending)
+
+    def result(self) -> DataFrame:
+        return self._totals.read()
 
 
 def _increments(passes: DataFrame, **amounts: int) -> DataFrame:

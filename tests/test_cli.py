@@ -1,14 +1,15 @@
 """The commands, on small made-up files."""
 
+import shutil
 from datetime import datetime
 from pathlib import Path
 
 import pytest
 
-from tallymill.catalog import JOBS
+from tallymill.catalog import JOBS, sql_definition
 from tallymill.cli.main import main
 from tallymill.sources.tables import SCHEMAS
-from tests.support import lines_in, rows_of, write_parquet
+from tests.support import lines_in, rows_of, run_sql, write_parquet
 
 
 @pytest.fixture
@@ -124,6 +125,24 @@ def test_one_vs_rest_with_a_separate_test_file(command, text_file):
     assert {name: recall for name, _, _, recall, _, _ in metrics} == {"0": 1, "1": 1, "2": 0.5, "weighted": 0.75}
 
 
+@pytest.mark.parametrize(
+    ("job", "topic", "same_as"),
+    [
+        ("captures", "capture", "capture_daily_counts"),
+        ("face-alerts", "face", "face_alert_windows"),
+        ("recommend-table", "user_trace", "recommend_table_upsert"),
+        ("interval-words", "text", "word_count_per_interval"),
+        ("sliding-words", "text", "word_count_sliding"),
+    ],
+)
+def test_streams_from_a_folder(command, awkward_dir, tmp_path, job, topic, same_as):
+    log = tmp_path / "log"
+    log.mkdir()
+    shutil.copy(f"{awkward_dir}/topic_messages.parquet", log)
+    found = command("stream", job, "files", log, tmp_path / "job", topic, "--data-dir", awkward_dir)
+    assert found == rows_of(run_sql(awkward_dir, sql_definition(same_as)))
+
+
 def test_each_consumer_group_reads_the_stream_once(spark, tmp_path):
     messages = [(topic, 0, 0, datetime(2024, 3, 1), '{"HPHM":"A","PUID":"7"}') for topic in ("north", "south", "other")]
     write_parquet(tmp_path / "log" / "1.parquet", messages, SCHEMAS["topic_messages"])

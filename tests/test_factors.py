@@ -107,6 +107,14 @@ def test_lookups_break_ties_by_id_and_skip_unknown_ids(spark):
     assert model.best_users_for(5, 2).isEmpty()
 
 
+def test_ids_without_a_positive_rating_get_zero_factors(spark):
+    rows = small_frame(spark, [(1, 1, 5.0), (1, 2, 0.0), (2, 1, -1.0)], "user_id bigint, item_id bigint, rating double")
+    (_, items, scores), (_, _, no_scores) = rows_of(recommend_to_all(fit_factors(rows, 4, 3, implicit=True), 10))
+    assert items == [1, 2]
+    assert scores == pytest.approx([1, 0], abs=0.01)
+    assert no_scores == [0, 0]
+
+
 @pytest.mark.parametrize("implicit", [False, True])
 def test_with_a_hot_item_the_user_factors_solve_their_normal_equations(spark, configure, as_if_large, implicit):
     configure(RATINGS_PER_TASK.key, 10)

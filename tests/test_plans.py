@@ -12,7 +12,7 @@ from tallymill.catalog import JOBS
 from tallymill.plans.bounded import collect_at_most
 from tallymill.plans.lineage import checkpoint_measuring
 from tallymill.plans.parallelism import run_together, spread
-from tallymill.plans.workspace import CHECKPOINT_SETTING, scratch_folder, shared_folder
+from tallymill.plans.workspace import CHECKPOINT_SETTING, enable_checkpoints, scratch_folder
 from tallymill.sources.tables import append_to, scan
 from tallymill.sources.text_files import read_numbered_lines
 from tests.support import plan_of, rows_of, write_parquet
@@ -32,7 +32,7 @@ def test_checkpoints_and_scratch_follow_the_session_setting(spark, tmp_path):
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
-        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+        enable_checkpoints(SimpleNamespace(conf={}, sparkContext=context))
 
 
 def test_an_oversized_result_is_refused_instead_of_cut(spark):

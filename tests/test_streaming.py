@@ -84,7 +84,7 @@ def test_totals_survive_a_crash_and_load_the_archive_once(spark, inbox, folder,
         DeviceTotals(spark, folder, archive).drain(inbox.stream())
     restarted = DeviceTotals(spark, folder, archive)
     restarted.drain(inbox.stream())
-    assert rows_of(restarted.totals.read()) == [("", 1, 0), ("7", 1, 7)]
+    assert rows_of(restarted.result()) == [("", 1, 0), ("7", 1, 7)]
 
 
 @pytest.mark.parametrize("after_publishing", [False, True])
@@ -99,7 +99,7 @@ def test_state_survives_a_crash_and_initial_counts_apply_once(spark, inbox, fold
         job(10).drain(inbox.stream())
     restarted = job(500)
     restarted.drain(inbox.stream())
-    assert rows_of(restarted.totals.read()) == [("a", 2), ("hello", 14), ("x", 3)]
+    assert rows_of(restarted.result()) == [("a", 2), ("hello", 14), ("x", 3)]
     emitted = restarted.batches.read("updates", counts.TOTAL_SCHEMA).where("word = 'hello'")
     assert [total for _, total in rows_of(emitted)] == [10, 11, 13, 14]
 
@@ -126,10 +126,10 @@ def test_a_restart_keeps_the_log_and_a_fresh_start_begins_an_empty_one(spark, in
     inbox.send("a a", second=0.5)
     inbox.send("a", second=0.1)
     job("first").drain(inbox.stream(), max_batches=1)
-    assert rows_of(job("first").totals()) == [(START, "a", 2)]
-    assert job("second").totals().isEmpty()
+    assert rows_of(job("first").result()) == [(START, "a", 2)]
+    assert job("second").result().isEmpty()
     job("first").drain(inbox.stream())
-    assert rows_of(job("first").totals()) == [(START, "a", 3)]
+    assert rows_of(job("first").result()) == [(START, "a", 3)]
 
 
 def test_a_late_face_replaces_the_alert_only_if_it_was_sent_earlier(spark, inbox, folder):
@@ -139,7 +139,7 @@ def test_a_late_face_replaces_the_alert_only_if_it_was_sent_earlier(spark, inbox
     forwarded = []
     job = FaceAlerts(spark, folder, forward=lambda faces: forwarded.append(faces.count()))
     job.drain(inbox.stream())
-    assert rows_of(job.alerts.read().select("window_start", "name")) == [(START, "Early")]
+    assert rows_of(job.result()) == [(START, "Early", 40)]
     assert rows_of(job.faces().select("name", "age")) == [("Ageless", 0), ("Early", 40), ("Late", 50), ("Middle", 30)]
     assert forwarded == [2, 1, 1]
 
@@ -262,4 +262,4 @@ def test_the_line_source_goes_on_after_a_restart(spark, texts, folder):
     query.processAllAvailable()
     query.stop()
     assert len(job.batches.published) > 2
-    assert dict(rows_of(job.totals())) == Counter(word for line in LINES for word in line.split(" "))
+    assert dict(rows_of(job.result())) == Counter(word for line in LINES for word in line.split(" "))
