@@ -28,6 +28,14 @@ def decimal_number(text: Column) -> Column:
     return F.when(matches(text, DECIMAL) & is_finite(value), value)
 
 
+def rank_key(score: Column) -> Column:
+    """A sort key under which scores that agree to nine decimals are tied, whatever order they were summed in.
+
+    It orders like ``round(score, 9)``, without that function's detour through decimal text.
+    """
+    return F.floor(score * 1e9 + 0.5)
+
+
 def ratio(dividend: Column, divisor: Column) -> Column:
     """The quotient, or 0 where the divisor is 0."""
     return F.coalesce(F.try_divide(dividend, divisor), F.lit(0.0))

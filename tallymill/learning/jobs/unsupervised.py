@@ -11,13 +11,14 @@ from tallymill.learning.data import with_vector
 from tallymill.learning.results import returns
 from tallymill.plans.bounded import small_frame
 from tallymill.plans.lineage import cached, checkpoint, checkpoint_measuring
+from tallymill.plans.parallelism import tasks_for
 
 CLUSTERED_POINTS = "line_no bigint, cluster_no int, centre array<double>, squared_distance double"
 TOPIC_TERMS = "topic_no int, term_no int, weight double"
 TOPIC_ROWS = "kind string, entity_id bigint, top_terms array<int>, term_weights array<double>"
 
-# Inferring a document's topics is a lot of work for a short line.
-TOPIC_BYTES_PER_TASK = 8 << 10
+# Inferring a document's topics is a lot of work for a short line, so the lines are dealt out by their number.
+MIN_DOCUMENTS_PER_TASK, MAX_DOCUMENTS_PER_TASK = 100, 200_000
 
 
 @returns(CLUSTERED_POINTS)
@@ -66,7 +67,9 @@ def online_topic_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     layout = DENSE_LAYOUTS["counts"]
-    lines = read_layout(spark, data_dir, "point_lines", "counts", TOPIC_BYTES_PER_TASK)
+    lines = read_layout(spark, data_dir, "point_lines", "counts")
+    tasks = tasks_for(spark, lines.count(), MIN_DOCUMENTS_PER_TASK, MAX_DOCUMENTS_PER_TASK)
     whole_numbers_only = matches(F.col("line"), "[0-9]{1,9}+(?: [0-9]{1,9}+)*+")
-    # MLlib draws its batches by row position, so a recomputed partition has to have the same order.
-    return with_vector(checkpoint(parse_dense_points(lines.where(whole_numbers_only), layout)), layout.width)
+    documents = parse_dense_points(lines.where(whole_numbers_only).repartition(tasks, "line_no"), layout)
+    # MLlib draws its batches by row position, so a partition has to have the same order on every read.
+    return with_vector(checkpoint(documents.sortWithinPartitions("line_no")), layout.width)

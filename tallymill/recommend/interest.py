@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.functions.numbers import rank_key
 from tallymill.functions.vectors import sum_of
 from tallymill.operators.joins import LookupTable
 from tallymill.plans.parallelism import run_together, shuffle_partitions
@@ -16,9 +17,6 @@ from tallymill.recommend.dictionary import parse_dictionary
 ACTION_WEIGHTS = {"click": 0.2, "add_cart": 0.6, "order": 0.8}
 UNSEEN_WEIGHT = 0.1
 
-# Scores equal to this many decimals are tied, so that the order of a sum cannot reorder a list.
-TIE_DECIMALS = 9
-
 TASKS_PER_CORE = 4
 
 
@@ -49,7 +47,7 @@ class InterestModel:
 
         A list is no longer than the one dictionary entry it comes from.
         """
-        ranking = F.struct(-F.round("score", TIE_DECIMALS), "goods_id")
+        ranking = F.struct(-rank_key(F.col("score")).cast("double"), "goods_id")
         return (
             self._score(self._candidates(clicks))
             .groupBy("account_id", "clicked_goods")
@@ -58,9 +56,10 @@ class InterestModel:
 
     def _candidates(self, clicks: DataFrame) -> DataFrame:
         # A fixed number of partitions: each pair grows a hundredfold, which adaptive execution cannot foresee.
-        spark, keys = clicks.sparkSession, ["account_id", "goods_id"]
+        # The keys are swapped because Spark would drop a repartition that equals the shuffle before it.
+        spark = clicks.sparkSession
         tasks = min(shuffle_partitions(spark), TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
-        pairs = clicks.select(*keys).distinct().repartition(tasks, *keys)
+        pairs = clicks.select("account_id", "goods_id").distinct().repartition(tasks, "goods_id", "account_id")
         return self._lists.join_to(pairs).select(
             "account_id",
             F.col("goods_id").alias("clicked_goods"),

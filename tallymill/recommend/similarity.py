@@ -10,13 +10,15 @@ without also sharing an ordinary account, in which case they were counted direct
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.functions.numbers import rank_key
 from tallymill.operators.joins import LookupTable
 from tallymill.operators.ordering import top_rows_per_group
-from tallymill.plans.lineage import checkpoint
-from tallymill.recommend.interest import TIE_DECIMALS
+from tallymill.plans.lineage import checkpoint_measuring
+from tallymill.plans.parallelism import tasks_for
 
 # Accounts with more goods than this take the route over profiles. It affects the cost, never the result.
 ORDINARY_HISTORY = 256
+MIN_SEEN_PER_TASK, MAX_SEEN_PER_TASK = 3_000, 500_000
 
 
 def most_similar_goods(seen: DataFrame, count: int, ordinary_history: int = ORDINARY_HISTORY) -> DataFrame:
@@ -24,12 +26,13 @@ def most_similar_goods(seen: DataFrame, count: int, ordinary_history: int = ORDI
 
     Gives ``goods_id``, ``other_id``, ``place`` (ties to the smaller id), ``shared_accounts`` and ``similarity``.
     """
-    seen = checkpoint(seen)
+    seen, measured = checkpoint_measuring(seen, rows=F.count("*"))
     sizes = seen.groupBy("account_id").count()
     heavy = LookupTable(sizes.where(F.col("count") > ordinary_history).select("account_id"), ["account_id"])
     audiences = LookupTable(seen.groupBy("goods_id").agg(F.count("*").alias("accounts")), ["goods_id"])
 
-    pairs = _count_pairs(heavy.join_to(seen, "left_anti"))
+    tasks = tasks_for(seen.sparkSession, measured["rows"], MIN_SEEN_PER_TASK, MAX_SEEN_PER_TASK)
+    pairs = _count_pairs(heavy.join_to(seen, "left_anti").repartition(tasks, "account_id"))
     if heavy.count:
         pairs = _add_heavy_accounts(pairs, heavy.join_to(seen, "left_semi"), audiences, count)
 
@@ -92,4 +95,4 @@ def _cosine(shared: str) -> Column:
 
 
 def _best_first(shared: str) -> list[Column]:
-    return [F.round(_cosine(shared), TIE_DECIMALS).desc(), F.col("other_id")]
+    return [rank_key(_cosine(shared)).desc(), F.col("other_id")]

@@ -13,7 +13,7 @@ from tallymill.functions.vectors import literal_array, total
 from tallymill.operators.joins import LookupTable
 from tallymill.text.tokens import count_terms
 
-CONTEXT_BUCKETS = 512
+CONTEXT_BUCKETS = 256
 MAX_SKIP_GRAM_WORDS = 1_000_000
 
 
