@@ -16,7 +16,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def checkpoint_measuring(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint ``rows`` and evaluate global numeric aggregates over them in the same pass."""
     # Not through an Observation object: in Spark 4.1 that leaves the session unserialisable, after which every
     # MLlib model that carries a training summary fails to predict.
