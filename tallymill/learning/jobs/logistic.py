@@ -1,6 +1,7 @@
 """Jobs that fit logistic models."""
 
 import logging
+from functools import partial
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -60,17 +61,22 @@ def logistic_elastic_net(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @returns("point_id bigint, clicked int, probability double, threshold double, best_f1 double")
 def logistic_best_threshold(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Click probabilities with the decision threshold of best F1; the ROC curve is written to ``roc``."""
+    """Click probabilities with the decision threshold of best F1.
+
+    The ``model`` is saved with that threshold, and its ROC curve is written to ``roc``.
+    """
     points = _clicks(spark, data_dir)
     model = logistic.fit_logistic(points, "clicked", **ELASTIC_NET)
     log.info("objective per iteration: %s", model.summary.objectiveHistory)
     scored = model.transform(points).withColumn("probability", positive_probability())
     counts = logistic.threshold_counts(scored, "clicked")
     roc = counts.curves().select("threshold", "false_positive_rate", "recall_value")
-    roc_path = str(output_folder(spark, output_dir) / "roc")
-    best, areas, _ = run_together(spark, [counts.best_by_f1, counts.areas().first, lambda: roc.write.parquet(roc_path)])
+    folder = output_folder(spark, output_dir)
+    write_roc = partial(roc.write.parquet, str(folder / "roc"))
+    best, areas, _ = run_together(spark, [counts.best_by_f1, counts.areas().first, write_roc])
+    log.info("area under the ROC curve: %s; best threshold: %s", areas.roc_area, best.threshold)
     logistic.call_positive_from(model, best.threshold)
-    log.info("area under the ROC curve: %s; threshold of the model: %s", areas.roc_area, model.getThreshold())
+    model.save(str(folder / "model"))
     return scored.withColumns({"threshold": F.lit(best.threshold), "best_f1": F.lit(best.f1)})
 
 

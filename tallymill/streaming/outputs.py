@@ -81,7 +81,7 @@ class KeyedTable:
         self._own_outputs: dict[int, str] = {}
 
     def read(self) -> DataFrame:
-        """The table as of the last published batch."""
+        """The table as of the last published batch. Its files last until the batch after the next one begins."""
         whole, changes = self._current_folders()
         rows = self._batches.read_folders(whole + changes, self._schema)
         return self._merge(rows) if changes else rows

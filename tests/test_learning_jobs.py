@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import functions as F
 
 from tallymill.catalog import JOBS
@@ -119,6 +120,7 @@ def test_logistic_best_threshold(spark, run, clicks, tmp_path):
     assert set(result["threshold"]) == {threshold}
     assert set(result["best_f1"]) == {f1}
     assert spark.read.parquet(str(tmp_path / "roc")).count() == len(np.unique(chances))
+    assert LogisticRegressionModel.load(str(tmp_path / "model")).getThreshold() == pytest.approx(threshold)
 
 
 def test_logistic_ridge_holdout(run, clicks):
@@ -204,7 +206,7 @@ def test_regression_grid_search(spark, run, amounts, tmp_path):
     assert tested == pytest.approx(len(target) / 10, abs=np.sqrt(len(target)))
 
 
-def test_isotonic_regression(run):
+def test_isotonic_regression(run, as_if_large):
     result = run("isotonic_regression")
     test, features, labels = held_out(result, 0.4), result["feature"], result["label"]
     knots, knot_of = np.unique(features[~test], return_inverse=True)
