@@ -12,13 +12,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from tallymill.plans.lineage import checkpoint_measuring
-from tallymill.plans.parallelism import shuffle_partitions
+from tallymill.plans.parallelism import TASKS_PER_CORE, shuffle_partitions
 from tallymill.settings import BROADCAST_BYTES, ROWS_PER_LANE
 
 # Only this many of the heaviest keys are split, which bounds the broadcast list of them. Any other key holds
 # at most one part in this number of the rows, and is joined unsplit.
 MAX_HOT_KEYS = 100_000
 
+# More lanes than this would copy the other table more often without spreading the key any more evenly.
+LANES_PER_PARTITION = 4
+
 _ADAPTIVE_SKEW_SETTINGS = ("enabled", "skewJoin.enabled", "forceOptimizeSkewedJoin")
 
 
@@ -102,7 +105,7 @@ class HotKeys:
             .where(F.col("_lanes") > 1)
             .orderBy(F.desc("_lanes"), "_hot_hash")
             .limit(MAX_HOT_KEYS)
-            .withColumn("_lanes", F.least("_lanes", F.lit(4 * shuffle_partitions(spark))))
+            .withColumn("_lanes", F.least("_lanes", F.lit(LANES_PER_PARTITION * shuffle_partitions(spark))))
         )
         lanes, measured = checkpoint_measuring(hot, count=F.count("*"))
         return cls(keys, key_hash, lanes) if measured["count"] else cls(keys)
@@ -142,8 +145,12 @@ class RepeatedJoin:
     """
 
     def __init__(self, facts: DataFrame, hot: HotKeys, tasks: int):
-        keys = hot.join_columns
-        self._hot, self._arranged = hot, hot.split(facts).repartition(tasks, *keys).sortWithinPartitions(*keys)
+        spark, keys = facts.sparkSession, hot.join_columns
+        # With the session's own number of partitions, a table that was just aggregated needs no further shuffle.
+        self._usual = shuffle_partitions(spark)
+        suits = tasks <= self._usual <= TASKS_PER_CORE * max(tasks, spark.sparkContext.defaultParallelism)
+        self._hot, self._tasks = hot, self._usual if suits else tasks
+        self._arranged = hot.split(facts).repartition(self._tasks, *keys).sortWithinPartitions(*keys)
 
     def __enter__(self) -> RepeatedJoin:
         # Spark relies on the layout of a cached table only once it is filled.
@@ -157,7 +164,10 @@ class RepeatedJoin:
         return self._arranged.drop("_lane")
 
     def join(self, other: DataFrame) -> DataFrame:
-        return self._arranged.join(self._hot.replicate(other).hint("merge"), self._hot.join_columns).drop("_lane")
+        other, keys = self._hot.replicate(other), self._hot.join_columns
+        if self._tasks != self._usual:
+            other = other.repartition(self._tasks, *keys)
+        return self._arranged.join(other.hint("merge"), keys).drop("_lane")
 
 
 def _splits_skewed_partitions(spark: SparkSession) -> bool:

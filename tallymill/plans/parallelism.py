@@ -15,6 +15,7 @@ Result = TypeVar("Result")
 
 SPLIT_BYTES = 128 << 20
 BYTES_PER_TASK = 256 << 10
+TASKS_PER_CORE = 4
 MAX_CONCURRENT_ACTIONS = 8
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.numbers import rank_key
 from tallymill.functions.vectors import sum_of
 from tallymill.operators.joins import LookupTable
-from tallymill.plans.parallelism import run_together, shuffle_partitions
+from tallymill.plans.parallelism import TASKS_PER_CORE, run_together, shuffle_partitions
 from tallymill.recommend.browsing import latest_actions
 from tallymill.recommend.dictionary import parse_dictionary
 
@@ -17,8 +17,6 @@ from tallymill.recommend.dictionary import parse_dictionary
 ACTION_WEIGHTS = {"click": 0.2, "add_cart": 0.6, "order": 0.8}
 UNSEEN_WEIGHT = 0.1
 
-TASKS_PER_CORE = 4
-
 
 class InterestModel:
     """The dictionary and the histories, parsed once and then joined with any number of batches of clicks.

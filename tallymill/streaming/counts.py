@@ -15,7 +15,7 @@ from tallymill.paths import Location
 from tallymill.plans.bounded import small_frame
 from tallymill.plans.parallelism import run_together
 from tallymill.streaming.job import StreamJob
-from tallymill.streaming.outputs import KeyedTable, summing
+from tallymill.streaming.outputs import summing
 from tallymill.text.words import count_words, split_words
 
 log = logging.getLogger(__name__)
@@ -129,23 +129,17 @@ class SlidingWordCounts(_TimedCounts):
 class RunningWordTotals(StreamJob):
     """A total per word that never expires, counted in Spark's state store on top of ``initial`` (word, total).
 
-    Each batch emits the new totals of its words to ``updates`` and merges them into the table ``totals``. The
-    initial counts are stored when the job first begins; those given on a restart are ignored.
+    Each batch emits the new totals of its words to ``updates``. The initial counts are emitted when the job first
+    begins; those given on a restart are ignored.
     """
 
     initial: DataFrame | None = None
 
     output_mode = "update"
 
-    def __post_init__(self):
-        super().__post_init__()
-        self._totals = KeyedTable(
-            self.batches, "totals", TOTAL_SCHEMA, lambda rows: rows.groupBy("word").agg(F.max("total").alias("total"))
-        )
-
     def begin(self, pending: Location) -> None:
         initial = small_frame(self.spark, [], TOTAL_SCHEMA) if self.initial is None else self.initial
-        self._emit(summing("word")(initial.select("word", F.col("total").cast("bigint"))), pending)
+        summing("word")(initial.select("word", F.col("total").cast("bigint"))).write.parquet(str(pending / "updates"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return count_words(stream.select(F.col("payload").alias("line")))
@@ -153,11 +147,8 @@ class RunningWordTotals(StreamJob):
     def process(self, batch: DataFrame, pending: Location) -> None:
         initial = self.batches.read_folders([self.batches.published[0] / "updates"], TOTAL_SCHEMA)
         total = F.col("occurrences") + F.zeroifnull("total")
-        self._emit(batch.join(initial, "word", "left").select("word", total.alias("total")), pending)
+        batch.join(initial, "word", "left").select("word", total.alias("total")).write.parquet(str(pending / "updates"))
 
     def result(self) -> DataFrame:
-        return self._totals.read()
-
-    def _emit(self, totals: DataFrame, pending: Location) -> None:
-        totals.write.parquet(str(pending / "updates"))
-        self._totals.upsert(self.batches.read_folders([pending / "updates"], TOTAL_SCHEMA), pending)
+        """Each word's newest total, which is its greatest."""
+        return self.batches.read("updates", TOTAL_SCHEMA).groupBy("word").agg(F.max("total").alias("total"))

@@ -78,7 +78,15 @@ def test_adaptive_execution_splits_the_hot_key_where_it_is_trusted_to(spark, con
     assert "skew=true" in plan_of(totals)
 
 
-def test_a_repeated_join_shuffles_only_the_other_table(facts, names, as_if_large):
+@pytest.mark.parametrize(("tasks", "shuffle_partitions"), [(2, 3), (5, 3), (2, 40)])
+def test_a_repeated_join_shuffles_only_the_other_table(facts, names, configure, tasks, shuffle_partitions):
+    configure("spark.sql.shuffle.partitions", shuffle_partitions)
+    with RepeatedJoin(facts, HotKeys(["key"]), tasks) as arranged:
+        above_the_cache = plan_of(arranged.join(names.groupBy("key").count())).partition("InMemoryTableScan")[0]
+        assert "Exchange" not in above_the_cache
+
+
+def test_a_repeated_join_with_a_hot_key(facts, names, as_if_large):
     with RepeatedJoin(facts, HotKeys.find(facts, ["key"]), tasks=2) as arranged:
         joined = arranged.join(names)
         above_the_cache = plan_of(joined).partition("InMemoryTableScan")[0]
