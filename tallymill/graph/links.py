@@ -12,7 +12,7 @@ from tallymill.operators.joins import LookupTable, RepeatedJoin
 from tallymill.plans.lineage import checkpoint
 from tallymill.plans.parallelism import tasks_for
 
-STEPS_PER_CHECKPOINT = 10
+STEPS_PER_CHECKPOINT = 5
 MIN_EDGES_PER_TASK, MAX_EDGES_PER_TASK = 10_000, 5_000_000
 
 
