@@ -59,15 +59,20 @@ def apply_formula(rows: DataFrame, formula: str) -> DataFrame:
 
     A text term becomes one indicator per value, in order of falling frequency and without the last.
     """
-    if rows.isEmpty():
+    first = rows.first()
+    if first is None:
         return rows.withColumns({"label": F.lit(0.0), "features": literal_array([])})
-    # RFormula refuses '' as a category and breaks ties by UTF-16 unit. Hex codes are never empty and sort by
-    # code point.
-    texts = [name for name, kind in rows.dtypes if kind == "string"]
-    coded = rows.withColumns({name: F.concat(F.lit("x"), F.hex(name)) for name in texts})
-    decoded = {name: F.unhex(F.substr(name, F.lit(2))).cast("string") for name in texts}
-    expanded = RFormula(formula=formula).fit(coded).transform(coded)
-    return expanded.withColumns({**decoded, "features": vector_to_array(F.col("features"))})
+    coded, restored = {}, {"features": vector_to_array(F.col("features"))}
+    for name in (name for name, kind in rows.dtypes if kind == "string"):
+        if rows.where(~F.col(name).eqNullSafe(first[name])).isEmpty():
+            # A single value has no indicators, which RFormula takes for an error.
+            coded[name], restored[name] = array_to_vector(literal_array([])), F.lit(first[name]).cast("string")
+        else:
+            # RFormula refuses '' and breaks ties by UTF-16 unit. Hex codes are never empty and sort by code point.
+            coded[name] = F.concat(F.lit("x"), F.hex(name))
+            restored[name] = F.unhex(F.substr(name, F.lit(2))).cast("string")
+    prepared = rows.withColumns(coded)
+    return RFormula(formula=formula).fit(prepared).transform(prepared).withColumns(restored)
 
 
 def index_vector_categories(rows: DataFrame, width: int, max_categories: int) -> DataFrame:

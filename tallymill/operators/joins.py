@@ -47,7 +47,7 @@ class LookupTable:
         self.count: int = self.measured["count"]
         self.is_small: bool = (self.measured["size"] or 0) <= BROADCAST_BYTES.get(rows.sparkSession)
 
-    def view(self, keys: Sequence[str], *kept: str, **renamed: str) -> LookupTable:
+    def view(self, keys: Sequence[str], /, *kept: str, **renamed: str) -> LookupTable:
         """The same stored rows joined on ``keys``, with the ``kept`` columns and those given as new_name=old_name."""
         view = copy.copy(self)
         view.rows = self.rows.select(*kept, *[F.col(old).alias(new) for new, old in renamed.items()])

@@ -94,7 +94,10 @@ class Location:
             raise OSError(f"cannot move {self} to {target}")
 
     def set_modified(self, epoch_millis: int) -> None:
+        """Set the modification time; an error where the file system would silently ignore that."""
         self._system.setTimes(self._path, epoch_millis, -1)
+        if self._system.getFileStatus(self._path).getModificationTime() != epoch_millis:
+            raise OSError(f"cannot set the modification time of {self}")
 
     def remove(self) -> None:
         """Delete recursively. Only for what the caller itself has written during this run."""

@@ -65,6 +65,15 @@ def test_a_formula_may_have_interactions(spark):
     assert rows_of(apply_formula(rows, "y ~ a + a:b").select("label", "features")) == [(1.0, [2.0, 6.0])]
 
 
+def test_a_formula_leaves_its_text_columns_as_they_were(spark):
+    rows = small_frame(spark, [(0, "é", "x"), (1, "", "x"), (2, "é", "x")], "y int, kind string, same string")
+    assert rows_of(apply_formula(rows, "y ~ kind + same")) == [
+        (0, "é", "x", [1.0], 0.0),
+        (1, "", "x", [0.0], 1.0),
+        (2, "é", "x", [1.0], 2.0),
+    ]
+
+
 @pytest.mark.parametrize(("job", "kind"), [(jobs.standard_scale, StandardScaling), (jobs.min_max_scale, RangeScaling)])
 def test_a_saved_scaling_gives_the_same_values(spark, awkward_dir, tmp_path, job, kind):
     scaled = job(spark, awkward_dir, str(tmp_path))

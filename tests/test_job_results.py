@@ -2,8 +2,9 @@
 
 import pytest
 
-from tallymill.catalog import JOBS, sql_definition
-from tests.support import assert_same_rows, run_sql
+from tallymill.catalog import JOBS, area_of, sql_definition
+from tests.awkward_tables import AWKWARD_TABLES
+from tests.support import assert_same_rows, run_sql, write_tables
 
 DEFINED_IN_SQL = [name for name in JOBS if sql_definition(name)]
 
@@ -39,6 +40,20 @@ def test_routes_for_large_data(spark, awkward_dir, as_if_large, name):
     assert_same_rows(JOBS[name](spark, awkward_dir), run_sql(awkward_dir, sql_definition(name)))
 
 
+@pytest.fixture(scope="module")
+def single_row_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("single"), {name: rows[:1] for name, rows in AWKWARD_TABLES.items()})
+
+
+@pytest.mark.parametrize("name", [name for name in DEFINED_IN_SQL if area_of(name) in ("features", "evaluation")])
+def test_statistics_of_a_single_row(spark, single_row_dir, name):
+    assert_same_rows(JOBS[name](spark, single_row_dir), run_sql(single_row_dir, sql_definition(name)))
+
+
+def test_a_single_row_has_no_principal_components(spark, single_row_dir):
+    assert JOBS["principal_components"](spark, single_row_dir).isEmpty()
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_empty_tables(spark, empty_dir, name):
     result = JOBS[name](spark, empty_dir)
