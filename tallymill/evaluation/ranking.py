@@ -13,6 +13,9 @@ from tallymill.functions.vectors import literal_array, sum_of
 
 DEFAULT_CUTOFFS = (1, 3, 5)
 
+# Up to this many relevant items are searched one by one; more are sorted together with the ranked ones.
+MAX_SEARCHED_ITEMS = 100
+
 
 def precision_at(ranked: Column, relevant: Column, cutoff: int) -> Column:
     """The relevant items among the first ``cutoff`` of a list without repeats, divided by ``cutoff``."""
@@ -26,12 +29,11 @@ def measure_rankings(cases: DataFrame, cutoffs: Sequence[int] = DEFAULT_CUTOFFS)
     repeats from them. A row without relevant items scores 0. All cutoffs come from one pass.
     """
     ranked, relevant, hits = F.col("ranked"), F.col("relevant"), F.col("hits")
-    hit_places = F.transform(ranked, lambda item, at: F.when(F.array_contains(relevant, item), at + 1))
     lists = (
         cases.dropna(subset=["ranked_items", "relevant_items"])
         .withColumn("ranked", F.array_distinct(F.array_compact("ranked_items")))
         .withColumn("relevant", once(F.array_distinct(F.array_compact("relevant_items"))))
-        .withColumn("hits", once(F.array_compact(hit_places)))
+        .withColumn("hits", once(_hit_places(ranked, relevant)))
     )
     average_precision = ratio(sum_of(F.transform(hits, lambda place, at: (at + 1) / place)), F.size(relevant))
     per_cutoff = [
@@ -47,6 +49,21 @@ def measure_rankings(cases: DataFrame, cutoffs: Sequence[int] = DEFAULT_CUTOFFS)
     return lists.agg(F.array(*per_cutoff).alias("cutoffs")).select(F.inline_outer("cutoffs"))
 
 
+def _hit_places(ranked: Column, relevant: Column) -> Column:
+    """The places, from 1 and ascending, of the ranked items that are relevant."""
+    searched = F.transform(ranked, lambda item, at: F.when(F.array_contains(relevant, item), at + 1))
+
+    places = F.concat(F.array_repeat(F.lit(0), F.size(relevant)), F.transform(ranked, lambda _, at: at + 1))
+    merged = F.sort_array(F.arrays_zip(F.concat(relevant, ranked).alias("item"), places.alias("place")))
+    after_an_equal = F.zip_with(
+        merged,
+        F.slice(merged, 2, F.size(places)),
+        lambda before, entry: F.when(before["item"] == entry["item"], entry["place"]),
+    )
+    few = F.size(relevant) <= MAX_SEARCHED_ITEMS
+    return F.array_compact(F.when(few, searched).otherwise(F.sort_array(after_an_equal)))
+
+
 def _ndcg(hits: Column, relevant_count: Column, cutoff: int) -> Column:
     gain = sum_of(F.transform(hits, lambda place: F.when(place <= cutoff, 1 / F.log2(place + 1)).otherwise(0.0)))
     best_gains = literal_array(accumulate((1 / math.log2(place + 1) for place in range(1, cutoff + 1)), initial=0.0))

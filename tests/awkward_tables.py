@@ -228,6 +228,7 @@ AWKWARD_TABLES = {
         (4, 1, NAN, 2, None, None, 1.0, None, [1], None, [1]),
         (5, 2, 0.9, None, 5, 0.0, 0.0, [3], [3], [1], None),
         (6, 0, 2.0, 2, 0, -1.0, 0.0, [3], None, [2], [2]),
+        (7, None, None, None, None, None, None, None, None, list(range(0, 400, 3)), [398, 9, 9, *range(410, 0, -2)]),
     ],
     "documents": [
         (1, "The cat  sat\r\n\r\non the\tmat. \rTHE 42 3.5 a b a\n"),
