@@ -3,17 +3,25 @@
 import json
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 
+from tallymill.paths import Location
 from tallymill.plans.workspace import enable_checkpoints
 
+_temporary_folders: ContextVar[list[Location] | None] = ContextVar("temporary_folders", default=None)
+
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, fixing their order and partitioning."""
     enable_checkpoints(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    if (folders := _temporary_folders.get()) is not None:
+        written = stored._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+        folders.append(Location(rows.sparkSession, written))
+    return stored
 
 
 def checkpoint_measuring(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -26,6 +34,26 @@ def checkpoint_measuring(rows: DataFrame, /, **measures: Column) -> tuple[DataFr
     return stored, {name: float(value) if isinstance(value, str) else value for name, value in values.items()}
 
 
+@contextmanager
+def temporary_checkpoints() -> Iterator[None]:
+    """Delete the checkpoints that the block writes when it ends. Nothing built on them may be used afterwards."""
+    folders: list[Location] = []
+    outer = _temporary_folders.set(folders)
+    try:
+        yield
+    finally:
+        _temporary_folders.reset(outer)
+        for folder in folders:
+            folder.remove()
+
+
+@contextmanager
+def releasing_shuffles(rows: DataFrame) -> Iterator[DataFrame]:
+    """For a block that checkpoints ``rows``: then free their shuffle files, not only at a later garbage collection."""
+    yield rows
+    rows._jdf.queryExecution().toRdd().cleanShuffleDependencies(False)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` in executor memory or disk for the block; lost parts are recomputed from their lineage."""
