@@ -21,7 +21,7 @@ from tallymill.llm.batches import SLICE_BYTES, flat_bytes, group_sums, slices, t
 from tallymill.llm.coded_corpus import CHUNK_BYTES, Chunk, CodedCorpus
 from tallymill.llm.exchange import END_CLASS, RARE_CLASS
 from tallymill.llm.word_classes import CELL_COUNTS, classify_words, dense_counts, filled_cells
-from tallymill.plans.lineage import checkpoint
+from tallymill.plans.lineage import checkpoint, releasing_shuffles
 from tallymill.plans.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -76,7 +76,8 @@ def score_fluency(
     and both scores are 0. An empty table gives no rows.
     """
     corpus = CodedCorpus(docs, training, chunk_bytes)
-    vocabulary = checkpoint(classify_words(corpus, class_count, frequent_words, min_count))
+    with releasing_shuffles(classify_words(corpus, class_count, frequent_words, min_count)) as classified:
+        vocabulary = checkpoint(classified)
     masses = vocabulary.select(F.col("word_class").alias("cell"), (F.col("count") + 1).alias("count"))
     class_masses = dense_counts(masses, (class_count,))
     class_masses[RARE_CLASS] += 1

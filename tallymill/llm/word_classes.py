@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tallymill.llm.batches import bounds_of, flat_bytes, owners_of, run_starts
 from tallymill.llm.coded_corpus import END, Chunk, CodedCorpus
 from tallymill.llm.exchange import END_CLASS, FIXED_CLASSES, RARE_CLASS, class_bigrams, context_gains, exchange_classes
+from tallymill.plans.lineage import checkpoint, releasing_shuffles
 from tallymill.plans.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -36,7 +37,8 @@ def classify_words(corpus: CodedCorpus, class_count: int, frequent_words: int, m
         raise ValueError(f"there must be from {FIXED_CLASSES + 1} to {MAX_CLASSES} classes, got {class_count}")
     counts = corpus.map(_count_words, "word string, count bigint").groupBy("word").agg(F.sum("count").alias("count"))
     movable = counts.where((F.col("word") != END) & (F.col("count") >= min_count))
-    frequent = movable.orderBy(F.desc("count"), "word").limit(frequent_words).toArrow()["word"].combine_chunks()
+    with releasing_shuffles(movable.orderBy(F.desc("count"), "word").limit(frequent_words)) as top:
+        frequent = checkpoint(top).toArrow()["word"].combine_chunks()
 
     size = FIXED_CLASSES + len(frequent)
     bigrams = dense_counts(corpus.map(partial(_count_bigrams, frequent), CELL_COUNTS), (size, size))
