@@ -1,24 +1,35 @@
 """Strict parsing of JSON documents held in a text column."""
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "faulty"}
 
+# A field name that no text can know.
+_SEAL = f"seal_{uuid.uuid4().hex}"
+
 
 def json_object(text: Column, fields: str) -> Column:
     """A struct of the DDL ``fields`` if the text is one whole JSON object, else null.
 
-    ``from_json`` alone ignores whatever follows the first value and turns a cut document into an object
-    without fields. So the text is parsed inside an envelope whose last field is reached only after a
-    well-formed value. A field of the wrong type is null, except that string fields take any value as text.
+    ``from_json`` alone ignores whatever follows the first value and turns a cut document into an object without
+    fields. So the text is parsed as the start of a list that ends with a seal. The seal is that list's second element
+    only if the text is one balanced value. A field of the wrong type is null, except that string fields take any
+    value as text.
     """
-    envelope = F.concat(F.lit('{"body":['), text, F.lit('],"envelope_closed":true}'))
-    schema = f"body array<struct<{fields}>>, envelope_closed boolean, faulty string"
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    schema = f"{_SEAL} array<struct<{fields}, {_SEAL} boolean>>, faulty string"
 
     def only_object(whole: Column) -> Column:
         # A fault in a field is a wrong type or broken syntax. Only then is a second parse needed to tell which.
         sound = whole["faulty"].isNull() | F.try_parse_json(whole["faulty"]).isNotNull()
-        return F.when(whole["envelope_closed"] & (F.size(whole["body"]) == 1) & sound, F.get(whole["body"], 0))
+        return F.when(F.get(whole[_SEAL], 1)[_SEAL] & sound, F.get(whole[_SEAL], 0).dropFields(_SEAL))
 
     return F.get(F.transform(F.array(F.from_json(envelope, schema, STRICT_JSON)), only_object), 0)
+
+
+def text_or_digits(value: Column) -> Column:
+    """A variant as text if it is a string or a whole number, else null."""
+    return F.when(F.schema_of_variant(value).rlike(r"\A(STRING|BIGINT|DECIMAL\(\d+,0\))\z"), value.cast("string"))

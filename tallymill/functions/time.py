@@ -12,13 +12,28 @@ def in_utc(instant: Column) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(EPOCH))
 
 
+def epoch_seconds(moment: Column) -> Column:
+    """The whole seconds from the epoch to a ``timestamp_ntz``, rounded down."""
+    return F.floor((moment - F.expr(EPOCH)).cast("decimal(18, 6)")).cast("bigint")
+
+
+def at_second(seconds: Column) -> Column:
+    """The ``timestamp_ntz`` that many seconds after the epoch."""
+    return F.timestamp_add("SECOND", seconds, F.expr(EPOCH))
+
+
 def interval_start(moment: Column, seconds: int) -> Column:
     """The start of the epoch-aligned interval of ``seconds`` that holds a ``timestamp_ntz``."""
-    elapsed = F.floor((moment - F.expr(EPOCH)).cast("decimal(18, 6)")).cast("bigint")
-    return F.timestamp_add("SECOND", elapsed - F.pmod(elapsed, F.lit(seconds)), F.expr(EPOCH))
+    elapsed = epoch_seconds(moment)
+    return at_second(elapsed - F.pmod(elapsed, F.lit(seconds)))
+
+
+def to_the_second(moment: Column) -> Column:
+    """A ``timestamp_ntz`` as 'yyyy-MM-dd HH:mm:ss'. ``date_format`` would move an hour that the zone skips."""
+    return F.substring_index(moment.cast("string"), ".", 1)
 
 
-def month_and_day(epoch_seconds: Column) -> Column:
-    """The UTC month and day as four digits."""
-    day = F.date_from_unix_date(F.floor(epoch_seconds / SECONDS_PER_DAY).cast("int"))
+def month_and_day(seconds: Column) -> Column:
+    """The UTC month and day of epoch seconds, as four digits."""
+    day = F.date_from_unix_date(F.floor(seconds / SECONDS_PER_DAY).cast("int"))
     return F.lpad((F.month(day) * 100 + F.dayofmonth(day)).cast("string"), 4, "0")

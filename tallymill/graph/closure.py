@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.joins import LookupTable
 
+PAIR = ["source", "target"]
+
 
 @dataclass(frozen=True)
 class Closure:
@@ -21,17 +23,19 @@ def close_transitively(links: DataFrame) -> Closure:
 
     Once all pairs up to ``reach`` hops apart are known, any pair up to twice as far splits into one exactly
     ``reach`` apart and a known one. Extending only that frontier takes a number of steps logarithmic in the
-    longest path, and never pairs all the paths into a hub with all the paths out of it.
+    longest path, and never pairs all the paths into a hub with all the paths out of it. A step stores only the
+    pairs that it adds.
     """
-    reach = 1
-    paths = links.select("source", "target").distinct().withColumn("hops", F.lit(1))
+    reach, rounds = 1, []
+    found = links.select("source", "target").distinct().withColumn("hops", F.lit(1))
     while True:
         at_frontier = F.col("hops") == reach
-        known = LookupTable(paths, ["source"], frontier=F.count_if(at_frontier))
-        if not known.measured["frontier"]:
+        rounds.append(LookupTable(found, ["source"], frontier=F.count_if(at_frontier)))
+        known = LookupTable.together(rounds)
+        if not rounds[-1].measured["frontier"]:
             return Closure(known.rows, known.count)
-        frontier = known.rows.where(at_frontier).select("source", F.col("target").alias("via"))
+        frontier = rounds[-1].rows.where(at_frontier).select("source", F.col("target").alias("via"))
         extended = known.view(["via"], "target", "hops", via="source").expand(frontier)
-        longer = extended.select("source", "target", (F.col("hops") + reach).alias("hops"))
-        paths = known.rows.unionByName(longer).groupBy("source", "target").agg(F.min("hops").alias("hops"))
+        longer = extended.groupBy(*PAIR).agg((F.min("hops") + reach).alias("hops"))
+        found = longer.join(known.rows, PAIR, "left_anti")
         reach *= 2

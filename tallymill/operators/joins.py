@@ -44,8 +44,23 @@ class LookupTable:
             heaviest=F.max(load or F.lit(0)),
             **measures,
         )
-        self.count: int = self.measured["count"]
-        self.is_small: bool = (self.measured["size"] or 0) <= BROADCAST_BYTES.get(rows.sparkSession)
+        self._broadcast_limit = BROADCAST_BYTES.get(rows.sparkSession)
+
+    @classmethod
+    def together(cls, parts: Sequence[LookupTable]) -> LookupTable:
+        """The union of stored tables with the same columns, without storing it again."""
+        whole = parts[0].view(parts[0].keys, "*")
+        whole.rows = reduce(DataFrame.unionByName, [part.rows for part in parts])
+        whole.measured = {name: sum(part.measured[name] or 0 for part in parts) for name in ("count", "size")}
+        return whole
+
+    @property
+    def count(self) -> int:
+        return self.measured["count"]
+
+    @property
+    def is_small(self) -> bool:
+        return (self.measured["size"] or 0) <= self._broadcast_limit
 
     def view(self, keys: Sequence[str], /, *kept: str, **renamed: str) -> LookupTable:
         """The same stored rows joined on ``keys``, with the ``kept`` columns and those given as new_name=old_name."""

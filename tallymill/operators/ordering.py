@@ -4,15 +4,21 @@ The rows are sorted into ranges, one per task. A small summary of the ranges the
 of them starts.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
 from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.vectors import literal_array
 from tallymill.operators.joins import LookupTable
 from tallymill.plans.lineage import checkpoint
+from tallymill.plans.shipping import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 Order = Sequence[Column | str]
 
@@ -67,16 +73,24 @@ def with_running_totals(
 
     ``totals`` maps the new columns to the summed ones. Also returns the grand totals, under the new names.
     """
-    ranged = checkpoint(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    schema = rows.withColumns({name: F.lit(0).cast("bigint") for name in totals}).schema.toNullable()
+    within = rows.orderBy(*order).mapInArrow(partial(_accumulate, totals), schema)
+    ranged = checkpoint(within.withColumn("_range", F.spark_partition_id()))
     sums = _summarise_ranges(ranged, {name: F.sum(column) for name, column in totals.items()})
-    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    running = {
-        name: F.sum(column).over(so_far) + _for_range(list(accumulate(sums[name], initial=0)))
-        for name, column in totals.items()
-    }
+    running = {name: F.col(name) + _for_range(list(accumulate(sums[name], initial=0))) for name in totals}
     return ranged.withColumns(running).drop("_range"), {name: sum(values) for name, values in sums.items()}
 
 
+def _accumulate(totals: Mapping[str, str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Running totals within one sorted range. A window would shuffle the ranges a second time."""
+    so_far = dict.fromkeys(totals, 0)
+    for batch in batches:
+        for name, column in totals.items():
+            running = so_far[name] + np.cumsum(batch[column].fill_null(0).to_numpy(), dtype=np.int64)
+            so_far[name], batch = running[-1], batch.append_column(name, pa.array(running))
+        yield batch
+
+
 def _in_sorted_ranges(rows: DataFrame, order: Order, name: str) -> DataFrame:
     """Add the ``_range`` and an id that counts up within it. The checkpoint fixes both for every later reader."""
     marks = {"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()}

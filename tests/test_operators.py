@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymill.operators import ordering
+from tallymill.operators.as_of import join_as_of
 from tallymill.operators.joins import HotKeys, LookupTable, RepeatedJoin
 from tallymill.operators.moments import moments, moments_by_group
 from tallymill.operators.sets import mark_sample_and_rest
@@ -145,3 +146,17 @@ def test_the_rest_holds_exactly_the_rows_that_equal_no_sampled_row(spark, as_if_
     assert [in_rest for *_, in_rest in marked] == [content not in sampled for content in text]
     assert sum(in_sample for _, in_sample, _ in marked) == pytest.approx(120, abs=30)
     assert rows_of(mark_sample_and_rest(rows.repartition(5), "id", ["v"], 0.4)) == marked
+
+
+def test_each_row_meets_the_last_version_before_it_even_of_a_hot_key(spark, facts, as_if_large):
+    draw = random.Random(2)
+    versions = [(draw.choice(["hot", "hot", "k1", "k2"]), 10 * draw.randrange(3, 15), number) for number in range(60)]
+    versions.append(("k1", None, 60))
+    table = small_frame(spark, versions, "key string, id bigint, version int")
+    joined = join_as_of(facts, table, ["key"], "id", ["version"])
+
+    def current(time: int, key: str) -> int | None:
+        earlier = [(since or 0, number) for own, since, number in versions if own == key and (since or 0) <= time]
+        return max(earlier, default=(0, None))[1]
+
+    assert rows_of(joined) == [(time, key, current(time, key)) for time, key in FACTS]
