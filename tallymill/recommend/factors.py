@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from typing import Any
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,17 +15,11 @@ from tallymill.functions.vectors import literal_array, sum_of
 from tallymill.operators.joins import LookupTable
 from tallymill.operators.ordering import top_rows
 from tallymill.paths import Location
-from tallymill.plans.bounded import small_frame
 from tallymill.plans.lineage import checkpoint_measuring
-from tallymill.plans.parallelism import run_together, tasks_for
-from tallymill.plans.workspace import enable_checkpoints
-from tallymill.recommend.skewed_als import fit_from_partial_sums
-from tallymill.settings import RATINGS_PER_TASK
+from tallymill.plans.parallelism import run_together
+from tallymill.recommend.least_squares import SIDES, alternate
 from tallymill.sources.text_files import write_lines
 
-SIDES = ("user", "item")
-MIN_RATINGS_PER_TASK = 25_000
-
 
 @dataclass(frozen=True)
 class FactorModel:
@@ -43,9 +38,9 @@ class FactorModel:
 
         return cls(*run_together(users.sparkSession, [partial(stored, "user", users), partial(stored, "item", items)]))
 
-    def predict(self, pairs: DataFrame) -> DataFrame:
-        """Add both factor vectors and their dot product ``score``; pairs with an unknown id are dropped."""
-        return self.items.join_to(self.users.join_to(pairs)).withColumn("score", _score())
+    def predict(self, pairs: DataFrame, how: str = "inner") -> DataFrame:
+        """Add both factor vectors and their dot product ``score``. Only a left join keeps pairs with an unknown id."""
+        return self.items.join_to(self.users.join_to(pairs, how), how).withColumn("score", _score())
 
     def best_items_for(self, user_id: int, count: int) -> DataFrame:
         """The user's ``count`` highest-scoring items with their ``place``; none for an unknown user."""
@@ -84,55 +79,30 @@ def fit_factors(
     """Fit ``rank`` factors per user and item to ``rating``, repeats included.
 
     As ``implicit`` feedback, a pair with positive ratings is preferred, with a confidence of 1 plus their sum, and
-    every other pair is not, with confidence 1. MLlib does the work unless one id has too many ratings for it.
+    every other pair is not, with confidence 1.
     """
     if iterations < 1:
         raise ValueError(f"at least one iteration is needed, got {iterations}")
-    fit = partial(_fit, rank=rank, iterations=iterations, regularisation=regularisation, implicit=implicit, seed=seed)
-    if not implicit:
-        return FactorModel.of(*fit(ratings))
-
-    strength, positive = F.sum(F.greatest("rating", F.lit(0.0))), F.col("rating") > 0
-    pairs = ratings.groupBy("user_id", "item_id").agg(strength.alias("rating"))
-    pairs, measured = checkpoint_measuring(pairs, unpreferred=F.count_if(~positive))
-    tables = fit(pairs.where(positive))
-    if measured["unpreferred"]:
-        tables = [_with_zeros_for(pairs.select(f"{side}_id"), table, rank) for side, table in zip(SIDES, tables)]
-    return FactorModel.of(*tables)
-
-
-def _fit(
-    ratings: DataFrame, rank: int, iterations: int, regularisation: float, implicit: bool, seed: int
-) -> tuple[DataFrame, DataFrame]:
-    spark = ratings.sparkSession
-    per_id = ratings.select(F.posexplode(F.array("user_id", "item_id"))).groupBy("pos", "col").count()
-    mentions, heaviest = per_id.agg(F.sum("count"), F.max("count")).first()
-    if not mentions:
-        nothing = small_frame(spark, [], "id bigint, factors array<double>")
-        return nothing, nothing
-    limit = RATINGS_PER_TASK.get(spark)
-    blocks = tasks_for(spark, mentions // 2, MIN_RATINGS_PER_TASK, limit)
-    if heaviest > limit:
-        return fit_from_partial_sums(ratings, rank, iterations, regularisation, implicit, seed, blocks)
-    enable_checkpoints(spark)
-    model = ALS(
-        userCol="user_id",
-        itemCol="item_id",
-        rank=rank,
-        maxIter=iterations,
-        regParam=regularisation,
-        implicitPrefs=implicit,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-        seed=seed,
-    ).fit(ratings)
-    return model.userFactors, model.itemFactors
-
-
-def _with_zeros_for(ids: DataFrame, table: DataFrame, rank: int) -> DataFrame:
-    """Add the ids that prefer nothing. Zero factors solve their equations, on which MLlib's solver can fail."""
-    known = ids.distinct().toDF("id").join(table.toDF("id", "factors"), "id", "left")
-    return known.withColumn("factors", F.coalesce("factors", literal_array([0.0] * rank)))
+    return FactorModel.of(*alternate(ratings, rank, iterations, regularisation, implicit, seed))
+
+
+def predict_held_out(folded: DataFrame, folds: Sequence[int], **settings: Any) -> tuple[DataFrame, list[float | None]]:
+    """Add each rating's ``prediction`` by a model of all other values of ``fold``, and the ``fold_mse``.
+
+    It is null if the user or the item occurs in no other fold. Also returns the folds' mean squared errors.
+    """
+
+    def predict_fold(number: int) -> tuple[DataFrame, float | None]:
+        is_test = F.col("fold") == number
+        scored = fit_factors(folded.where(~is_test), **settings).predict(folded.where(is_test), "left")
+        predicted, measured = checkpoint_measuring(
+            scored.select(*folded.columns, F.col("score").alias("prediction")),
+            mse=F.avg((F.col("rating") - F.col("prediction")) ** 2),
+        )
+        return predicted.withColumn("fold_mse", F.lit(measured["mse"]).cast("double")), measured["mse"]
+
+    parts, errors = zip(*run_together(folded.sparkSession, [partial(predict_fold, number) for number in folds]))
+    return reduce(DataFrame.union, parts), list(errors)
 
 
 def _score() -> Column:

@@ -4,7 +4,8 @@ Pairs are counted directly only for ordinary accounts, whose goods are few. A cr
 catalogue would give quadratically many, so heavy accounts are handled through *profiles*. Goods seen by the same
 heavy accounts, and by the same number of accounts in all, share a profile and are interchangeable as far as heavy
 accounts go. Among a profile's goods only the few with the smallest ids can therefore reach anyone's top list
-without also sharing an ordinary account, in which case they were counted directly.
+without also sharing an ordinary account, in which case they were counted directly. The overlaps of the profiles are
+counted in tiles, which keep only the best.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,15 +14,18 @@ from pyspark.sql import functions as F
 from tallymill.functions.numbers import rank_key
 from tallymill.operators.joins import LookupTable
 from tallymill.operators.ordering import top_rows_per_group
-from tallymill.plans.lineage import checkpoint_measuring
+from tallymill.plans.lineage import checkpoint, checkpoint_measuring
 from tallymill.plans.parallelism import tasks_for
+from tallymill.recommend.overlaps import SETS_PER_BLOCK, TILE, tile_overlaps, with_blocks
 
 # Accounts with more goods than this take the route over profiles. It affects the cost, never the result.
 ORDINARY_HISTORY = 256
 MIN_SEEN_PER_TASK, MAX_SEEN_PER_TASK = 3_000, 500_000
 
 
-def most_similar_goods(seen: DataFrame, count: int, ordinary_history: int = ORDINARY_HISTORY) -> DataFrame:
+def most_similar_goods(
+    seen: DataFrame, count: int, ordinary_history: int = ORDINARY_HISTORY, profiles_per_block: int = SETS_PER_BLOCK
+) -> DataFrame:
     """For each goods its ``count`` most similar others, from distinct pairs of ``account_id`` and ``goods_id``.
 
     Gives ``goods_id``, ``other_id``, ``place`` (ties to the smaller id), ``shared_accounts`` and ``similarity``.
@@ -34,7 +38,7 @@ def most_similar_goods(seen: DataFrame, count: int, ordinary_history: int = ORDI
     tasks = tasks_for(seen.sparkSession, measured["rows"], MIN_SEEN_PER_TASK, MAX_SEEN_PER_TASK)
     pairs = _count_pairs(heavy.join_to(seen, "left_anti").repartition(tasks, "account_id"))
     if heavy.count:
-        pairs = _add_heavy_accounts(pairs, heavy.join_to(seen, "left_semi"), audiences, count)
+        pairs = _add_heavy_accounts(pairs, heavy.join_to(seen, "left_semi"), audiences, count, profiles_per_block)
 
     other_audiences = audiences.view(["other_id"], other_id="goods_id", other_accounts="accounts")
     scored = other_audiences.join_to(audiences.join_to(pairs)).withColumn("similarity", _cosine("shared_accounts"))
@@ -54,28 +58,31 @@ def _count_pairs(ordinary: DataFrame) -> DataFrame:
     )
 
 
-def _add_heavy_accounts(pairs: DataFrame, heavy_seen: DataFrame, audiences: LookupTable, count: int) -> DataFrame:
+def _add_heavy_accounts(
+    pairs: DataFrame, heavy_seen: DataFrame, audiences: LookupTable, count: int, profiles_per_block: int
+) -> DataFrame:
     """Add the shared heavy accounts to ``pairs``, and add the pairs that heavy accounts alone could rank."""
-    # A 128-bit fingerprint stands for the set of heavy accounts, which is never gathered into one row.
-    fingerprint = [F.bit_xor(F.xxhash64(F.lit(half), "account_id")).alias(half) for half in ("low", "high")]
-    described = audiences.join_to(heavy_seen.groupBy("goods_id").agg(*fingerprint))
-    profile = F.struct("accounts", "low", "high").alias("profile")
-    profiles = LookupTable(described.select("goods_id", profile), ["goods_id"])
-    other_profiles = profiles.view(["other_id"], other_id="goods_id", other_profile="profile")
-    overlaps = LookupTable(_profile_overlaps(profiles.join_to(heavy_seen)), ["profile", "other_profile"])
+    profiles, of_goods = _find_profiles(heavy_seen, audiences, profiles_per_block)
+    of_other = of_goods.view(["other_id"], other_id="goods_id", other_number="number", other_block="block")
+    placed = checkpoint(of_other.join_to(of_goods.join_to(pairs, "left"), "left").drop("accounts", "first_id"))
+    asked = placed.select(*TILE, "number", "other_number").dropna().distinct()
+    members = of_goods.join_to(heavy_seen).where(F.col("goods_id") == F.col("first_id"))
+    # One more than needed throughout, because a goods will meet itself among its profile's best.
+    overlaps = checkpoint(tile_overlaps(members, asked, count + 1))
 
-    counted = overlaps.join_to(other_profiles.join_to(profiles.join_to(pairs, "left"), "left"), "left").select(
+    answers = LookupTable(overlaps.where("is_asked"), ["number", "other_number"])
+    counted = answers.join_to(placed, "left").select(
         "goods_id", "other_id", (F.col("shared_accounts") + F.zeroifnull("overlap")).alias("shared_accounts")
     )
 
-    # One more than needed throughout, because a goods will meet itself among its profile's best.
-    leaders = top_rows_per_group(other_profiles.rows, ["other_profile"], ["other_id"], count + 1).drop("place")
-    sizes = {"accounts": F.col("profile.accounts"), "other_accounts": F.col("other_profile.accounts")}
-    offers = LookupTable(leaders, ["other_profile"]).join_to(overlaps.rows).withColumns(sizes)
-    best_offers = top_rows_per_group(offers, ["profile"], _best_first("overlap"), count + 1)
+    leaders = top_rows_per_group(of_goods.rows, ["number"], ["goods_id"], count + 1)
+    leaders = leaders.select("number", "goods_id", "accounts").toDF("other_number", "other_id", "other_accounts")
+    sized = profiles.view(["number"], "number", "accounts").join_to(overlaps)
+    offers = LookupTable(leaders, ["other_number"]).join_to(sized)
+    best_offers = top_rows_per_group(offers, ["number"], _best_first("overlap"), count + 1)
     suggested = (
-        LookupTable(best_offers.select("profile", "other_id", "overlap"), ["profile"])
-        .join_to(profiles.rows)
+        LookupTable(best_offers.select("number", "other_id", "overlap"), ["number"])
+        .join_to(of_goods.rows)
         .where(F.col("goods_id") != F.col("other_id"))
         .select("goods_id", "other_id", F.col("overlap").alias("shared_accounts"))
     )
@@ -83,11 +90,16 @@ def _add_heavy_accounts(pairs: DataFrame, heavy_seen: DataFrame, audiences: Look
     return both.groupBy("goods_id", "other_id").agg(F.max("shared_accounts").alias("shared_accounts"))
 
 
-def _profile_overlaps(heavy_seen: DataFrame) -> DataFrame:
-    """How many heavy accounts two profiles share. An account with many profiles is split over tasks."""
-    touched = LookupTable(heavy_seen.select("account_id", "profile").distinct(), ["account_id"])
-    meetings = touched.view(["account_id"], "account_id", other_profile="profile").expand(touched.rows)
-    return meetings.groupBy("profile", "other_profile").agg(F.count("*").alias("overlap"))
+def _find_profiles(heavy_seen: DataFrame, audiences: LookupTable, per_block: int) -> tuple[LookupTable, LookupTable]:
+    """The profiles, numbered by the ``first_id`` of their goods, and the profile of each goods."""
+    # A 128-bit fingerprint stands for the set of heavy accounts, which is never gathered into one row.
+    fingerprint = [F.bit_xor(F.xxhash64(F.lit(half), "account_id")).alias(half) for half in ("low", "high")]
+    per_goods = heavy_seen.groupBy("goods_id").agg(F.count("*").alias("heavy"), *fingerprint)
+    described, identity = checkpoint(audiences.join_to(per_goods)), ["accounts", "heavy", "low", "high"]
+    distinct = described.groupBy(*identity).agg(F.min("goods_id").alias("first_id"), F.count("*").alias("goods"))
+    profiles = LookupTable(with_blocks(distinct, ["first_id"], "heavy", per_block), identity, load="goods")
+    of_goods = profiles.join_to(described).select("goods_id", "accounts", "first_id", "number", "block")
+    return profiles, LookupTable(of_goods, ["goods_id"])
 
 
 def _cosine(shared: str) -> Column:

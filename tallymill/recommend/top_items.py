@@ -1,71 +1,91 @@
 """Every user's highest-scoring items, exactly, without forming the user-item pairs as rows.
 
-The items are taken in slices of bounded size, longest factor vectors first. A slice is broadcast, and each task
-multiplies it with its users and keeps their best so far. No item can score more than the product of the two
-vectors' lengths, so users leave as soon as the remaining items are too short to enter their list.
+The items are cut into slices, longest factor vectors first. A task multiplies one slice with one block of users and
+keeps each user's best. All users meet the first slice. No item can score more than the product of the two vectors'
+lengths, so a user then visits only those other slices whose items are long enough to enter the list, all at once.
 """
 
-from collections.abc import Iterator
-from functools import partial, reduce
+import math
+from collections.abc import Mapping
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.vectors import literal_array
+from tallymill.operators.ordering import top_rows_per_group, with_row_number
 from tallymill.plans.arrays import as_lists, as_matrix
-from tallymill.plans.lineage import checkpoint_measuring
+from tallymill.plans.lineage import checkpoint
+from tallymill.plans.parallelism import tasks_for
 from tallymill.plans.shipping import ship_with_tasks
 from tallymill.recommend.factors import FactorModel
 
 ITEMS_PER_SLICE = 100_000
+MIN_USERS_PER_BLOCK, MAX_USERS_PER_BLOCK = 500, 100_000
 SCORES_PER_PRODUCT = 2_000_000
-LISTS_SO_FAR = "user_id bigint, user_factors array<double>, recommended array<bigint>, scores array<double>"
+LISTS = "user_id bigint, user_factors array<double>, recommended array<bigint>, scores array<double>"
 
 ship_with_tasks(__name__)
 
 
 def recommend_to_all(model: FactorModel, count: int, items_per_slice: int = ITEMS_PER_SLICE) -> DataFrame:
     """``user_id``, its ``count`` best items as ``recommended`` (best first) and their ``scores``."""
-    context = model.users.rows.sparkSession.sparkContext
-    length = F.col("length")
-    items = model.items.rows.withColumn("length", _length("item_factors"))
-    waiting = model.users.rows.withColumns({"recommended": literal_array([], "bigint"), "scores": literal_array([])})
-    settled = [waiting.limit(0)]
-    for taken in range(items_per_slice, model.items.count + items_per_slice, items_per_slice):
-        part = items.orderBy(length.desc(), F.desc("item_id")).limit(items_per_slice).toArrow()
-        last_id, shortest = part["item_id"][-1].as_py(), part["length"][-1].as_py()
-        offered = context.broadcast((part["item_id"].to_numpy(), as_matrix(part["item_factors"].combine_chunks())))
-        merged = waiting.mapInArrow(partial(_merge_slice, offered, count), LISTS_SO_FAR)
+    measured = model.items.rows.withColumn("length", _length("item_factors"))
+    numbered, size = with_row_number(measured, [F.desc("length"), "item_id"], "place")
+    items = numbered.withColumn("slice", F.floor(F.col("place") / items_per_slice).cast("int"))
+    first = _best_per_slice(model.users.rows.withColumn("slice", F.lit(0)), items, {0: model.users.count}, count)
+    if size <= items_per_slice:
+        return first.drop("user_factors")
 
-        unbeatable = F.get("scores", count - 1) >= _length("user_factors") * shortest
-        is_settled = F.lit(taken >= model.items.count) | F.coalesce(unbeatable, F.lit(False))
-        merged, measured = checkpoint_measuring(merged, waiting=F.count_if(~is_settled))
-        offered.unpersist()
-        settled.append(merged.where(is_settled))
-        if not measured["waiting"]:
-            break
-        waiting = merged.where(~is_settled)
-        items = items.where((length < shortest) | ((length == shortest) & (F.col("item_id") < last_id)))
-    return reduce(DataFrame.unionByName, settled).drop("user_factors")
+    first = checkpoint(first)
+    heads = items.where(F.col("place") % items_per_slice == 0).select("slice", "length").collect()
+    longest = literal_array(length for _, length in sorted(heads)[1:])
+    to_beat = F.coalesce(F.get("scores", count - 1), F.lit(-math.inf))
+    promising = F.filter(longest, lambda length: length * F.col("own_length") > to_beat)
+    visits = (
+        first.withColumn("own_length", _length("user_factors"))
+        .select("user_id", "user_factors", F.posexplode(promising))
+        .select("user_id", "user_factors", (F.col("pos") + 1).alias("slice"))
+    )
+    later = _best_per_slice(visits, items, dict(visits.groupBy("slice").count().collect()), count)
+    offers = first.union(later).select("user_id", F.inline(F.arrays_zip("recommended", "scores")))
+    best = top_rows_per_group(offers, ["user_id"], [F.desc("scores"), "recommended"], count)
+    ranked = F.sort_array(F.collect_list(F.struct("place", "recommended", "scores")))
+    return best.groupBy("user_id").agg(*[ranked[name].alias(name) for name in ("recommended", "scores")])
+
+
+def _best_per_slice(visits: DataFrame, items: DataFrame, visitors: Mapping[int, int], count: int) -> DataFrame:
+    """A list for each visit of a user to a slice. A slice is copied to as many blocks as its ``visitors`` fill."""
+    blocks_for = partial(tasks_for, visits.sparkSession, worthwhile=MIN_USERS_PER_BLOCK, limit=MAX_USERS_PER_BLOCK)
+    # Whoever visits a slice visits all before it, so the visited slices are consecutive.
+    numbers = sorted(visitors)
+    per_slice = literal_array([blocks_for(visitors[number]) for number in numbers], "int")
+    blocks = F.get(per_slice, F.col("slice") - min(numbers, default=0))
+    dealt = visits.withColumn("block", F.pmod(F.hash("user_id"), blocks))
+    copies = items.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    tiles = dealt.groupBy("slice", "block").cogroup(copies.groupBy("slice", "block"))
+    return tiles.applyInArrow(lambda users, offered: _best_in_tile(users, offered, count), LISTS)
 
 
 def _length(factors: str) -> Column:
     return F.sqrt(F.aggregate(factors, F.lit(0.0), lambda so_far, factor: so_far + factor * factor))
 
 
-def _merge_slice(offered: Broadcast, count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    item_ids, item_factors = offered.value
-    step = max(1, SCORES_PER_PRODUCT // len(item_ids))
-    for batch in batches:
-        for start in range(0, batch.num_rows, step):
-            users = batch.slice(start, step)
-            scores = as_matrix(users["user_factors"]) @ item_factors.T
-            best = np.argpartition(scores, -min(count, len(item_ids)), axis=1)[:, -count:]
-            ids = np.hstack([as_matrix(users["recommended"]), item_ids[best]])
-            scores = np.hstack([as_matrix(users["scores"]), np.take_along_axis(scores, best, axis=1)])
-            order = np.lexsort((ids, -scores))[:, :count]
-            kept = [as_lists(np.take_along_axis(values, order, axis=1)) for values in (ids, scores)]
-            yield pa.record_batch([users["user_id"], users["user_factors"], *kept], names=users.schema.names)
+def _best_in_tile(users: pa.Table, items: pa.Table, count: int) -> pa.Table:
+    items, count = items.sort_by("place"), min(count, len(items))
+    ids, scores = np.zeros((len(users), count), np.int64), np.zeros((len(users), count))
+    if ids.size:
+        own, offered = (as_matrix(lists.combine_chunks()) for lists in (users["user_factors"], items["item_factors"]))
+        item_ids, step = items["item_id"].to_numpy(), max(1, SCORES_PER_PRODUCT // len(items))
+        for some in (slice(start, start + step) for start in range(0, len(users), step)):
+            product = own[some] @ offered.T
+            best = np.argpartition(product, -count, axis=1)[:, -count:]
+            ids[some], scores[some] = item_ids[best], np.take_along_axis(product, best, axis=1)
+    order = np.lexsort((ids, -scores))
+    recommended, scores = (as_lists(np.take_along_axis(values, order, axis=1)) for values in (ids, scores))
+    return pa.table(
+        [users["user_id"], users["user_factors"], recommended, scores],
+        ["user_id", "user_factors", "recommended", "scores"],
+    )

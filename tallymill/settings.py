@@ -20,8 +20,8 @@ BROADCAST_BYTES = Setting("spark.tallymill.broadcastBytes", 64 << 20)
 # The most rows of one join key that go to one task before the key is split.
 ROWS_PER_LANE = Setting("spark.tallymill.rowsPerLane", 200_000)
 
-# The most ratings that one task of a matrix factorisation holds. An id with more is summed up by several tasks.
-RATINGS_PER_TASK = Setting("spark.tallymill.ratingsPerTask", 5_000_000)
+# The most ratings that one task of a matrix factorisation holds. An id with a large part of that is split.
+RATINGS_PER_TASK = Setting("spark.tallymill.ratingsPerTask", 1_000_000)
 
 # A stored keyed table up to this size is rewritten by every batch; a larger one collects change sets first.
 REWRITE_BYTES = Setting("spark.tallymill.rewriteBytes", 64 << 20)

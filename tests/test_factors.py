@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallymill.ingest.inputs import read_ratings
 from tallymill.plans.bounded import small_frame
-from tallymill.recommend import jobs
+from tallymill.recommend import jobs, least_squares
 from tallymill.recommend.factors import FactorModel, fit_factors
 from tallymill.recommend.top_items import recommend_to_all
 from tallymill.settings import RATINGS_PER_TASK
@@ -133,3 +133,41 @@ def test_with_a_hot_item_the_user_factors_solve_their_normal_equations(spark, co
             design, targets, weights, count = item_factors, strength > 0, 1 + strength, (strength > 0).sum()
         best = np.linalg.solve(design.T * weights @ design + 0.1 * count * np.eye(3), design.T * weights @ targets)
         assert found == pytest.approx(best)
+
+
+@pytest.mark.parametrize("implicit", [False, True])
+def test_the_factors_do_not_depend_on_how_the_work_is_divided(spark, data_dir, configure, implicit):
+    def factors() -> np.ndarray:
+        model = fit_factors(read_ratings(spark, data_dir), rank=10, iterations=4, implicit=implicit)
+        return columns_of(model.users.rows, "user_id")["user_factors"]
+
+    undivided = factors()
+    configure(RATINGS_PER_TASK.key, read_ratings(spark, data_dir).count() // 12)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(least_squares, "LANES_PER_TASK", 30)
+        assert factors() == pytest.approx(undivided, abs=1e-7)
+
+
+def test_no_block_holds_all_ratings_of_a_hot_item(spark, configure):
+    configure(RATINGS_PER_TASK.key, 300)
+    pairs = spark.range(3000).selectExpr("id AS user_id", "if(id % 3 = 0, 0, id) AS item_id")
+    placed, blocks, has_hot_ids = least_squares.place_pairs(pairs)
+    assert (blocks, has_hot_ids) == (10, True)
+    assert max(size for _, size in rows_of(placed.groupBy("item_block").count())) < 450
+
+
+def test_cross_validation_predicts_each_fold_from_the_others_alone(spark, data_dir, ratings):
+    result = columns_of(jobs.als_cross_validation(spark, data_dir), "line_no")
+    assert (result["fold"] == 1 + 5 * np.arange(len(ratings["rating"])) // len(ratings["rating"])).all()
+    for fold in range(1, 6):
+        own = result["fold"] == fold
+        warm = own & np.all([np.isin(result[key], result[key][~own]) for key in ("user_id", "item_id")], axis=0)
+        assert (result["is_cold"] == ~warm)[own].all()
+        errors = result["prediction"][warm] - result["rating"][warm]
+        assert result["fold_mse"][own] == pytest.approx(np.mean(errors**2))
+    is_last = F.col("line_no") >= int(result["line_no"][own][0])
+    lines = read_ratings(spark, data_dir)
+    alone = columns_of(fit_factors(lines.where(~is_last), rank=10).predict(lines.where(is_last)), "line_no")
+    assert list(result["prediction"][warm]) == pytest.approx(list(alone["score"]), abs=1e-6)
+    if len(own) >= 50_000:
+        assert all(0.15 < error / ratings["rating"].var() < 0.7 for error in set(result["fold_mse"]))

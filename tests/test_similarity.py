@@ -9,6 +9,7 @@ import pytest
 
 from tallymill.plans.bounded import small_frame
 from tallymill.recommend import jobs
+from tallymill.recommend.overlaps import tile_overlaps
 from tallymill.recommend.similarity import most_similar_goods
 from tests.support import rows_of
 
@@ -33,10 +34,10 @@ def from_all_pairs(accounts: list[set[str]]) -> list[tuple]:
     return sorted(rows)
 
 
-def found_by_spark(spark, accounts: list[set[str]], ordinary_history: int) -> list[tuple]:
+def found_by_spark(spark, accounts: list[set[str]], ordinary_history: int, per_block: int = 7) -> list[tuple]:
     seen = [(account, goods) for account, history in enumerate(accounts) for goods in history]
     pairs = small_frame(spark, seen, "account_id bigint, goods_id string")
-    return rows_of(most_similar_goods(pairs, COUNT, ordinary_history))
+    return rows_of(most_similar_goods(pairs, COUNT, ordinary_history, per_block))
 
 
 @pytest.mark.parametrize("ordinary_history", [0, 4, 30, 100])
@@ -45,6 +46,20 @@ def test_which_accounts_count_as_heavy_never_changes_the_result(spark, ordinary_
     assert found_by_spark(spark, accounts, ordinary_history) == from_all_pairs(accounts)
 
 
+@pytest.mark.parametrize(("seen", "per_block"), [(40, 16), (40, 1000), (3, 30)])
+def test_long_histories_that_overlap_at_random(spark, seen, per_block):
+    draw = random.Random(seen)
+    accounts = [set(map(str, draw.sample(range(80), seen))) for _ in range(20)] + [{"1", "2"}]
+    assert found_by_spark(spark, accounts, 2, per_block) == from_all_pairs(accounts)
+
+
+def test_only_the_best_overlaps_of_a_tile_leave_its_task(spark):
+    cells = spark.range(20 * 2000).selectExpr("id % 20 AS account_id", "id DIV 20 AS number", "id DIV 20000 AS block")
+    members = cells.where("hash(account_id, number) % 2 = 0").selectExpr("*", "20L AS accounts")
+    nothing = small_frame(spark, [], "block bigint, other_block bigint, number bigint, other_number bigint")
+    assert tile_overlaps(members, nothing, COUNT).count() == 2000 * 2 * COUNT
+
+
 def test_without_broadcasts(spark, as_if_large):
     assert found_by_spark(spark, histories(seed=1), 4) == from_all_pairs(histories(seed=1))
 
