@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill import catalog
+from tallymill.cli.options import parse_options
 from tallymill.graph.closure import close_transitively
 from tallymill.graph.links import parse_links
 from tallymill.graph.ranking import rank_pages
@@ -15,7 +16,7 @@ from tallymill.ingest.ratings import parse_ratings
 from tallymill.mining.baskets import parse_baskets
 from tallymill.mining.itemsets import derive_rules, describe_itemsets, mine_itemsets
 from tallymill.recommend import splits
-from tallymill.sources.tables import scan
+from tallymill.sources.tables import StoredTable
 from tallymill.sources.text_files import read_lines, read_numbered_lines
 from tallymill.text import words
 from tallymill.vehicles import plates
@@ -48,12 +49,16 @@ def sorted_plates(spark: SparkSession, path: str, *, count: int = 10) -> DataFra
     return plates.first_plates_by_parts(spark.read.parquet(path), count)
 
 
-def readable_plates(spark: SparkSession, store: str, table: str, columns: Sequence[str]) -> DataFrame:
+def readable_plates(
+    spark: SparkSession, store: str, table: str, columns: Sequence[str], *, options: Sequence[str] = ()
+) -> DataFrame:
     """Passes per readable plate, which is the first of the columns.
 
-    The store is a data folder, 'catalog', a JDBC URL or kudu://MASTERS.
+    The store is a data folder, 'catalog', a JDBC URL or kudu://MASTERS. --options are KEY=VALUE pairs for it, such
+    as the partitioning of a JDBC read.
     """
-    return plates.count_readable_plates(scan(spark, store, table, columns), columns[0])
+    passes = StoredTable(store, table, parse_options(options)).scan(spark, columns)
+    return plates.count_readable_plates(passes, columns[0])
 
 
 def preview(spark: SparkSession, table: str, *, register: str | None = None) -> DataFrame:
@@ -95,9 +100,12 @@ def itemsets(spark: SparkSession, path: str, *, min_support: float = 0.3) -> Dat
     return describe_itemsets(mine_itemsets(parse_baskets(read_lines(spark, path)), min_support))
 
 
-def rules(spark: SparkSession, store: str, table: str, *, min_confidence: float = 0.8) -> DataFrame:
+def rules(
+    spark: SparkSession, store: str, table: str, *, min_confidence: float = 0.8, options: Sequence[str] = ()
+) -> DataFrame:
     """Association rules from a stored table of sets (products) and their counts (baskets)."""
-    return derive_rules(scan(spark, store, table, ["products", "baskets"]), min_confidence)
+    counted = StoredTable(store, table, parse_options(options)).scan(spark, ["products", "baskets"])
+    return derive_rules(counted, min_confidence)
 
 
 def holdout(

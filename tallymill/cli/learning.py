@@ -55,8 +55,12 @@ def one_vs_rest(
     intercept: bool = True,
     penalty: float = 0.0,
     l1_share: float = 0.0,
+    confusion_to: str | None = None,
 ) -> DataFrame:
-    """One logistic model per class of LIBSVM lines, tested on a share of them or on separate files."""
+    """One logistic model per class of LIBSVM lines, tested on a share of them or on separate files.
+
+    --confusion-to names a new folder for the confusion matrix.
+    """
 
     def read(files: str) -> DataFrame:
         points = parse_sparse_points(read_numbered_lines(spark, files), features)
@@ -67,7 +71,7 @@ def one_vs_rest(
     settings = {"maxIter": max_iterations, "tol": tolerance, "regParam": penalty, "elasticNetParam": l1_share}
     model = OneVersusRest.fit(training_part(points), "label", classes, fitIntercept=intercept, **settings)
     confusion = held_out_confusion(model.transform(tested), "label")
-    report("confusion matrix", confusion.matrix())
+    report("confusion matrix", confusion.matrix(), confusion_to)
     return confusion.class_metrics()
 
 
@@ -78,10 +82,7 @@ def factorise(
     fit_factors(parse_ratings(read_lines(spark, path)), rank, iterations, implicit=implicit).save(output)
 
 
-def word_vectors(
-    spark: SparkSession, path: str, *, size: int = 3, window: int = 5, skip_gram: bool = False
-) -> DataFrame:
-    """A vector for every word of text files, from co-occurrence counts or by skip-gram training."""
+def word_vectors(spark: SparkSession, path: str, *, size: int = 3, window: int = 5) -> DataFrame:
+    """A vector for every word of text files, learned from the words around it."""
     documents = read_lines(spark, path).select(tokens(F.col("line")).alias("tokens"))
-    learn = embeddings.learn_skip_gram_vectors if skip_gram else embeddings.learn_word_vectors
-    return learn(documents, size, window)
+    return embeddings.learn_word_vectors(documents, size, window)

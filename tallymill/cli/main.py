@@ -10,13 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.catalog import public_functions, summary_of
 from tallymill.cli import batch, learning, streams
+from tallymill.cli.options import parse_options
 from tallymill.session import build_session
-from tallymill.sources.tables import append_to
+from tallymill.sources.tables import StoredTable
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     values = vars(build_parser().parse_args(arguments))
     command, save, rows = values.pop("command"), values.pop("save"), values.pop("rows")
+    save_options = parse_options(values.pop("save_options"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tallymill").setLevel(logging.INFO)
     if "spark" in inspect.signature(command).parameters:
@@ -25,7 +27,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if result is None:
         return
     if save:
-        append_to(result, *save)
+        StoredTable(*save, save_options).append(result)
     else:
         result.show(rows, truncate=False)
 
@@ -59,4 +61,5 @@ def _add_arguments(parser: argparse.ArgumentParser, command: Callable[..., DataF
             parser.add_argument(parameter.name, **parsing)
     parser.add_argument("--rows", type=int, default=20, help="how many rows of the result to print")
     parser.add_argument("--save", nargs=2, metavar=("STORE", "TABLE"), help="append the whole result to a table")
+    parser.add_argument("--save-options", nargs="+", default=(), metavar="KEY=VALUE", help="options of that store")
     parser.set_defaults(command=command)

@@ -1,27 +1,31 @@
 """Commands that run a streaming job on a live source."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymill.cli.options import parse_options
 from tallymill.paths import Location
-from tallymill.recommend.interest import InterestModel
-from tallymill.sources.tables import append_to, read_table
+from tallymill.recommend.live import LiveInterest
+from tallymill.sources.tables import BatchAppender, StoredTable
 from tallymill.streaming import counts
 from tallymill.streaming.faces import CaptureCounts, FaceAlerts
 from tallymill.streaming.job import StreamJob
-from tallymill.streaming.positions import PayloadDelivery
-from tallymill.streaming.recommendations import RecommendationLists, RecommendationTable
-from tallymill.streaming.sources import open_messages
-from tallymill.streaming.traffic import DeviceTotals
+from tallymill.streaming.positions import Consumer, PayloadDelivery
+from tallymill.streaming.recommendations import DatedRecommendations, RecommendationLists, RecommendationTable
+from tallymill.streaming.sources import Subscription, open_messages
+from tallymill.streaming.traffic import DeviceTotals, PassArchive
 
 JobName = Literal[
     "traffic",
+    "archive-passes",
     "captures",
     "face-alerts",
     "deliver",
     "recommend-lists",
+    "recommend-dated",
     "recommend-table",
     "interval-words",
     "sliding-words",
@@ -38,52 +42,68 @@ def stream(
     folder: str,
     topics: Sequence[str],
     *,
-    group: str = "default",
+    group: str | None = None,
     recovery_folder: str | None = None,
     max_per_batch: int | None = None,
+    source_options: Sequence[str] = (),
     every_seconds: float | None = None,
     seconds: int = 2,
     window_seconds: int = 6,
     data_dir: str | None = None,
+    dictionary: Sequence[str] = (),
+    histories: Sequence[str] = (),
+    delay_days: float = 7,
     start_from: str | None = None,
     forward_to: Sequence[str] = (),
 ) -> DataFrame:
-    """Run a streaming job, keeping its outputs below FOLDER/GROUP; a restart goes on where it stopped.
+    """Run a streaming job, keeping each group's outputs below FOLDER; a restart goes on where it stopped.
 
-    It reads what the source holds and ends, or with --every-seconds runs until stopped. --seconds is the interval
-    or slide of the counting jobs. The recommending jobs read goods_similarity and user_traces from --data-dir.
-    --start-from names Parquet files: the archive of passes for 'traffic', or (word, total) for 'running-words'.
-    --forward-to STORE TABLE also appends the faces of 'face-alerts' to that table.
+    It reads what the source holds and ends, or with --every-seconds runs until stopped. --group is also the Kafka
+    consumer group, and --source-options are KEY=VALUE pairs for Kafka. For 'captures' and 'deliver', FOLDER is the
+    position table that all groups share. --seconds is the interval or slide of the counting jobs. --start-from names
+    Parquet files: the archive of passes for 'traffic', or (word, total) for 'running-words'.
+
+    --dictionary, --histories and --forward-to each take STORE TABLE and any KEY=VALUE options. The recommending jobs
+    read the first two for every batch; by default they are goods_similarity and user_traces in --data-dir.
+    'recommend-dated' uses the history of --delay-days before each click. 'face-alerts' appends its faces to the third.
     """
-    if len(forward_to) not in (0, 2):
-        raise SystemExit("--forward-to takes a store and a table")
-    place = {"spark": spark, "folder": Location(spark, folder) / group, "recovery_folder": recovery_folder}
+    own_folder = Location(spark, folder) / (group or "default")
+    place = {"spark": spark, "folder": own_folder, "recovery_folder": recovery_folder}
+    shared_place = {**place, "folder": folder, "group": group or "default"}
     earlier = spark.read.parquet(start_from) if start_from else None
+    forward = BatchAppender(_stored_table("--forward-to", forward_to)) if forward_to else None
 
-    def interest() -> InterestModel:
-        if not data_dir:
-            raise SystemExit(f"{job} needs --data-dir")
-        dictionary, traces = (read_table(spark, data_dir, name) for name in ("goods_similarity", "user_traces"))
-        return InterestModel(dictionary, traces)
-
-    def forward(faces: DataFrame) -> None:
-        append_to(faces, *forward_to)
+    def interest() -> LiveInterest:
+        return LiveInterest(
+            _stored_table("--dictionary", dictionary or [data_dir, "goods_similarity"]),
+            _stored_table("--histories", histories or [data_dir, "user_traces"]),
+        )
 
     chosen: StreamJob = {
         "traffic": lambda: DeviceTotals(archive=earlier, **place),
-        "captures": lambda: CaptureCounts(group=group, **place),
-        "face-alerts": lambda: FaceAlerts(forward=forward if forward_to else None, **place),
-        "deliver": lambda: PayloadDelivery(group=group, **place),
+        "archive-passes": lambda: PassArchive(**place),
+        "captures": lambda: CaptureCounts(**shared_place),
+        "face-alerts": lambda: FaceAlerts(forward=forward, **place),
+        "deliver": lambda: PayloadDelivery(**shared_place),
         "recommend-lists": lambda: RecommendationLists(model=interest(), **place),
+        "recommend-dated": lambda: DatedRecommendations(model=interest(), delay=timedelta(delay_days), **place),
         "recommend-table": lambda: RecommendationTable(model=interest(), **place),
         "interval-words": lambda: counts.IntervalWordCounts(seconds=seconds, **place),
         "sliding-words": lambda: counts.SlidingWordCounts(seconds=seconds, window_seconds=window_seconds, **place),
         "running-words": lambda: counts.RunningWordTotals(initial=earlier, **place),
         "message-counts": lambda: counts.MessageCounts(seconds=seconds, **place),
     }[job]()
-    messages = open_messages(spark, source, address, topics, max_per_batch)
+    subscription = chosen.subscription(*topics) if isinstance(chosen, Consumer) else Subscription(topics, group)
+    messages = open_messages(spark, source, address, subscription, max_per_batch, parse_options(source_options))
     if every_seconds is None:
         chosen.drain(messages)
     else:
         chosen.start(messages, every_seconds).awaitTermination()
     return chosen.result()
+
+
+def _stored_table(flag: str, values: Sequence[str | None]) -> StoredTable:
+    if len(values) < 2 or not values[0]:
+        raise SystemExit(f"{flag} needs a store and a table")
+    store, table, *options = values
+    return StoredTable(store, table, parse_options(options))

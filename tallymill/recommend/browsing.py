@@ -45,12 +45,16 @@ def parse_clicks(messages: DataFrame) -> DataFrame:
 
 
 def latest_actions(traces: DataFrame) -> DataFrame:
-    """``account_id``, ``goods_id``, ``last_action`` and ``trace_id`` from each account's newest stored history.
+    """The ``last_actions`` of each account's newest stored history. Older histories never fill in."""
+    known = traces.where(F.col("account_id").isNotNull())
+    return last_actions(top_rows_per_group(known, ["account_id"], [F.desc_nulls_last("mtime"), F.desc("trace_id")], 1))
+
 
-    Entries are 'goods:action:time' or a goods alone, which counts as a click. Older histories never fill in.
+def last_actions(traces: DataFrame) -> DataFrame:
+    """``account_id``, ``goods_id``, ``last_action`` and ``trace_id`` for each goods in each history.
+
+    Entries are 'goods:action:time' or a goods alone, which counts as a click.
     """
-    known = traces.where(F.col("account_id").isNotNull())
-    newest = top_rows_per_group(known, ["account_id"], [F.desc_nulls_last("mtime"), F.desc("trace_id")], 1)
 
     def mention(entry: Column, position: Column) -> Column:
         action = F.coalesce(empty_as_null(F.split_part(entry, F.lit(":"), F.lit(2))), F.lit(DEFAULT_ACTION))
@@ -60,7 +64,7 @@ def latest_actions(traces: DataFrame) -> DataFrame:
     mentions = F.col("mentions")
     last = F.filter(mentions, lambda item, at: ~item["goods_id"].eqNullSafe(F.get(mentions, at + 1)["goods_id"]))
     return (
-        newest.withColumn("mentions", once(F.sort_array(F.transform(F.split("goods_ids", ","), mention))))
+        traces.withColumn("mentions", once(F.sort_array(F.transform(F.split("goods_ids", ","), mention))))
         .select("account_id", "trace_id", F.inline(last))
         .where(matches(F.col("goods_id"), "[0-9]+"))
         .select("account_id", "goods_id", "last_action", "trace_id")

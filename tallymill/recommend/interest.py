@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from functools import partial
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,30 +26,43 @@ class InterestModel:
     in its own list, weighted by their similarity, and is dropped unless those similarities add up to more than 0.
     """
 
-    def __init__(self, dictionary: DataFrame, traces: DataFrame, action_weights: Mapping[str, float] = ACTION_WEIGHTS):
+    def __init__(
+        self,
+        dictionary: DataFrame,
+        actions: DataFrame,
+        owner: str = "account_id",
+        action_weights: Mapping[str, float] = ACTION_WEIGHTS,
+    ):
+        """``actions`` has a ``last_action`` per ``goods_id`` and ``owner``, the column that ties clicks to them."""
+        self._owner = owner
         lists = parse_dictionary(dictionary).withColumn("total", sum_of(F.col("entries.similarity")))
         by_action = [F.when(F.col("last_action") == action, weight) for action, weight in action_weights.items()]
-        weights = latest_actions(traces).select(
-            "account_id", F.col("goods_id").alias("other_id"), F.coalesce(*by_action, F.lit(0.0)).alias("weight")
+        weights = actions.select(
+            owner, F.col("goods_id").alias("other_id"), F.coalesce(*by_action, F.lit(0.0)).alias("weight")
         )
         self._lists, self._weights = run_together(
-            traces.sparkSession,
-            [partial(LookupTable, lists, ["goods_id"]), partial(LookupTable, weights, ["account_id", "other_id"])],
+            actions.sparkSession,
+            [partial(LookupTable, lists, ["goods_id"]), partial(LookupTable, weights, [owner, "other_id"])],
         )
 
+    @classmethod
+    def of_newest(cls, dictionary: DataFrame, traces: DataFrame) -> Self:
+        """The model of each account's newest history."""
+        return cls(dictionary, latest_actions(traces))
+
     def scores(self, clicks: DataFrame) -> DataFrame:
-        """``account_id``, ``goods_id`` and ``score``, once for each candidate of any of the account's clicks."""
+        """The owner, ``goods_id`` and ``score``, once for each candidate of any of the owner's clicks."""
         return self._score(self._candidates(clicks).drop("clicked_goods").distinct())
 
     def ranked_lists(self, clicks: DataFrame) -> DataFrame:
-        """Per distinct ``account_id`` and ``clicked_goods`` with candidates left: those, ``ranked`` best first.
+        """Per distinct owner and ``clicked_goods`` with candidates left: those, ``ranked`` best first.
 
         A list is no longer than the one dictionary entry it comes from.
         """
         ranking = F.struct(-rank_key(F.col("score")).cast("double"), "goods_id")
         return (
             self._score(self._candidates(clicks))
-            .groupBy("account_id", "clicked_goods")
+            .groupBy(self._owner, "clicked_goods")
             .agg(F.sort_array(F.collect_list(ranking))["goods_id"].alias("ranked"))
         )
 
@@ -57,9 +71,9 @@ class InterestModel:
         # The keys are swapped because Spark would drop a repartition that equals the shuffle before it.
         spark = clicks.sparkSession
         tasks = min(shuffle_partitions(spark), TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
-        pairs = clicks.select("account_id", "goods_id").distinct().repartition(tasks, "goods_id", "account_id")
+        pairs = clicks.select(self._owner, "goods_id").distinct().repartition(tasks, "goods_id", self._owner)
         return self._lists.join_to(pairs).select(
-            "account_id",
+            self._owner,
             F.col("goods_id").alias("clicked_goods"),
             F.explode(F.array_distinct("entries.other_id")).alias("goods_id"),
         )

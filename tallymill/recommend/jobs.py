@@ -1,6 +1,8 @@
 """Batch jobs on clicks, browsing histories and film ratings."""
 
+import logging
 from functools import reduce
+from statistics import fmean
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from tallymill.plans.lineage import checkpoint, checkpoint_measuring
 from tallymill.plans.workspace import output_folder
 from tallymill.recommend import browsing, splits
 from tallymill.recommend.dictionary import format_dictionary, parse_dictionary
-from tallymill.recommend.factors import SIDES, fit_factors
+from tallymill.recommend.factors import SIDES, fit_factors, predict_held_out
 from tallymill.recommend.interest import InterestModel
 from tallymill.recommend.similarity import most_similar_goods
 from tallymill.recommend.top_items import recommend_to_all
@@ -22,6 +24,8 @@ from tallymill.reporting import report
 from tallymill.sources.models import save_and_reload
 from tallymill.sources.tables import read_table, table_path, write_in_ranges
 
+log = logging.getLogger(__name__)
+
 CLICK_TOPIC = "user_trace"
 
 # Ratings above this count as liking the film.
@@ -47,8 +51,8 @@ def goods_similarity_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def goods_interest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's interest in the goods similar to those it clicked."""
-    model = InterestModel(read_table(spark, data_dir, "goods_similarity"), read_table(spark, data_dir, "user_traces"))
-    return model.scores(browse_events_parse(spark, data_dir))
+    dictionary, traces = (read_table(spark, data_dir, name) for name in ("goods_similarity", "user_traces"))
+    return InterestModel.of_newest(dictionary, traces).scores(browse_events_parse(spark, data_dir))
 
 
 def goods_similarity_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -139,3 +143,15 @@ def als_implicit_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     places = lists.select("*", F.posexplode("recommended").alias("position", "item_id"))
     position = F.col("position")
     return places.select("user_id", (position + 1).alias("place"), "item_id", F.col("scores")[position].alias("score"))
+
+
+def als_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rating predicted by a ten-factor model of the other four of five consecutive folds.
+
+    A rating ``is_cold``, and has no prediction, if its user or film occurs in no other fold.
+    """
+    folded = splits.with_consecutive_folds(read_ratings(spark, data_dir).drop("rated_seconds"), 5)
+    predicted, errors = predict_held_out(folded, range(1, 6), rank=10)
+    known = [error for error in errors if error is not None]
+    log.info("mean squared error of each fold: %s; their mean: %s", errors, fmean(known) if known else None)
+    return predicted.select(*folded.columns, F.isnull("prediction").alias("is_cold"), "prediction", "fold_mse")

@@ -1,11 +1,14 @@
 """The tables that the jobs read, and access to tables in other stores."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallymill.operators.ordering import with_tile
 from tallymill.paths import Location
+from tallymill.plans.lineage import checkpoint
 
 # The columns that the jobs use of each table. Declaring them saves a pass over Parquet footers.
 SCHEMAS = {
@@ -46,38 +49,62 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def scan(
-    spark: SparkSession, store: str, table: str, columns: Sequence[str], options: Mapping[str, str] | None = None
-) -> DataFrame:
-    """Read only ``columns`` of a table, so that the store can skip the others.
+@dataclass(frozen=True)
+class StoredTable:
+    """A table in a ``store``: ``catalog`` (the session's, such as Hive), a ``jdbc:`` URL, ``kudu://`` followed by the
+    master addresses, or a data folder.
 
-    ``store`` is ``catalog`` (the session's catalog, such as Hive), a ``jdbc:`` URL, ``kudu://`` followed by the
-    master addresses, or a data folder. JDBC and Kudu need their connector on the class path; ``options`` carry
-    credentials and the partitioning of JDBC reads.
+    JDBC and Kudu need their connector on the class path; ``options`` carry credentials and the partitioning of JDBC
+    reads.
     """
-    reader = spark.read.options(**(options or {}))
-    rows = reader.table(table) if store == "catalog" else reader.load(**_address(store, table))
-    return rows.select(*columns)
 
-
-def append_to(rows: DataFrame, store: str, table: str, options: Mapping[str, str] | None = None) -> None:
-    """Add rows to a table in any store that ``scan`` reads. Each task writes its own part, in batches."""
-    writer = rows.write.mode("append").options(**(options or {}))
-    if store == "catalog":
-        writer.saveAsTable(table)
-    else:
-        writer.save(**_address(store, table))
+    store: str
+    name: str
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
+
+    def scan(self, spark: SparkSession, columns: Sequence[str]) -> DataFrame:
+        """Read only ``columns`` of the table as it is now, so that the store can skip the others."""
+        if self.store == "catalog":
+            spark.catalog.refreshTable(self.name)
+            return spark.read.options(**self.options).table(self.name).select(*columns)
+        return spark.read.load(**self._address()).select(*columns)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows, creating the table if need be. Each task writes its own part, in batches."""
+        if self.store == "catalog":
+            rows.write.saveAsTable(self.name, mode="append", **self.options)
+        else:
+            rows.write.save(mode="append", **self._address())
+
+    def _address(self) -> dict[str, str]:
+        if self.store.startswith("jdbc:"):
+            place = {"format": "jdbc", "url": self.store, "dbtable": self.name}
+        elif self.store.startswith("kudu://"):
+            place = {"format": "kudu", "kudu.master": self.store.removeprefix("kudu://"), "kudu.table": self.name}
+        else:
+            place = {"format": "parquet", "path": table_path(self.store, self.name)}
+        return {**self.options, **place}
+
+
+class BatchAppender:
+    """Appends the batches of a stream to a table with their ``batch_id``, and no row of a repeated batch twice."""
+
+    def __init__(self, table: StoredTable):
+        self._table, self._last_completed = table, None
+
+    def __call__(self, rows: DataFrame, batch_id: str) -> None:
+        rows = rows.withColumn("batch_id", F.lit(batch_id))
+        previous, self._last_completed = self._last_completed, None
+        # Only after a start or a failure can the table hold some of these rows, so only then is it read.
+        if previous in (None, batch_id):
+            self._table.append(rows.limit(0))
+            stored = self._table.scan(rows.sparkSession, rows.columns).where(F.col("batch_id") == batch_id)
+            rows = checkpoint(rows.exceptAll(stored.to(rows.schema.toNullable())))
+        self._table.append(rows)
+        self._last_completed = batch_id
 
 
 def write_in_ranges(rows: DataFrame, order: Sequence[str], ranges: int, path: str | Location) -> None:
     """Write the rows in ``order`` to the folders ``range_no=1`` and up: equal in size, each of many sorted files."""
     tiled = with_tile(rows, order, ranges, "range_no")
     tiled.sortWithinPartitions("range_no", *order).write.partitionBy("range_no").parquet(str(path))
-
-
-def _address(store: str, table: str) -> dict[str, str]:
-    if store.startswith("jdbc:"):
-        return {"format": "jdbc", "url": store, "dbtable": table}
-    if store.startswith("kudu://"):
-        return {"format": "kudu", "kudu.master": store.removeprefix("kudu://"), "kudu.table": table}
-    return {"format": "parquet", "path": table_path(store, table)}

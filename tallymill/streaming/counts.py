@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymill.functions.text import lower_case
-from tallymill.functions.time import interval_start
+from tallymill.functions.time import at_second, epoch_seconds, interval_start
+from tallymill.operators.joins import LookupTable
 from tallymill.paths import Location
 from tallymill.plans.bounded import small_frame
 from tallymill.plans.parallelism import run_together
 from tallymill.streaming.job import StreamJob
-from tallymill.streaming.outputs import summing
+from tallymill.streaming.outputs import KeyedTable, summing, write_and_read
 from tallymill.text.words import count_words, split_words
 
 log = logging.getLogger(__name__)
@@ -24,21 +25,26 @@ TOTAL_SCHEMA = "word string, total bigint"
 
 
 class CountLog(StreamJob):
-    """Appends each batch's counts to the log ``counts``. Entries for one key add up, so late rows need no rewrite."""
+    """Appends each batch's counts to the log ``counts``, and adds them to the table ``totals``."""
 
     # The key columns, followed by the count.
     schema: str
 
+    def __post_init__(self):
+        super().__post_init__()
+        self._keys = StructType.fromDDL(self.schema).names[:-1]
+        self._totals = KeyedTable(self.batches, "totals", self.schema, summing(*self._keys))
+
     @abstractmethod
     def count(self, batch: DataFrame) -> DataFrame:
         """One batch's counts, with the columns of ``schema``."""
 
     def process(self, batch: DataFrame, pending: Location) -> None:
-        self.count(batch).write.parquet(str(pending / "counts"))
+        self._totals.upsert(write_and_read(self.count(batch), pending / "counts"), pending)
 
     def result(self) -> DataFrame:
-        """The counts of all batches together, read back from the log."""
-        return summing(*StructType.fromDDL(self.schema).names[:-1])(self.batches.read("counts", self.schema))
+        """The counts of all batches together."""
+        return self._totals.read()
 
 
 class LineWordCounts(CountLog):
@@ -104,7 +110,8 @@ class IntervalWordCounts(_TimedCounts):
 class SlidingWordCounts(_TimedCounts):
     """Lower-cased words per window of ``window_seconds``, one starting every ``seconds``.
 
-    Words are counted once per slide, and only those counts are copied to the windows that overlap it.
+    Each batch emits to ``counts`` the whole count so far of every window and word that it adds to, so a later entry
+    replaces an earlier one. Words are counted once per slide, and only those counts are copied to the windows.
     """
 
     window_seconds: int
@@ -122,24 +129,37 @@ class SlidingWordCounts(_TimedCounts):
         earlier = F.explode(F.lit(list(range(0, self.window_seconds, self.seconds))))
         window_start = F.timestamp_add("SECOND", -F.col("earlier"), "interval_start").alias("window_start")
         copies = per_slide.withColumn("earlier", earlier).select(window_start, "word", "occurrences")
-        return summing("window_start", "word")(copies)
+        return summing(*self._keys)(copies)
+
+    def process(self, batch: DataFrame, pending: Location) -> None:
+        added = LookupTable(self.count(batch), self._keys, earliest=F.min(epoch_seconds(F.col("window_start"))))
+        # The bound on the time lets the scan skip the files of older windows.
+        earliest = at_second(F.lit(added.measured["earliest"] or 0))
+        recent = self._totals.unmerged().where(F.col("window_start") >= earliest)
+        current = summing(*self._keys)(added.rows.unionByName(added.join_to(recent, "left_semi")))
+        emit = partial(current.write.parquet, str(pending / "counts"))
+        run_together(self.spark, [emit, partial(self._totals.upsert, added.rows, pending)])
 
 
 @dataclass
 class RunningWordTotals(StreamJob):
     """A total per word that never expires, counted in Spark's state store on top of ``initial`` (word, total).
 
-    Each batch emits the new totals of its words to ``updates``. The initial counts are emitted when the job first
-    begins; those given on a restart are ignored.
+    Each batch emits the new totals of its words to ``updates``, and enters them in the table ``totals``. The initial
+    counts are emitted when the job first begins; those given on a restart are ignored.
     """
 
     initial: DataFrame | None = None
 
     output_mode = "update"
 
+    def __post_init__(self):
+        super().__post_init__()
+        self._totals = KeyedTable(self.batches, "totals", TOTAL_SCHEMA, _newest_totals)
+
     def begin(self, pending: Location) -> None:
         initial = small_frame(self.spark, [], TOTAL_SCHEMA) if self.initial is None else self.initial
-        summing("word")(initial.select("word", F.col("total").cast("bigint"))).write.parquet(str(pending / "updates"))
+        self._emit(summing("word")(initial.select("word", F.col("total").cast("bigint"))), pending)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return count_words(stream.select(F.col("payload").alias("line")))
@@ -147,8 +167,15 @@ class RunningWordTotals(StreamJob):
     def process(self, batch: DataFrame, pending: Location) -> None:
         initial = self.batches.read_folders([self.batches.published[0] / "updates"], TOTAL_SCHEMA)
         total = F.col("occurrences") + F.zeroifnull("total")
-        batch.join(initial, "word", "left").select("word", total.alias("total")).write.parquet(str(pending / "updates"))
+        self._emit(batch.join(initial, "word", "left").select("word", total.alias("total")), pending)
 
     def result(self) -> DataFrame:
-        """Each word's newest total, which is its greatest."""
-        return self.batches.read("updates", TOTAL_SCHEMA).groupBy("word").agg(F.max("total").alias("total"))
+        return self._totals.read()
+
+    def _emit(self, totals: DataFrame, pending: Location) -> None:
+        self._totals.upsert(write_and_read(totals, pending / "updates"), pending)
+
+
+def _newest_totals(totals: DataFrame) -> DataFrame:
+    """A word's newest total is its greatest."""
+    return totals.groupBy("word").agg(F.max("total").alias("total"))

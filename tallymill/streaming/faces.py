@@ -14,11 +14,11 @@ from tallymill.functions.numbers import whole_number
 from tallymill.functions.text import or_empty
 from tallymill.functions.time import interval_start, month_and_day
 from tallymill.paths import Location
-from tallymill.plans.lineage import cached
+from tallymill.plans.lineage import cached, checkpoint
 from tallymill.plans.parallelism import run_together
 from tallymill.sources.text_files import write_lines
 from tallymill.streaming.job import StreamJob
-from tallymill.streaming.outputs import KeyedTable, keeping_first, summing
+from tallymill.streaming.outputs import KeyedTable, appending, keeping_first, summing, write_and_read
 from tallymill.streaming.positions import Consumer
 
 log = logging.getLogger(__name__)
@@ -29,18 +29,20 @@ FACE_SCHEMA = "sent_at timestamp_ntz, partition_no bigint, log_offset bigint, na
 
 
 def parse_captures(messages: DataFrame) -> DataFrame:
-    """Add ``camera``, the day ``mmdd`` and ``faces``, each with a list ``vids`` of the people it may show.
+    """Add ``camera``, the day ``mmdd`` and ``faces``, each the list of the people it may show, or null.
 
     ``mmdd`` is null for a malformed message: one that is no JSON object, or whose time is not epoch seconds.
     """
-    fields = "cameraId string, captureTime string, captureFaces array<struct<vids array<string>>>"
+    # As variants the faces are typed one by one, so a misshapen one does not spoil the others.
+    fields = "cameraId string, captureTime string, captureFaces array<variant>"
     capture = F.col("capture")
     seconds = whole_number(F.coalesce(capture["captureTime"], F.lit("0")), 10)
+    faces = F.transform(capture["captureFaces"], lambda face: F.try_variant_get(face, "$.vids", "array<string>"))
     return messages.withColumn("capture", once(json_object(F.col("payload"), fields))).select(
         *messages.columns,
         or_empty(capture["cameraId"]).alias("camera"),
         F.when(capture.isNotNull(), month_and_day(seconds)).alias("mmdd"),
-        capture["captureFaces"].alias("faces"),
+        faces.alias("faces"),
     )
 
 
@@ -48,8 +50,7 @@ def count_sightings(captures: DataFrame) -> DataFrame:
     """``sightings`` per person ``vid``, ``camera`` and day; repeated ids count again."""
     return (
         captures.where(F.col("mmdd").isNotNull())
-        .select("camera", "mmdd", F.explode("faces").alias("face"))
-        .withColumn("vid", F.explode("face.vids"))
+        .select("camera", "mmdd", F.explode(F.flatten(F.array_compact("faces"))).alias("vid"))
         .where(F.col("vid").isNotNull())
         .groupBy(*SIGHTING_KEYS)
         .agg(F.count("*").alias("sightings"))
@@ -57,7 +58,14 @@ def count_sightings(captures: DataFrame) -> DataFrame:
 
 
 class CaptureCounts(Consumer):
-    """Writes each batch's sightings as ``counts`` and as text ``lines``, and sets ``malformed`` messages aside."""
+    """Adds each batch's sightings to the table ``totals``, and writes them as ``counts`` and as text ``lines``.
+
+    ``malformed`` messages are set aside.
+    """
+
+    def __post_init__(self):
+        super().__post_init__()
+        self._totals = KeyedTable(self.batches, "totals", SIGHTING_SCHEMA, summing(*SIGHTING_KEYS))
 
     def consume(self, messages: DataFrame, pending: Location) -> None:
         with cached(parse_captures(messages)) as captures:
@@ -68,12 +76,13 @@ class CaptureCounts(Consumer):
 
     def result(self) -> DataFrame:
         """The counts of all batches together."""
-        return summing(*SIGHTING_KEYS)(self.batches.read("counts", SIGHTING_SCHEMA))
+        return self._totals.read()
 
     def _write_counts(self, captures: DataFrame, pending: Location) -> None:
-        count_sightings(captures).write.parquet(str(pending / "counts"))
+        counts = write_and_read(count_sightings(captures), pending / "counts")
         line = F.format_string("did%s\t%s\t%s:%d", *SIGHTING_KEYS, "sightings")
-        write_lines(self.batches.read_folders([pending / "counts"], SIGHTING_SCHEMA), line, pending / "lines")
+        as_text = partial(write_lines, counts, line, pending / "lines")
+        run_together(self.spark, [as_text, partial(self._totals.upsert, counts, pending)])
 
 
 def _set_aside(malformed: DataFrame, pending: Location) -> None:
@@ -96,34 +105,36 @@ def parse_faces(messages: DataFrame) -> DataFrame:
 
 @dataclass
 class FaceAlerts(StreamJob):
-    """Appends every face to ``faces``, and keeps in ``alerts`` each window's first face older than ``min_age``.
+    """Adds every face to the table ``faces``, and keeps in ``alerts`` each window's first older than ``min_age``.
 
     A face that arrives late replaces its window's alert if it was sent earlier. ``forward`` also gets each batch of
-    faces, for example to insert them into a database; after a failure it may get the last batch a second time.
+    faces with its id. After a failure it may get the last one again, which a ``BatchAppender`` does not store twice.
     """
 
     min_age: int = 20
     window_seconds: int = 10
-    forward: Callable[[DataFrame], None] | None = None
+    forward: Callable[[DataFrame, str], None] | None = None
 
     def __post_init__(self):
         super().__post_init__()
         earliest = keeping_first(["window_start"], ["sent_at", "partition_no", "log_offset"])
         self._alerts = KeyedTable(self.batches, "alerts", f"{FACE_SCHEMA}, window_start timestamp_ntz", earliest)
+        self._faces = KeyedTable(self.batches, "faces", FACE_SCHEMA, appending)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return parse_faces(stream)
 
     def process(self, batch: DataFrame, pending: Location) -> None:
-        batch.write.parquet(str(pending / "faces"))
-        faces = self.batches.read_folders([pending / "faces"], FACE_SCHEMA)
+        faces = checkpoint(batch)
         window_start = interval_start(F.col("sent_at"), self.window_seconds)
-        self._alerts.upsert(faces.where(F.col("age") > self.min_age).withColumn("window_start", window_start), pending)
+        alerts = faces.where(F.col("age") > self.min_age).withColumn("window_start", window_start)
+        upserts = [partial(self._faces.upsert, faces, pending), partial(self._alerts.upsert, alerts, pending)]
+        run_together(self.spark, upserts)
         if self.forward:
-            self.forward(faces)
+            self.forward(faces, self.batches.next_id())
 
     def result(self) -> DataFrame:
         return self._alerts.read().select("window_start", F.col("name").alias("person_name"), "age")
 
     def faces(self) -> DataFrame:
-        return self.batches.read("faces", FACE_SCHEMA)
+        return self._faces.read()

@@ -5,12 +5,14 @@ import threading
 import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import KW_ONLY, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallymill.paths import Location
+from tallymill.plans.lineage import temporary_checkpoints
 from tallymill.streaming.outputs import BatchFolders
 
 log = logging.getLogger(__name__)
@@ -50,7 +52,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def process(self, batch: DataFrame, pending: Location) -> None:
-        """Write one batch's outputs below ``pending``."""
+        """Write one batch's outputs below ``pending``. Checkpoints made here last only for the batch."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -65,24 +67,33 @@ class StreamJob(ABC):
         if max_batches is not None and max_batches < 1:
             raise ValueError(f"at least one batch has to be allowed, got {max_batches}")
         handled = 0
-        limit_reached, launched = threading.Event(), threading.Event()
+        over, launched = threading.Event(), threading.Event()
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             nonlocal handled
             handled += self._handle(batch, batch_id)
             if handled == max_batches:
-                limit_reached.set()
+                over.set()
                 # Returning before the query is stopped would let the next batch begin.
                 while launched.wait() and query.isActive:
                     time.sleep(POLL_SECONDS)
 
-        query = self._launch(stream, handle, availableNow=True)
+        if _has_python_source(stream):
+            query = self._launch(stream, handle, processingTime="0 seconds")
+            wait = query.processAllAvailable
+        else:
+            query = self._launch(stream, handle, availableNow=True)
+            wait = query.awaitTermination
         launched.set()
-        try:
-            while not query.awaitTermination(POLL_SECONDS) and not limit_reached.is_set():
-                pass
-        finally:
-            query.stop()
+        with ThreadPoolExecutor(1) as waiter:
+            try:
+                ended = waiter.submit(wait)
+                ended.add_done_callback(lambda _: over.set())
+                over.wait()
+                if handled != max_batches:
+                    ended.result()
+            finally:
+                query.stop()
 
     def _launch(self, stream: DataFrame, handle: Callable[[DataFrame, int], object], **trigger) -> StreamingQuery:
         if not self.batches.published:
@@ -99,6 +110,13 @@ class StreamJob(ABC):
                 # Spark's own state advances only when the batch is computed.
                 batch.write.format("noop").mode("append").save()
             return False
-        with self.batches.publishing(batch_id + 1) as pending:
+        with self.batches.publishing(batch_id + 1) as pending, temporary_checkpoints():
             self.process(batch, pending)
         return True
+
+
+def _has_python_source(stream: DataFrame) -> bool:
+    """Such a source cannot tell Spark where its data ends, so an available-now run would stop after one batch."""
+    leaves = stream._jdf.queryExecution().analyzed().collectLeaves()
+    relations = (leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "StreamingRelationV2")
+    return any("PythonDataSource" in relation.source().toString() for relation in relations)

@@ -3,6 +3,7 @@
 Each returns what it has stored at the end. Run again on the same ``output_dir``, it goes on where it stopped.
 """
 
+import logging
 import math
 from collections.abc import Callable
 from typing import TypeVar
@@ -21,8 +22,11 @@ from tallymill.streaming.job import StreamJob
 from tallymill.streaming.line_source import stream_lines
 from tallymill.streaming.positions import PayloadDelivery
 from tallymill.streaming.recommendations import RecommendationLists, RecommendationTable
-from tallymill.streaming.sources import MIN_REPLAY_BATCHES, replay_messages, replay_table
-from tallymill.streaming.traffic import DeviceTotals
+from tallymill.streaming.replay import MIN_REPLAY_BATCHES, OFFSET_ORDER, replay_messages, replay_table
+from tallymill.streaming.sources import Subscription
+from tallymill.streaming.traffic import DeviceTotals, PassArchive
+
+log = logging.getLogger(__name__)
 
 Job = TypeVar("Job", bound=StreamJob)
 
@@ -31,7 +35,7 @@ def traffic_device_totals(spark: SparkSession, data_dir: str, output_dir: str |
     """A running count of the vehicles with a readable plate at each roadside device."""
     folder = output_folder(spark, output_dir)
     job = DeviceTotals(spark, folder)
-    job.drain(replay_messages(spark, data_dir, folder, "traffic"))
+    job.drain(_replay(spark, data_dir, folder, "traffic"))
     return job.result().select("device", F.col("streamed").alias("passes"))
 
 
@@ -39,15 +43,23 @@ def traffic_totals_with_history(spark: SparkSession, data_dir: str, output_dir:
     """Vehicle totals per device that start from the archive and are kept up to date from the stream."""
     folder = output_folder(spark, output_dir)
     job = DeviceTotals(spark, folder, archive=read_table(spark, data_dir, "vehicle_passes"))
-    job.drain(replay_messages(spark, data_dir, folder, "traffic"))
+    job.drain(_replay(spark, data_dir, folder, "traffic"))
     return job.result().withColumn("total", F.col("archived") + F.col("streamed"))
 
 
+def traffic_archive_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The streamed vehicle passes landed in an archive, each record once; unusable messages are set aside."""
+    folder = output_folder(spark, output_dir)
+    job = _drain_with_restart(lambda: PassArchive(spark, folder), _replay(spark, data_dir, folder, "traffic"))
+    log.info("the plate jobs can read the archive from the data folder %s", job.snapshot())
+    return job.result()
+
+
 def capture_daily_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Sightings per person, camera and day in the nested face-capture messages."""
     folder = output_folder(spark, output_dir)
     job = faces.CaptureCounts(spark, folder)
-    job.drain(replay_messages(spark, data_dir, folder, "capture", in_offset_order=True))
+    job.drain(replay_messages(spark, data_dir, job.folder, job.subscription("capture"), OFFSET_ORDER))
     return job.result()
 
 
@@ -64,7 +76,7 @@ def face_records(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def topic_offset_resume(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The read positions per topic and partition after delivering all messages, with a stop on the way."""
     folder = output_folder(spark, output_dir)
-    messages = replay_messages(spark, data_dir, folder, in_offset_order=True)
+    messages = replay_messages(spark, data_dir, folder, Subscription(), OFFSET_ORDER)
     return _drain_with_restart(lambda: PayloadDelivery(spark, folder), messages).result()
 
 
@@ -72,7 +84,7 @@ def browse_recommend_stream(spark: SparkSession, data_dir: str, output_dir: str
     """For each click, the similar goods ranked by the account's browsing history."""
     folder = output_folder(spark, output_dir)
     job = RecommendationLists(spark, folder, _interest_model(spark, data_dir))
-    job.drain(replay_messages(spark, data_dir, folder, "user_trace"))
+    job.drain(_replay(spark, data_dir, folder, "user_trace"))
     return job.result()
 
 
@@ -80,7 +92,7 @@ def recommend_table_upsert(spark: SparkSession, data_dir: str, output_dir: str |
     """The serving table of each account's current recommendations, replaced as new clicks come in."""
     folder = output_folder(spark, output_dir)
     job = RecommendationTable(spark, folder, _interest_model(spark, data_dir))
-    job.drain(replay_messages(spark, data_dir, folder, "user_trace"))
+    job.drain(_replay(spark, data_dir, folder, "user_trace"))
     return job.result()
 
 
@@ -88,7 +100,7 @@ def word_count_sliding(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Lower-cased words counted over six seconds, every two seconds."""
     folder = output_folder(spark, output_dir)
     job = counts.SlidingWordCounts(spark, folder, seconds=2, window_seconds=6)
-    job.drain(replay_messages(spark, data_dir, folder, "text"))
+    job.drain(_replay(spark, data_dir, folder, "text"))
     return job.result()
 
 
@@ -96,7 +108,7 @@ def word_count_per_interval(spark: SparkSession, data_dir: str, output_dir: str
     """Words counted afresh for every two seconds, by SQL over each batch."""
     folder = output_folder(spark, output_dir)
     job = counts.IntervalWordCounts(spark, folder, seconds=2)
-    job.drain(replay_messages(spark, data_dir, folder, "text"))
+    job.drain(_replay(spark, data_dir, folder, "text"))
     return job.result()
 
 
@@ -105,7 +117,7 @@ def word_count_stateful(spark: SparkSession, data_dir: str, output_dir: str | No
     folder = output_folder(spark, output_dir)
     initial = small_frame(spark, [("hello", 1), ("world", 1)], counts.TOTAL_SCHEMA)
     job = counts.RunningWordTotals(spark, folder, initial)
-    job.drain(replay_messages(spark, data_dir, folder, "text"))
+    job.drain(_replay(spark, data_dir, folder, "text"))
     return job.result()
 
 
@@ -114,7 +126,7 @@ def word_count_recoverable(spark: SparkSession, data_dir: str, output_dir: str |
     folder = output_folder(spark, output_dir)
     job = _drain_with_restart(
         lambda: counts.IntervalWordCounts(spark, folder / "log", seconds=1, recovery_folder=folder / "recovery"),
-        replay_messages(spark, data_dir, folder, "text"),
+        _replay(spark, data_dir, folder, "text"),
     )
     return job.result().withColumnRenamed("interval_start", "second_start")
 
@@ -126,11 +138,7 @@ def word_count_custom_source(spark: SparkSession, data_dir: str, output_dir: str
     tasks = spark.sparkContext.defaultParallelism
     bytes_per_task = min(SPLIT_BYTES, math.ceil(max(documents.size(), 1) / (MIN_REPLAY_BATCHES * tasks)))
     job = counts.LineWordCounts(spark, folder)
-    query = job.start(stream_lines(spark, documents, "text", job.recovery_folder / "offers", bytes_per_task, tasks))
-    try:
-        query.processAllAvailable()
-    finally:
-        query.stop()
+    job.drain(stream_lines(spark, documents, "text", job.recovery_folder / "offers", bytes_per_task, tasks))
     return job.result()
 
 
@@ -138,7 +146,7 @@ def message_count_per_interval(spark: SparkSession, data_dir: str, output_dir: s
     """How many messages of any topic were sent in every two seconds."""
     folder = output_folder(spark, output_dir)
     job = counts.MessageCounts(spark, folder, seconds=2)
-    job.drain(replay_messages(spark, data_dir, folder))
+    job.drain(_replay(spark, data_dir, folder))
     return job.result()
 
 
@@ -150,6 +158,10 @@ def queued_remainder_counts(spark: SparkSession, data_dir: str, output_dir: str
     return job.result()
 
 
+def _replay(spark: SparkSession, data_dir: str, folder: Location, *topics: str) -> DataFrame:
+    return replay_messages(spark, data_dir, folder, Subscription(topics))
+
+
 def _drain_with_restart(open_job: Callable[[], Job], stream: DataFrame) -> Job:
     """Stop after one batch, and finish with a new job that knows only what the first one stored."""
     open_job().drain(stream, max_batches=1)
@@ -161,9 +173,9 @@ def _drain_with_restart(open_job: Callable[[], Job], stream: DataFrame) -> Job:
 def _watch_faces(spark: SparkSession, data_dir: str, output_dir: str | None) -> faces.FaceAlerts:
     folder = output_folder(spark, output_dir)
     job = faces.FaceAlerts(spark, folder)
-    job.drain(replay_messages(spark, data_dir, folder, "face"))
+    job.drain(_replay(spark, data_dir, folder, "face"))
     return job
 
 
 def _interest_model(spark: SparkSession, data_dir: str) -> InterestModel:
-    return InterestModel(read_table(spark, data_dir, "goods_similarity"), read_table(spark, data_dir, "user_traces"))
+    return InterestModel.of_newest(*(read_table(spark, data_dir, name) for name in ("goods_similarity", "user_traces")))

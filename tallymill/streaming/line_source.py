@@ -4,7 +4,8 @@ It delivers the lines of a text column of Parquet files. Reading happens in the
 connection fails reconnects and goes on behind the last line it delivered.
 
 An offset is a byte position in the files taken end to end by name, so batches are planned from a listing alone.
-A share of a file's bytes stands for the same share of its rows. New files must sort after the existing ones.
+A share of a file's bytes stands for the same share of its row groups, or of its rows if the groups are larger than a
+task's share. New files must sort after the existing ones.
 """
 
 import logging
@@ -73,6 +74,11 @@ class LineReader(DataSourceStreamReader):
         self._task_bytes = int(options["bytesPerTask"])
         self._batch_bytes = self._task_bytes * int(options["tasksPerBatch"])
         self._own_marker: str | None = None
+        self._listing: list[tuple[str, int]] = []
+
+    def __getstate__(self) -> dict:
+        """Tasks get the reader without its listing."""
+        return {**vars(self), "_listing": []}
 
     def initialOffset(self) -> dict:
         return {"position": 0}
@@ -80,7 +86,7 @@ class LineReader(DataSourceStreamReader):
     def latestOffset(self) -> dict:
         """Offer one more batch. Spark does not say where it stands, so each offer leaves a marker file."""
         offered = self._last_offer()
-        position = min(offered + self._batch_bytes, sum(file.size for file in self._files()))
+        position = min(offered + self._batch_bytes, sum(size for _, size in self._files_up_to(offered + 1)))
         if position > offered:
             self._mark(position)
         return {"position": position}
@@ -88,12 +94,12 @@ class LineReader(DataSourceStreamReader):
     def partitions(self, start: dict, end: dict) -> list[FileShare]:
         if end["position"] < start["position"]:
             raise ValueError("files were removed, or the progress folder does not belong to this checkpoint")
-        files = self._files()
+        files = self._files_up_to(end["position"])
         shares = []
-        for file, before in zip(files, accumulate((file.size for file in files), initial=0)):
-            first, stop = max(start["position"] - before, 0), min(end["position"] - before, file.size)
+        for (path, size), before in zip(files, accumulate((size for _, size in files), initial=0)):
+            first, stop = max(start["position"] - before, 0), min(end["position"] - before, size)
             for cut in range(first, stop, self._task_bytes):
-                shares.append(FileShare(file.path, file.size, cut, min(cut + self._task_bytes, stop)))
+                shares.append(FileShare(path, size, cut, min(cut + self._task_bytes, stop)))
         return shares
 
     def read(self, partition: FileShare) -> Iterator[pa.RecordBatch]:
@@ -106,10 +112,11 @@ class LineReader(DataSourceStreamReader):
     def _read_texts(self, share: FileShare, delivered: int) -> Iterator[pa.Array]:
         """The share's texts, without the first ``delivered``. Only the row groups that hold them are opened."""
         with pq.ParquetFile(share.path, filesystem=self._system) as file:
-            rows = file.metadata.num_rows
-            first, stop = rows * share.start // share.size + delivered, rows * share.stop // share.size
             sizes = [file.metadata.row_group(group).num_rows for group in range(file.num_row_groups)]
             starts = list(accumulate(sizes, initial=0))
+            cuts = starts if share.size <= len(sizes) * self._task_bytes else range(starts[-1] + 1)
+            first, stop = (cuts[(len(cuts) - 1) * byte // share.size] for byte in (share.start, share.stop))
+            first += delivered
             groups = [group for group in range(len(sizes)) if starts[group] < stop and starts[group + 1] > first]
             if not groups:
                 return
@@ -120,7 +127,13 @@ class LineReader(DataSourceStreamReader):
                 yield batch[self._column][max(first - row, 0) : stop - row]
                 row += batch.num_rows
 
-    def _files(self) -> list[fs.FileInfo]:
+    def _files_up_to(self, position: int) -> list[tuple[str, int]]:
+        """The files' paths and sizes. They are listed anew only if those known end before ``position``."""
+        if sum(size for _, size in self._listing) < position:
+            self._listing = [(file.path, file.size) for file in self._list_files()]
+        return self._listing
+
+    def _list_files(self) -> list[fs.FileInfo]:
         root = self._system.get_file_info(self._root)
         if root.is_file:
             return [root]

@@ -18,30 +18,48 @@ from tallymill.paths import Location
 from tallymill.plans.bounded import small_frame
 from tallymill.settings import REWRITE_BYTES
 
-MAX_CHANGE_SETS = 64
-
 # Reduces any mix of stored rows and new rows to one row per key.
 Merge = Callable[[DataFrame], DataFrame]
 
 
-class BatchFolders:
-    """The published batches of one job, oldest first."""
+class PublishedBatches:
+    """The batches that the starts of a job have published below its folder ``root``, oldest first."""
+
+    def __init__(self, spark: SparkSession, root: Location, starts: Sequence[Location] | None = None):
+        self._spark, self.root = spark, root
+        starts = root.children("start-") if starts is None else starts
+        self.published = [batch for start in starts for batch in start.children("batch-")]
 
-    def __init__(self, spark: SparkSession, folder: Location, recovery: Location, across_starts: bool):
+    def read(self, output: str, schema: str) -> DataFrame:
+        """One output of every batch so far, to audit a job. Its result is read far more cheaply from its tables."""
+        return self.read_folders([batch / output for batch in self.published if (batch / output).exists()], schema)
+
+    def read_folders(self, folders: Sequence[Location], schema: str) -> DataFrame:
+        if not folders:
+            return small_frame(self._spark, [], schema)
+        return self._spark.read.schema(schema).parquet(*map(str, folders))
+
+
+class BatchFolders(PublishedBatches):
+    """The batches of a running job."""
+
+    def __init__(self, spark: SparkSession, root: Location, recovery: Location, across_starts: bool):
         """Without a checkpoint in ``recovery`` a new start begins, which is empty unless ``across_starts``."""
-        self._spark = spark
-        starts = folder.children("start-")
+        starts = root.children("start-")
         marker = recovery / "start"
         if not marker.exists():
             newest = int(starts[-1].name.removeprefix("start-")) if starts else 0
             marker.write_text(f"start-{newest + 1:06d}")
-        self.folder = folder / marker.read_text()
-        visible = starts if across_starts else [self.folder]
-        self.published = [batch for start in visible for batch in start.children("batch-")]
+        self.folder = root / marker.read_text()
+        super().__init__(spark, root, starts if across_starts else [self.folder])
 
     def has(self, number: int) -> bool:
         return self._location(number).exists()
 
+    def next_id(self) -> str:
+        """What identifies the batch that is being written, also when it is repeated after a failure."""
+        return f"{self.folder.name}/{len(self.published)}"
+
     @contextmanager
     def publishing(self, number: int) -> Iterator[Location]:
         """A folder to write a batch's outputs to; it is published if the block ends without an error."""
@@ -55,15 +73,6 @@ class BatchFolders:
             raise
         self.published.append(self._location(number))
 
-    def read(self, output: str, schema: str) -> DataFrame:
-        """All batches of a Parquet output that every batch appends to."""
-        return self.read_folders([batch / output for batch in self.published if (batch / output).exists()], schema)
-
-    def read_folders(self, folders: Sequence[Location], schema: str) -> DataFrame:
-        if not folders:
-            return small_frame(self._spark, [], schema)
-        return self._spark.read.schema(schema).parquet(*map(str, folders))
-
     def _location(self, number: int) -> Location:
         return self.folder / f"batch-{number:010d}"
 
@@ -71,50 +80,67 @@ class BatchFolders:
 class KeyedTable:
     """A stored table with one row per key, into which each batch is merged.
 
-    A batch writes the whole merged table while that is cheap. For a large table it writes only its changes, until
-    they have grown to the size of the table, so the cost per batch follows the batch and not the table.
+    The table is a few Parquet folders, each larger than all newer ones together. A batch merges its rows with the
+    newest folders that are small or have been outgrown, and lists the older ones beside its own. So the number of
+    folders, and of times that a row is rewritten, grows only with the logarithm of the table's size.
     """
 
-    def __init__(self, batches: BatchFolders, name: str, schema: str, merge: Merge):
-        self._batches, self._schema, self._merge = batches, schema, merge
-        self._whole, self._changes = name, f"{name}-changes"
-        self._own_outputs: dict[int, str] = {}
+    def __init__(self, batches: PublishedBatches, name: str, schema: str, merge: Merge):
+        self._batches, self._name, self._schema, self._merge = batches, name, schema, merge
+        self._older_list = f"{name}-continues"
+        self._own_batches: set[int] = set()
 
     def read(self) -> DataFrame:
         """The table as of the last published batch. Its files last until the batch after the next one begins."""
-        whole, changes = self._current_folders()
-        rows = self._batches.read_folders(whole + changes, self._schema)
-        return self._merge(rows) if changes else rows
+        folders = self._folders()
+        rows = self._batches.read_folders(folders, self._schema)
+        return self._merge(rows) if len(folders) > 1 else rows
+
+    def unmerged(self) -> DataFrame:
+        """The stored rows, of which a key may have a few, for callers that pick some keys before merging."""
+        return self._batches.read_folders(self._folders(), self._schema)
 
     def upsert(self, rows: DataFrame, pending: Location) -> None:
         """Merge ``rows`` into the table as part of the batch being written to ``pending``."""
-        whole, changes = self._current_folders()
-        self._remove_superseded(whole + changes)
-        affordable = max(REWRITE_BYTES.get(rows.sparkSession), sum(folder.size() for folder in changes))
-        only_changes = bool(whole) and whole[0].size() > affordable and len(changes) < MAX_CHANGE_SETS
-        if whole and not only_changes:
-            rows = rows.unionByName(self._batches.read_folders(whole + changes, self._schema))
-        output = self._changes if only_changes else self._whole
-        self._merge(rows).write.parquet(str(pending / output))
-        self._own_outputs[len(self._batches.published)] = output
-
-    def _current_folders(self) -> tuple[list[Location], list[Location]]:
-        """The newest whole copy, if there is one, and the change sets after it."""
-        changes = []
+        folders = self._folders()
+        self._remove_superseded(folders)
+        sizes, small = [folder.size() for folder in folders], REWRITE_BYTES.get(rows.sparkSession)
+        kept = next((at for at, size in enumerate(sizes) if size <= max(small, sum(sizes[at + 1 :]))), len(sizes))
+        if folders[kept:]:
+            rows = rows.unionByName(self._batches.read_folders(folders[kept:], self._schema))
+        self._merge(rows).write.parquet(str(pending / self._name))
+        if kept:
+            paths = (str(folder).removeprefix(f"{self._batches.root}/") for folder in folders[:kept])
+            (pending / self._older_list).write_text("\n".join(paths))
+        self._own_batches.add(len(self._batches.published))
+
+    def _folders(self) -> list[Location]:
+        """The folders that make up the table, oldest first."""
         for batch in reversed(self._batches.published):
-            if (batch / self._whole).exists():
-                return [batch / self._whole], changes
-            if (batch / self._changes).exists():
-                changes.append(batch / self._changes)
-        return [], changes
+            if (batch / self._name).exists():
+                listing = batch / self._older_list
+                older = listing.read_text().split("\n") if listing.exists() else []
+                return [*(self._batches.root / path for path in older), batch / self._name]
+        return []
 
     def _remove_superseded(self, current: Sequence[Location]) -> None:
-        """Delete the outdated copies that this object wrote itself. Those of earlier runs are never touched."""
+        """Delete the outdated folders that this object wrote itself. Those of earlier runs are never touched."""
         published = self._batches.published
-        for index, output in list(self._own_outputs.items()):
-            if index < len(published) and published[index] / output not in current:
-                (published[index] / output).remove()
-                del self._own_outputs[index]
+        for index in sorted(self._own_batches):
+            if index < len(published) and published[index] / self._name not in current:
+                (published[index] / self._name).remove()
+                self._own_batches.remove(index)
+
+
+def write_and_read(rows: DataFrame, folder: Location) -> DataFrame:
+    """Write an output and return the stored copy, so that further steps do not compute it again."""
+    rows.write.parquet(str(folder))
+    return rows.sparkSession.read.schema(rows.schema).parquet(str(folder))
+
+
+def appending(rows: DataFrame) -> DataFrame:
+    """Merge rows whose keys never recur."""
+    return rows
 
 
 def summing(*keys: str) -> Merge:

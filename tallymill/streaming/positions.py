@@ -1,17 +1,24 @@
-"""Consumers that keep their read position per consumer group, topic and partition in a table."""
+"""Consumers that keep their read position per consumer group, topic and partition in one shared table.
+
+The table is a folder with a part ``group=<name>`` for each group. A group writes only its own part, together with
+its outputs, so groups can run in any order or side by side.
+"""
 
 from abc import abstractmethod
+from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.paths import Location
 from tallymill.plans.bounded import collect_at_most, small_frame
 from tallymill.plans.parallelism import run_together
 from tallymill.streaming.job import StreamJob
-from tallymill.streaming.outputs import KeyedTable
+from tallymill.streaming.outputs import KeyedTable, PublishedBatches
+from tallymill.streaming.sources import Subscription
 
 MAX_PARTITIONS = 1_000_000
 POSITION_SCHEMA = (
@@ -22,11 +29,11 @@ POSITION_SCHEMA = (
 
 @dataclass
 class Consumer(StreamJob):
-    """Skips the messages below its group's saved positions, and saves new ones together with each batch.
+    """Reads on from its group's saved positions in the table ``folder``, and saves new ones with each batch.
 
     Positions and outputs are published in one step, so the job resumes exactly even if its Spark checkpoint is
-    lost or it is pointed at another copy of the log. Each group needs a folder of its own, and the source
-    has to deliver every partition in offset order, as Kafka does.
+    lost or it is pointed at another copy of the log. The source has to deliver every partition in offset order, as
+    Kafka does.
     """
 
     group: str = "default"
@@ -34,17 +41,29 @@ class Consumer(StreamJob):
     outlives_checkpoint = True
 
     def __post_init__(self):
+        part = f"group={quote(self.group, safe='')}"
+        self.folder = Location(self.spark, self.folder) / part
+        self.recovery_folder = self.recovery_folder and Location(self.spark, self.recovery_folder) / part
         super().__post_init__()
-        self.positions = KeyedTable(self.batches, "positions", POSITION_SCHEMA, _merge_positions)
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
+        self.positions = _position_table(self.batches)
+
+    def seek(self, positions: Mapping[tuple[str, int], int]) -> None:
+        """Give a group that has not run yet the next offset per topic and partition, say from another system."""
+        if self.batches.published:
+            raise ValueError(f"group {self.group!r} has begun already")
+        rows = [(self.group, *partition, None, offset, 0, 0) for partition, offset in positions.items()]
+        with self.batches.publishing(0) as pending:
+            self.positions.upsert(small_frame(self.spark, rows, POSITION_SCHEMA), pending)
+
+    def subscription(self, *topics: str) -> Subscription:
+        """What a source needs to start where this group stands."""
         columns = self.positions.read().select("topic", "partition_no", "next_offset")
         saved = collect_at_most(columns, MAX_PARTITIONS, "topic partitions")
-        if not saved:
-            return stream
-        positions = small_frame(self.spark, saved, "topic string, partition_no bigint, next_offset bigint")
-        unread = F.col("next_offset").isNull() | (F.col("log_offset") >= F.col("next_offset"))
-        return stream.join(F.broadcast(positions), ["topic", "partition_no"], "left").where(unread).drop("next_offset")
+        return Subscription(topics, self.group, {(topic, number): offset for topic, number, offset in saved})
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        # An old checkpoint would make the source start further back than it was told to.
+        return self.subscription().select(stream)
 
     def process(self, batch: DataFrame, pending: Location) -> None:
         read = batch.select(
@@ -74,6 +93,17 @@ class PayloadDelivery(Consumer):
         return self.positions.read().drop("consumer_group")
 
 
+def read_positions(spark: SparkSession, folder: str | Location) -> DataFrame:
+    """The whole shared table: where every group stands, and what it has read."""
+    groups = Location(spark, folder).children("group=")
+    parts = [_position_table(PublishedBatches(spark, group)).read() for group in groups]
+    return reduce(DataFrame.union, parts, small_frame(spark, [], POSITION_SCHEMA))
+
+
+def _position_table(batches: PublishedBatches) -> KeyedTable:
+    return KeyedTable(batches, "positions", POSITION_SCHEMA, _merge_positions)
+
+
 def _merge_positions(rows: DataFrame) -> DataFrame:
     merged = {"first_offset": F.min, "next_offset": F.max, "messages": F.sum, "payload_bytes": F.sum}
     return rows.groupBy("consumer_group", "topic", "partition_no").agg(

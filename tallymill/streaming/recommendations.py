@@ -1,6 +1,8 @@
 """Recommendations for a stream of clicks."""
 
+from abc import abstractmethod
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,45 +12,84 @@ from tallymill.paths import Location
 from tallymill.plans.lineage import cached
 from tallymill.recommend.browsing import parse_clicks
 from tallymill.recommend.interest import InterestModel
+from tallymill.recommend.live import LiveInterest
 from tallymill.streaming.job import StreamJob
-from tallymill.streaming.outputs import KeyedTable, keeping_first
+from tallymill.streaming.outputs import KeyedTable, appending, keeping_first, write_and_read
 
 LIST_SEPARATOR = "{/c}"
-CLICK_ORDER = ("sent_at", "partition_no", "log_offset", "piece_no")
-RECORD_SCHEMA = "account_id bigint, stamped_list string, partition_no bigint, log_offset bigint, piece_no int"
+CLICK_POSITION = ("partition_no", "log_offset", "piece_no")
+CLICK_ORDER = ("sent_at", *CLICK_POSITION)
+POSITION_SCHEMA = "partition_no bigint, log_offset bigint, piece_no int"
 SERVING_SCHEMA = (
-    "account_id bigint, clicked_goods string, recommended string, "
-    "sent_at timestamp_ntz, partition_no bigint, log_offset bigint, piece_no int"
+    f"account_id bigint, clicked_goods string, recommended string, sent_at timestamp_ntz, {POSITION_SCHEMA}"
 )
 
 
 @dataclass
 class _ClickJob(StreamJob):
-    """Assign a new ``model`` at any time to use a fresher dictionary or histories from the next batch on."""
+    """An ``InterestModel`` stays as it was loaded; a ``LiveInterest`` follows its stores from batch to batch."""
 
-    model: InterestModel
+    model: InterestModel | LiveInterest
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return parse_clicks(stream)
 
 
-class RecommendationLists(_ClickJob):
-    """Writes a record (account, '<epoch millis>:<list>') per click to ``lists``, with the position of the click."""
+class _ListPerClick(_ClickJob):
+    """Writes each batch's records to ``lists``, and collects them in the table ``all-lists``."""
+
+    schema: str
+
+    def __post_init__(self):
+        super().__post_init__()
+        self._all_lists = KeyedTable(self.batches, "all-lists", self.schema, appending)
+
+    @abstractmethod
+    def records(self, clicks: DataFrame) -> DataFrame:
+        """One record with the columns of ``schema`` for each click that has a list."""
 
     def process(self, batch: DataFrame, pending: Location) -> None:
-        stamped = F.concat_ws(":", F.unix_millis(F.current_timestamp()), F.array_join("ranked", LIST_SEPARATOR))
         with cached(batch) as clicks:
-            lists = LookupTable(self.model.ranked_lists(clicks), ["account_id", "clicked_goods"])
-            records = lists.join_to(clicks.withColumnRenamed("goods_id", "clicked_goods")).select(
-                "account_id", stamped.alias("stamped_list"), "partition_no", "log_offset", "piece_no"
-            )
-            records.write.parquet(str(pending / "lists"))
+            self._all_lists.upsert(write_and_read(self.records(clicks), pending / "lists"), pending)
+
+    def result(self) -> DataFrame:
+        return self._all_lists.read()
+
+
+class RecommendationLists(_ListPerClick):
+    """A record is the account and '<epoch millis>:<list>', with the position of the click."""
+
+    schema = f"account_id bigint, stamped_list string, {POSITION_SCHEMA}"
+
+    def records(self, clicks: DataFrame) -> DataFrame:
+        stamped = F.concat_ws(":", F.unix_millis(F.current_timestamp()), F.array_join("ranked", LIST_SEPARATOR))
+        lists = LookupTable(self.model.ranked_lists(clicks), ["account_id", "clicked_goods"])
+        listed = lists.join_to(clicks.withColumnRenamed("goods_id", "clicked_goods"))
+        return listed.select("account_id", stamped.alias("stamped_list"), *CLICK_POSITION)
 
     def result(self) -> DataFrame:
         """The ``recommended`` list of every click so far, without its time stamp."""
         recommended = F.split("stamped_list", ":", 2)[1].alias("recommended")
-        records = self.batches.read("lists", RECORD_SCHEMA)
-        return records.select("partition_no", "log_offset", "piece_no", "account_id", recommended)
+        return super().result().select(*CLICK_POSITION, "account_id", recommended)
+
+
+@dataclass
+class DatedRecommendations(_ListPerClick):
+    """Ranks each click by the history that was the account's newest ``delay`` before the click was sent.
+
+    If histories reach their store within that delay, a list does not depend on when its click is processed.
+    """
+
+    model: LiveInterest
+    delay: timedelta = timedelta(days=7)
+
+    schema = f"{POSITION_SCHEMA}, account_id bigint, trace_id bigint, recommended string"
+
+    def records(self, clicks: DataFrame) -> DataFrame:
+        moment = F.timestamp_add("SECOND", F.lit(-int(self.delay.total_seconds())), "sent_at")
+        recommended = F.array_join("ranked", ",").alias("recommended")
+        listed = self.model.with_lists_as_of(clicks, moment)
+        return listed.select(*CLICK_POSITION, "account_id", "trace_id", recommended)
 
 
 class RecommendationTable(_ClickJob):

@@ -1,37 +1,101 @@
 """Streams of messages: ``topic``, ``partition_no``, ``log_offset``, ``sent_at`` (UTC) and ``payload``."""
 
-import time
-import uuid
+import json
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.time import in_utc
 from tallymill.paths import Location
-from tallymill.plans.parallelism import SPLIT_BYTES, file_count, tasks_for
-from tallymill.sources.tables import SCHEMAS, read_table, table_path
+from tallymill.plans.bounded import small_frame
+from tallymill.sources.tables import SCHEMAS
 
 MESSAGE_TABLE = "topic_messages"
-MIN_REPLAY_BATCHES = 3
-MIN_FILE_BYTES = 1 << 20
 
-# A replayed batch gives each core of the cluster about this much at most.
-BYTES_PER_CORE = 4 * SPLIT_BYTES
+# Kafka's way of naming a partition's earliest offset.
+EARLIEST = -2
+
+
+@dataclass(frozen=True)
+class Subscription:
+    """What a consumer ``group`` reads: its ``topics`` (all of a stored log if none) from its ``positions`` on.
+
+    ``positions`` maps a topic and partition to the next offset. Any other partition starts at its beginning.
+    """
+
+    topics: Sequence[str] = ()
+    group: str | None = None
+    positions: Mapping[tuple[str, int], int] = field(default_factory=dict)
+
+    def select(self, messages: DataFrame) -> DataFrame:
+        """The subscribed and unread ones among the messages of a table or stream."""
+        if self.topics:
+            messages = messages.where(F.col("topic").isin(*self.topics))
+        if not self.positions:
+            return messages
+        rows = [(*partition, offset) for partition, offset in self.positions.items()]
+        saved = small_frame(messages.sparkSession, rows, "topic string, partition_no bigint, next_offset bigint")
+        unread = F.col("next_offset").isNull() | (F.col("log_offset") >= F.col("next_offset"))
+        return messages.join(F.broadcast(saved), ["topic", "partition_no"], "left").where(unread).drop("next_offset")
+
+
+def open_messages(
+    spark: SparkSession,
+    kind: str,
+    address: str,
+    subscription: Subscription,
+    max_per_batch: int | None = None,
+    options: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Messages from ``kafka`` (brokers), ``files`` (a folder) or a ``socket`` (host:port).
+
+    ``max_per_batch`` counts messages for Kafka and files for a folder. ``options`` go to the Kafka connector.
+    """
+    if kind == "kafka":
+        return kafka_messages(spark, address, subscription, max_per_batch, options)
+    if kind == "files":
+        return subscription.select(file_stream(spark, address, SCHEMAS[MESSAGE_TABLE], max_per_batch))
+    if kind == "socket":
+        return socket_messages(spark, address, subscription.topics[0])
+    raise ValueError(f"unknown kind of source {kind!r}; use kafka, files or socket")
 
 
 def kafka_messages(
     spark: SparkSession,
     brokers: str,
-    topics: Sequence[str],
+    subscription: Subscription,
     max_per_batch: int | None = None,
     options: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Topics of a Kafka cluster, from their earliest offsets. Needs Spark's Kafka connector on the class path."""
-    limit = {"maxOffsetsPerTrigger": max_per_batch} if max_per_batch else {}
-    address = {"kafka.bootstrap.servers": brokers, "subscribe": ",".join(topics), "startingOffsets": "earliest"}
-    reader = spark.readStream.format("kafka").options(**{**address, **limit, **(options or {})})
-    return from_kafka_records(reader.load())
+    """Topics of a Kafka cluster. Needs Spark's Kafka connector on the class path."""
+    settings = {"kafka.bootstrap.servers": brokers, "subscribe": ",".join(subscription.topics)}
+    if subscription.group:
+        settings["kafka.group.id"] = subscription.group
+    if max_per_batch:
+        settings["maxOffsetsPerTrigger"] = str(max_per_batch)
+    settings |= {"startingOffsets": "earliest", **(options or {})}
+    if subscription.positions:
+        # The connector wants an offset for every partition, also for those that the group has never read.
+        offsets = {
+            topic: {number: subscription.positions.get((topic, number), EARLIEST) for number in numbers}
+            for topic, numbers in kafka_partitions(spark, subscription.topics, settings).items()
+        }
+        settings["startingOffsets"] = json.dumps(offsets)
+    return from_kafka_records(spark.readStream.load(format="kafka", **settings))
+
+
+def kafka_partitions(spark: SparkSession, topics: Sequence[str], settings: Mapping[str, str]) -> dict[str, list[int]]:
+    """Ask the brokers for the partition numbers of each topic."""
+    kafka = spark._jvm.org.apache.kafka
+    own = {key.removeprefix("kafka."): value for key, value in settings.items() if key.startswith("kafka.")}
+    as_bytes = kafka.common.serialization.ByteArrayDeserializer()
+    client = kafka.clients.consumer.KafkaConsumer(own, as_bytes, as_bytes)
+    try:
+        return {topic: [found.partition() for found in client.partitionsFor(topic)] for topic in topics}
+    finally:
+        client.close()
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
@@ -48,7 +112,7 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 def socket_messages(spark: SparkSession, address: str, topic: str) -> DataFrame:
     """The lines sent by 'host:port'. A socket has no offsets and cannot repeat what a failure loses."""
     host, _, port = address.rpartition(":")
-    lines = spark.readStream.format("socket").options(host=host, port=port, includeTimestamp=True).load()
+    lines = spark.readStream.load(format="socket", host=host, port=port, includeTimestamp="true")
     position = {"topic": F.lit(topic), "partition": F.lit(0), "offset": F.unix_micros("timestamp")}
     return from_kafka_records(lines.withColumns(position))
 
@@ -59,67 +123,3 @@ def file_stream(
     """The Parquet files that are in a folder or arrive in it later, oldest first."""
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
     return spark.readStream.schema(schema).options(**limit).parquet(str(folder))
-
-
-def open_messages(
-    spark: SparkSession, kind: str, address: str, topics: Sequence[str], max_per_batch: int | None = None
-) -> DataFrame:
-    """Messages from ``kafka`` (brokers), ``files`` (a folder) or a ``socket`` (host:port).
-
-    ``max_per_batch`` counts messages for Kafka and files for a folder.
-    """
-    if kind == "kafka":
-        return kafka_messages(spark, address, topics, max_per_batch)
-    if kind == "files":
-        return file_stream(spark, address, SCHEMAS[MESSAGE_TABLE], max_per_batch).where(F.col("topic").isin(*topics))
-    if kind == "socket":
-        return socket_messages(spark, address, topics[0])
-    raise ValueError(f"unknown kind of source {kind!r}; use kafka, files or socket")
-
-
-def replay_messages(
-    spark: SparkSession, data_dir: str, job_folder: Location, *topics: str, in_offset_order: bool = False
-) -> DataFrame:
-    """The stored message log as a stream, limited to ``topics`` if any are named.
-
-    Jobs that save read positions need ``in_offset_order``, so that everything below a position has been read.
-    """
-    wanted = F.col("topic").isin(*topics) if topics else None
-    return replay_table(spark, data_dir, MESSAGE_TABLE, job_folder, wanted, "log_offset" if in_offset_order else None)
-
-
-def replay_table(
-    spark: SparkSession,
-    data_dir: str,
-    table: str,
-    job_folder: Location,
-    wanted: Column | None = None,
-    order: str | None = None,
-) -> DataFrame:
-    """The ``wanted`` rows of a stored table as a stream of several batches of limited size, for backfills.
-
-    A table of many files is streamed where it lies. One with too few files, or one to be delivered in ``order``,
-    is first dealt into a queue of files in ``job_folder``, where a restarted job finds it again.
-    """
-    wanted = F.lit(True) if wanted is None else wanted
-    rows = read_table(spark, data_dir, table)
-    folder, queue = Location(spark, table_path(data_dir, table)), job_folder / "queue"
-    files = file_count(rows)
-    if (order or files < MIN_REPLAY_BATCHES) and not queue.exists():
-        draft = job_folder / f"queue-draft-{uuid.uuid4().hex}"
-        files_per_batch = tasks_for(spark, folder.size() / MIN_REPLAY_BATCHES, MIN_FILE_BYTES, SPLIT_BYTES)
-        _deal(rows.where(wanted), draft, MIN_REPLAY_BATCHES * files_per_batch, order)
-        draft.move_to(queue)
-    if queue.exists():
-        folder, files = queue, len(queue.children("part-"))
-    batches = max(MIN_REPLAY_BATCHES, folder.size() // (BYTES_PER_CORE * spark.sparkContext.defaultParallelism))
-    return file_stream(spark, folder, SCHEMAS[table], max(files // batches, 1)).where(wanted)
-
-
-def _deal(rows: DataFrame, folder: Location, files: int, order: str | None) -> None:
-    (rows.repartitionByRange(files, order) if order else rows.repartition(files)).write.parquet(str(folder))
-    if order:
-        # The file source goes by modification time, so that has to follow the ranges.
-        first_second = int(time.time()) - files
-        for file in folder.children("part-"):
-            file.set_modified((first_second + int(file.name.split("-")[1])) * 1000)

@@ -1,19 +1,25 @@
-"""Running vehicle counts per roadside device."""
+"""Jobs on the messages of roadside devices: running vehicle counts, and landing the passes in an archive."""
 
+import uuid
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.generators import if_present
-from tallymill.functions.json import json_object
-from tallymill.functions.text import or_empty, utf8_text
+from tallymill.functions.generators import if_present, once
+from tallymill.functions.json import json_object, text_or_digits
+from tallymill.functions.text import empty_as_null, or_empty, utf8_text
 from tallymill.paths import Location
+from tallymill.plans.lineage import cached
+from tallymill.plans.parallelism import run_together
+from tallymill.sources.tables import SCHEMAS, table_path
 from tallymill.streaming.job import StreamJob
 from tallymill.streaming.outputs import KeyedTable, summing
 from tallymill.vehicles.plates import is_readable
 
 TOTAL_SCHEMA = "device string, archived bigint, streamed bigint"
+ARCHIVE_SCHEMA = f"{SCHEMAS['vehicle_passes']}, partition_no bigint, log_offset bigint, deliveries bigint"
 
 
 def parse_passes(messages: DataFrame) -> DataFrame:
@@ -51,3 +57,62 @@ def _increments(passes: DataFrame, **amounts: int) -> DataFrame:
         or_empty(F.col("puid")).alias("device"),
         *[F.lit(amount).cast("bigint").alias(name) for name, amount in amounts.items()],
     )
+
+
+def parse_records(messages: DataFrame) -> DataFrame:
+    """Add ``clxxbh`` (record id), ``hphm`` and ``puid``, each null unless the payload gives it as text or digits.
+
+    ``clxxbh`` is also null if it is empty, or if the payload is not one JSON object.
+    """
+    parsed = json_object(F.col("payload"), "CLXXBH variant, HPHM variant, PUID variant")
+    fields = {name: text_or_digits(F.col("fields")[name.upper()]) for name in ("clxxbh", "hphm", "puid")}
+    records = messages.withColumn("fields", once(parsed)).withColumns(fields).drop("fields")
+    return records.withColumn("clxxbh", empty_as_null(F.col("clxxbh")))
+
+
+class PassArchive(StreamJob):
+    """Merges the passes into the table ``archive``, each record once, and writes other messages to ``quarantine``.
+
+    A record shows the first of its ``deliveries`` by the time it was sent, however late that one arrives.
+    """
+
+    def __post_init__(self):
+        super().__post_init__()
+        self._archive = KeyedTable(self.batches, "archive", ARCHIVE_SCHEMA, _merge_deliveries)
+
+    def process(self, batch: DataFrame, pending: Location) -> None:
+        with cached(parse_records(batch)) as records:
+            rejected = records.where(F.isnull("clxxbh")).select(batch.columns)
+            passes = records.where(F.isnotnull("clxxbh")).select(
+                "clxxbh",
+                F.col("hphm").cast("binary"),
+                "puid",
+                F.col("sent_at").alias("passed_at"),
+                "partition_no",
+                "log_offset",
+                F.lit(1).cast("bigint").alias("deliveries"),
+            )
+            set_aside = partial(rejected.write.parquet, str(pending / "quarantine"))
+            run_together(self.spark, [partial(self._archive.upsert, passes, pending), set_aside])
+
+    def passes(self) -> DataFrame:
+        """The archive with the columns of ``vehicle_passes``, as the plate operators take it, and ``deliveries``."""
+        return self._archive.read().select("clxxbh", "hphm", "puid", "passed_at", "deliveries")
+
+    def snapshot(self) -> Location:
+        """A data folder for the plate jobs, whose ``vehicle_passes`` is the archive as of the last batch."""
+        last = self.batches.published[-1]
+        if not (last / "tables").exists():
+            draft = last / f"tables-draft-{uuid.uuid4().hex}"
+            self.passes().write.parquet(table_path(draft, "vehicle_passes"))
+            draft.move_to(last / "tables")
+        return last / "tables"
+
+    def result(self) -> DataFrame:
+        return self.passes().withColumn("hphm", utf8_text(F.col("hphm")))
+
+
+def _merge_deliveries(passes: DataFrame) -> DataFrame:
+    first = F.min(F.struct("passed_at", "partition_no", "log_offset", "hphm", "puid")).alias("first")
+    merged = passes.groupBy("clxxbh").agg(first, F.sum("deliveries").alias("deliveries"))
+    return merged.select("clxxbh", "first.*", "deliveries")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.sources.tables import read_table, scan
+from tallymill.sources.tables import StoredTable, read_table
 from tallymill.vehicles import plates
 
 
@@ -18,7 +18,7 @@ def plate_sorted_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def valid_plate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passes per plate, leaving out the placeholders for unread plates."""
-    return plates.count_readable_plates(scan(spark, data_dir, "vehicle_passes", ["hphm"]))
+    return plates.count_readable_plates(StoredTable(data_dir, "vehicle_passes").scan(spark, ["hphm"]))
 
 
 def strict_plate_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,8 +76,7 @@ def test_words(command, text_file, tmp_path):
     main(["word-list", text, str(tmp_path / "list")])
     assert lines_in(tmp_path / "list") == ["c: 1", "b: 2", "a: 1"]
     assert command("log-rollup", text) == [(None, None, None, 2, 0)]
-    for method in ("--skip-gram", "--no-skip-gram"):
-        assert [(word, len(vector)) for word, vector in command("word-vectors", text, method)][-1] == ("c", 3)
+    assert [(word, len(vector)) for word, vector in command("word-vectors", text)][-1] == ("c", 3)
 
 
 def test_links(command, text_file):
@@ -119,15 +118,18 @@ def test_kmeans_finds_no_more_centres_than_distinct_points(command, text_file):
     assert [centre for _, _, centre, _ in assigned] == [[0, 0, 0], [0, 0, 0], [9, 9, 9]]
 
 
-def test_one_vs_rest_with_a_separate_test_file(command, text_file):
+def test_one_vs_rest_with_a_separate_test_file(spark, command, text_file, tmp_path):
     training, test = text_file(*["0 1:1", "1 2:1", "2 3:1"] * 3), text_file("0 1:2", "1 2:2", "2 2:2", "2 3:2")
-    metrics = command("one-vs-rest", training, "--test-path", test, "--features", 3, "--penalty", 0.01)
+    options = ["--test-path", test, "--features", 3, "--penalty", 0.01, "--confusion-to", tmp_path / "confusion"]
+    metrics = command("one-vs-rest", training, *options)
+    assert [cases for *_, cases in rows_of(spark.read.parquet(str(options[-1])))] == [1, 0, 0, 0, 1, 0, 0, 1, 1]
     assert {name: recall for name, _, _, recall, _, _ in metrics} == {"0": 1, "1": 1, "2": 0.5, "weighted": 0.75}
 
 
 @pytest.mark.parametrize(
     ("job", "topic", "same_as"),
     [
+        ("archive-passes", "traffic", "traffic_archive_ingest"),
         ("captures", "capture", "capture_daily_counts"),
         ("face-alerts", "face", "face_alert_windows"),
         ("recommend-table", "user_trace", "recommend_table_upsert"),

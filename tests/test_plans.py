@@ -13,7 +13,7 @@ from tallymill.plans.bounded import collect_at_most
 from tallymill.plans.lineage import checkpoint_measuring
 from tallymill.plans.parallelism import run_together, spread
 from tallymill.plans.workspace import CHECKPOINT_SETTING, enable_checkpoints, scratch_folder
-from tallymill.sources.tables import append_to, scan
+from tallymill.sources.tables import StoredTable
 from tallymill.sources.text_files import read_numbered_lines
 from tests.support import plan_of, rows_of, write_parquet
 
@@ -63,8 +63,8 @@ def test_lines_are_numbered_across_files_and_splits(spark, configure, as_if_larg
 
 def test_rows_are_appended_to_a_catalog_table(spark):
     for _ in range(2):
-        append_to(spark.range(2).withColumn("unread", F.lit("x")), "catalog", "appended")
-    assert rows_of(scan(spark, "catalog", "appended", ["id"])) == [(0,), (0,), (1,), (1,)]
+        StoredTable("catalog", "appended").append(spark.range(2).withColumn("unread", F.lit("x")))
+    assert rows_of(StoredTable("catalog", "appended").scan(spark, ["id"])) == [(0,), (0,), (1,), (1,)]
 
 
 def test_a_job_never_overwrites_its_output(spark, awkward_dir, tmp_path):

@@ -15,14 +15,17 @@ from pyspark.errors import StreamingQueryException
 from tallymill.catalog import JOBS, sql_definition
 from tallymill.paths import Location
 from tallymill.plans.bounded import small_frame
+from tallymill.recommend.live import LiveInterest
 from tallymill.settings import REWRITE_BYTES
-from tallymill.sources.tables import SCHEMAS
+from tallymill.sources.tables import SCHEMAS, BatchAppender, StoredTable
 from tallymill.streaming import counts, line_source
 from tallymill.streaming.faces import CaptureCounts, FaceAlerts
 from tallymill.streaming.outputs import BatchFolders, KeyedTable, summing
-from tallymill.streaming.positions import PayloadDelivery
-from tallymill.streaming.sources import file_stream, from_kafka_records, open_messages, replay_messages
-from tallymill.streaming.traffic import DeviceTotals
+from tallymill.streaming.positions import PayloadDelivery, read_positions
+from tallymill.streaming.recommendations import DatedRecommendations, RecommendationLists
+from tallymill.streaming.replay import OFFSET_ORDER, replay_messages
+from tallymill.streaming.sources import Subscription, file_stream, from_kafka_records, open_messages
+from tallymill.streaming.traffic import DeviceTotals, PassArchive
 from tests.support import assert_same_rows, lines_in, rows_of, run_sql, write_parquet
 
 START = datetime(2024, 3, 1)
@@ -37,13 +40,14 @@ class Inbox:
         self._spark, self.folder, self._files, self._offset = spark, folder, 0, 100
         folder.mkdir()
 
-    def send(self, *payloads: str | None, second: float = 0) -> None:
+    def send(self, *payloads: str | None, second: float = 0, topic: str = "t") -> None:
         sent_at = START + timedelta(seconds=second)
-        rows = [("t", 0, self._offset + 2 * number, sent_at, payload) for number, payload in enumerate(payloads)]
+        rows = [(topic, 0, self._offset + 2 * number, sent_at, payload) for number, payload in enumerate(payloads)]
         self._files, self._offset = self._files + 1, self._offset + 2 * len(rows)
-        file = self.folder / f"{self._files}.parquet"
-        write_parquet(file, rows, MESSAGES)
-        os.utime(file, (self._files, self._files))
+        hidden = self.folder / ".arriving"
+        write_parquet(hidden, rows, MESSAGES)
+        os.utime(hidden, (self._files, self._files))
+        hidden.rename(self.folder / f"{self._files}.parquet")
 
     def stream(self):
         return file_stream(self._spark, self.folder, MESSAGES, files_per_batch=1)
@@ -137,7 +141,7 @@ def test_a_late_face_replaces_the_alert_only_if_it_was_sent_earlier(spark, inbox
     inbox.send('{"name":"Early","age":40}', second=1)
     inbox.send('{"name":"Late","age":50}', second=9)
     forwarded = []
-    job = FaceAlerts(spark, folder, forward=lambda faces: forwarded.append(faces.count()))
+    job = FaceAlerts(spark, folder, forward=lambda faces, batch_id: forwarded.append(faces.count()))
     job.drain(inbox.stream())
     assert rows_of(job.result()) == [(START, "Early", 40)]
     assert rows_of(job.faces().select("name", "age")) == [("Ageless", 0), ("Early", 40), ("Late", 50), ("Middle", 30)]
@@ -148,7 +152,7 @@ def test_captures_are_written_as_lines_and_malformed_ones_set_aside(spark, inbox
     inbox.send('{"cameraId":"c","captureTime":86400,"captureFaces":[{"vids":["v","v"]}]}', '{"cameraId', None)
     job = CaptureCounts(spark, folder)
     job.drain(inbox.stream())
-    assert lines_in(next(folder.glob("*/*/lines"))) == ["didv\tc\t0102:2"]
+    assert lines_in(next(folder.glob("group=default/*/*/lines"))) == ["didv\tc\t0102:2"]
     assert rows_of(job.batches.read("malformed", "log_offset bigint")) == [(102,), (104,)]
 
 
@@ -169,7 +173,7 @@ def test_a_job_run_again_after_a_crash_completes_its_output(spark, awkward_dir,
 
 def test_an_ordered_replay_delivers_a_prefix_of_every_partition(spark, data_dir, folder):
     job = PayloadDelivery(spark, folder)
-    job.drain(replay_messages(spark, data_dir, job.folder, in_offset_order=True), max_batches=1)
+    job.drain(replay_messages(spark, data_dir, job.folder, Subscription(), OFFSET_ORDER), max_batches=1)
     log = spark.read.parquet(f"{data_dir}/topic_messages.parquet")
     below = log.join(job.positions.read(), ["topic", "partition_no"]).where("log_offset < next_offset")
     assert 0 < job.batches.read("messages", MESSAGES).count() == below.count() < log.count()
@@ -179,7 +183,7 @@ def test_a_table_of_many_files_is_replayed_without_a_copy(spark, inbox, folder,
     for _ in range(4):
         inbox.send("x")
     assert rows_of(JOBS["message_count_per_interval"](spark, str(tmp_path), str(folder))) == [(START, 4)]
-    assert not (folder / "queue").exists()
+    assert not list(folder.glob("queue*"))
 
 
 def test_a_large_table_collects_changes_and_removes_only_its_own_old_copies(spark, folder, configure):
@@ -191,18 +195,123 @@ def test_a_large_table_collects_changes_and_removes_only_its_own_old_copies(spar
                 table.upsert(spark.range(size).selectExpr("id", "1L AS amount"), pending)
         return table
 
-    def stored() -> list[str]:
-        return [f"{path.parent.name[-1]} {path.name}" for path in sorted(folder.glob("*/batch-*/sums*"))]
+    def stored() -> list[int]:
+        return [int(path.parent.name.removeprefix("batch-")) for path in sorted(folder.glob("*/batch-*/sums"))]
 
     configure(REWRITE_BYTES.key, 0)
     table = add(0, [1000, 1, 2])
-    assert stored() == ["0 sums", "1 sums-changes", "2 sums-changes"]
+    assert stored() == [0, 1, 2]
     assert rows_of(table.read())[:3] == [(0, 3), (1, 2), (2, 1)]
     table = add(3, [2000, 1, 1])
-    assert stored() == ["0 sums", "1 sums-changes", "2 sums-changes", "4 sums", "5 sums-changes"]
+    assert stored() == [0, 1, 2, 4, 5]
     assert rows_of(table.read())[:3] == [(0, 6), (1, 3), (2, 2)]
 
 
+def test_a_result_is_read_from_few_folders_however_many_batches_ran(spark, inbox, folder, configure):
+    configure(REWRITE_BYTES.key, 0)
+    for batch in range(16):
+        inbox.send(" ".join(str(hash((batch, number))) for number in range(300)), second=batch)
+    job = counts.IntervalWordCounts(spark, folder, seconds=1)
+    job.drain(inbox.stream())
+    assert rows_of(job.result()) == rows_of(job.batches.read("counts", job.schema))
+    assert len({Path(file).parent for file in job.result().inputFiles()}) <= 6
+
+
+@pytest.mark.parametrize("after_publishing", [False, True])
+def test_the_last_emitted_count_of_a_window_is_its_whole_count(spark, inbox, folder, after_publishing):
+    for line, second in [("a A b", 3), ("a", 5), ("b c", 60), ("a b", 2)]:
+        inbox.send(line, second=second)
+    with crash_in_second_batch(after_publishing):
+        counts.SlidingWordCounts(spark, folder, 2, 6).drain(inbox.stream())
+    job = counts.SlidingWordCounts(spark, folder, 2, 6)
+    job.drain(inbox.stream())
+    batches = sorted(folder.glob("*/batch-*/counts"))
+    emitted = [row for path in batches for row in rows_of(spark.read.parquet(str(path)))]
+    assert [count for start, word, count in emitted if (start, word) == (START, "a")] == [2, 3, 4]
+    assert {row[:2]: row[2] for row in emitted} == {row[:2]: row[2] for row in rows_of(job.result())}
+
+
+def test_groups_that_share_a_position_table_each_get_their_own_messages(spark, inbox, folder, tmp_path):
+    inbox.send("a", "bc")
+    inbox.send("def")
+    PayloadDelivery(spark, folder, "la/te").seek({("t", 0): 101, ("gone", 3): 9})
+    for group in ("all", "la/te", "all"):
+        job = PayloadDelivery(spark, folder, group, recovery_folder=tmp_path / "recovery")
+        job.drain(job.subscription("t").select(inbox.stream()))
+    assert rows_of(read_positions(spark, folder)) == [
+        ("all", "t", 0, 100, 105, 3, 6),
+        ("la/te", "gone", 3, None, 9, 0, 0),
+        ("la/te", "t", 0, 102, 105, 2, 5),
+    ]
+    with pytest.raises(ValueError, match="has begun"):
+        job.seek({})
+
+
+@pytest.mark.parametrize("after_publishing", [False, True])
+def test_a_crash_forwards_no_face_twice(spark, inbox, folder, tmp_path, after_publishing):
+    table = StoredTable(str(tmp_path), "forwarded")
+    for name in "ABC":
+        inbox.send(f'{{"name":"{name}"}}', "{}")
+    with crash_in_second_batch(after_publishing):
+        FaceAlerts(spark, folder, forward=BatchAppender(table)).drain(inbox.stream())
+    FaceAlerts(spark, folder, forward=BatchAppender(table)).drain(inbox.stream())
+    assert rows_of(table.scan(spark, ["name"])) == [(None,)] * 3 + [("A",), ("B",), ("C",)]
+
+
+def test_the_archive_keeps_the_first_delivery_across_a_crash_and_serves_the_plate_jobs(spark, inbox, folder):
+    inbox.send('{"CLXXBH":"1","HPHM":"resent","PUID":"7"}', "junk", second=5)
+    inbox.send('{"CLXXBH":1,"HPHM":"first"}', '{"CLXXBH":"","HPHM":"A"}', second=1)
+    inbox.send('{"CLXXBH":"2","HPHM":"first","PUID":8}', None, second=9)
+    with crash_in_second_batch(after_publishing=True):
+        PassArchive(spark, folder).drain(inbox.stream())
+    job = PassArchive(spark, folder)
+    job.drain(inbox.stream())
+    moments = [START + timedelta(seconds=second) for second in (1, 9)]
+    assert rows_of(job.result()) == [("1", "first", None, moments[0], 2), ("2", "first", "8", moments[1], 1)]
+    assert rows_of(job.batches.read("quarantine", "log_offset bigint")) == [(102,), (106,), (110,)]
+    assert rows_of(JOBS["plate_top10"](spark, str(job.snapshot()))) == [(1, "first", 2)]
+
+
+@pytest.mark.parametrize(("kind", "separator"), [(RecommendationLists, "{/c}"), (DatedRecommendations, ",")])
+def test_changed_stores_reach_later_lists_and_batches_leave_no_checkpoints(spark, inbox, tmp_path, kind, separator):
+    model = LiveInterest(*(StoredTable(str(tmp_path), name) for name in ("goods_similarity", "user_traces")))
+    changes = [
+        (model.dictionary, [("1", "2:1,3:1,4:1"), ("2", "8:1"), ("3", "9:1")]),
+        (model.histories, [(1, 5, "9:order", "2024-01-01 00:00:00")]),
+        (model.dictionary, [("4", "7:1")]),
+    ]
+    model.histories.append(small_frame(spark, [], SCHEMAS["user_traces"]))
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    checkpoints, job = set(shared.glob("*/rdd-*")), kind(spark, tmp_path / "job", model)
+    query = job.start(inbox.stream())
+    for table, rows in changes:
+        table.append(small_frame(spark, rows, SCHEMAS[table.name]))
+        inbox.send('{"Data":"0=5:1"}')
+        query.processAllAvailable()
+    query.stop()
+    assert [row[-1].split(separator) for row in rows_of(job.result())] == [["2", "3"], ["3", "2"], ["3", "2", "4"]]
+    assert set(shared.glob("*/rdd-*")) <= checkpoints
+
+
+@pytest.mark.parametrize("text_files", [1, 3])
+def test_a_log_ordered_by_topic_is_replayed_in_several_filled_batches(spark, inbox, folder, tmp_path, text_files):
+    for topic in ["face"] * 7 + ["text"] * text_files:
+        inbox.send(*"abcdefgh", topic=topic)
+    assert rows_of(JOBS["word_count_recoverable"](spark, str(tmp_path), str(folder)))[0] == (START, "a", text_files)
+    assert [spark.read.parquet(str(path)).isEmpty() for path in folder.glob("log/*/*/counts")] == [False] * 3
+    assert bool(list(folder.glob("queue*"))) == (text_files == 1)
+
+
+@pytest.mark.parametrize("in_order", [True, False])
+def test_an_ordered_replay_copies_the_log_only_if_its_files_are_out_of_order(spark, inbox, folder, tmp_path, in_order):
+    for _ in range(4):
+        inbox.send("x", "y")
+    if not in_order:
+        os.utime(inbox.folder / "1.parquet", (9, 9))
+    assert rows_of(JOBS["topic_offset_resume"](spark, str(tmp_path), str(folder))) == [("t", 0, 100, 115, 8, 8)]
+    assert bool(list(folder.glob("queue*"))) != in_order
+
+
 def test_kafka_records_become_messages_in_utc(spark):
     records = spark.sql("SELECT 't' topic, 3 partition, 9L offset, timestamp_seconds(60) timestamp, X'C3A9' value")
     assert rows_of(from_kafka_records(records)) == [("t", 3, 9, datetime(1970, 1, 1, 0, 1), "é")]
@@ -210,7 +319,7 @@ def test_kafka_records_become_messages_in_utc(spark):
 
 def test_an_unknown_source_is_refused(spark):
     with pytest.raises(ValueError, match="unknown kind"):
-        open_messages(spark, "pigeon", "loft", ["t"])
+        open_messages(spark, "pigeon", "loft", Subscription(["t"]))
 
 
 TEXTS = [f"line {number}\r\nand\r{number}\n" if number % 7 else None for number in range(50)]
@@ -218,7 +327,7 @@ LINES = [line for text in TEXTS if text for line in re.split("\r\n|\r|\n", text)
 
 
 @pytest.fixture
-def texts(tmp_path) -> Path:
+def texts(spark, tmp_path) -> Path:
     folder = tmp_path / "some texts"
     for name, part in (("a", TEXTS[:30]), ("b", []), ("c", TEXTS[30:])):
         write_parquet(folder / f"{name}.parquet", zip(part), "text string", row_group_size=8)
@@ -254,12 +363,12 @@ def test_the_line_source_gives_up_on_a_lasting_failure(monkeypatch):
         list(line_source.reconnecting(refuse))
 
 
-def test_the_line_source_goes_on_after_a_restart(spark, texts, folder):
+@pytest.mark.parametrize("bytes_per_task", [150, 450])
+def test_the_line_source_goes_on_after_a_restart_and_is_drained_to_its_end(spark, texts, folder, bytes_per_task):
     job = counts.LineWordCounts(spark, folder)
-    lines = line_source.stream_lines(spark, Location(spark, texts), "text", job.recovery_folder / "offers", 700, 2)
+    offers = job.recovery_folder / "offers"
+    lines = line_source.stream_lines(spark, Location(spark, texts), "text", offers, bytes_per_task, 2)
     job.drain(lines, max_batches=1)
-    query = job.start(lines)
-    query.processAllAvailable()
-    query.stop()
-    assert len(job.batches.published) > 2
+    job.drain(lines)
+    assert len(job.batches.published) > 3
     assert dict(rows_of(job.result())) == Counter(word for line in LINES for word in line.split(" "))
