@@ -4,13 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import ratio
-from tallymill.functions.vectors import literal_array
-from tallymill.plans.bounded import collect_at_most
+from tallymill.operators.joins import LookupTable
+from tallymill.operators.ordering import with_row_number
 from tallymill.plans.lineage import checkpoint_measuring
 
-# The full matrix has a row for every pair of classes; ``Confusion.cells`` has no such limit.
-MAX_MATRIX_CLASSES = 100_000
-
 
 class Confusion:
     """The pairs of true and predicted class that occur, counted in one pass over the cases."""
@@ -27,14 +24,15 @@ class Confusion:
 
     def matrix(self) -> DataFrame:
         """The ``cases`` of every ordered pair of the classes found on either side, zeros included."""
-        found = self.cells.select(F.explode(F.array("true_class", "predicted_class"))).distinct()
-        classes = [row[0] for row in collect_at_most(found, MAX_MATRIX_CLASSES, "classes")]
-        names, size, cell = literal_array(classes, "int"), len(classes), F.col("id")
-        zeros = self.cells.sparkSession.range(size * size).select(
-            names[F.floor(cell / size)].alias("true_class"),
-            names[cell % size].alias("predicted_class"),
-            F.lit(0).alias("cases"),
+        found = self.cells.select(F.explode(F.array("true_class", "predicted_class")).alias("name")).distinct()
+        numbered, size = with_row_number(found, ["name"], "number")
+        classes = LookupTable(numbered, ["number"])
+        grid = self.cells.sparkSession.range(size * size).select(
+            F.call_function("div", "id", F.lit(max(size, 1))).alias("row"), (F.col("id") % max(size, 1)).alias("column")
         )
+        grid = classes.view(["row"], row="number", true_class="name").join_to(grid)
+        grid = classes.view(["column"], column="number", predicted_class="name").join_to(grid)
+        zeros = grid.select("true_class", "predicted_class", F.lit(0).alias("cases"))
         return self.cells.unionByName(zeros).groupBy("true_class", "predicted_class").agg(F.sum("cases").alias("cases"))
 
     def class_metrics(self) -> DataFrame:

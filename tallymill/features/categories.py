@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.ml.feature import RFormula, VectorIndexer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +13,8 @@ from tallymill.functions.vectors import literal_array, without_negative_zero
 from tallymill.operators.joins import LookupTable
 from tallymill.operators.ordering import with_row_number
 
+ORIGINAL_ROW = "original_row"
+
 
 class CategoryIndex:
     """The distinct values of a text column, numbered from 0 by falling frequency and then by code point.
@@ -57,22 +61,20 @@ def one_hot(number: Column, categories: int) -> Column:
 def apply_formula(rows: DataFrame, formula: str) -> DataFrame:
     """Add ``label`` and ``features`` by an R formula such as 'y ~ country + hour'.
 
-    A text term becomes one indicator per value, in order of falling frequency and without the last.
+    A text term becomes one indicator per value, in order of falling frequency and without the last, and a text label
+    becomes its number in that order. MLlib gets both as numbers, for it would collect all values of a text column.
     """
-    first = rows.first()
-    if first is None:
-        return rows.withColumns({"label": F.lit(0.0), "features": literal_array([])})
-    coded, restored = {}, {"features": vector_to_array(F.col("features"))}
-    for name in (name for name, kind in rows.dtypes if kind == "string"):
-        if rows.where(~F.col(name).eqNullSafe(first[name])).isEmpty():
-            # A single value has no indicators, which RFormula takes for an error.
-            coded[name], restored[name] = array_to_vector(literal_array([])), F.lit(first[name]).cast("string")
-        else:
-            # RFormula refuses '' and breaks ties by UTF-16 unit. Hex codes are never empty and sort by code point.
-            coded[name] = F.concat(F.lit("x"), F.hex(name))
-            restored[name] = F.unhex(F.substr(name, F.lit(2))).cast("string")
-    prepared = rows.withColumns(coded)
-    return RFormula(formula=formula).fit(prepared).transform(prepared).withColumns(restored)
+    response, *terms = (quoted or plain for quoted, plain in re.findall(r"`([^`]+)`|([\w.]+)", formula))
+    texts = [name for name, kind in rows.dtypes if kind == "string" and (name in (response, *terms) or "." in terms)]
+    coded = rows.withColumn(ORIGINAL_ROW, F.struct("*"))
+    for name in texts:
+        index, number = CategoryIndex.fit(rows, name), F.col("_number")
+        width = {"ml_attr": {"num_attrs": max(len(index) - 1, 0)}}
+        value = number if name == response else array_to_vector(one_hot(number, len(index))).alias(name, metadata=width)
+        coded = index.encode(coded, name, "_number").withColumn(name, value).select(coded.columns)
+    applied = RFormula(formula=f"{formula} - {ORIGINAL_ROW}").fit(coded).transform(coded)
+    features = vector_to_array(F.col("features")).alias("features")
+    return applied.select(f"{ORIGINAL_ROW}.*", features, *["label"] * ("label" not in rows.columns))
 
 
 def index_vector_categories(rows: DataFrame, width: int, max_categories: int) -> DataFrame:

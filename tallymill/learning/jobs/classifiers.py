@@ -17,6 +17,7 @@ from tallymill.plans.workspace import output_folder
 from tallymill.sources.models import save_and_reload
 from tallymill.sources.tables import read_table
 
+TEXT_GRID = [TextSetting(*values) for values in product([10, 100, 1000], [0.1, 0.01])]
 TEXT_TRIALS = "buckets int, penalty double, fold_aucs array<double>, mean_auc double, is_best boolean"
 
 
@@ -51,15 +52,14 @@ def text_classifier(spark: SparkSession, data_dir: str, output_dir: str | None =
     return text_models.score_documents(model, documents).join(labels, "doc_id", "left")
 
 
-@returns(TEXT_TRIALS)
+@returns(TEXT_TRIALS, untrained=[(*setting, [None, None], None, setting == TEXT_GRID[0]) for setting in TEXT_GRID])
 def text_cross_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Six settings of the text classifier, judged by two-fold cross-validation.
 
     The best one is refitted on all labelled documents and writes the ``scores`` of the unlabelled ones.
     """
     documents, labels = read_documents(spark, data_dir), _quality_labels(spark, data_dir)
-    settings = [TextSetting(*values) for values in product([10, 100, 1000], [0.1, 0.01])]
-    tuned = text_models.cross_validate(documents.join(labels, "doc_id"), "quality", settings, folds=2)
+    tuned = text_models.cross_validate(documents.join(labels, "doc_id"), "quality", TEXT_GRID, folds=2)
     scores = text_models.score_documents(tuned.refitted, documents.join(labels, "doc_id", "left_anti"))
     scores.write.parquet(str(output_folder(spark, output_dir) / "scores"))
     rows = [(*trial.setting, trial.fold_aucs, trial.mean_auc, trial is tuned.best) for trial in tuned.trials]

@@ -46,7 +46,10 @@ def custom_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return gradient_descent.MarginClassifier(maxIter=10).fit(points).transform(points)
 
 
-@returns("points bigint, weights array<double>, intercept double, objective double")
+@returns(
+    "points bigint, weights array<double>, intercept double, objective double",
+    untrained=[(0, [0.0] * FEATURE_COUNT, 0.0, None)],
+)
 def logistic_elastic_net(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients of a sparse model of clicks, with penalty 0.3 of which 80% is lasso."""
     points = _clicks(spark, data_dir)

@@ -12,23 +12,29 @@ from tallymill.functions.numbers import is_finite
 from tallymill.functions.sampling import DEFAULT_SEED, is_drawn
 from tallymill.functions.vectors import literal_array
 from tallymill.ingest.inputs import FEATURE_COUNT, read_complete_points, read_dense_points, read_training_points
-from tallymill.learning import curves
 from tallymill.learning.data import held_out_part, training_part, with_holdout, with_test_mean, with_vector
+from tallymill.learning.isotonic import fit_isotonic
 from tallymill.learning.linear import LinearModel, LinearSetting, fit_linear, search_grid
 from tallymill.learning.results import returns
+from tallymill.learning.survival import fit_survival
 from tallymill.plans.bounded import small_frame
 from tallymill.plans.workspace import output_folder
 from tallymill.sources.models import save_and_reload
 
 log = logging.getLogger(__name__)
 
+NO_WEIGHTS = [0.0] * FEATURE_COUNT
+GRID = [LinearSetting(*values) for values in product([0.1, 0.01], [0.0, 0.5, 1.0], [True, False])]
 TRIAL_SCHEMA = (
     "penalty double, l1_share double, with_intercept boolean, weights array<double>, intercept double, "
     "validation_rmse double, is_best boolean"
 )
 
 
-@returns("points bigint, weights array<double>, intercept double, rmse double, r2 double")
+@returns(
+    "points bigint, weights array<double>, intercept double, rmse double, r2 double",
+    untrained=[(0, NO_WEIGHTS, 0.0, None, None)],
+)
 def linear_elastic_net(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A sparse linear model of the amount and its fit; every row's residual is written to ``residuals``."""
     points = _amounts(spark, data_dir)
@@ -40,7 +46,8 @@ def linear_elastic_net(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 @returns(
-    "points bigint, weights array<double>, mse double, rmse double, mae double, r2 double, explained_variance double"
+    "points bigint, weights array<double>, mse double, rmse double, mae double, r2 double, explained_variance double",
+    untrained=[(0, NO_WEIGHTS, *[None] * 5)],
 )
 def linear_least_squares(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """An unpenalised linear model of the amount without intercept, saved as ``model``, and its errors."""
@@ -49,16 +56,15 @@ def linear_least_squares(spark: SparkSession, data_dir: str, output_dir: str | N
     return _summarise(save_and_reload(model, output_folder(spark, output_dir) / "model"), points)
 
 
-@returns(TRIAL_SCHEMA)
+@returns(TRIAL_SCHEMA, untrained=[(*setting, NO_WEIGHTS, 0.0, None, setting == GRID[0]) for setting in GRID])
 def regression_grid_search(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Twelve settings of a linear model, judged on a validation split.
 
     A tenth of the rows is held out; the best setting is refitted on the rest and writes ``test_predictions``.
     """
     points = with_holdout(_amounts(spark, data_dir), "point_id", 0.1)
-    settings = [LinearSetting(*values) for values in product([0.1, 0.01], [0.0, 0.5, 1.0], [True, False])]
     validates = is_drawn("point_id", 0.2, seed=DEFAULT_SEED + 1)
-    search = search_grid(training_part(points), "amount", FEATURE_COUNT, validates, settings)
+    search = search_grid(training_part(points), "amount", FEATURE_COUNT, validates, GRID)
     prediction = search.refitted.predict(F.col("features")).alias("prediction")
     predicted = held_out_part(points).select("point_id", "amount", prediction)
     predicted.write.parquet(str(output_folder(spark, output_dir) / "test_predictions"))
@@ -74,7 +80,7 @@ def isotonic_regression(spark: SparkSession, data_dir: str, output_dir: str | No
     """A never-falling curve of a label against one feature, saved as ``model`` and tested on 40% of the points."""
     pairs = read_dense_points(spark, data_dir, "pair").withColumn("feature", F.col("features")[0] + 0.0)
     points = with_holdout(pairs.drop("features"), "line_no", 0.4)
-    model = save_and_reload(curves.fit_isotonic(training_part(points)), output_folder(spark, output_dir) / "model")
+    model = save_and_reload(fit_isotonic(training_part(points)), output_folder(spark, output_dir) / "model")
     return with_test_mean(model.transform(points), (F.col("prediction") - F.col("label")) ** 2, "test_mse")
 
 
@@ -87,7 +93,7 @@ def survival_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     lifetime = F.col("lifetime")
     usable = is_finite(lifetime) & (lifetime > 0) & F.col("ended").isin(0, 1)
     points = with_vector(read_training_points(spark, data_dir, usable), FEATURE_COUNT)
-    model = curves.fit_survival(points, "lifetime", "ended", quantiles=[0.3, 0.6])
+    model = fit_survival(points, "lifetime", "ended", quantiles=[0.3, 0.6])
     log.info("coefficients: %s; intercept: %s; scale: %s", model.coefficients, model.intercept, model.scale)
     quantiles = vector_to_array(F.col("quantiles"))
     return model.transform(points).withColumns(

@@ -14,6 +14,7 @@ from tallymill.plans.lineage import cached, checkpoint, checkpoint_measuring
 from tallymill.plans.parallelism import tasks_for
 
 CLUSTERED_POINTS = "line_no bigint, cluster_no int, centre array<double>, squared_distance double"
+TERMS = DENSE_LAYOUTS["counts"].width
 TOPIC_TERMS = "topic_no int, term_no int, weight double"
 TOPIC_ROWS = "kind string, entity_id bigint, top_terms array<int>, term_weights array<double>"
 
@@ -35,7 +36,7 @@ def bisecting_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
         return clustering.assign_and_report(points, clustering.fit_bisecting(points, 4))
 
 
-@returns(TOPIC_TERMS)
+@returns(TOPIC_TERMS, untrained=[(topic, term, 1 / TERMS) for topic in range(3) for term in range(TERMS)])
 def topic_term_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three topics of the term-count lines, each as a distribution over the terms."""
     model = topics.fit_topics(_term_counts(spark, data_dir), topics=3, iterations=10)
@@ -46,14 +47,14 @@ def topic_term_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @returns(f"{TOPIC_ROWS}, mixture array<double>, log_likelihood double, perplexity double")
 def online_topic_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten topics learned in ten online iterations.
+    """Ten topics learned in ten online iterations over all documents.
 
     Rows of kind 'topic' have the three likeliest terms. Rows of kind 'document' have the mixture, likelihood and
     perplexity of the line with that number. The row of kind 'corpus' has the variational bound on the likelihood
     of all documents, and the perplexity that follows from it.
     """
     documents = _term_counts(spark, data_dir)
-    model = topics.fit_topics(documents, topics=10, iterations=10, batch_share=0.2)
+    model = topics.fit_topics(documents, topics=10, iterations=10)
     explained, measured = checkpoint_measuring(topics.explain_documents(model, documents), words=F.sum("words"))
     corpus = ("corpus", measured["words"], model.logLikelihood(documents))
     summary = (
@@ -71,5 +72,5 @@ def _term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     tasks = tasks_for(spark, lines.count(), MIN_DOCUMENTS_PER_TASK, MAX_DOCUMENTS_PER_TASK)
     whole_numbers_only = matches(F.col("line"), "[0-9]{1,9}+(?: [0-9]{1,9}+)*+")
     documents = parse_dense_points(lines.where(whole_numbers_only).repartition(tasks, "line_no"), layout)
-    # MLlib draws its batches by row position, so a partition has to have the same order on every read.
+    # MLlib seeds the inference by row position, so a partition has to have the same order on every read.
     return with_vector(checkpoint(documents.sortWithinPartitions("line_no")), layout.width)

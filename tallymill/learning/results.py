@@ -2,7 +2,7 @@
 
 import functools
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +17,11 @@ log = logging.getLogger(__name__)
 Job = Callable[..., DataFrame]
 
 
-def returns(schema: str) -> Callable[[Job], Job]:
-    """Give a job's result these columns and types. With nothing to train on it warns and returns no rows."""
+def returns(schema: str, untrained: Sequence[Sequence] = ()) -> Callable[[Job], Job]:
+    """Give a job's result these columns and types. With nothing to train on it warns and returns ``untrained``.
+
+    For a result of fixed size those rows hold neutral weights and null measures.
+    """
 
     def decorate(job: Job) -> Job:
         @functools.wraps(job)
@@ -27,7 +30,7 @@ def returns(schema: str) -> Callable[[Job], Job]:
                 result = job(spark, *args, **kwargs)
             except NoTrainingRows as reason:
                 log.warning("%s: %s", job.__name__, reason)
-                return small_frame(spark, [], schema)
+                return small_frame(spark, untrained, schema)
             return result.select(*[F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(schema)])
 
         return run

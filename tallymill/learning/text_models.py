@@ -39,14 +39,16 @@ class TextSetting(NamedTuple):
 
 @dataclass(frozen=True)
 class ValidatedSetting:
-    """The area under the ROC curve on each held-out fold; 0.5, the area of a guess, where a fold lacks a class."""
+    """The area under the ROC curve on each held-out fold; None where a fold lacks a class."""
 
     setting: TextSetting
-    fold_aucs: list[float]
+    fold_aucs: list[float | None]
 
     @property
-    def mean_auc(self) -> float:
-        return fmean(self.fold_aucs)
+    def mean_auc(self) -> float | None:
+        """The mean of the areas that could be measured."""
+        measured = [area for area in self.fold_aucs if area is not None]
+        return fmean(measured) if measured else None
 
 
 @dataclass(frozen=True)
@@ -83,10 +85,10 @@ def cross_validate(
     with _count_vectors(documents, settings, label, fold) as vectors:
         areas = _held_out_areas(vectors, label, list(product(settings, range(folds))))
         trials = [
-            ValidatedSetting(setting, [areas.get((setting, held_out), 0.5) for held_out in range(folds)])
+            ValidatedSetting(setting, [areas.get((setting, held_out)) for held_out in range(folds)])
             for setting in settings
         ]
-        best = max(trials, key=lambda trial: trial.mean_auc)
+        best = max(trials, key=lambda trial: trial.mean_auc or 0.0)
         return CrossValidation(trials, best, _whole_model(vectors, label, best.setting))
 
 

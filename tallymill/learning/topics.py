@@ -14,17 +14,11 @@ from tallymill.plans.workspace import enable_checkpoints
 
 
 def fit_topics(
-    documents: DataFrame,
-    topics: int,
-    iterations: int,
-    batch_share: float = 1.0,
-    optimizer: str = "online",
-    seed: int = DEFAULT_SEED,
+    documents: DataFrame, topics: int, iterations: int, optimizer: str = "online", seed: int = DEFAULT_SEED
 ) -> LDAModel:
     """Fit by ``online`` variational Bayes, which shuffles only topic statistics, or by ``em``.
 
-    Each online iteration learns from a fresh draw of ``batch_share`` of the documents. The batches are large and
-    few, so their updates are damped far less than MLlib would by default.
+    Every iteration learns from all documents, so the online updates are damped far less than MLlib would by default.
     """
     enable_checkpoints(documents.sparkSession)
     learner = LDA(
@@ -33,7 +27,7 @@ def fit_topics(
         k=topics,
         maxIter=iterations,
         optimizer=optimizer,
-        subsamplingRate=batch_share,
+        subsamplingRate=1.0,
         learningOffset=0.1,
         seed=seed,
     )

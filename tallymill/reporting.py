@@ -4,14 +4,20 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from tallymill.plans.bounded import collect_at_most
+from tallymill.plans.workspace import scratch_folder
 
 log = logging.getLogger(__name__)
 
-MAX_REPORTED_ROWS = 10_000
+MAX_LOGGED_ROWS = 200
 
 
-def report(title: str, table: DataFrame) -> None:
-    """Log a small table."""
-    rows = sorted(collect_at_most(table, MAX_REPORTED_ROWS, f"rows of {title}"))
-    log.info("%s:\n%s", title, "\n".join("\t".join(map(str, row)) for row in [table.columns, *rows]))
+def report(title: str, table: DataFrame, path: str | None = None) -> None:
+    """Log a table, and write it to ``path`` if given. One too long for a log goes to scratch space instead."""
+    rows = table.limit(MAX_LOGGED_ROWS + 1).collect()
+    if len(rows) <= MAX_LOGGED_ROWS:
+        log.info("%s:\n%s", title, "\n".join("\t".join(map(str, row)) for row in [table.columns, *sorted(rows)]))
+    else:
+        path = path or str(scratch_folder(table.sparkSession, "report") / "table")
+    if path:
+        table.write.parquet(path)
+        log.info("%s: written to %s", title, path)

@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit these jobs.
 
-The jobs give the same results on any session; nothing here is required for correctness.
+Nothing here is required for correctness. Results are the same on any session, except that MLlib's seeded draws (for
+forests, k-means and topics) follow the partitioning, and so the number of cores.
 """
 
 from collections.abc import Mapping

@@ -1,20 +1,16 @@
 """Word vectors learned from contexts, and documents as the mean of their words' vectors."""
 
 import numpy as np
-from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.generators import once
 from tallymill.functions.numbers import ratio
-from tallymill.functions.sampling import DEFAULT_SEED
 from tallymill.functions.vectors import literal_array, total
 from tallymill.operators.joins import LookupTable
 from tallymill.text.tokens import count_terms
 
 CONTEXT_BUCKETS = 512
-MAX_SKIP_GRAM_WORDS = 1_000_000
 
 
 def learn_word_vectors(documents: DataFrame, size: int, window: int = 5, buckets: int = CONTEXT_BUCKETS) -> DataFrame:
@@ -46,21 +42,6 @@ def learn_word_vectors(documents: DataFrame, size: int, window: int = 5, buckets
     return mentions.groupBy("word").agg(F.array(*[ratio(summed(axis), neighbours) for axis in axes]).alias("vector"))
 
 
-def learn_skip_gram_vectors(
-    documents: DataFrame, size: int, window: int = 5, min_count: int = 1, seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """``word`` and ``vector`` by MLlib's Word2Vec, for corpora whose vocabulary fits into every task."""
-    counts = documents.select(F.explode("tokens").alias("word")).groupBy("word").count()
-    words = counts.where(F.col("count") >= min_count).count()
-    if not 0 < words <= MAX_SKIP_GRAM_WORDS:
-        raise ValueError(f"cannot train {words} words by skip-gram; change min_count or use learn_word_vectors")
-    tasks = documents.sparkSession.sparkContext.defaultParallelism
-    learner = Word2Vec(
-        inputCol="tokens", vectorSize=size, windowSize=window, minCount=min_count, numPartitions=tasks, seed=seed
-    )
-    return learner.fit(documents).getVectors().withColumn("vector", vector_to_array(F.col("vector")))
-
-
 def embed_documents(documents: DataFrame, word_vectors: DataFrame, size: int) -> DataFrame:
     """``doc_id``, its number of ``tokens`` and their mean ``vector``, which is all zeros without tokens."""
     # The extra empty term has no vector; it keeps a row for documents without tokens.

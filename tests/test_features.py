@@ -114,3 +114,27 @@ def test_principal_components_are_the_leading_singular_directions(spark, data_di
     assert np.abs(directions @ np.transpose(saved.components)) == pytest.approx(np.eye(3), abs=1e-6)
     assert projected == pytest.approx(saved.components @ features.T)
     assert np.cov(projected) == pytest.approx(np.diag(saved.variances), abs=1e-6)
+
+
+def test_the_sample_has_its_share_and_the_rest_equals_no_sampled_point(spark, data_dir, tmp_path):
+    points = spark.read.parquet(f"{data_dir}/labeled_points.parquet")
+    relabelled = points.withColumns({"point_id": -2 * F.col("point_id") - 1, "clicked": F.lit(7)})
+    moved = points.withColumns({"point_id": -2 * F.col("point_id") - 2, "country": F.lit("elsewhere")})
+    points = points.union(relabelled).union(moved)
+    points.write.parquet(str(tmp_path / "labeled_points.parquet"))
+    rows = jobs.sample_and_subtract(spark, str(tmp_path)).join(points, "point_id").collect()
+    sampled = [repr((row.clicked, row.features)) for row in rows if row.in_sample]
+    taken = set(sampled)
+    assert len(rows) == points.count()
+    assert len(sampled) / len(rows) == pytest.approx(0.6, abs=3 / len(rows) ** 0.5)
+    assert all(row.in_rest == (repr((row.clicked, row.features)) not in taken) for row in rows)
+
+
+def test_a_formula_takes_a_text_label_and_all_other_columns(spark):
+    values = [("no", "p", 2.0), ("yes", "q", 3.0), ("yes", "q", 4.0)]
+    rows = small_frame(spark, values, "y string, kind string, a double")
+    assert rows_of(apply_formula(rows, "y ~ .").select("y", "features", "label")) == [
+        ("no", [0.0, 2.0], 1.0),
+        ("yes", [1.0, 3.0], 0.0),
+        ("yes", [1.0, 4.0], 0.0),
+    ]

@@ -13,7 +13,9 @@ SIZE_DEPENDENT = [
     "binary_threshold_curves",
     "browse_recommend_stream",
     "category_index",
+    "confusion_matrix",
     "dense_points_load",
+    "formula_features",
     "goods_interest_scores",
     "pagerank",
     "ratings_five_folds",
@@ -24,6 +26,16 @@ SIZE_DEPENDENT = [
     "word_count_filtered_sorted",
 ]
 
+# The jobs with a row per model, setting or term, which they have even without anything to train on.
+FIXED_SIZES = {
+    "linear_elastic_net": 1,
+    "linear_least_squares": 1,
+    "logistic_elastic_net": 1,
+    "regression_grid_search": 12,
+    "text_cross_validation": 6,
+    "topic_term_matrix": 90,
+}
+
 
 @pytest.mark.parametrize("name", DEFINED_IN_SQL)
 def test_supplied_tables(spark, data_dir, name):
@@ -60,4 +72,4 @@ def test_empty_tables(spark, empty_dir, name):
     if sql := sql_definition(name):
         assert_same_rows(result, run_sql(empty_dir, sql))
     else:
-        assert result.collect() == []
+        assert result.count() == FIXED_SIZES.get(name, 0)

@@ -8,14 +8,15 @@ from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
 from pyspark.sql import functions as F
 
 from tallymill.evaluation.binary import roc_area_per_group
-from tallymill.learning import curves, logistic, text_models, topics, trees
+from tallymill.learning import logistic, text_models, topics, trees
 from tallymill.learning.classifiers import NaiveBayesModel
 from tallymill.learning.data import VECTOR, NoTrainingRows, positive_probability, with_holdout, with_vector
 from tallymill.learning.gradient_descent import MarginClassifier
+from tallymill.learning.isotonic import fit_isotonic
 from tallymill.learning.linear import LinearSetting, fit_linear
 from tallymill.plans.bounded import small_frame
 from tallymill.sources.models import save_and_reload
-from tests.support import roc_area, rows_of
+from tests.support import columns_of, roc_area, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -51,7 +52,33 @@ def test_a_multinomial_model_knows_absent_classes_and_reloads(points, tmp_path):
 
 def test_an_isotonic_curve_reloads(points, tmp_path):
     rows = points.withColumn("feature", F.col("features")[0])
-    assert_reloads(curves.fit_isotonic(rows), rows, tmp_path / "model")
+    assert_reloads(fit_isotonic(rows), rows, tmp_path / "model")
+
+
+@pytest.mark.parametrize("shape", ["rising", "falling", "noisy", "rising with a collapse", "saw"])
+def test_an_isotonic_curve_over_many_ranges_equals_the_max_min_formula(spark, configure, as_if_large, shape):
+    configure("spark.sql.shuffle.partitions", 7)
+    features = np.arange(120.0)
+    labels = {
+        "rising": features**2,
+        "falling": -features,
+        "noisy": features + np.random.default_rng(1).normal(0, 30, 120),
+        "rising with a collapse": np.where(features == 100, -1000, features),
+        "saw": features % 45 + features / 5,
+    }[shape]
+    sums = np.append(0, np.cumsum(labels))
+    means = (sums[1:] - sums[:-1, None]) / np.maximum(features + 1 - features[:, None], 1)
+    fitted = [means[: at + 1, at:].min(axis=1).max() for at in range(120)]
+    curve = fit_isotonic(small_frame(spark, zip(features, labels), "feature double, label double"))
+    found = columns_of(curve.transform(spark.range(-9, 500).selectExpr("id / 4 AS feature")), "feature")
+    assert found["prediction"] == pytest.approx(np.interp(found["feature"], features, fitted))
+
+
+def test_a_fold_that_lacks_a_class_has_no_area(spark):
+    texts = [(number, f"word{number % 3}", int(number > 0)) for number in range(12)]
+    rows = small_frame(spark, texts, "doc_id bigint, text string, quality int")
+    (trial,) = text_models.cross_validate(rows, "quality", [text_models.TextSetting(10, 0.1)], folds=2).trials
+    assert set(trial.fold_aucs) == {None, trial.mean_auc}
 
 
 def test_a_text_model_reloads_and_ignores_case_and_order(spark, tmp_path):
