@@ -16,7 +16,10 @@ ID_TYPE = np.dtype("<u4")
 
 # Each worker remembers the ids of this many words of up to this length.
 REMEMBERED_WORDS, REMEMBERED_WORD_LENGTH = 600_000, 32
-WORDS_PER_CALL = 4096
+WORDS_PER_CALL = 128
+
+# A word that is one token and hardly occurs in text.
+_SEPARATOR = "\x01"
 
 # A tokenizer that gives this text the same ids as its words alone takes no notice of white space.
 _PROBE = " Two  words,\tthen 12 more.\r\n\nIt's\x0bA\x0cnaïve 例 test "
@@ -42,7 +45,7 @@ class TextEncoder:
         if self._by_word:
             words, word_bounds = split_words(texts)
             coded = words.dictionary_encode()
-            distinct = _encode_words(tokenizer, coded.dictionary.to_pylist(), remembered)
+            distinct = _encode_words(tokenizer, coded.dictionary.to_numpy(zero_copy_only=False), remembered)
             data, bounds = flat_bytes(pa.array(distinct, pa.large_binary()).take(coded.indices))
             bounds = bounds[word_bounds]
         else:
@@ -51,17 +54,28 @@ class TextEncoder:
         return data.view(np.uint32).astype(ID_TYPE, copy=False), bounds // ID_TYPE.itemsize
 
 
-def _encode_words(tokenizer: Tokenizer, words: list[str], remembered: dict[str, bytes]) -> list[bytes]:
-    found = list(map(remembered.get, words))
-    missing = [place for place, ids in enumerate(found) if ids is None]
+def _encode_words(tokenizer: Tokenizer, words: np.ndarray, remembered: dict[str, bytes]) -> np.ndarray:
+    found = np.fromiter(map(remembered.get, words), object, len(words))
+    missing = np.flatnonzero(np.equal(found, None))
     for start in range(0, len(missing), WORDS_PER_CALL):
         places = missing[start : start + WORDS_PER_CALL]
-        for place, ids in zip(places, _encode(tokenizer, [words[place] for place in places])):
-            found[place] = ids
-            if len(remembered) < REMEMBERED_WORDS and len(words[place]) <= REMEMBERED_WORD_LENGTH:
-                remembered[words[place]] = ids
+        new = words[places].tolist()
+        found[places] = encoded = np.array(_encode_together(tokenizer, new), object)
+        if len(remembered) < REMEMBERED_WORDS:
+            remembered.update(pair for pair in zip(new, encoded) if len(pair[0]) <= REMEMBERED_WORD_LENGTH)
     return found
 
 
+def _encode_together(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
+    """Encode the words as one text with separators, which saves the cost per text, unless one holds the separator."""
+    data, separator = _encode(tokenizer, [f" {_SEPARATOR} ".join(words), _SEPARATOR])
+    if len(separator) == ID_TYPE.itemsize:
+        cuts = np.flatnonzero(np.frombuffer(data, np.uint32) == np.frombuffer(separator, np.uint32)) * len(separator)
+        if len(cuts) == len(words) - 1:
+            starts, stops = [0, *(cuts + len(separator)).tolist()], [*cuts.tolist(), len(data)]
+            return [data[start:stop] for start, stop in zip(starts, stops)]
+    return _encode(tokenizer, words)
+
+
 def _encode(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
     return [array("I", found.ids).tobytes() for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
