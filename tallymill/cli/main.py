@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,9 +14,13 @@ from tallymill.cli.options import parse_options
 from tallymill.session import build_session
 from tallymill.sources.tables import StoredTable
 
+COMMANDS = public_functions(batch, learning, streams)
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    values = vars(build_parser().parse_args(arguments))
+
+def main(
+    arguments: Sequence[str] | None = None, commands: Mapping[str, Callable] = COMMANDS, program: str = "tallymill"
+) -> None:
+    values = vars(build_parser(commands, program).parse_args(arguments))
     command, save, rows = values.pop("command"), values.pop("save"), values.pop("rows")
     save_options = parse_options(values.pop("save_options"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
@@ -32,11 +36,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(rows, truncate=False)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tallymill", description="Counting, ranking and learning jobs for Spark.")
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, command in public_functions(batch, learning, streams).items():
-        subparser = commands.add_parser(name.replace("_", "-"), help=summary_of(command), description=command.__doc__)
+def build_parser(commands: Mapping[str, Callable], program: str) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description="Counting, ranking and learning jobs for Spark.")
+    choices = parser.add_subparsers(required=True, metavar="COMMAND")
+    for name, command in commands.items():
+        summary = summary_of(command).replace("%", "%%")
+        subparser = choices.add_parser(name.replace("_", "-"), help=summary, description=command.__doc__)
         _add_arguments(subparser, command)
     return parser
 
