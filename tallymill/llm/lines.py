@@ -50,12 +50,10 @@ def remove_common_blocks(
     """
     outline = text_function(partial(_outline_texts, max(min_block_chars, 1)), _OUTLINE)
     outlines = checkpoint(docs.select(document_key(), outline(whole_text()).alias("of")).select("doc_key", "of.*"))
-    copied, is_rare = checkpoint(_copied_clues(outlines)), F.col("count") <= max_rare_count
-    frequent = copied.where(~is_rare).select("doc_key", F.sequence("start", F.col("stop") - 1).alias("lines"))
-    aligned = _pair_up(copied.where(is_rare), outlines).mapInArrow(
-        partial(_align_pairs, min_block_chars), frequent.schema.toNullable()
-    )
-    lines = aligned.union(frequent).select("doc_key", F.explode("lines").alias("line"))
+    rare, frequent = _copied_clues(outlines, max_rare_count)
+    boilerplate = frequent.select("doc_key", F.sequence("start", F.col("stop") - 1).alias("lines"))
+    aligned = _pair_up(rare, outlines).mapInArrow(partial(_align_pairs, min_block_chars), boilerplate.schema.toNullable())
+    lines = aligned.union(boilerplate).select("doc_key", F.explode("lines").alias("line"))
     removals = lines.groupBy("doc_key").agg(F.sort_array(F.collect_set("line")).alias("removed"))
     texts = docs.select(document_key(), utf8_text(F.col("text")).alias("text"))
     return _delete_lines(LookupTable(removals, ["doc_key"]).join_to(texts, "left"))
@@ -84,12 +82,15 @@ def copied_lines(
     return sorted(found)
 
 
-def _copied_clues(outlines: DataFrame) -> DataFrame:
-    """Each occurrence of a clue outside its earliest document, with the ``origin`` there and the clue's ``count``."""
-    clues = outlines.select("doc_key", F.inline("clues"))
-    firsts = clues.groupBy("clue").agg(F.min(F.struct("doc_key", "start", "stop")).alias("origin"), F.count("*").alias("count"))
-    shared = LookupTable(firsts.where(F.col("count") > 1), ["clue"], load="count")
-    return shared.join_to(clues).where(F.col("doc_key") != F.col("origin.doc_key")).drop("clue")
+def _copied_clues(outlines: DataFrame, max_rare_count: int) -> tuple[DataFrame, DataFrame]:
+    """The occurrences of rare and of frequent clues outside their earliest document, with their ``origin`` there."""
+    clues, count = outlines.select("doc_key", F.inline("clues")), F.col("count")
+    origin = F.min(F.struct("doc_key", "start", "stop")).alias("origin")
+    shared = checkpoint(clues.groupBy("clue").agg(origin, F.count("*").alias("count")).where(count > 1))
+    rare = clues.join(shared.where(count <= max_rare_count), "clue")
+    frequent = LookupTable(shared.where(count > max_rare_count), ["clue"], load="count").join_to(clues)
+    is_copy = F.col("doc_key") != F.col("origin.doc_key")
+    return rare.where(is_copy), frequent.where(is_copy)
 
 
 def _pair_up(clues: DataFrame, outlines: DataFrame) -> DataFrame:
