@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.text import or_empty, utf8_text
 from tallymill.operators.joins import LookupTable
+from tallymill.operators.ordering import with_row_number_per_group
+from tallymill.plans.lineage import checkpoint
 
 
 def document_id() -> Column:
@@ -39,10 +41,16 @@ def in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def number_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Add a ``number`` from 0 within each ``key``, for rows that nothing else tells apart. Retries do not change it."""
+    marked = checkpoint(rows.withColumn("copy", F.monotonically_increasing_id()))
+    return with_row_number_per_group(marked, [key], ["copy"], "number").drop("copy")
+
+
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose ``doc_key`` is not in ``unwanted``."""
     keys = LookupTable(unwanted.select("doc_key").distinct(), ["doc_key"])
-    return keys.join_to(keyed_rows(docs), "left_anti").select("row.*")
+    return keys.join_to(_keyed_rows(docs), "left_anti").select("row.*")
 
 
 def only_kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -51,13 +59,13 @@ def only_kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     touched = LookupTable(
         per_key.where(~F.col("kept") | (F.col("copies") > 1)), ["doc_key"], load="copies", repeated=F.count_if("kept")
     )
-    rows = touched.join_to(keyed_rows(docs), "left_anti").select("row")
+    rows = touched.join_to(_keyed_rows(docs), "left_anti").select("row")
     if touched.measured["repeated"]:
-        repeated = touched.join_to(keyed_rows(docs)).where("kept")
+        repeated = touched.join_to(_keyed_rows(docs)).where("kept")
         rows = rows.union(repeated.groupBy("doc_key").agg(F.min_by("row", F.to_json("row"))).drop("doc_key"))
     return rows.select("row.*")
 
 
-def keyed_rows(docs: DataFrame) -> DataFrame:
+def _keyed_rows(docs: DataFrame) -> DataFrame:
     """Each row as one struct beside its key, which puts its column names out of the way."""
     return docs.select(document_key(), F.struct("*").alias("row"))

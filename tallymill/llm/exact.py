@@ -65,7 +65,7 @@ def drop_exact_duplicates(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> Da
 
 
 def text_identities(texts: DataFrame, longest: int, block_bytes: int) -> DataFrame:
-    """A ``level`` and ``name`` per distinct ``doc_key``, equal exactly for equal ``data`` of up to ``longest`` bytes."""
+    """A ``level`` and ``name`` per ``doc_key``, equal exactly for equal ``data`` of up to ``longest`` bytes."""
     last = F.greatest(F.ceil(F.length("data") / block_bytes) - 1, F.lit(0)).cast("int")
     blocks = F.transform(F.sequence(F.lit(0), last), lambda at: F.substring("data", at * block_bytes + 1, block_bytes))
     pieces = texts.select("doc_key", last.alias("last"), F.posexplode(blocks).alias("place", "value"))

@@ -43,7 +43,7 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents into cost-balanced sequences of 4,096 tokens, and list each piece with its ids' checksum.
 
     The tokenizer is read from ``tokenizer_dir``, by default the environment's ``TOKENIZER_DIR``.
@@ -109,7 +109,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def hash_shards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def hash_shards(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Write the documents to shards of at most 16 MiB of text, and list which shard each document is stored in."""
     docs, path = _table(spark, data_dir, "documents"), str(output_folder(spark, output_dir) / "shards")
     write_shards(docs, path, SHARD_BYTES)

@@ -52,7 +52,8 @@ def remove_common_blocks(
     outlines = checkpoint(docs.select(document_key(), outline(whole_text()).alias("of")).select("doc_key", "of.*"))
     rare, frequent = _copied_clues(outlines, max_rare_count)
     boilerplate = frequent.select("doc_key", F.sequence("start", F.col("stop") - 1).alias("lines"))
-    aligned = _pair_up(rare, outlines).mapInArrow(partial(_align_pairs, min_block_chars), boilerplate.schema.toNullable())
+    pairs = _pair_up(rare, outlines)
+    aligned = pairs.mapInArrow(partial(_align_pairs, min_block_chars), boilerplate.schema.toNullable())
     lines = aligned.union(boilerplate).select("doc_key", F.explode("lines").alias("line"))
     removals = lines.groupBy("doc_key").agg(F.sort_array(F.collect_set("line")).alias("removed"))
     texts = docs.select(document_key(), utf8_text(F.col("text")).alias("text"))
@@ -146,7 +147,8 @@ def _outline_texts(min_chars: int, texts: pa.Array) -> pa.StructArray:
     spans = [(edge - first_lines).astype(np.int32) for edge in (starts, stops)]
     clues = pa.StructArray.from_arrays([_span_hashes(hashes, starts, stops), *spans], ["clue", "start", "stop"])
     lists = [(bounds, hashes.view(np.int64)), (bounds, sizes), (np.searchsorted(starts, bounds), clues)]
-    return pa.StructArray.from_arrays([pa.ListArray.from_arrays(*parts) for parts in lists], ["hashes", "sizes", "clues"])
+    fields = [pa.ListArray.from_arrays(offsets, values) for offsets, values in lists]
+    return pa.StructArray.from_arrays(fields, ["hashes", "sizes", "clues"])
 
 
 def _clue_spans(sizes: np.ndarray, lows: np.ndarray, highs: np.ndarray, min_chars: int) -> tuple[np.ndarray, ...]:

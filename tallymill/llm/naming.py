@@ -31,7 +31,8 @@ def with_names(rows: DataFrame, tie_breaker: str) -> DataFrame:
         .sortWithinPartitions("route", "value")
         .drop(tie_breaker)
     )
-    numbered = checkpoint(ordered.mapInArrow(number_runs, ordered.withColumnRenamed("route", "name").schema.toNullable()))
+    schema = ordered.withColumnRenamed("route", "name").schema.toNullable()
+    numbered = checkpoint(ordered.mapInArrow(number_runs, schema))
     borders = numbered.where(F.isnotnull("value"))
     agreed = borders.select("name", F.min("name").over(Window.partitionBy("value")).alias("agreed"))
     # Only a value that lies in several ranges is renamed: at most one name per range, but for equal hashes.
@@ -47,15 +48,11 @@ def number_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values, starts = batch["value"], run_starts(batch["value"], previous)
         names = name + np.cumsum(starts)
         name, previous = names[-1], values[-1]
-        named = batch.append_column("name", pa.array(names))
+        named = pa.record_batch([*batch.columns, names], [*batch.column_names, "name"])
         runs = named.filter(starts) if borders is None else pa.concat_batches([borders, named.filter(starts)])
         routes = runs["route"]
         borders = runs.filter(pc.or_(pc.equal(routes, routes[0]), pc.equal(routes, routes[-1])))
         blank = pa.nulls(len(batch), values.type)
-        yield _as_output({**dict(zip(named.column_names, named.columns)), "value": blank})
+        yield named.set_column(named.schema.get_field_index("value"), "value", blank).drop_columns("route")
     if borders is not None:
-        yield _as_output(dict(zip(borders.column_names, borders.columns)))
-
-
-def _as_output(columns: dict[str, pa.Array]) -> pa.RecordBatch:
-    return pa.record_batch(columns).drop_columns("route")
+        yield borders.drop_columns("route")

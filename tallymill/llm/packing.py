@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallymill.llm.documents import document_id, whole_text
+from tallymill.llm.documents import document_id, number_copies, whole_text
 from tallymill.llm.tokens import ID_TYPE, TextEncoder
+from tallymill.operators.joins import LookupTable
+from tallymill.plans.parallelism import shuffle_partitions
 from tallymill.plans.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -70,14 +72,27 @@ def pack_documents(
     A null or empty text is the end id alone. Long texts are cut into several pieces. Repeated rows and null ids are
     packed like any other row. Ties in length go to the smaller id. An empty table gives no rows.
     """
-    texts = docs.select(document_id(), whole_text())
-    # Each row counts for a little more than its text, so that pools of empty texts are bounded too.
-    (size,) = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64)).first()
-    pool = F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(math.ceil((size or 0) / pool_bytes), 1)))
     schema = StructType.fromDDL(SEQUENCES)
     encoder = TextEncoder(docs.sparkSession, tokenizer_file)
     pack = partial(_pack_pool, encoder, end_id, capacity, cost, to_arrow_schema(schema))
-    return texts.withColumn("pool", pool).groupBy("pool").applyInArrow(lambda rows: pack(rows), schema)
+    return deal_into_pools(docs, pool_bytes).groupBy("pool").applyInArrow(lambda rows: pack(rows), schema)
+
+
+def deal_into_pools(docs: DataFrame, pool_bytes: int) -> DataFrame:
+    """``doc_id``, ``text`` and a ``pool`` by their hash. A row repeated beyond a pool's size is spread too."""
+    texts, row_hash = docs.select(document_id(), whole_text()), F.xxhash64("doc_id", "text")
+    # Each row counts for a little more than its text, so that pools of empty texts are bounded too.
+    sizes = texts.groupBy(row_hash.alias("hash")).agg(F.sum(F.octet_length("text") + 64).alias("size"))
+    total, largest = sizes.agg(F.sum("size"), F.max("size")).fillna(0).first()
+    hashed = texts.select(row_hash.alias("hash"), "*")
+    if largest > pool_bytes:
+        large = LookupTable(sizes.where(F.col("size") > pool_bytes), ["hash"])
+        copies = number_copies(large.join_to(hashed, "left_semi"), "hash")
+        spread = copies.withColumn("hash", F.xxhash64("hash", "number")).select(hashed.columns)
+        hashed = large.join_to(hashed, "left_anti").union(spread)
+    pools = max(math.ceil(total / pool_bytes), 1)
+    dealt = hashed.select("doc_id", "text", F.pmod("hash", F.lit(pools)).cast("int").alias("pool"))
+    return dealt.repartitionById(min(pools, shuffle_partitions(docs.sparkSession)), "pool")
 
 
 def pieces_of(sequences: DataFrame) -> DataFrame:

@@ -12,8 +12,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.llm.documents import number_copies
 from tallymill.operators.joins import LookupTable
-from tallymill.operators.ordering import with_row_number_per_group
 from tallymill.plans.lineage import checkpoint, checkpoint_measuring
 from tallymill.plans.parallelism import shuffle_partitions
 
@@ -52,7 +52,7 @@ def assign_shards(docs: DataFrame, max_bytes: int) -> DataFrame:
 
 
 def write_shards(docs: DataFrame, path: str, max_bytes: int) -> None:
-    """Write each shard of ``assign_shards`` as one Parquet file in a folder ``shard=...`` of the new folder ``path``."""
+    """Write each shard of ``assign_shards`` as one Parquet file, in ``shard=...`` below the new folder ``path``."""
     sharded = assign_shards(docs, max_bytes).repartition(shuffle_partitions(docs.sparkSession), "shard")
     sharded.write.partitionBy("shard").parquet(path)
 
@@ -81,7 +81,10 @@ def _directory(sizes: DataFrame, max_bytes: int) -> list[tuple[int, LookupTable]
 def _entries(sizes: DataFrame, known: int, bits: int, max_bytes: int) -> DataFrame:
     """For each prefix of ``bits`` bits that has rows, the first bucket on the way to it that does not split."""
     cells = sizes.groupBy(_leading_bits(bits).alias("cell")).agg(
-        F.count("*").alias("rows"), F.sum("bytes").alias("bytes"), F.min("hash").alias("low"), F.max("hash").alias("high")
+        F.count("*").alias("rows"),
+        F.sum("bytes").alias("bytes"),
+        F.min("hash").alias("low"),
+        F.max("hash").alias("high"),
     )
     ancestors = cells.withColumn("depth", F.explode(F.sequence(F.lit(known), F.lit(bits)))).withColumn(
         "prefix", F.call_function("shiftright", "cell", bits - F.col("depth"))
@@ -101,10 +104,8 @@ def _entries(sizes: DataFrame, known: int, bits: int, max_bytes: int) -> DataFra
 
 def _overflow_pages(copies: DataFrame, max_bytes: int) -> DataFrame:
     """Deal the equal rows of each overfull bucket to numbered shards that fit."""
-    distinct = checkpoint(copies.withColumn("copy", F.monotonically_increasing_id()))
-    numbered = with_row_number_per_group(distinct, ["shard"], ["copy"], "number")
     page = F.floor(F.col("number") / F.greatest(F.floor(max_bytes / F.col("bytes")), F.lit(1)))
-    return numbered.withColumn("shard", F.concat_ws("-", "shard", page)).select(copies.columns)
+    return number_copies(copies, "shard").withColumn("shard", F.concat_ws("-", "shard", page)).select(copies.columns)
 
 
 def _leading_bits(bits: int) -> Column:

@@ -62,7 +62,11 @@ def find_near_duplicates(
     leaders = LookupTable(led.select("fingerprint", "leader", "copies"), ["fingerprint"], load="copies")
     key, leader = F.col("doc_key"), F.coalesce("leader", "doc_key")
     return leaders.join_to(signed, "left").select(
-        key, id_in(key).alias("doc_id"), "fingerprint", id_in(leader).alias("component_id"), (key == leader).alias("kept")
+        key,
+        id_in(key).alias("doc_id"),
+        "fingerprint",
+        id_in(leader).alias("component_id"),
+        (key == leader).alias("kept"),
     )
 
 

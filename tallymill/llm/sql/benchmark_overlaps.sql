@@ -1,3 +1,4 @@
+-- The documents that hold 80% or more of the distinct 5-word shingles of a benchmark item.
 WITH items AS (
     SELECT DISTINCT item_id, regexp_extract_all(lower(text), '[\p{L}\p{M}\p{N}]+') AS words FROM benchmark
 ), item_shingles AS (
@@ -12,9 +13,9 @@ WITH items AS (
 ), placed AS (
     SELECT doc_id, version, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
 ), openings AS (
-    SELECT doc_id, version,
-           list(word) OVER (PARTITION BY doc_id, version ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS ahead
+    SELECT doc_id, version, list(word) OVER next_five AS ahead
     FROM placed
+    WINDOW next_five AS (PARTITION BY doc_id, version ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
 ), shingles AS (
     SELECT DISTINCT doc_id, version, array_to_string(ahead[:width], ' ') AS shingle
     FROM openings JOIN (SELECT DISTINCT width FROM item_shingles) ON len(ahead) >= width

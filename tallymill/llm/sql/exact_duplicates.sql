@@ -1,3 +1,4 @@
+-- The groups of documents that are equal but for white space, with the one that stays.
 WITH squeezed AS (
     SELECT doc_id, length(coalesce(text, '')) AS chars,
            regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g') AS content

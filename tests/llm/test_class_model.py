@@ -95,7 +95,8 @@ def test_frequent_and_rarer_words_find_their_kind(spark):
     _, model = score_fluency(docs, class_count=5, frequent_words=24)
     found = {(word.rstrip("0123456789"), word_class) for word, count, word_class in rows_of(model.vocabulary)}
     assert len(found) == len({word_class for _, word_class in found}) == len(KINDS) + 1
-    fluent, garbled = columns_of(model.score(corpus(spark, [(0, sentence(-5)), (1, sentence(-5, KINDS[::-1]))])), "doc_id")["perplexity"]
+    others = corpus(spark, [(0, sentence(-5)), (1, sentence(-5, KINDS[::-1]))])
+    fluent, garbled = columns_of(model.score(others), "doc_id")["perplexity"]
     assert 10 * fluent < garbled
 
 

@@ -83,7 +83,8 @@ def test_the_job_lists_all_spans_and_digests_those_known_by_shape(spark, supplie
         spans = by_full_scans(text or "")
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         counts = [sum(span[0] == kind for span in spans) for kind, *_ in SHAPES]
-        expected.append((number, *counts, hashlib.sha256(listed.encode()).hexdigest(), "github:0:40," * (number == -1) + listed))
+        with_checksums = f"github:0:40,{listed}" if number == -1 else listed
+        expected.append((number, *counts, hashlib.sha256(listed.encode()).hexdigest(), with_checksums))
     assert rows_of(jobs.secret_spans(spark, str(tmp_path))) == expected
 
 
@@ -91,4 +92,5 @@ def test_odd_rows(spark):
     long = ODD_ROWS[-1][1]
     found = find_secrets(with_clashes(corpus(spark, [*ODD_ROWS, (8, f"{long} {'f' * 10**6}")]))).collect()
     assert len(found) == len(ODD_ROWS) + 1
-    assert [(number, *span) for number, spans in found for span in spans] == [(8, "hex", len(long) + 1, len(long) + 1 + 10**6)]
+    start = len(long) + 1
+    assert [(number, *span) for number, spans in found for span in spans] == [(8, "hex", start, start + 10**6)]

@@ -27,7 +27,8 @@ def from_all_pairs(rows, items, threshold: str) -> list[tuple]:
         for width in [width for width in range(5, 0, -1) if shingles(item, width)][:1]:
             wanted = shingles(item, width)
             shared = [(number, len(wanted & shingles(text, width))) for number, text in set(rows)]
-            found += [(number, item_id, n, len(wanted)) for number, n in shared if n >= Fraction(threshold) * len(wanted)]
+            needed = Fraction(threshold) * len(wanted)
+            found += [(number, item_id, count, len(wanted)) for number, count in shared if count >= needed]
     return in_order(found)
 
 

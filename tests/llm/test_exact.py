@@ -17,7 +17,8 @@ from tests.support import rows_of
 def by_whole_texts(rows) -> list[tuple]:
     groups, expected = defaultdict(list), []
     for number, text in rows:
-        groups[re.sub(r"[\x20\x09-\x0D]", "", text or "")].append((-len(text or ""), number is None, number or 0, number))
+        rank = (-len(text or ""), number is None, number or 0)
+        groups[re.sub(r"[\x20\x09-\x0D]", "", text or "")].append((*rank, number))
     for content, members in groups.items():
         numbers, digest = [member[-1] for member in sorted(members)], hashlib.sha256(content.encode()).hexdigest()
         expected += [(number, numbers[0], len(numbers), place == 0, digest) for place, number in enumerate(numbers)]

@@ -1,5 +1,6 @@
 """What holds for all corpus jobs, and the pipeline."""
 
+import runpy
 from pathlib import Path
 
 import pytest
@@ -32,6 +33,14 @@ def test_empty_tables(spark, tmp_path, job):
     assert job(spark, write_corpus(tmp_path)).collect() == []
 
 
+def test_the_jobs_are_commands(spark, tmp_path, monkeypatch, capsys):
+    folder = write_corpus(tmp_path, [(4711, "text", None)])
+    monkeypatch.setattr("sys.argv", ["tallymill.llm", "hash-shards", folder, "--output-dir", str(tmp_path / "out")])
+    runpy.run_module("tallymill.llm", run_name="__main__")
+    assert "4711" in capsys.readouterr().out
+    assert list(tmp_path.glob("out/shards/shard=b/part-*"))
+
+
 def test_each_stage_drops_what_it_is_meant_to_and_nothing_else(spark, tmp_path):
     clean = [(number, prose(number, 3000, name), name) for number, name in enumerate([*SYLLABLES] * 4)]
     planted = {

@@ -9,7 +9,8 @@ from tallymill.llm.language import fit_language_model, identify_languages, keep_
 from tests.llm.corpora import SYLLABLES, corpus, in_order, prose
 from tests.support import columns_of, rows_of
 
-LABELLED = [(seed, prose(seed, 40, name), name) for name, count in zip(SYLLABLES, (300, 20, 6)) for seed in range(count)]
+SIZES = dict(zip(SYLLABLES, (300, 20, 6)))
+LABELLED = [(seed, prose(seed, 40, name), name) for name, count in SIZES.items() for seed in range(count)]
 LABELLED += [(None, None, "dd"), (1, "123", "dd"), (2, prose(9, 40), None)]
 
 
@@ -64,9 +65,10 @@ def test_the_gradients_are_those_of_the_predictions():
     parameters = [random.normal(0, 0.3, shape).astype(np.float32) for shape in [(4, 256, 6), 6, (6, 3), 3]]
     windows, labels = random.integers(97, 123, (5, WINDOW_BYTES), np.uint8), np.array([0, 1, 2, 0, 1])
 
-    def loss(values) -> float:
+    def loss(place: int, change: np.ndarray) -> float:
+        values = [*parameters[:place], parameters[place] + change, *parameters[place + 1 :]]
         return -np.log(ByteNetwork(*values).probabilities(windows)[np.arange(5), labels]).mean()
 
     for place, gradient in enumerate(gradients(ByteNetwork(*parameters), windows, labels)):
-        above, below = ([*parameters[:place], parameters[place] + step * gradient, *parameters[place + 1 :]] for step in (1e-2, -1e-2))
-        assert (loss(above) - loss(below)) / 2e-2 == pytest.approx((gradient**2).sum(), rel=0.02)
+        slope = (loss(place, 0.01 * gradient) - loss(place, -0.01 * gradient)) / 0.02
+        assert slope == pytest.approx((gradient**2).sum(), rel=0.02)

@@ -8,11 +8,11 @@ import pytest
 from tokenizers import Tokenizer
 
 from tallymill.llm import jobs
-from tallymill.llm.packing import CostModel, Piece, balance, pack_documents, pieces_of
+from tallymill.llm.packing import CostModel, Piece, balance, deal_into_pools, pack_documents, pieces_of
 from tests.llm.corpora import ODD_ROWS, corpus, prose
 from tests.support import rows_of
 
-TRICKY = ["It's  A <|endoftext|>x 's", "é ́a ΟΔΟΣ Σ", "a b  c\r\n", "x" * 300 + " 1234"]
+TRICKY = ["It's  A <|endoftext|>x 's", "é ́a ΟΔΟΣ Σ", "a b  c\r\n", "x" * 300 + " 1234", "a \x01 b\x01"]
 
 
 def ids_of(tokenizer: Tokenizer, text: str | None) -> list[int]:
@@ -66,11 +66,19 @@ def test_tokenizers_that_ignore_white_space_and_those_that_do_not(spark, tokeniz
 
 
 def test_the_sequences_do_not_depend_on_the_partitioning(spark, tokenizer_file):
-    docs = corpus(spark, [(seed, prose(seed, 20 + seed % 3)) for seed in range(100)])
-    first, second = (pack_documents(rows, tokenizer_file, 2, 200, pool_bytes=5000) for rows in (docs, docs.repartition(7)))
+    docs = corpus(spark, [(seed, prose(seed, 20 + seed % 3)) for seed in range(100)] + [(0, "again")] * 200)
+    layouts = docs, docs.repartition(7)
+    first, second = (pack_documents(rows, tokenizer_file, 2, 200, pool_bytes=5000) for rows in layouts)
     assert sorted(first.collect()) == sorted(second.collect())
 
 
+def test_a_row_that_is_repeated_very_often_is_spread_over_the_pools(spark):
+    docs = corpus(spark, [(None, "again")] * 1000 + [(number, "other") for number in range(2000)])
+    sizes = [size for _, size in rows_of(deal_into_pools(docs, 100 * 69).groupBy("pool").count())]
+    assert (sum(sizes), len(sizes)) == (3000, 30)
+    assert max(sizes) < 150
+
+
 def test_a_document_goes_to_the_cheapest_sequence_not_the_emptiest():
     sequences = balance([6, 4, 3, 2], 10, CostModel(linear=0, quadratic=1))
     assert sequences == [[Piece(0, 0, 6)], [Piece(1, 0, 4), Piece(2, 0, 3), Piece(3, 0, 2)]]
