@@ -19,11 +19,19 @@ def text_function(compute: Callable[[pa.Array], pa.Array], returns: str) -> Call
     """A column function from ``compute``, which maps about a megabyte of non-null texts to one value each."""
 
     def in_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[part]) for part in slices(texts, SLICE_BYTES)])
+        values = pa.concat_arrays([compute(texts[part]) for part in slices(texts, SLICE_BYTES)])
+        release_memory()
+        return values
 
     return F.arrow_udf(in_slices, returns)
 
 
+def release_memory() -> None:
+    """Hand freed memory back. Arrow and NumPy each keep theirs, and a worker lives on through all later stages."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def slices(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
     """Consecutive ranges of at most ``max_bytes``; a longer text is a range of its own."""
     bounds, start = bounds_of(byte_lengths(texts)), 0

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallymill.llm.batches import release_memory
 from tallymill.llm.documents import document_id, number_copies, whole_text
 from tallymill.llm.tokens import ID_TYPE, TextEncoder
 from tallymill.operators.joins import LookupTable
@@ -146,4 +147,5 @@ def _pack_pool(
             offset += length
         spent = sum(cost(piece.length) for piece in pieces)
         sequences.append({"sequence_id": sequence_id, "ids": b"".join(parts), "cost": spent, "pieces": placed})
+    release_memory()
     return pa.Table.from_pylist(sequences, schema)

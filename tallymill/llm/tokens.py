@@ -4,6 +4,7 @@ from array import array
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -14,8 +15,8 @@ ship_with_tasks(__name__)
 
 ID_TYPE = np.dtype("<u4")
 
-# Each worker remembers the ids of this many words of up to this length.
-REMEMBERED_WORDS, REMEMBERED_WORD_LENGTH = 600_000, 32
+# Each worker remembers words with their ids until they take this much memory.
+REMEMBERED_BYTES = 20 << 20
 WORDS_PER_CALL = 128
 
 # A word that is one token and hardly occurs in text.
@@ -37,7 +38,8 @@ class TextEncoder:
         tokenizer.no_padding()
         self._by_word = _encode(tokenizer, [_PROBE]) == [b"".join(_encode(tokenizer, _PROBE.split()))]
         # A worker keeps its copy of a broadcast between tasks, and with it the words that it has added.
-        self._shared = spark.sparkContext.broadcast((tokenizer, {}))
+        remembered = {"words": pa.array([], pa.string()), "ids": pa.array([], pa.binary())}
+        self._shared = spark.sparkContext.broadcast((tokenizer, remembered))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, without special tokens, and the bounds of the texts among them."""
@@ -45,8 +47,8 @@ class TextEncoder:
         if self._by_word:
             words, word_bounds = split_words(texts)
             coded = words.dictionary_encode()
-            distinct = _encode_words(tokenizer, coded.dictionary.to_numpy(zero_copy_only=False), remembered)
-            data, bounds = flat_bytes(pa.array(distinct, pa.large_binary()).take(coded.indices))
+            distinct = _encode_words(tokenizer, coded.dictionary.cast(pa.string()), remembered)
+            data, bounds = flat_bytes(distinct.take(coded.indices))
             bounds = bounds[word_bounds]
         else:
             whole = [ids for part in slices(texts, SLICE_BYTES) for ids in _encode(tokenizer, texts[part].to_pylist())]
@@ -54,16 +56,20 @@ class TextEncoder:
         return data.view(np.uint32).astype(ID_TYPE, copy=False), bounds // ID_TYPE.itemsize
 
 
-def _encode_words(tokenizer: Tokenizer, words: np.ndarray, remembered: dict[str, bytes]) -> np.ndarray:
-    found = np.fromiter(map(remembered.get, words), object, len(words))
-    missing = np.flatnonzero(np.equal(found, None))
-    for start in range(0, len(missing), WORDS_PER_CALL):
-        places = missing[start : start + WORDS_PER_CALL]
-        new = words[places].tolist()
-        found[places] = encoded = np.array(_encode_together(tokenizer, new), object)
-        if len(remembered) < REMEMBERED_WORDS:
-            remembered.update(pair for pair in zip(new, encoded) if len(pair[0]) <= REMEMBERED_WORD_LENGTH)
-    return found
+def _encode_words(tokenizer: Tokenizer, words: pa.Array, remembered: dict[str, pa.Array]) -> pa.Array:
+    """The ids of each of the distinct words."""
+    # Searching this way round builds the hash table on the shorter list.
+    found = pc.index_in(remembered["words"], words).fill_null(-1).to_numpy()
+    places = np.full(len(words), -1)
+    places[found[found >= 0]] = np.flatnonzero(found >= 0)
+    new = words.filter(places < 0)
+    places[places < 0] = len(found) + np.arange(len(new))
+    calls = np.split(new.to_numpy(zero_copy_only=False), range(WORDS_PER_CALL, len(new), WORDS_PER_CALL))
+    encoded = pa.array([ids for some in calls for ids in _encode_together(tokenizer, some.tolist())], pa.binary())
+    ids = pa.concat_arrays([remembered["ids"], encoded])
+    if ids.nbytes + remembered["words"].nbytes + new.nbytes <= REMEMBERED_BYTES:
+        remembered.update(words=pa.concat_arrays([remembered["words"], new]), ids=ids)
+    return ids.take(places)
 
 
 def _encode_together(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
