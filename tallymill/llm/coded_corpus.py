@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.batches import slices, split_words
+from tallymill.llm.batches import release_memory, slices, split_words
 from tallymill.llm.documents import document_id, whole_text
 from tallymill.plans.lineage import checkpoint
 from tallymill.plans.shipping import ship_with_tasks
@@ -29,6 +29,8 @@ CHUNK_BYTES = 16 << 20
 # The token that ends every document. No word is empty, and it has code 0 in every chunk.
 END = ""
 
+_ROW_IDS_PER_PARTITION = 1 << 33
+
 
 @dataclass(frozen=True)
 class Chunk:
@@ -71,7 +73,12 @@ class CodedCorpus:
         learned = F.lit(True if training is None else training).eqNullSafe(True)
         texts = docs.select(document_id(), learned.alias("training"), whole_text())
         packed = texts.mapInArrow(partial(_encode, chunk_bytes), "packed binary")
-        self.chunks = checkpoint(packed.withColumn("chunk", F.monotonically_increasing_id()))
+        places = {"part": F.spark_partition_id(), "row": F.monotonically_increasing_id()}
+        stored = checkpoint(packed.withColumns(places))
+        self._parts = max(stored.rdd.getNumPartitions(), 1)
+        # A chunk's number leaves its partition as remainder, so chunks can be dealt out as evenly as they were read.
+        number = F.col("row") % _ROW_IDS_PER_PARTITION * self._parts + F.col("part")
+        self.chunks = stored.select(number.cast("int").alias("chunk"), "packed")
 
     def map(self, compute: Callable[[int, Chunk], dict], schema: str) -> DataFrame:
         """The columns that ``compute`` makes of each chunk's number and content."""
@@ -80,35 +87,40 @@ class CodedCorpus:
             for batch in batches:
                 for number, packed in zip(batch["chunk"].to_pylist(), batch["packed"]):
                     yield pa.record_batch(compute(number, Chunk.from_bytes(packed)))
+                    release_memory()
 
         return self.chunks.mapInArrow(each_chunk, schema)
 
     def map_with(self, lexicon: DataFrame, compute: Callable[[Chunk, pa.Table], dict], schema: str) -> DataFrame:
         """Like ``map``, but a chunk comes with the rows of ``lexicon`` for its words, with ``code`` for ``word``."""
-        words = self.map(_list_words, "chunk bigint, code int, word string")
+        words = self.map(_list_words, "chunk int, code int, word string")
         entries = words.join(lexicon, "word").drop("word")
 
         def one_chunk(chunk: pa.Table, found: pa.Table) -> pa.Table:
             return pa.table(compute(Chunk.from_bytes(chunk["packed"][0]), found))
 
-        return self.chunks.groupBy("chunk").cogroup(entries.groupBy("chunk")).applyInArrow(one_chunk, schema)
+        chunks, found = (rows.repartitionById(self._parts, "chunk").groupBy("chunk") for rows in (self.chunks, entries))
+        return chunks.cogroup(found).applyInArrow(one_chunk, schema)
 
 
 def _encode(chunk_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch["text"], chunk_bytes):
-            rows = batch[part]
-            words, bounds = split_words(pc.ascii_lower(rows["text"]))
-            words = words.dictionary_encode()
-            chunk = Chunk(
-                rows["doc_id"],
-                rows["training"].to_numpy(zero_copy_only=False),
-                pa.concat_arrays([pa.array([END], words.dictionary.type), words.dictionary]),
-                np.insert(words.indices.to_numpy() + 1, bounds[1:], 0),
-            )
-            yield pa.record_batch({"packed": [chunk.to_bytes()]})
+            yield pa.record_batch({"packed": [_to_chunk(batch[part]).to_bytes()]})
+            release_memory()
+
+
+def _to_chunk(rows: pa.RecordBatch) -> Chunk:
+    words, bounds = split_words(pc.ascii_lower(rows["text"]))
+    words = words.dictionary_encode()
+    return Chunk(
+        rows["doc_id"],
+        rows["training"].to_numpy(zero_copy_only=False),
+        pa.concat_arrays([pa.array([END], words.dictionary.type), words.dictionary]),
+        np.insert(words.indices.to_numpy() + 1, bounds[1:], 0),
+    )
 
 
 def _list_words(number: int, chunk: Chunk) -> dict:
     size = len(chunk.words)
-    return {"chunk": np.full(size, number), "code": np.arange(size, dtype=np.int32), "word": chunk.words}
+    return {"chunk": np.full(size, number, np.int32), "code": np.arange(size, dtype=np.int32), "word": chunk.words}
