@@ -18,9 +18,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, fixing their order and partitioning."""
     enable_checkpoints(rows.sparkSession)
     stored = rows.checkpoint()
+    spark, plan = rows.sparkSession, stored._jdf.logicalPlan()
     if (folders := _temporary_folders.get()) is not None:
-        written = stored._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
-        folders.append(Location(rows.sparkSession, written))
+        folders.append(Location(spark, plan.rdd().getCheckpointFile().get()))
+    if plan.stats().sizeInBytes() >= 1 << 63:
+        # The estimated size of a join is a product. Carried through a loop, its digits would multiply without end.
+        return DataFrame(spark._jsparkSession.internalCreateDataFrame(plan.rdd(), plan.schema(), False), spark)
     return stored
 
 

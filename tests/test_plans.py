@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallymill.catalog import JOBS
 from tallymill.plans.bounded import collect_at_most
-from tallymill.plans.lineage import checkpoint_measuring
+from tallymill.plans.lineage import checkpoint, checkpoint_measuring
 from tallymill.plans.parallelism import run_together, spread
 from tallymill.plans.workspace import CHECKPOINT_SETTING, enable_checkpoints, scratch_folder
 from tallymill.sources.tables import StoredTable
@@ -29,6 +29,14 @@ def test_checkpoints_and_scratch_follow_the_session_setting(spark, tmp_path):
     assert str(scratch_folder(spark, "notes")).startswith(f"file:{shared}/")
 
 
+def test_size_estimates_do_not_grow_through_a_loop_of_joins(spark):
+    rows = spark.range(3)
+    for _ in range(8):
+        rows = checkpoint(rows.join(rows.toDF("other"), F.col("id") == F.col("other")).drop("other"))
+    assert rows._jdf.logicalPlan().stats().sizeInBytes() < 1 << 63
+    assert rows_of(rows) == [(0,), (1,), (2,)]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
