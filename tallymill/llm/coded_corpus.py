@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.batches import release_memory, slices, split_words
+from tallymill.llm.batches import SLICE_BYTES, release_memory, slices, split_words
 from tallymill.llm.documents import document_id, whole_text
 from tallymill.plans.lineage import checkpoint
 from tallymill.plans.shipping import ship_with_tasks
@@ -104,10 +104,23 @@ class CodedCorpus:
 
 
 def _encode(chunk_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in _regroup(batches, chunk_bytes):
+        yield pa.record_batch({"packed": [_to_chunk(rows).to_bytes()]})
+        release_memory()
+
+
+def _regroup(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes, whatever the session's limits on a batch."""
+    held, held_bytes = [], 0
     for batch in batches:
-        for part in slices(batch["text"], chunk_bytes):
-            yield pa.record_batch({"packed": [_to_chunk(batch[part]).to_bytes()]})
-            release_memory()
+        for part in slices(batch["text"], min(size, SLICE_BYTES)):
+            held.append(batch[part])
+            held_bytes += held[-1].nbytes
+            if held_bytes >= size:
+                full, held, held_bytes = pa.concat_batches(held), [], 0
+                yield full
+    if held:
+        yield pa.concat_batches(held)
 
 
 def _to_chunk(rows: pa.RecordBatch) -> Chunk:

@@ -66,10 +66,7 @@ def drop_exact_duplicates(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> Da
 
 def text_identities(texts: DataFrame, longest: int, block_bytes: int) -> DataFrame:
     """A ``level`` and ``name`` per ``doc_key``, equal exactly for equal ``data`` of up to ``longest`` bytes."""
-    last = F.greatest(F.ceil(F.length("data") / block_bytes) - 1, F.lit(0)).cast("int")
-    blocks = F.transform(F.sequence(F.lit(0), last), lambda at: F.substring("data", at * block_bytes + 1, block_bytes))
-    pieces = texts.select("doc_key", last.alias("last"), F.posexplode(blocks).alias("place", "value"))
-    finished = []
+    pieces, finished = _blocks(texts, block_bytes), []
     for level in range((max(math.ceil(longest / block_bytes), 1) - 1).bit_length() + 1):
         named = with_names(pieces.withColumn("tie", F.xxhash64("doc_key", "place")), "tie")
         finished.append(named.where(F.col("last") == 0).select("doc_key", F.lit(level).alias("level"), "name"))
@@ -77,6 +74,20 @@ def text_identities(texts: DataFrame, longest: int, block_bytes: int) -> DataFra
     return reduce(DataFrame.union, finished).distinct()
 
 
+def _blocks(texts: DataFrame, size: int) -> DataFrame:
+    """Each block as a ``value``, with its ``place`` and that of its text's ``last`` block. No text is without one."""
+
+    def cut(data: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length(data), F.lit(1)), F.lit(size))
+        return F.transform(starts, lambda start: F.substring(data, start, size))
+
+    # Spark would copy a whole text for each of its blocks if it were read as a column while cutting, instead of as a
+    # variable, or if anything after the generator needed it.
+    blocks = texts.select("doc_key", once(F.flatten(F.transform(F.array("data"), cut))).alias("blocks"))
+    counted = blocks.withColumn("last", F.size("blocks") - 1)
+    return counted.select("doc_key", "last", F.posexplode("blocks").alias("place", "value"))
+
+
 def _adjacent_pairs(named: DataFrame) -> DataFrame:
     """Each even-placed name and the one after it, if any, written as one value."""
     halves = [F.shiftright(column, 1).alias(column) for column in ("last", "place")]

@@ -29,6 +29,12 @@ def test_odd_rows(odd_docs):
     assert rows_of(find_exact_duplicates(odd_docs, block_bytes=1 << 17).drop("doc_key")) == by_whole_texts(ODD_ROWS)
 
 
+def test_texts_of_thousands_of_blocks_that_differ_in_one_byte(spark):
+    half = "0123456789 " * 400_000
+    rows = [(1, f"{half}a{half}"), (2, f"{half}b{half}"), (3, f"{half} a {half}")]
+    assert rows_of(find_exact_duplicates(corpus(spark, rows)).drop("doc_key")) == by_whole_texts(rows)
+
+
 @pytest.mark.parametrize("block_bytes", [1, 3])
 def test_texts_that_share_most_blocks_over_several_levels(spark, as_if_large, block_bytes):
     draw = random.Random(block_bytes)

@@ -83,3 +83,8 @@ def test_components_of_a_long_path_a_star_and_a_loop(spark):
     links = [*zip(path, path[1:]), *((999, leaf) for leaf in range(300, 400)), (500, 500)]
     expected = [*((node, 0) for node in range(1, 200)), *((node, 300) for node in [*range(301, 400), 999])]
     assert rows_of(smallest_reachable(small_frame(spark, links, "one bigint, other bigint"))) == expected
+
+
+def test_a_chain_of_a_hundred_thousand_links_is_one_component(spark):
+    roots = smallest_reachable(spark.range(100_000).selectExpr("id", "id + 1 AS other"))
+    assert rows_of(roots.groupBy("root").count()) == [(0, 100_000)]
