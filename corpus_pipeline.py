@@ -21,19 +21,24 @@ from tallymill.plans.workspace import output_folder
 from tallymill.session import build_session
 from tallymill.sources.tables import table_path
 
+ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts without a letter, and those in which none of the languages learned from ``lang`` prevails."""
+    _prefer_small_batches(spark)
     return keep_identified(docs, fit_language_model(docs))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts that are equal but for white space, keep one row: the longest, then that with the smallest id."""
+    _prefer_small_batches(spark)
     return drop_exact_duplicates(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts whose SimHash fingerprints are linked, keep one row: that with the smallest id."""
+    _prefer_small_batches(spark)
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
@@ -67,6 +72,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     return docs
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise. Executors keep the memory of the largest batch that they sent to Python."""
+    spark.conf.set(ARROW_BATCH_SETTING, spark.conf.get(ARROW_BATCH_SETTING, str(ARROW_BATCH_BYTES)))
+
+
 def main() -> None:
     parser = argparse.ArgumentParser(description="Filter, deduplicate and pack a table of documents.")
     parser.add_argument("data_dir", help="the folder with documents.parquet and benchmark.parquet")
