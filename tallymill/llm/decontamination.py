@@ -4,14 +4,17 @@ An item of 20 shingles inside a document of 20,000 has a Jaccard similarity of 0
 length for all cannot see. So the items are partitioned by size, and each partition gets the signature it needs:
 
 - An item's signature is its ``k`` smallest shingle hashes, where ``k`` is one more than the largest item of its
-  partition may lack. A document that contains enough of the item then shares one of them for certain.
+  partition may lack. A document that contains enough of the item then shares one of them for certain. Hashes that
+  several items have come last, so that a common template does not pair them all with every document that quotes it.
 - A document's signature is its smallest hashes too, up to the largest value in the signatures of those partitions
   whose items it is large enough to contain.
 
 Pairs with a value in common are verified on the shingles themselves, so no pair is missed and none is false.
 """
 
-from pyspark.sql import Column, DataFrame, Row
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.generators import once
@@ -47,20 +50,20 @@ def find_overlaps(
     shingled = checkpoint(_shingle_items(items, shingle_words))
     # Items with the same words are searched once.
     distinct = shingled.drop("item_id").dropDuplicates(["item"])
-    signed = checkpoint(distinct.withColumn("signature", _item_signature(threshold)))
+    signatures = checkpoint(_item_signatures(distinct, threshold))
     partitions = (
-        signed.groupBy("width", "size_bound")
-        .agg(F.min(_needed(F.col("size"), threshold)).alias("needed"), F.max(F.array_max("signature")).alias("ceiling"))
+        signatures.groupBy("width", "size_bound")
+        .agg(F.min(_needed(F.col("size"), threshold)).alias("needed"), F.max("minhash").alias("ceiling"))
         .collect()
     )
-    index = LookupTable(signed.select("item", "width", F.explode("signature").alias("minhash")), ["minhash"])
+    index = LookupTable(signatures.select("item", "width", "minhash"), ["minhash"])
     probes = _with_words(docs.select(document_key(), "text")).select(
         "doc_key", F.explode(_document_signature(partitions)).alias("minhash")
     )
     if not index.is_small:
         probes = _probably_in(probes, index.rows)
-    candidates = LookupTable(index.join_to(probes).drop("minhash").distinct(), ["doc_key"])
-    verified = _verify(docs, candidates, signed, threshold)
+    candidates = checkpoint(index.join_to(probes).drop("minhash").distinct())
+    verified = _verify(docs, candidates, distinct, threshold)
     named = LookupTable(shingled.select("item", "item_id").distinct(), ["item"]).join_to(verified)
     return named.select(
         "doc_key",
@@ -94,9 +97,13 @@ def _shingle_items(items: DataFrame, shingle_words: int) -> DataFrame:
     return shingled.withColumns({"size": size, "size_bound": F.pow(2, F.length(F.bin(size - 1))).cast("int")})
 
 
-def _item_signature(threshold: float) -> Column:
-    bound = F.col("size_bound")
-    return F.slice(F.sort_array("hashes"), 1, (bound - _needed(bound, threshold) + 1).cast("int"))
+def _item_signatures(items: DataFrame, threshold: float) -> DataFrame:
+    """One row per item and ``minhash``."""
+    hashes = items.select("item", "width", "size", "size_bound", F.explode("hashes").alias("minhash"))
+    common = LookupTable(hashes.groupBy("minhash").count().where(F.col("count") > 1), ["minhash"], load="count")
+    place = F.row_number().over(Window.partitionBy("item").orderBy(F.asc_nulls_first("count"), "minhash"))
+    length = F.col("size_bound") - _needed(F.col("size_bound"), threshold) + 1
+    return common.join_to(hashes, "left").withColumn("place", place).where(F.col("place") <= length)
 
 
 def _document_signature(partitions: list[Row]) -> Column:
@@ -122,15 +129,19 @@ def _probably_in(probes: DataFrame, index: DataFrame) -> DataFrame:
     return tested.where(F.col("filled").bitwiseAND(bits) == bits).select(probes.columns)
 
 
-def _verify(docs: DataFrame, candidates: LookupTable, items: DataFrame, threshold: float) -> DataFrame:
+def _verify(docs: DataFrame, candidates: DataFrame, items: DataFrame, threshold: float) -> DataFrame:
     """Count the shingles that each candidate pair shares, comparing them as text."""
-    suspects = LookupTable(candidates.rows.select("doc_key", "width").distinct(), ["doc_key"])
+    wanted = items.select("item", "size", "shingles").join(candidates.groupBy("item").count(), "item")
+    wanted = LookupTable(wanted, ["item"], load="count")
+    asked = wanted.join_to(candidates).select("doc_key", "item", "size", F.explode("shingles").alias("shingle"))
+
+    suspects = LookupTable(candidates.select("doc_key", "width").distinct(), ["doc_key"])
     shingles = _with_words(suspects.join_to(docs.select(document_key(), "text"))).select(
         "doc_key", F.explode(_per_shingle(F.col("width"), _as_text)).alias("shingle")
     )
-    wanted = items.join(candidates.rows.select("item").distinct(), "item", "left_semi")
-    exact = LookupTable(wanted.select("item", "size", F.posexplode("shingles").alias("place", "shingle")), ["shingle"])
-    counted = exact.join_to(shingles).groupBy("doc_key", "item", "size").agg(F.count_distinct("place").alias("shared"))
+    of_items = LookupTable(wanted.rows.select(F.explode("shingles").alias("shingle")).distinct(), ["shingle"])
+    present = asked.join(of_items.join_to(shingles, "left_semi"), ["doc_key", "shingle"], "left_semi")
+    counted = present.groupBy("doc_key", "item", "size").agg(F.count("*").alias("shared"))
     return counted.where(F.col("shared") >= _needed(F.col("size"), threshold))
 
 
@@ -138,7 +149,7 @@ def _with_words(rows: DataFrame) -> DataFrame:
     return rows.withColumn("words", once(F.regexp_extract_all(lower_case(whole_text()), F.lit(_WORD), 0))).drop("text")
 
 
-def _per_shingle(width: Column, describe) -> Column:
+def _per_shingle(width: Column, describe: Callable[[Column], Column]) -> Column:
     """``describe`` applied to the words of each shingle."""
     count = F.size("words") - width + 1
     starts = F.when(count > 0, F.sequence(F.lit(1), count)).otherwise(F.array().cast("array<int>"))

@@ -6,6 +6,7 @@ from fractions import Fraction
 import pytest
 import regex
 
+from tallymill.llm import decontamination
 from tallymill.llm.decontamination import drop_contaminated, find_overlaps
 from tallymill.plans.bounded import small_frame
 from tests.llm.corpora import ODD_ROWS, corpus, in_order, prose, with_clashes
@@ -65,6 +66,20 @@ def test_only_the_contaminated_rows_are_dropped(spark, odd_docs):
     assert [row[:2] for row in rows_of(kept)] == in_order(row for row in ODD_ROWS if row[1] != prose(1, 60))
 
 
+def test_a_template_that_all_items_and_documents_share_makes_no_candidates(spark, monkeypatch):
+    template, checkpoint, sizes = prose(0, 20, "bb"), decontamination.checkpoint, {}
+    items = [(number, f"{template} {number} {prose(number, 39)}") for number in range(50)]
+    rows = [(number, f"{template} {number} {prose(number, 39)}") for number in range(48, 148)]
+
+    def counting(table):
+        sizes[frozenset(table.columns)] = table.count()
+        return checkpoint(table)
+
+    monkeypatch.setattr(decontamination, "checkpoint", counting)
+    assert overlaps(corpus(spark, rows), benchmark(spark, items), "0.8") == [(48, 48, 56, 56), (49, 49, 56, 56)]
+    assert sizes[frozenset(["doc_key", "item", "width"])] == 2
+
+
 def test_an_empty_benchmark_matches_nothing(spark):
     assert find_overlaps(corpus(spark, [(1, prose(1, 20))]), benchmark(spark, [])).isEmpty()
 
