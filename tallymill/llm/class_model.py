@@ -73,7 +73,7 @@ def score_fluency(
 
     A null or empty text is one end token. Long texts are read whole. Repeated rows and null ids count, and get a row
     each. Words of equal frequency are taken in text order. Without training rows every token is the one unseen word,
-    and both scores are 0. An empty table gives no rows.
+    and both scores are 0. An empty table gives no rows. Other columns are ignored, whatever their names.
     """
     corpus = CodedCorpus(docs, training, chunk_bytes)
     with releasing_shuffles(classify_words(corpus, class_count, frequent_words, min_count)) as classified:

@@ -130,8 +130,8 @@ def secrets_in(text: Column, rules: Sequence[Rule] = RULES) -> Column:
 def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """``doc_id`` and the ``spans`` of its secrets for every row, without a shuffle. Ends are exclusive.
 
-    Null and empty texts have no spans, and long texts are scanned whole. Spans of different kinds may overlap; at
-    equal starts they follow the order of the rules. Repeated rows and null ids get a row each. An empty table gives
-    no rows.
+    Null and empty texts have no spans, and long texts are scanned whole. Spans of different kinds may overlap; at equal
+    starts they follow the order of the rules. Repeated rows and null ids get a row each. An empty table gives no rows.
+    Other columns are ignored, whatever their names.
     """
     return docs.select(document_id(), secrets_in(whole_text(), rules).alias("spans"))

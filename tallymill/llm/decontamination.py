@@ -41,9 +41,9 @@ def find_overlaps(
     punctuation or layout hide nothing. Returns ``doc_key``, ``doc_id``, ``item_id``, ``shared_shingles``,
     ``item_shingles`` and ``containment``, one row per pair.
 
-    An item shorter than a shingle is searched for as one phrase. Null and wordless texts match nothing, on either
-    side. Long texts are read whole. A containment equal to the threshold counts. Null ids are reported as such, and
-    repeated rows once. If either table is empty there are no rows.
+    An item shorter than a shingle is searched for as one phrase. Null and wordless texts match nothing, on either side.
+    Long texts are read whole. A containment equal to the threshold counts. Null ids are reported as such, and repeated
+    rows once. If either table is empty there are no rows. Other columns are ignored, whatever their names.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1, got {threshold}")

@@ -29,7 +29,8 @@ def find_exact_duplicates(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> Da
     across runs) for every row.
 
     Null, empty and blank texts form one group. Long texts are compared whole. Repeated rows all count and get a row
-    each, of which at most one is kept. A null id loses a tie to any other. An empty table gives no rows.
+    each, of which at most one is kept. A null id loses a tie to any other. An empty table gives no rows. Other columns
+    are ignored, whatever their names.
     """
     texts = docs.select(document_key(), whole_text())
     squeezed = texts.select("doc_key", F.length("text").alias("chars"), once(_squeezed(F.col("text"))).alias("data"))

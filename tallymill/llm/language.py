@@ -72,7 +72,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score`` for every row, without a shuffle.
 
     Null and empty texts are ``und``, long texts are read whole, and a tie goes to the language that sorts first.
-    Repeated rows and null ids get a row each. An empty table gives no rows.
+    Repeated rows and null ids get a row each. An empty table gives no rows. Other columns are ignored, whatever their
+    names.
     """
     return docs.select(document_id(), model.predict(whole_text()).alias("found")).select("doc_id", "found.*")
 

@@ -44,9 +44,9 @@ def remove_common_blocks(
     occurs at most ``max_rare_count`` times. Returns ``doc_id``, the remaining ``text``, ``n_lines`` (before),
     ``n_removed`` and ``removed_lines`` (numbered from 0) for every row. Repeats within one document alone stay.
 
-    A null text stays null and has no lines; an empty text is one empty line. Long texts are read whole. Null ids
-    come after all others, and different texts under one id are ordered by their hash. Repeated rows are one
-    document, and get equal result rows. An empty table gives no rows.
+    A null text stays null and has no lines; an empty text is one empty line. Long texts are read whole. Null ids come
+    after all others, and different texts under one id are ordered by their hash. Repeated rows are one document, and
+    get equal result rows. An empty table gives no rows. Other columns are ignored, whatever their names.
     """
     outline = text_function(partial(_outline_texts, max(min_block_chars, 1)), _OUTLINE)
     outlines = checkpoint(docs.select(document_key(), outline(whole_text()).alias("of")).select("doc_key", "of.*"))

@@ -71,7 +71,8 @@ def pack_documents(
     pool leaves less than one sequence unfilled.
 
     A null or empty text is the end id alone. Long texts are cut into several pieces. Repeated rows and null ids are
-    packed like any other row. Ties in length go to the smaller id. An empty table gives no rows.
+    packed like any other row. Ties in length go to the smaller id. An empty table gives no rows. Other columns are
+    ignored, whatever their names.
     """
     schema = StructType.fromDDL(SEQUENCES)
     encoder = TextEncoder(docs.sparkSession, tokenizer_file)

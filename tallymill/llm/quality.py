@@ -57,9 +57,9 @@ def score_quality(
     the unlabelled text, and the trusted ones among them the positives. The weights are fitted on at most
     ``sample_size`` rows of either kind; the prior is estimated from counts over the corpus. Texts are read once.
 
-    A null or blank text scores 0 and is not learned from. Long texts are measured whole. Repeated rows get a row
-    each, with equal scores. A row with a null id is unlabelled. Without any positive, all other texts score 0.5.
-    An empty table gives no rows.
+    A null or blank text scores 0 and is not learned from. Long texts are measured whole. Repeated rows get a row each,
+    with equal scores. A row with a null id is unlabelled. Without any positive, all other texts score 0.5. An empty
+    table gives no rows. Other columns are ignored, whatever their names.
     """
     measured = docs.select(
         document_id(),

@@ -41,9 +41,9 @@ def find_near_duplicates(
     Returns ``doc_key``, ``doc_id``, ``fingerprint``, ``component_id`` (the group's smallest id) and ``kept`` (whether
     this is that document) for every row. Equal fingerprints are searched once, however many documents share them.
 
-    Null and empty texts have fingerprint 0 and are linked like any other. Long texts are read whole. Repeated rows
-    get equal result rows. A null id sorts last, so ``component_id`` is null only for a group without any id. An empty
-    table gives no rows.
+    Null and empty texts have fingerprint 0 and are linked like any other. Long texts are read whole. Repeated rows get
+    equal result rows. A null id sorts last, so ``component_id`` is null only for a group without any id. An empty table
+    gives no rows. Other columns are ignored, whatever their names.
     """
     signed = checkpoint(docs.select(document_key(), simhash(whole_text(), shingle_words).alias("fingerprint")))
     distinct, measured = checkpoint_measuring(
