@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences: ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR``.
 
 Each stage takes the session, all documents that the stage before it kept, and the data folder. All but the last return
-whole rows of their input. Nulls, empty and very long texts, ties, repeated rows, empty tables and further columns are
-treated as each stage's operator describes.
+whole rows of their input, whatever further columns it has. Every stage reads long texts whole, and gives no rows for an
+empty table.
 """
 
 import argparse
@@ -25,30 +25,45 @@ ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerB
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts without a letter, and those in which none of the languages learned from ``lang`` prevails."""
+    """Drop the texts without a letter, and those in which none of the languages learned from ``lang`` prevails.
+
+    Null and empty texts go. A null ``lang`` or id is no reason to drop a row, and repeated rows fare alike.
+    """
     _prefer_small_batches(spark)
     return keep_identified(docs, fit_language_model(docs))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that are equal but for white space, keep one row: the longest, then that with the smallest id."""
+    """Of texts that are equal but for white space, keep one row: the longest, then that with the smallest id.
+
+    Null, empty and blank texts are equal. A null id comes last, and of repeated rows one stays.
+    """
     _prefer_small_batches(spark)
     return drop_exact_duplicates(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts whose SimHash fingerprints are linked, keep one row: that with the smallest id."""
+    """Of texts whose SimHash fingerprints are linked, keep one row: that with the smallest id.
+
+    Null and empty texts share the fingerprint 0. A null id comes last, and of repeated rows one stays.
+    """
     _prefer_small_batches(spark)
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the table ``benchmark``."""
+    """Drop the documents that contain an item of the table ``benchmark``.
+
+    Null and empty texts stay. A null id is no reason to drop a row, and repeated rows fare alike.
+    """
     return drop_contaminated(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
 
 
 def pack_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ``ids`` and its place in a sequence."""
+    """One row per piece of a document, with its token ``ids`` and its place in a sequence.
+
+    A null or empty text is the end id alone. Null ids and repeated rows are packed too; other columns are left out.
+    """
     tokenizer_file = str(Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
     return pieces_of(pack_documents(docs, tokenizer_file, END_ID, SEQUENCE_TOKENS))
 
