@@ -8,6 +8,7 @@ from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
 from pyspark.sql import functions as F
 
 from tallymill.evaluation.binary import roc_area_per_group
+from tallymill.evaluation.multiclass import Confusion
 from tallymill.learning import logistic, text_models, topics, trees
 from tallymill.learning.classifiers import NaiveBayesModel
 from tallymill.learning.data import VECTOR, NoTrainingRows, positive_probability, with_holdout, with_vector
@@ -16,7 +17,7 @@ from tallymill.learning.isotonic import fit_isotonic
 from tallymill.learning.linear import LinearSetting, fit_linear
 from tallymill.plans.bounded import small_frame
 from tallymill.sources.models import save_and_reload
-from tests.support import columns_of, roc_area, rows_of
+from tests.support import columns_of, plan_of, roc_area, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -151,6 +152,7 @@ def test_the_margin_classifier_behaves_like_any_learner(points, tmp_path):
 def test_topics_recover_two_separate_vocabularies(spark, optimizer):
     counts = small_frame(spark, [([9.0, 8.0, 0.0, 0.0],), ([0.0, 0.0, 7.0, 9.0],)] * 10, "features array<double>")
     model = topics.fit_topics(with_vector(counts.coalesce(1), 4), topics=2, iterations=15, optimizer=optimizer)
+    assert model.getSubsamplingRate() == 1
     assert topics.term_probabilities(model).sum(axis=1) == pytest.approx(1)
     assert sorted(sorted(terms) for _, terms, _ in topics.top_terms(model, 2)) == [[0, 1], [2, 3]]
 
@@ -163,6 +165,11 @@ def test_roc_areas_of_several_groups(spark, as_if_large):
     assert dict(rows_of(roc_area_per_group(cases, "trial"))) == pytest.approx({**expected, 3: None})
 
 
+def test_a_confusion_matrix_takes_any_number_of_classes(spark):
+    cases = spark.range(150_000).selectExpr("int(id) AS true_class", "int(id) AS predicted_class")
+    assert "Range (0, 22500000000" in plan_of(Confusion(cases).matrix())
+
+
 def test_a_holdout_does_not_depend_on_the_partitioning(spark):
     ids = spark.range(50)
     assert rows_of(with_holdout(ids, "id", 0.3)) == rows_of(with_holdout(ids.repartition(7), "id", 0.3))
