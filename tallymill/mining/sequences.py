@@ -5,6 +5,9 @@ all baskets does not fit. Here a history is cut into *blocks* of consecutive bas
 mask per frequent product. A *match* is a block, a pattern, and the mask of the baskets at which the pattern can
 end. An *opening* is a block, a pattern, and the mask of the baskets from which its next product may come.
 
+A step is counted only if it also led to a frequent pattern from the pattern's parent. Each pattern carries those
+products as a *sieve* of 64 hashed bits, one for its last basket and one for later baskets.
+
 Nearly every shopper fits into one block, and then nothing but the patterns' counts is shuffled. Only longer
 histories need a join, to tell their later blocks where a pattern has already ended.
 """
@@ -12,7 +15,7 @@ histories need a join, to tell their later blocks where a pattern has already en
 from abc import ABC, abstractmethod
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.mining.baskets import MAX_BASKETS_PER_TASK, MIN_BASKETS_PER_TASK, least_count
@@ -27,6 +30,7 @@ BLOCK = ("shopper_id", "start", "products", "masks")
 
 # A pattern is its parent pattern and one more product, which joins the last basket or starts a new one.
 STEP = ("parent", "product", "starts_basket")
+SIEVES = ("same_sieve", "later_sieve")
 
 
 def mine_sequences(baskets: DataFrame, min_support: float, max_products: int) -> DataFrame:
@@ -72,16 +76,19 @@ class _Histories(ABC):
 
     def next_steps(self, patterns: LookupTable) -> DataFrame:
         """One row per shopper and ``STEP`` that extends one of ``patterns``, the next level after the last call."""
-        self._openings = self._open(self._match(patterns)).where(F.col("open") != 0)
+        self._openings = self._open(self._match(patterns)).where((F.col("open") != 0) & (F.col("sieve") != 0))
         tried = self._openings.select("*", F.posexplode("products").alias("slot", "product"))
         fits = F.col("open").bitwiseAND(F.col("masks")[F.col("slot")]) != 0
-        return self._once_per_shopper(tried.where(fits & (F.col("product") > F.col("above"))))
+        promising = F.col("sieve").bitwiseAND(_sieve_bit()) != 0
+        return self._once_per_shopper(tried.where(promising & fits & (F.col("product") > F.col("above"))))
 
     def _match(self, patterns: LookupTable) -> DataFrame:
         if self._openings is None:
             singles = self._blocks.select("*", F.posexplode("products").alias("slot", "product"))
-            return singles.withColumns({"pattern": F.col("product"), "mask": F.col("masks")[F.col("slot")]})
-        children = patterns.view(["parent", "starts_basket"], "pattern", *STEP).join_to(self._openings)
+            everything = dict.fromkeys(SIEVES, F.lit(-1).cast("bigint"))
+            own = {"pattern": F.col("product"), "mask": F.col("masks")[F.col("slot")]}
+            return singles.withColumns({**own, **everything})
+        children = patterns.view(["parent", "starts_basket"], "pattern", *STEP, *SIEVES).join_to(self._openings)
         holding = F.get("masks", (F.array_position("products", F.col("product")) - 1).cast("int"))
         return children.withColumn("mask", F.col("open").bitwiseAND(holding)).where(F.col("mask") != 0)
 
@@ -111,8 +118,8 @@ class _LongHistories(_Histories):
         self._hot = HotKeys.find(self._blocks, ["shopper_id"], load=F.size("masks") * BLOCK_SIZE)
 
     def _open(self, matches: DataFrame) -> DataFrame:
-        matches = checkpoint(matches.select(*BLOCK, "pattern", "product", "mask"))
-        ends = matches.groupBy("shopper_id", "pattern").agg(F.min(_first_end()).alias("end"))
+        matches = checkpoint(matches.select(*BLOCK, "pattern", "product", "mask", *SIEVES))
+        ends = matches.groupBy("shopper_id", "pattern", "later_sieve").agg(F.min(_first_end()).alias("end"))
         later = self._hot.join(self._blocks, ends).select(*BLOCK, *_in_later_basket(F.col("end")))
         return matches.select(*BLOCK, *_in_same_basket()).unionByName(later)
 
@@ -132,7 +139,10 @@ def _frequent_patterns(steps: DataFrame, needed: int, parents: LookupTable, prod
     frequent = parents.view(["parent"], parent="pattern", parent_text="pattern_text").join_to(frequent)
     frequent = products.view(["product"], product="pattern", product_text="pattern_text").join_to(frequent)
     text = F.concat("parent_text", F.when(F.col("starts_basket"), " > ").otherwise(" "), "product_text")
-    named = frequent.select(*STEP, "shoppers", text.alias("pattern_text"))
+    starts, siblings = F.col("starts_basket"), Window.partitionBy("parent")
+    later, joining = (F.zeroifnull(F.bit_or(F.when(kind, _sieve_bit())).over(siblings)) for kind in (starts, ~starts))
+    sieves = F.when(starts, later).otherwise(joining).alias("same_sieve"), later.alias("later_sieve")
+    named = frequent.select(*STEP, "shoppers", text.alias("pattern_text"), *sieves)
     return LookupTable(named.withColumn("pattern", F.monotonically_increasing_id()), ["pattern"])
 
 
@@ -165,7 +175,11 @@ def _in_later_basket(end: Column) -> list[Column]:
 
 def _opening(starts_basket: bool, baskets: Column, above: Column) -> list[Column]:
     columns = {"parent": F.col("pattern"), "starts_basket": F.lit(starts_basket), "open": baskets, "above": above}
-    return [value.alias(name) for name, value in columns.items()]
+    return [*(value.alias(name) for name, value in columns.items()), F.col(SIEVES[starts_basket]).alias("sieve")]
+
+
+def _sieve_bit() -> Column:
+    return _shifted(1, F.hash("product").bitwiseAND(63))
 
 
 def _first_end() -> Column:
