@@ -43,8 +43,8 @@ NUMBERS_PER_STEP = 1 << 22
 # products as the factors of all ids together, which stands for the unrated pairs.
 MESSAGES = "block int, id bigint, numbers array<double>"
 
-# The addresses that are not blocks: for the final factors, and, from RELAY down, for parts to be combined first.
-RESULT, RELAY = -1, -2
+# The addresses from this one down are for parts to be combined first. Those above the blocks are for the final factors.
+RELAY = -1
 
 
 def alternate(
@@ -57,8 +57,8 @@ def alternate(
     users = pairs.select("item_block", "user_id").distinct().toDF("block", "id").withColumn("numbers", start)
 
     def half_step(held: DataFrame, messages: DataFrame, is_last: bool) -> DataFrame:
-        inboxes = messages.where(F.col("block") >= 0).repartitionById(blocks, "block").groupBy("block")
-        delivered = held.groupBy("block").cogroup(inboxes)
+        inboxes = messages.where(F.col("block").between(0, blocks - 1)).repartitionById(blocks, "block")
+        delivered = held.groupBy("block").cogroup(inboxes.groupBy("block"))
         sent = delivered.applyInArrow(lambda own, inbox: solver.solve_block(own, inbox, is_last), MESSAGES)
         if has_hot_ids or implicit:
             sent = sent.groupBy("block").applyInArrow(lambda inbox: solver.relay(inbox), MESSAGES)
@@ -73,7 +73,7 @@ def alternate(
             items = items if remaining else checkpoint(items)
             users = half_step(by_user, items, not remaining)
             users = users if remaining % ITERATIONS_PER_CHECKPOINT else checkpoint(users)
-    return tuple(side.where(F.col("block") == RESULT).drop("block") for side in (users, items))
+    return tuple(side.where(F.col("block") >= blocks).drop("block") for side in (users, items))
 
 
 def _rated_pairs(ratings: DataFrame, implicit: bool) -> DataFrame:
@@ -139,7 +139,7 @@ class _Solver:
         factors = self._solve(np.add.reduceat(parts, starts))
         outcomes = [(ids, factors), (None, self._condense(np.vstack([roots, factors])))]
         told = [_messages(block, *outcome) for block in range(self.blocks) for outcome in outcomes]
-        return pa.concat_tables([_messages(RESULT, ids, factors), *told]).combine_chunks()
+        return pa.concat_tables([self._as_result(ids, factors), *told]).combine_chunks()
 
     def _messages_of_block(self, pairs: pa.Table, inbox: pa.Table, with_result: bool) -> Iterator[pa.Table]:
         columns = {name: pairs[name].to_numpy() for name in pairs.column_names}
@@ -155,7 +155,11 @@ class _Solver:
         if self.implicit:
             yield _messages(RELAY, None, self._condense(factors))
         if with_result:
-            yield _messages(RESULT, ids[whole], factors[whole])
+            yield self._as_result(ids[whole], factors[whole])
+
+    def _as_result(self, ids: np.ndarray, factors: np.ndarray) -> pa.Table:
+        """Results take turns over as many addresses as there are blocks, so that no task has to pass them all on."""
+        return _messages(self.blocks + np.arange(len(ids)) % self.blocks, ids, factors)
 
     def _equations(
         self, pairs: dict[str, np.ndarray], starts: np.ndarray, sizes: np.ndarray, inbox: pa.Table
