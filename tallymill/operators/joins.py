@@ -9,7 +9,7 @@ from operator import add
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType, VariantType
 
 from tallymill.plans.lineage import checkpoint_measuring
 from tallymill.plans.parallelism import TASKS_PER_CORE, shuffle_partitions
@@ -70,11 +70,7 @@ class LookupTable:
         return view
 
     def join_to(self, facts: DataFrame, how: str = "inner") -> DataFrame:
-        """``facts`` joined to this table, which has few rows per key; ``how`` is inner or one of the left joins.
-
-        Rows that are equal in every column cannot be told apart to split them, so ``facts`` should carry an id or
-        be aggregated first.
-        """
+        """``facts`` joined to this table, which has few rows per key; ``how`` is inner or one of the left joins."""
         if self.is_small:
             return facts.join(F.broadcast(self.rows), self.keys, how)
         if self._load:
@@ -138,8 +134,12 @@ class HotKeys:
         return self.split(facts).join(self.replicate(other).hint("merge"), self.join_columns, how).drop("_lane")
 
     def split(self, rows: DataFrame) -> DataFrame:
-        """Give each row one lane. It follows from the row's content, so a retried task chooses the same."""
-        return self._with_lane(rows, F.pmod(F.xxhash64(*rows.columns), F.col("_lanes")))
+        """Give each row one lane, by its content and its partition, so that a retried task chooses the same.
+
+        The partition spreads even rows that are equal in every column.
+        """
+        content = [field.name for field in rows.schema if _is_hashable(field.dataType)]
+        return self._with_lane(rows, F.pmod(F.xxhash64(*content, F.spark_partition_id()), F.col("_lanes")))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Repeat each row once for every lane of its key."""
@@ -190,6 +190,15 @@ def _splits_skewed_partitions(spark: SparkSession) -> bool:
     return all(spark.conf.get(f"spark.sql.adaptive.{name}") == "true" for name in _ADAPTIVE_SKEW_SETTINGS)
 
 
+def _is_hashable(kind: DataType) -> bool:
+    """Spark refuses to hash maps and variants, however deep they lie."""
+    if isinstance(kind, StructType):
+        return all(_is_hashable(field.dataType) for field in kind)
+    if isinstance(kind, ArrayType):
+        return _is_hashable(kind.elementType)
+    return not isinstance(kind, (MapType, VariantType))
+
+
 def _size_in_bytes(value: Column, kind: DataType) -> Column:
     """About how much memory a value takes in a broadcast row."""
     slot = F.lit(8).cast("bigint")

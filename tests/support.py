@@ -65,10 +65,10 @@ def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
     assert len(found) == len(wanted)
 
 
-def plan_of(rows: DataFrame) -> str:
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     """The physical plan; after an action, the one that was run."""
     with redirect_stdout(io.StringIO()) as text:
-        rows.explain()
+        rows.explain(mode)
     return text.getvalue()
 
 

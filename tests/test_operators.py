@@ -55,6 +55,18 @@ def test_only_hot_keys_are_split_and_no_lane_is_large(facts, configure):
     assert max(lanes.values()) <= 30
 
 
+def test_rows_that_are_equal_in_every_column_are_split_alike_in_every_run(spark, as_if_large):
+    copies = spark.range(0, 800, numPartitions=8).selectExpr("'hot' AS key")
+    lanes = HotKeys.find(copies, ["key"]).split(copies)
+    assert max(Counter(rows_of(lanes)).values()) <= 300
+    assert rows_of(lanes) == rows_of(lanes.select("*"))
+
+
+def test_rows_with_maps_and_variants_are_split(facts, as_if_large):
+    tagged = facts.selectExpr("*", "struct(array(map(key, id))) AS tags", "parse_json('1') AS note")
+    assert HotKeys.find(tagged, ["key"]).split(tagged).select("_lane").distinct().count() > 1
+
+
 def test_a_key_is_hot_by_the_rows_it_produces(facts, configure):
     configure(ROWS_PER_LANE.key, 500)
     assert HotKeys.find(facts, ["key"]).join_columns == ["key"]
