@@ -49,7 +49,7 @@ def replay_table(
         rows, folder = read_table(spark, data_dir, table), Location(spark, table_path(data_dir, table))
         all_files, names, size, in_order = file_count(rows), [], folder.size(), False
         if all_files >= MIN_REPLAY_BATCHES:
-            names, size, in_order = _survey_files(select(rows.withColumn("file", F.col("_metadata"))), folder, order)
+            names, size, in_order = _find_files(select(rows.withColumn("file", F.col("_metadata"))), folder, order)
         if len(names) >= MIN_REPLAY_BATCHES and in_order:
             path, files = folder if len(names) == all_files else folder / _any_of(names), len(names)
         else:
@@ -60,7 +60,7 @@ def replay_table(
     return select(file_stream(spark, schema=SCHEMAS[table], **json.loads(saved.read_text())))
 
 
-def _survey_files(rows: DataFrame, folder: Location, order: Sequence[str]) -> tuple[list[str], int, bool]:
+def _find_files(rows: DataFrame, folder: Location, order: Sequence[str]) -> tuple[list[str], int, bool]:
     """The files that the rows come from, their size, and whether the rows are in order if the oldest file is first."""
     *groups, rising = order or [F.lit(0)]
     age = F.col("file.file_modification_time")
