@@ -68,8 +68,10 @@ def drop_exact_duplicates(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> Da
 def text_identities(texts: DataFrame, longest: int, block_bytes: int) -> DataFrame:
     """A ``level`` and ``name`` per ``doc_key``, equal exactly for equal ``data`` of up to ``longest`` bytes."""
     pieces, finished = _blocks(texts, block_bytes), []
+    # Repeated rows, and copies without an id, share their key. Only their partitions can spread them over the ranges.
+    tie = F.xxhash64("doc_key", "place", F.spark_partition_id())
     for level in range((max(math.ceil(longest / block_bytes), 1) - 1).bit_length() + 1):
-        named = with_names(pieces.withColumn("tie", F.xxhash64("doc_key", "place")), "tie")
+        named = with_names(pieces.withColumn("tie", tie), "tie")
         finished.append(named.where(F.col("last") == 0).select("doc_key", F.lit(level).alias("level"), "name"))
         pieces = _adjacent_pairs(named.where(F.col("last") > 0))
     return reduce(DataFrame.union, finished).distinct()
