@@ -88,10 +88,11 @@ def _copied_clues(outlines: DataFrame, max_rare_count: int) -> tuple[DataFrame,
     clues, count = outlines.select("doc_key", F.inline("clues")), F.col("count")
     origin = F.min(F.struct("doc_key", "start", "stop")).alias("origin")
     shared = checkpoint(clues.groupBy("clue").agg(origin, F.count("*").alias("count")).where(count > 1))
-    rare = clues.join(shared.where(count <= max_rare_count), "clue")
-    frequent = LookupTable(shared.where(count > max_rare_count), ["clue"], load="count").join_to(clues)
+    frequent = LookupTable(shared.where(count > max_rare_count), ["clue"], load="count")
+    # A frequent clue matches no rare one, but all its occurrences would travel to one task to find that out.
+    rare = frequent.join_to(clues, "left_anti").join(shared.where(count <= max_rare_count), "clue")
     is_copy = F.col("doc_key") != F.col("origin.doc_key")
-    return rare.where(is_copy), frequent.where(is_copy)
+    return rare.where(is_copy), frequent.join_to(clues).where(is_copy)
 
 
 def _pair_up(clues: DataFrame, outlines: DataFrame) -> DataFrame:
