@@ -140,7 +140,7 @@ def _verify(docs: DataFrame, candidates: DataFrame, items: DataFrame, threshold:
         "doc_key", F.explode(_per_shingle(F.col("width"), _as_text)).alias("shingle")
     )
     of_items = LookupTable(wanted.rows.select(F.explode("shingles").alias("shingle")).distinct(), ["shingle"])
-    present = asked.join(of_items.join_to(shingles, "left_semi"), ["doc_key", "shingle"], "left_semi")
+    present = asked.join(of_items.join_to(shingles, "left_semi").distinct(), ["doc_key", "shingle"], "left_semi")
     counted = present.groupBy("doc_key", "item", "size").agg(F.count("*").alias("shared"))
     return counted.where(F.col("shared") >= _needed(F.col("size"), threshold))
 
