@@ -1,7 +1,7 @@
 """Reading a table of documents, and removing rows from it.
 
 An operator reads only the columns that it names, mostly ``doc_id`` and ``text``, so other columns cannot clash with
-its own. Ids may be null or repeated: rows are matched to their verdicts by ``document_key``, not by id alone.
+its own. Ids may be null or repeated: rows are matched to decisions by ``document_key``, not by id alone.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -53,9 +53,9 @@ def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return keys.join_to(_keyed_rows(docs), "left_anti").select("row.*")
 
 
-def only_kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that ``verdicts`` (``doc_key`` and ``kept`` for every row) keeps; repeated ones once."""
-    per_key = verdicts.groupBy("doc_key").agg(F.max("kept").alias("kept"), F.count("*").alias("copies"))
+def only_kept(docs: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``decisions`` (``doc_key`` and ``kept`` for every row) keeps; repeated ones once."""
+    per_key = decisions.groupBy("doc_key").agg(F.max("kept").alias("kept"), F.count("*").alias("copies"))
     touched = LookupTable(
         per_key.where(~F.col("kept") | (F.col("copies") > 1)), ["doc_key"], load="copies", repeated=F.count_if("kept")
     )
