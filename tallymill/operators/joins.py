@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType, VariantType
 
+from tallymill.operators import bloom
 from tallymill.plans.lineage import checkpoint_measuring
 from tallymill.plans.parallelism import TASKS_PER_CORE, shuffle_partitions
 from tallymill.settings import BROADCAST_BYTES, ROWS_PER_LANE
@@ -79,6 +80,18 @@ class LookupTable:
             return facts.join(self.rows.hint("merge"), self.keys, how)
         return HotKeys.find(facts, self.keys).join(facts, self.rows, how)
 
+    def join_to_few(self, facts: DataFrame, how: str = "inner") -> DataFrame:
+        """The result of ``join_to``, for ``facts`` of which few match and that cost less to read twice than to shuffle.
+
+        If this table is too large to broadcast, a Bloom filter of its keys keeps most other rows out of the shuffle.
+        """
+        if self.is_small or self.count > bloom.CAPACITY:
+            return self.join_to(facts, how)
+        tested = bloom.with_filter_test(facts, self.rows, _key_hash(self.rows, self.keys), "_may_match")
+        possible, unmatched = (tested.where(F.col("_may_match") == flag).drop("_may_match") for flag in (True, False))
+        joined = self.join_to(possible, how)
+        return joined if how in ("inner", "left_semi") else joined.unionByName(unmatched, allowMissingColumns=True)
+
     def expand(self, facts: DataFrame) -> DataFrame:
         """The inner join for a table with many rows per key, balanced by how many rows each key will produce."""
         if self.is_small:
@@ -107,9 +120,7 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str], load: Column | None = None) -> HotKeys:
         """``load`` is the work that each row stands for; 1 by default."""
-        spark = rows.sparkSession
-        # Equal values of different types hash differently, so another table's keys are cast to these types.
-        key_hash = F.xxhash64(*[F.col(key).try_cast(dict(rows.dtypes)[key]) for key in keys])
+        spark, key_hash = rows.sparkSession, _key_hash(rows, keys)
         hot = (
             rows.groupBy(key_hash.alias("_hot_hash"))
             .agg(F.ceil(F.sum(F.lit(1) if load is None else load) / ROWS_PER_LANE.get(spark)).alias("_lanes"))
@@ -190,6 +201,11 @@ def _splits_skewed_partitions(spark: SparkSession) -> bool:
     return all(spark.conf.get(f"spark.sql.adaptive.{name}") == "true" for name in _ADAPTIVE_SKEW_SETTINGS)
 
 
+def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Equal values of different types hash differently, so any table's keys are cast to their types in ``rows``."""
+    return F.xxhash64(*[F.col(key).try_cast(dict(rows.dtypes)[key]) for key in keys])
+
+
 def _is_hashable(kind: DataType) -> bool:
     """Spark refuses to hash maps and variants, however deep they lie."""
     if isinstance(kind, StructType):

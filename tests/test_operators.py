@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallymill.operators import ordering
+from tallymill.operators import bloom, ordering
 from tallymill.operators.as_of import join_as_of
 from tallymill.operators.joins import HotKeys, LookupTable, RepeatedJoin
 from tallymill.operators.moments import moments, moments_by_group
@@ -38,6 +38,15 @@ def test_a_split_join_equals_the_plain_join(spark, facts, names, as_if_large, ho
     assert rows_of(LookupTable(names, ["key"]).join_to(facts, how)) == rows_of(facts.join(names, "key", how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_filtered_join_equals_the_plain_join_despite_false_positives(spark, configure, monkeypatch, how):
+    configure(BROADCAST_BYTES.key, -1)
+    monkeypatch.setattr(bloom, "WORDS", 2)
+    facts = spark.range(400).selectExpr("CAST(nullif(id % 200, 0) AS int) AS key", "id")
+    notes = spark.range(0, 250, 5).selectExpr("nullif(id, 0) AS key", "-id AS note")
+    assert rows_of(LookupTable(notes, ["key"]).join_to_few(facts, how)) == rows_of(facts.join(notes, "key", how))
+
+
 def test_a_split_join_matches_keys_of_different_width(spark, as_if_large):
     facts = spark.range(30).selectExpr("id", "CAST(7 AS int) AS key")
     assert LookupTable(spark.range(9).toDF("key"), ["key"]).join_to(facts).count() == 30
