@@ -25,9 +25,6 @@ from tallymill.plans.lineage import checkpoint
 
 SHINGLE_WORDS, THRESHOLD = 5, 0.8
 
-# The Bloom filter for an index too large to broadcast has at most this many words of 64 bits.
-FILTER_WORDS = 1 << 21
-
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 _LOWEST_HASH = -(1 << 63)
 
@@ -60,9 +57,7 @@ def find_overlaps(
     probes = _with_words(docs.select(document_key(), "text")).select(
         "doc_key", F.explode(_document_signature(partitions)).alias("minhash")
     )
-    if not index.is_small:
-        probes = _probably_in(probes, index.rows)
-    candidates = checkpoint(index.join_to(probes).drop("minhash").distinct())
+    candidates = checkpoint(index.join_to_few(probes).drop("minhash").distinct())
     verified = _verify(docs, candidates, distinct, threshold)
     named = LookupTable(shingled.select("item", "item_id").distinct(), ["item"]).join_to(verified)
     return named.select(
@@ -118,17 +113,6 @@ def _document_signature(partitions: list[Row]) -> Column:
     return F.concat(*map(of_width, widths)) if widths else F.array().cast("array<bigint>")
 
 
-def _probably_in(probes: DataFrame, index: DataFrame) -> DataFrame:
-    """All probes whose ``minhash`` is in the index and few others, so that the rest need not be shuffled."""
-    word = F.pmod(F.shiftright("minhash", 18), F.lit(FILTER_WORDS)).alias("word")
-    shifts = (F.pmod(F.shiftright("minhash", skipped), F.lit(64)).cast("int") for skipped in (0, 6, 12))
-    first, second, third = (F.call_function("shiftleft", F.lit(1).cast("bigint"), by) for by in shifts)
-    bits = first.bitwiseOR(second).bitwiseOR(third)
-    filled = index.groupBy(word).agg(F.bit_or(bits).alias("filled"))
-    tested = probes.select("*", word).join(F.broadcast(filled), "word")
-    return tested.where(F.col("filled").bitwiseAND(bits) == bits).select(probes.columns)
-
-
 def _verify(docs: DataFrame, candidates: DataFrame, items: DataFrame, threshold: float) -> DataFrame:
     """Count the shingles that each candidate pair shares, comparing them as text."""
     wanted = items.select("item", "size", "shingles").join(candidates.groupBy("item").count(), "item")
@@ -136,7 +120,7 @@ def _verify(docs: DataFrame, candidates: DataFrame, items: DataFrame, threshold:
     asked = wanted.join_to(candidates).select("doc_key", "item", "size", F.explode("shingles").alias("shingle"))
 
     suspects = LookupTable(candidates.select("doc_key", "width").distinct(), ["doc_key"])
-    shingles = _with_words(suspects.join_to(docs.select(document_key(), "text"))).select(
+    shingles = _with_words(suspects.join_to_few(docs.select(document_key(), "text"))).select(
         "doc_key", F.explode(_per_shingle(F.col("width"), _as_text)).alias("shingle")
     )
     of_items = LookupTable(wanted.rows.select(F.explode("shingles").alias("shingle")).distinct(), ["shingle"])

@@ -50,7 +50,7 @@ def number_copies(rows: DataFrame, key: str) -> DataFrame:
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose ``doc_key`` is not in ``unwanted``."""
     keys = LookupTable(unwanted.select("doc_key").distinct(), ["doc_key"])
-    return keys.join_to(_keyed_rows(docs), "left_anti").select("row.*")
+    return keys.join_to_few(_keyed_rows(docs), "left_anti").select("row.*")
 
 
 def only_kept(docs: DataFrame, decisions: DataFrame) -> DataFrame:
@@ -59,9 +59,9 @@ def only_kept(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     touched = LookupTable(
         per_key.where(~F.col("kept") | (F.col("copies") > 1)), ["doc_key"], load="copies", repeated=F.count_if("kept")
     )
-    rows = touched.join_to(_keyed_rows(docs), "left_anti").select("row")
+    rows = touched.join_to_few(_keyed_rows(docs), "left_anti").select("row")
     if touched.measured["repeated"]:
-        repeated = touched.join_to(_keyed_rows(docs)).where("kept")
+        repeated = touched.join_to_few(_keyed_rows(docs)).where("kept")
         rows = rows.union(repeated.groupBy("doc_key").agg(F.min_by("row", F.to_json("row"))).drop("doc_key"))
     return rows.select("row.*")
 

@@ -57,7 +57,7 @@ def remove_common_blocks(
     lines = aligned.union(boilerplate).select("doc_key", F.explode("lines").alias("line"))
     removals = lines.groupBy("doc_key").agg(F.sort_array(F.collect_set("line")).alias("removed"))
     texts = docs.select(document_key(), utf8_text(F.col("text")).alias("text"))
-    return _delete_lines(LookupTable(removals, ["doc_key"]).join_to(texts, "left"))
+    return _delete_lines(LookupTable(removals, ["doc_key"]).join_to_few(texts, "left"))
 
 
 def copied_lines(
@@ -90,9 +90,9 @@ def _copied_clues(outlines: DataFrame, max_rare_count: int) -> tuple[DataFrame,
     shared = checkpoint(clues.groupBy("clue").agg(origin, F.count("*").alias("count")).where(count > 1))
     frequent = LookupTable(shared.where(count > max_rare_count), ["clue"], load="count")
     # A frequent clue matches no rare one, but all its occurrences would travel to one task to find that out.
-    rare = frequent.join_to(clues, "left_anti").join(shared.where(count <= max_rare_count), "clue")
+    rare = frequent.join_to_few(clues, "left_anti").join(shared.where(count <= max_rare_count), "clue")
     is_copy = F.col("doc_key") != F.col("origin.doc_key")
-    return rare.where(is_copy), frequent.join_to(clues).where(is_copy)
+    return rare.where(is_copy), frequent.join_to_few(clues).where(is_copy)
 
 
 def _pair_up(clues: DataFrame, outlines: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Corpora that consist mostly of one row or one passage must not meet in a single task."""
+"""What the operators shuffle: no mass of copies meets in a single task, and untouched texts stay where they are."""
 
 import re
 from collections.abc import Callable
@@ -14,7 +14,8 @@ from tallymill.llm.exact import find_exact_duplicates
 from tallymill.llm.lines import remove_common_blocks
 from tallymill.llm.sharding import assign_shards
 from tallymill.plans.bounded import small_frame
-from tests.llm.corpora import prose
+from tallymill.settings import BROADCAST_BYTES
+from tests.llm.corpora import prose, with_clashes
 from tests.support import plan_of, rows_of
 
 COPIES = 600
@@ -65,6 +66,15 @@ def test_a_repeated_leak_is_verified_once_per_task(spark, largest_shuffle):
     assert largest_shuffle(found) < COPIES
 
 
+def test_rows_are_dropped_without_a_broadcast_or_a_shuffle_of_all_texts(spark, configure, largest_shuffle):
+    configure(BROADCAST_BYTES.key, -1)
+    docs = with_clashes(copies_of(spark, "text", "id"))
+    kept = without(docs, docs.where("doc_id < 20").select(document_key()))
+    assert kept.columns == docs.columns
+    assert sorted(row["doc_id"] for row in kept.collect()) == list(range(20, COPIES))
+    assert largest_shuffle(kept) == 20
+
+
 def test_rows_with_a_map_column_pass_through_split_joins(spark, as_if_large):
     docs = copies_of(spark, "text").withColumn("meta", F.create_map(F.lit("host"), F.lit("a"))).checkpoint()
     keys = docs.select(document_key(), F.lit(True).alias("kept"))
