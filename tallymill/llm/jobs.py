@@ -78,7 +78,7 @@ def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Return every document without the blocks of lines, of 80 characters or more, that an earlier one has too."""
+    """Return every document without the lines and blocks of lines, however short, that an earlier one has too."""
     return remove_common_blocks(_documents(spark, data_dir))
 
 

@@ -1,9 +1,9 @@
 """Deleting from each document the blocks of lines that it has in common with an earlier one.
 
-Documents find each other through *clues*. A clue is the hash of a line; a short line, which documents may share by
-chance, is hashed together with its neighbours. A rare clue pairs each of its documents with the earliest of them,
-patience diff aligns the pair, and the later document loses the common blocks. A frequent clue is boilerplate or part
-of a mass of copies. It pairs nobody, yet nothing escapes: its lines are deleted from all but the earliest document.
+Documents find each other through *clues*. A clue is the hash of a line, however short; only a blank line is hashed
+together with its neighbours. A rare clue pairs each of its documents with the earliest of them, patience diff aligns
+the pair, and the later document loses the common blocks. A frequent clue is boilerplate or part of a mass of copies.
+It pairs nobody, yet nothing escapes: its lines are deleted from all but the earliest document.
 """
 
 from collections.abc import Iterator
@@ -28,17 +28,16 @@ from tallymill.plans.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-MIN_BLOCK_CHARS = 80
 MAX_RARE_COUNT = 100
 
 _OUTLINE = "hashes array<bigint>, sizes array<int>, clues array<struct<clue bigint, start int, stop int>>"
 _HASH_BASE = 0x9E3779B97F4A7C15
 
 
-def remove_common_blocks(
-    docs: DataFrame, min_block_chars: int = MIN_BLOCK_CHARS, max_rare_count: int = MAX_RARE_COUNT
-) -> DataFrame:
-    """Delete the blocks of lines, of ``min_block_chars`` or more, that a document with a smaller id has too.
+def remove_common_blocks(docs: DataFrame, min_block_chars: int = 1, max_rare_count: int = MAX_RARE_COUNT) -> DataFrame:
+    """Delete every line that a document with a smaller id has too; a blank one only in a common block that has text.
+
+    A caller who wants to keep short common blocks can raise ``min_block_chars``, the size from which a block goes.
 
     Lines end at line feeds, and are compared and measured without the white space around them. A clue is rare if it
     occurs at most ``max_rare_count`` times. Returns ``doc_id``, the remaining ``text``, ``n_lines`` (before),

@@ -3,7 +3,7 @@ import random
 import pytest
 
 from tallymill.llm import jobs
-from tallymill.llm.lines import remove_common_blocks
+from tallymill.llm.lines import MAX_RARE_COUNT, remove_common_blocks
 from tallymill.llm.patience import Block, common_blocks
 from tests.llm.corpora import ODD_ROWS, corpus, in_order, prose
 from tests.support import rows_of
@@ -28,11 +28,11 @@ def by_remembering_all_runs(rows, min_chars: int) -> list[tuple]:
 
 
 def test_supplied_table(spark, data_dir, supplied):
-    assert rows_of(jobs.deduplicated_lines(spark, data_dir)) == by_remembering_all_runs(supplied, 80)
+    assert rows_of(jobs.deduplicated_lines(spark, data_dir)) == by_remembering_all_runs(supplied, 1)
 
 
 def test_odd_rows_without_broadcasts(odd_docs, as_if_large):
-    assert rows_of(remove_common_blocks(odd_docs)) == by_remembering_all_runs(ODD_ROWS, 80)
+    assert rows_of(remove_common_blocks(odd_docs)) == by_remembering_all_runs(ODD_ROWS, 1)
 
 
 @pytest.mark.parametrize("max_rare_count", [0, 4, 10**6])
@@ -47,7 +47,16 @@ def test_moved_and_repeated_blocks_go_whether_their_clues_are_rare_or_not(spark,
 def test_a_near_copy_keeps_only_its_own_lines(spark):
     first, second, own = (prose(seed, 30) for seed in range(3))
     rows = [(1, f"Title\n{first}\n\n{second}\nEnd"), (2, f"Title\n{first}\n{own}\n{second}\nEnd"), (3, "Title\nEnd")]
-    assert rows_of(remove_common_blocks(corpus(spark, rows)).select("doc_id", "text")) == [rows[0], (2, own), rows[2]]
+    assert rows_of(remove_common_blocks(corpus(spark, rows)).select("doc_id", "text")) == [rows[0], (2, own), (3, "")]
+
+
+@pytest.mark.parametrize("copies", [3, MAX_RARE_COUNT + 20])
+def test_short_lines_go_from_between_different_text(spark, copies):
+    # The boilerplate is made up for the test.
+    page = "first {0}\nSubscribe to our newsletter today\nsecond {0}\n\nthird {0}\n*\nlast {0}"
+    rows = [(number, page.format(number)) for number in range(copies)]
+    left = [(number, f"first {number}\nsecond {number}\n\nthird {number}\nlast {number}") for number, _ in rows[1:]]
+    assert rows_of(remove_common_blocks(corpus(spark, rows)).select("doc_id", "text")) == [rows[0], *left]
 
 
 @pytest.mark.parametrize(
