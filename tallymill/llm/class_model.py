@@ -21,7 +21,7 @@ from tallymill.llm.batches import SLICE_BYTES, flat_bytes, group_sums, slices, t
 from tallymill.llm.coded_corpus import CHUNK_BYTES, Chunk, CodedCorpus
 from tallymill.llm.exchange import END_CLASS, RARE_CLASS
 from tallymill.llm.word_classes import CELL_COUNTS, classify_words, dense_counts, filled_cells
-from tallymill.plans.lineage import checkpoint, releasing_shuffles
+from tallymill.plans.lineage import checkpoint
 from tallymill.plans.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -69,15 +69,14 @@ def score_fluency(
     Tokens are the words between ASCII white space, with A to Z in lower case, and one end. Returns ``doc_id``,
     ``n_tokens``, ``n_known`` (those seen in training), ``train_tokens``, the log10 probabilities ``base_score`` (of
     the unigram model) and ``score``, and the ``perplexity``. ``frequent_words`` only says how many words are exchanged
-    one by one; every word is counted and classified.
+    one by one for a start; then all words seen ``min_count`` times are exchanged until their classes have settled.
 
     A null or empty text is one end token. Long texts are read whole. Repeated rows and null ids count, and get a row
     each. Words of equal frequency are taken in text order. Without training rows every token is the one unseen word,
     and both scores are 0. An empty table gives no rows. Other columns are ignored, whatever their names.
     """
     corpus = CodedCorpus(docs, training, chunk_bytes)
-    with releasing_shuffles(classify_words(corpus, class_count, frequent_words, min_count)) as classified:
-        vocabulary = checkpoint(classified)
+    vocabulary = classify_words(corpus, class_count, frequent_words, min_count)
     masses = vocabulary.select(F.col("word_class").alias("cell"), (F.col("count") + 1).alias("count"))
     class_masses = dense_counts(masses, (class_count,))
     class_masses[RARE_CLASS] += 1

@@ -1,7 +1,8 @@
 """Counting every word of a corpus and assigning it to a class.
 
-The most frequent words have bigram counts of bounded size, and are exchanged one by one. All other words then make
-their exchange move side by side on the executors (Uszkoreit and Brants, 2008), so the vocabulary is never collected.
+The most frequent words are exchanged one by one, which gives the classes a start. Then all words make their exchange
+moves side by side on the executors (Uszkoreit and Brants, 2008), pass after pass, until few of them move. The words
+and their bigrams are never collected; what every task is sent is the classes, one byte for each word that can move.
 """
 
 from collections.abc import Iterator
@@ -9,46 +10,50 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.batches import bounds_of, flat_bytes, owners_of, run_starts
 from tallymill.llm.coded_corpus import END, Chunk, CodedCorpus
-from tallymill.llm.exchange import END_CLASS, FIXED_CLASSES, RARE_CLASS, class_bigrams, context_gains, exchange_classes
-from tallymill.plans.lineage import checkpoint, releasing_shuffles
+from tallymill.llm.exchange import END_CLASS, FIXED_CLASSES, RARE_CLASS, context_gains, exchange_classes, log_likelihood
+from tallymill.llm.word_bigrams import AFTER, read_bigrams, store_bigrams
+from tallymill.operators.ordering import with_row_number
+from tallymill.plans.lineage import checkpoint, releasing_shuffles, temporary_checkpoints
 from tallymill.plans.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 CELL_COUNTS = "cell bigint, count bigint"
+MAX_CLASSES = 128
 
-# How often a word had one context in one chunk: the context in the low bits, the count above them.
-CONTEXT_TYPE, CONTEXT_BITS = np.dtype("<u4"), 8
-MAX_CLASSES = 1 << CONTEXT_BITS - 1
+# If all words moved at once, neighbours would keep swapping classes in answer to each other.
+MOVING_SHARE = 0.8
+# The classes have settled when a pass moves no more than this share of the words.
+SETTLED_SHARE = 0.005
 
 
 def classify_words(corpus: CodedCorpus, class_count: int, frequent_words: int, min_count: int) -> DataFrame:
-    """``word``, ``count`` and ``word_class`` for each distinct training token.
+    """``word``, ``count`` and ``word_class`` for each distinct training token, read from stored tables.
 
     A word seen fewer than ``min_count`` times has too few contexts to judge by, and stays in the rare class.
     """
     if not FIXED_CLASSES < class_count <= MAX_CLASSES:
         raise ValueError(f"there must be from {FIXED_CLASSES + 1} to {MAX_CLASSES} classes, got {class_count}")
-    counts = corpus.map(_count_words, "word string, count bigint").groupBy("word").agg(F.sum("count").alias("count"))
-    movable = counts.where((F.col("word") != END) & (F.col("count") >= min_count))
-    with releasing_shuffles(movable.orderBy(F.desc("count"), "word").limit(frequent_words)) as top:
-        frequent = checkpoint(top).toArrow()["word"].combine_chunks()
+    summed = corpus.map(_count_words, "word string, count bigint").groupBy("word").agg(F.sum("count").alias("count"))
+    with releasing_shuffles(summed):
+        counts = checkpoint(summed)
+    movable = (F.col("word") != END) & (F.col("count") >= min_count)
+    numbered, total = with_row_number(counts.where(movable), [F.desc("count"), "word"], "number", FIXED_CLASSES)
 
-    size = FIXED_CLASSES + len(frequent)
-    bigrams = dense_counts(corpus.map(partial(_count_bigrams, frequent), CELL_COUNTS), (size, size))
-    classes = exchange_classes(bigrams, class_count)
-    gains = context_gains(class_bigrams(bigrams, classes, class_count))
+    with temporary_checkpoints():
+        bigrams = store_bigrams(corpus, numbered, counts.agg(F.sum("count")).first()[0] or 0)
+        classes = _exchange_all(bigrams, _exchange_frequent(bigrams, total, frequent_words, class_count), class_count)
 
-    gather = partial(_gather_contexts, frequent, classes, class_count)
-    contexts = corpus.map(gather, "word string, contexts binary").repartition("word").sortWithinPartitions("word")
-    settle = partial(_settle_words, frequent, classes, gains, min_count)
-    return contexts.mapInArrow(settle, "word string, count bigint, word_class tinyint")
+    def class_of(numbers: pa.Array) -> pa.Array:
+        return pa.array(classes[numbers.to_numpy()])
+
+    moved = numbered.select("word", "count", F.arrow_udf(class_of, "tinyint")("number").alias("word_class"))
+    fixed = F.when(F.col("word") == END, END_CLASS).otherwise(RARE_CLASS).cast("tinyint")
+    return moved.union(counts.where(~movable).withColumn("word_class", fixed))
 
 
 def dense_counts(cells: DataFrame, shape: tuple[int, ...]) -> np.ndarray:
@@ -70,60 +75,70 @@ def _count_words(_: int, chunk: Chunk) -> dict:
     return {"word": chunk.words.filter(counts > 0), "count": counts[counts > 0]}
 
 
-def _matrix_rows(words: pa.Array, frequent: pa.Array) -> np.ndarray:
-    """The row of the bigram matrix that stands for each word."""
-    ranks = pc.index_in(words, frequent).fill_null(RARE_CLASS - FIXED_CLASSES).to_numpy() + FIXED_CLASSES
-    return np.where(pc.equal(words, END).to_numpy(zero_copy_only=False), END_CLASS, ranks)
-
-
-def _count_bigrams(frequent: pa.Array, _: int, chunk: Chunk) -> dict:
-    # A chunk's last token is an end, so rolling it to the front starts the first document like every other.
-    rows = _matrix_rows(chunk.words, frequent)[chunk.training_codes]
-    return filled_cells(np.bincount(np.roll(rows, 1) * (FIXED_CLASSES + len(frequent)) + rows))
-
-
-def _gather_contexts(frequent: pa.Array, classes: np.ndarray, class_count: int, _: int, chunk: Chunk) -> dict:
-    """For each training word, how often each class came before it and after it."""
-    codes = chunk.training_codes
-    seen = classes.astype(np.uint8)[_matrix_rows(chunk.words, frequent)][codes]
-    cells = np.repeat(codes.astype(np.min_scalar_type(len(chunk.words) << CONTEXT_BITS)), 2) << CONTEXT_BITS
-    cells[0::2] |= np.roll(seen, 1)
-    cells[1::2] |= np.roll(seen, -1) + np.uint8(class_count)
-    cells.sort()
-    # A run is also cut wherever its count would not fit beside the context.
-    begins = np.diff(cells, prepend=cells[:1]) != 0
-    begins[:: np.iinfo(CONTEXT_TYPE).max >> CONTEXT_BITS] = True
-    starts = np.flatnonzero(begins)
-    owners, contexts = np.divmod(cells[starts].astype(np.int64), 1 << CONTEXT_BITS)
-    entries = (np.diff(starts, append=len(cells)) << CONTEXT_BITS | contexts).astype(CONTEXT_TYPE)
-    present, sizes = np.unique(owners, return_counts=True)
-    offsets = (bounds_of(sizes) * CONTEXT_TYPE.itemsize).astype(np.int32)
-    packed = pa.Array.from_buffers(pa.binary(), len(present), [None, pa.py_buffer(offsets), pa.py_buffer(entries)])
-    return {"word": chunk.words.take(present), "contexts": packed}
-
-
-def _settle_words(
-    frequent: pa.Array, classes: np.ndarray, gains: np.ndarray, min_count: int, batches: Iterator[pa.RecordBatch]
+def _exchange_frequent(bigrams: DataFrame, words: int, frequent_words: int, class_count: int) -> np.ndarray:
+    """The class to start from for each word number: the rare class for all but the most frequent words."""
+    size = FIXED_CLASSES + min(words, frequent_words)
+    rows = np.full(FIXED_CLASSES + words, RARE_CLASS, np.min_scalar_type(size))
+    rows[:size] = np.arange(size)
+    return exchange_classes(_class_pairs(bigrams, rows, size), class_count).astype(np.int8)[rows]
+
+
+def _exchange_all(bigrams: DataFrame, classes: np.ndarray, class_count: int) -> np.ndarray:
+    """Move words to their best class, judged by the classes of the pass before, until these have settled.
+
+    The first pass takes all words out of the rare class, where neighbours would hold each other for ever. A later one
+    that does not raise the likelihood is undone, and fewer words move at once from then on. So the passes end.
+    """
+    numbers, targets = _moves(bigrams, classes, _class_pairs(bigrams, classes, class_count), FIXED_CLASSES)
+    classes = _after_moves(classes, numbers, targets, classes[numbers] == RARE_CLASS)
+    random, share, pairs = np.random.default_rng(0), MOVING_SHARE, _class_pairs(bigrams, classes, class_count)
+    while True:
+        numbers, targets = _moves(bigrams, classes, pairs, RARE_CLASS)
+        tried = _after_moves(classes, numbers, targets, random.random(len(numbers)) < share)
+        tried_pairs = _class_pairs(bigrams, tried, class_count)
+        if log_likelihood(tried_pairs) > log_likelihood(pairs):
+            classes, pairs = tried, tried_pairs
+        else:
+            share /= 2
+        if share * len(numbers) <= SETTLED_SHARE * len(classes):
+            return classes
+
+
+def _moves(bigrams: DataFrame, classes: np.ndarray, pairs: np.ndarray, lowest: int) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of the words that are not in their best class from ``lowest`` on, in rising order, and those classes."""
+    propose = partial(_propose_moves, classes, context_gains(pairs), lowest)
+    moves = bigrams.mapInArrow(propose, "number int, target tinyint").toArrow().sort_by("number")
+    return moves["number"].to_numpy(), moves["target"].to_numpy()
+
+
+def _after_moves(classes: np.ndarray, numbers: np.ndarray, targets: np.ndarray, made: np.ndarray) -> np.ndarray:
+    changed = classes.copy()
+    changed[numbers[made]] = targets[made]
+    return changed
+
+
+def _class_pairs(bigrams: DataFrame, classes: np.ndarray, class_count: int) -> np.ndarray:
+    cells = bigrams.mapInArrow(partial(_count_class_pairs, classes, class_count), CELL_COUNTS)
+    return dense_counts(cells, (class_count, class_count))
+
+
+def _count_class_pairs(classes: np.ndarray, size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pairs = np.zeros(size * size)
+    for words, sides, neighbours, counts in read_bigrams(batches):
+        cells = classes[words].astype(np.int64) * size + classes[neighbours]
+        pairs += np.bincount(cells, counts * (sides == AFTER), len(pairs))
+    yield pa.record_batch(filled_cells(pairs.astype(np.int64)))
+
+
+def _propose_moves(
+    classes: np.ndarray, gains: np.ndarray, lowest: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for words, contexts in _sum_contexts(batches, len(gains)):
-        counts, rows = (contexts.sum(axis=1) // 2).astype(np.int64), _matrix_rows(words, frequent)
-        chosen, moving = classes[rows], (rows == RARE_CLASS) & (counts >= min_count)
+    width, class_count = gains.shape
+    for words, sides, neighbours, counts in read_bigrams(batches):
+        starts = np.diff(words, prepend=-1) != 0
+        numbers, cells = words[starts], (np.cumsum(starts) - 1) * width + sides * class_count + classes[neighbours]
+        contexts = np.bincount(cells, counts, len(numbers) * width).reshape(-1, width)
         # Rounding makes classes of equal gain tie exactly, whatever the order of summation.
-        chosen[moving] = RARE_CLASS + (contexts[moving] @ gains[:, RARE_CLASS:]).round(6).argmax(axis=1)
-        yield pa.record_batch({"word": words, "count": counts, "word_class": chosen.astype(np.int8)})
-
-
-def _sum_contexts(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[pa.Array, np.ndarray]]:
-    """Each word of the sorted rows once, with its counts per context. A batch's last word waits for the next."""
-    last_word, last_counts = pa.array([], pa.string()), np.zeros((0, width))
-    for batch in batches:
-        starts = run_starts(batch["word"], last_word[0] if len(last_word) else None)
-        words = pa.concat_arrays([last_word, batch["word"].filter(starts)])
-        data, bounds = flat_bytes(batch["contexts"])
-        counts, contexts = np.divmod(data.view(CONTEXT_TYPE), 1 << CONTEXT_BITS)
-        owners = (np.cumsum(starts) + len(last_word) - 1)[owners_of(bounds // CONTEXT_TYPE.itemsize)]
-        summed = np.bincount(owners * width + contexts, counts, len(words) * width).reshape(-1, width)
-        summed[: len(last_word)] += last_counts
-        last_word, last_counts = words[-1:], summed[-1:]
-        yield words[:-1], summed[:-1]
-    yield last_word, last_counts
+        best = lowest + (contexts @ gains[:, lowest:]).round(6).argmax(axis=1)
+        moving = (best != classes[numbers]) & (numbers >= FIXED_CLASSES)
+        yield pa.record_batch({"number": numbers[moving].astype(np.int32), "target": best[moving].astype(np.int8)})

@@ -100,6 +100,19 @@ def test_frequent_and_rarer_words_find_their_kind(spark):
     assert 10 * fluent < garbled
 
 
+def test_words_without_a_frequent_neighbour_are_told_apart_by_each_other(spark, monkeypatch):
+    # Made-up words in tiers, each of which mixes only with the next. Those of tier 0 are the frequent ones.
+    draw, tiers = random.Random(1), [(0,), (0,), (0, 1), (1, 2), (2, 3), (3, 4)] * 40
+    texts = (" ".join(f"{kind}{draw.choice(mixed)}" for kind in KINDS * 6) for mixed in tiers)
+    docs = corpus(spark, list(enumerate(texts)))
+    vocabulary = rows_of(score_fluency(docs, class_count=5, frequent_words=3)[1].vocabulary)
+    found = {(word.rstrip("0123456789"), word_class) for word, _, word_class in vocabulary}
+    assert len(found) == len({word_class for _, word_class in found}) == len(KINDS) + 1
+    monkeypatch.setattr("tallymill.llm.word_bigrams.BLOCK_TOKENS", 1500)
+    monkeypatch.setattr("tallymill.llm.word_bigrams.PIECE_WORDS", 2)
+    assert rows_of(score_fluency(docs, class_count=5, frequent_words=3)[1].vocabulary) == vocabulary
+
+
 def test_no_single_move_improves_the_exchanged_classes():
     tokens = np.random.default_rng(4).zipf(1.3, 3000) % 14
     bigrams = np.bincount(np.roll(tokens, 1) * 14 + tokens, minlength=196).reshape(14, 14).astype(float)
