@@ -42,19 +42,26 @@ class LanguageModel:
         return predict(F.when(_has_letter(text), text).otherwise(""))
 
 
-def fit_language_model(docs: DataFrame, sample_size: int = 8000) -> LanguageModel:
+def fit_language_model(
+    docs: DataFrame, sample_size: int = 8000, windows_per_example: int = WINDOWS_PER_EXAMPLE
+) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of at most ``sample_size`` documents, about as many of each language.
 
     Rows without a language or a letter are skipped, and equal texts count once. The sample depends only on the texts
-    and their languages, not on ids, order or partitioning.
+    and their languages, not on ids, order, partitioning or the number of copies. Each sampled text gives up to
+    ``windows_per_example`` windows of 64 bytes, at even distances from its start to its end.
     """
-    labelled = docs.select(F.col("lang").cast("string").alias("lang"), whole_text()).where(F.isnotnull("lang"))
-    sizes = LookupTable(labelled.groupBy("lang").count(), ["lang"], load="count")
-    # Scaled by its language's size, a draw is about the row's rank in a shuffle of that language.
-    ranked = sizes.join_to(labelled).withColumn("rank", uniform_draw("text") * F.col("count"))
+    if windows_per_example < 1:
+        raise ValueError(f"an example needs at least one window, got {windows_per_example}")
+    labelled = docs.select(F.col("lang").cast("string").alias("lang"), whole_text())
+    usable = labelled.where(F.isnotnull("lang") & _has_letter(F.col("text"))).withColumn("draw", uniform_draw("text"))
+    counts = usable.groupBy("lang").agg(F.count("*").alias("rows"), F.count_distinct("draw").alias("texts"))
+    sizes = LookupTable(counts, ["lang"], load="rows")
+    # Scaled by its language's distinct texts, a draw is about the text's rank in a shuffle of them.
+    ranked = sizes.join_to(usable).withColumn("rank", F.col("draw") * F.col("texts"))
     examples = (
-        ranked.where((F.col("rank") < sample_size / max(sizes.count, 1)) & _has_letter(F.col("text")))
-        .select("rank", "lang", _spaced_windows(F.col("text").cast("binary")).alias("windows"))
+        ranked.where(F.col("rank") < sample_size / max(sizes.count, 1))
+        .select("rank", "lang", _spaced_windows(F.col("text").cast("binary"), windows_per_example).alias("windows"))
         .distinct()
         .orderBy("rank", "lang")
         .limit(sample_size)
@@ -114,8 +121,8 @@ def _has_letter(text: Column) -> Column:
     return text.rlike(r"\p{L}")
 
 
-def _spaced_windows(data: Column) -> Column:
+def _spaced_windows(data: Column, count: int) -> Column:
     """Windows at even distances from the start of a text to its end."""
-    step = F.greatest(F.length(data) - WINDOW_BYTES, F.lit(0)) / (WINDOWS_PER_EXAMPLE - 1)
-    starts = [(step * place).cast("int") + 1 for place in range(WINDOWS_PER_EXAMPLE)]
+    step = F.greatest(F.length(data) - WINDOW_BYTES, F.lit(0)) / max(count - 1, 1)
+    starts = [(step * place).cast("int") + 1 for place in range(count)]
     return F.array_distinct(F.array(*[F.substring(data, start, WINDOW_BYTES) for start in starts]))

@@ -19,6 +19,13 @@ def model(spark):
     return fit_language_model(corpus(spark, LABELLED, "lang string"), sample_size=30)
 
 
+@pytest.fixture
+def windows_learned(spark, monkeypatch):
+    """How many windows of each language a fit hands to the network."""
+    monkeypatch.setattr("tallymill.llm.language.train_network", lambda _, labels, __: np.bincount(labels).tolist())
+    return lambda rows, **settings: fit_language_model(corpus(spark, rows, "lang string"), **settings).network
+
+
 def test_held_out_documents_of_the_supplied_table_are_identified(spark, data_dir):
     documents = spark.read.parquet(f"{data_dir}/documents.parquet").dropna().select("doc_id", "lang")
     result = columns_of(jobs.language_predictions(spark, data_dir).join(documents, "doc_id"))
@@ -32,6 +39,17 @@ def test_a_small_sample_has_the_rare_languages_and_ignores_the_layout(spark, mod
     assert (shuffled.network.filters == model.network.filters).all()
 
 
+def test_copies_and_letterless_texts_do_not_shrink_the_sample(windows_learned):
+    rows = [(number, f"{name} {number}", name) for name in ("aa", "bb") for number in range(20)]
+    ballast = rows[:1] * 500 + [(number, str(number), name) for name in ("bb", "cc") for number in range(200)]
+    assert windows_learned(rows + ballast, sample_size=40) == [20, 20]
+
+
+@pytest.mark.parametrize("count", [1, 20])
+def test_the_windows_per_example_can_be_chosen(windows_learned, count):
+    assert windows_learned([(1, prose(1, 500), "aa")], windows_per_example=count) == [count]
+
+
 def test_the_whole_text_decides(spark, model):
     mixed = prose(1, 2000, "aa") + " " + prose(2, 6000, "bb")
     ((_, language, score),) = rows_of(identify_languages(corpus(spark, [(1, mixed)]), model))
