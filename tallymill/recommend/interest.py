@@ -4,12 +4,14 @@ from collections.abc import Mapping
 from functools import partial
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallymill.functions.generators import once
 from tallymill.functions.numbers import rank_key
 from tallymill.functions.vectors import sum_of
-from tallymill.operators.joins import LookupTable
+from tallymill.operators.joins import HotKeys, LookupTable
+from tallymill.plans.lineage import checkpoint
 from tallymill.plans.parallelism import TASKS_PER_CORE, run_together, shuffle_partitions
 from tallymill.recommend.browsing import latest_actions
 from tallymill.recommend.dictionary import parse_dictionary
@@ -18,12 +20,18 @@ from tallymill.recommend.dictionary import parse_dictionary
 ACTION_WEIGHTS = {"click": 0.2, "add_cart": 0.6, "order": 0.8}
 UNSEEN_WEIGHT = 0.1
 
+# A history is kept in pages of about this many goods at most, so that a search in one is short however long it is.
+GOODS_PER_PAGE = 64
+
 
 class InterestModel:
     """The dictionary and the histories, parsed once and then joined with any number of batches of clicks.
 
     A click's candidates are the distinct goods in its goods' list. A candidate scores the mean weight of the goods
     in its own list, weighted by their similarity, and is dropped unless those similarities add up to more than 0.
+
+    Scoring moves a row per candidate and page of the history, not one per entry of the candidate's list. The row
+    takes along only the entries that the history may hold, going by a 64-bit signature of its goods.
     """
 
     def __init__(
@@ -40,10 +48,12 @@ class InterestModel:
         weights = actions.select(
             owner, F.col("goods_id").alias("other_id"), F.coalesce(*by_action, F.lit(0.0)).alias("weight")
         )
+        paged = _in_pages(weights, owner)
         self._lists, self._weights = run_together(
             actions.sparkSession,
-            [partial(LookupTable, lists, ["goods_id"]), partial(LookupTable, weights, [owner, "other_id"])],
+            [partial(LookupTable, lists, ["goods_id"]), partial(LookupTable, paged, [owner, "page"])],
         )
+        self._outlines = LookupTable(self._weights.rows.select(owner, "pages", "signature").distinct(), [owner])
 
     @classmethod
     def of_newest(cls, dictionary: DataFrame, traces: DataFrame) -> Self:
@@ -52,7 +62,8 @@ class InterestModel:
 
     def scores(self, clicks: DataFrame) -> DataFrame:
         """The owner, ``goods_id`` and ``score``, once for each candidate of any of the owner's clicks."""
-        return self._score(self._candidates(clicks).drop("clicked_goods").distinct())
+        shares = self._interest_by_page(self._candidates(clicks).drop("clicked_goods").distinct())
+        return _scores(shares, self._owner, "goods_id")
 
     def ranked_lists(self, clicks: DataFrame) -> DataFrame:
         """Per distinct owner and ``clicked_goods`` with candidates left: those, ``ranked`` best first.
@@ -60,27 +71,94 @@ class InterestModel:
         A list is no longer than the one dictionary entry it comes from.
         """
         ranking = F.struct(-rank_key(F.col("score")).cast("double"), "goods_id")
+        # One shuffle serves both aggregations.
+        shares = self._interest_by_page(self._candidates(clicks))
+        shares = shares.repartition(_tasks(clicks), "clicked_goods", self._owner)
         return (
-            self._score(self._candidates(clicks))
+            _scores(shares, self._owner, "clicked_goods", "goods_id")
             .groupBy(self._owner, "clicked_goods")
             .agg(F.sort_array(F.collect_list(ranking))["goods_id"].alias("ranked"))
         )
 
     def _candidates(self, clicks: DataFrame) -> DataFrame:
+        pairs = self._outlines.join_to(clicks.select(self._owner, "goods_id").distinct(), "left")
         # A fixed number of partitions: each pair grows a hundredfold, which adaptive execution cannot foresee.
         # The keys are swapped because Spark would drop a repartition that equals the shuffle before it.
-        spark = clicks.sparkSession
-        tasks = min(shuffle_partitions(spark), TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
-        pairs = clicks.select(self._owner, "goods_id").distinct().repartition(tasks, "goods_id", self._owner)
-        return self._lists.join_to(pairs).select(
+        offers = self._lists.join_to(pairs.repartition(_tasks(clicks), "goods_id", self._owner)).select(
             self._owner,
+            "pages",
+            "signature",
             F.col("goods_id").alias("clicked_goods"),
-            F.explode(F.array_distinct("entries.other_id")).alias("goods_id"),
+            F.array_distinct("entries.other_id").alias("offered"),
+        )
+        # Each search for hot keys reads the candidates, and would shuffle a large dictionary anew.
+        offers = offers if self._lists.is_small else checkpoint(offers)
+        return offers.withColumn("goods_id", F.explode("offered")).drop("offered")
+
+    def _interest_by_page(self, candidates: DataFrame) -> DataFrame:
+        """Rows for each candidate with its ``total`` similarity, whose ``interest`` adds up to the weighted one."""
+
+        def may_be_seen(entry: Column) -> Column:
+            return F.coalesce("signature", F.lit(0)).bitwiseAND(_signature_bit(entry["other_id"])) != 0
+
+        def weighted(entry: Column) -> Column:
+            weight = F.try_element_at("weights", entry["other_id"])
+            return F.coalesce(weight, F.lit(UNSEEN_WEIGHT)) * entry["similarity"]
+
+        kept = [*candidates.drop("pages", "signature").columns, "total"]
+        unseen = F.filter("entries", lambda entry: ~may_be_seen(entry))
+        settled = sum_of(F.transform(unseen, lambda entry: UNSEEN_WEIGHT * entry["similarity"]))
+        pages = F.array_distinct(F.transform("open", lambda entry: _page(entry["other_id"])))
+        visits = (
+            self._lists.join_to(candidates)
+            .where(F.col("total") > 0)
+            .select(*kept, "pages", settled.alias("settled"), once(F.filter("entries", may_be_seen)).alias("open"))
+            .select("*", F.posexplode_outer(pages).alias("visit_no", "page"))
+            .select(
+                *kept,
+                "page",
+                F.when(F.col("visit_no") > 0, 0.0).otherwise(F.col("settled")).alias("settled"),
+                F.filter("open", lambda entry: _page(entry["other_id"]) == F.col("page")).alias("open"),
+            )
         )
+        if self._weights.is_small:
+            visits = self._weights.join_to(visits, "left")
+        else:
+            hot = HotKeys.find(candidates, [self._owner])
+            weights = hot.replicate(self._weights.rows).hint("merge")
+            visits = hot.split(visits).join(weights, [*hot.join_columns, "page"], "left")
+        return visits.select(*kept, (F.col("settled") + sum_of(F.transform("open", weighted))).alias("interest"))
+
+
+def _in_pages(weights: DataFrame, owner: str) -> DataFrame:
+    """A map of ``weights`` per owner and ``page``, with the owner's number of ``pages`` and ``signature``."""
+    history, goods = Window.partitionBy(owner), F.col("other_id")
+    outline = {
+        "pages": F.ceil(F.count("*").over(history) / GOODS_PER_PAGE),
+        "signature": F.bit_or(_signature_bit(goods)).over(history),
+    }
+    return (
+        weights.repartition(owner)
+        .groupBy(owner, goods)
+        .agg(F.sum("weight").alias("weight"))
+        .withColumns(outline)
+        .groupBy(owner, *outline, _page(goods).alias("page"))
+        .agg(F.map_from_entries(F.collect_list(F.struct(goods, "weight"))).alias("weights"))
+    )
+
+
+def _page(goods: Column) -> Column:
+    return F.pmod(F.hash(goods), F.col("pages"))
+
+
+def _signature_bit(goods: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.xxhash64(goods), F.lit(64)).cast("int"))
+
+
+def _scores(shares: DataFrame, *keys: str) -> DataFrame:
+    return shares.groupBy(*keys).agg((F.sum("interest") / F.max("total")).alias("score"))
+
 
-    def _score(self, candidates: DataFrame) -> DataFrame:
-        listed = self._lists.join_to(candidates).where(F.col("total") > 0)
-        entries = listed.select(*candidates.columns, "total", F.inline("entries"))
-        interest = F.sum(F.coalesce("weight", F.lit(UNSEEN_WEIGHT)) * F.col("similarity"))
-        weighted = self._weights.join_to(entries, "left")
-        return weighted.groupBy(*candidates.columns).agg((interest / F.max("total")).alias("score"))
+def _tasks(clicks: DataFrame) -> int:
+    spark = clicks.sparkSession
+    return min(shuffle_partitions(spark), TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
