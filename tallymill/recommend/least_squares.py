@@ -12,6 +12,7 @@ scaling of the penalty by each id's number of ratings.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.sampling import uniform_draw
 from tallymill.operators.joins import LookupTable
-from tallymill.plans.arrays import as_lists
+from tallymill.plans.arrays import as_lists, as_matrix
 from tallymill.plans.lineage import cached, checkpoint, checkpoint_measuring
 from tallymill.plans.parallelism import run_together, tasks_for
 from tallymill.plans.shipping import ship_with_tasks
@@ -36,8 +37,8 @@ ITERATIONS_PER_CHECKPOINT = 2
 # An id is split into lanes of at most this part of a task's ratings.
 LANES_PER_TASK = 4
 
-# The most numbers in the arrays with which a task sets up equations at a time.
-NUMBERS_PER_STEP = 1 << 22
+# A task leaves its pairs and its inbox in the batches they came in, and copies out about this many factors at a time.
+NUMBERS_PER_STEP = 1 << 18
 
 # A message to a block holds an id's factors. With implicit feedback, rows without an id have the same sum of outer
 # products as the factors of all ids together, which stands for the unrated pairs.
@@ -118,6 +119,39 @@ def _in_blocks(pairs: DataFrame, blocks: int, side: str, other: str) -> DataFram
     return rows.repartitionById(blocks, "block").sortWithinPartitions("block", "id", "partner_id")
 
 
+def _runs_of_ids(pairs: pa.Table, size: int) -> Iterator[dict[str, np.ndarray]]:
+    """The columns of pairs that are sorted by id, ``size`` rows at a time and on to the end of the last id."""
+    ids, start = pairs["id"].to_numpy(), 0
+    while start < len(ids):
+        end = np.searchsorted(ids, ids[min(start + size, len(ids)) - 1], side="right")
+        yield {name: pairs[name][start:end].to_numpy() for name in pairs.column_names}
+        start = end
+
+
+class _Inbox:
+    """The factors that a block has received, looked up where they lie. ``roots`` are the rows without an id."""
+
+    def __init__(self, messages: pa.Table, rank: int):
+        self._rank, self._batches = rank, [as_matrix(lists) for lists in messages["numbers"].chunks if len(lists)]
+        self._starts = np.cumsum([0, *map(len, self._batches)])
+        is_named, ids = messages["id"].is_valid().to_numpy(), messages["id"].drop_null().to_numpy()
+        order = np.argsort(ids)
+        self._ids, self._places = ids[order], np.flatnonzero(is_named)[order]
+        self.roots = self._rows(np.flatnonzero(~is_named))
+
+    def factors_of(self, ids: np.ndarray) -> np.ndarray:
+        distinct, places = np.unique(ids, return_inverse=True)
+        return self._rows(self._places[np.searchsorted(self._ids, distinct)])[places.reshape(ids.shape)]
+
+    def _rows(self, places: np.ndarray) -> np.ndarray:
+        rows, order = np.empty((len(places), self._rank)), np.argsort(places)
+        cuts = np.searchsorted(places[order], self._starts)
+        for batch, start, (first, end) in zip(self._batches, self._starts, pairwise(cuts)):
+            if first < end:
+                rows[order[first:end]] = batch[places[order[first:end]] - start]
+        return rows
+
+
 @dataclass(frozen=True)
 class _Solver:
     """The work inside a task. An id's equations are a matrix: their left side, with the right as last column."""
@@ -128,64 +162,73 @@ class _Solver:
     blocks: int
 
     def solve_block(self, pairs: pa.Table, inbox: pa.Table, with_result: bool) -> pa.Table:
-        return pa.concat_tables(self._messages_of_block(pairs, inbox, with_result))
+        # A relay also writes to blocks that hold no pairs.
+        if not len(pairs):
+            return _messages(RELAY, None, np.zeros((0, self.rank)))
+        return pa.concat_tables(self._messages_of_block(pairs, _Inbox(inbox, self.rank), with_result))
 
     def relay(self, inbox: pa.Table) -> pa.Table:
         """Combine what was sent to a relay, and tell every block the outcome. Other messages pass unchanged."""
         if inbox["block"][0].as_py() > RELAY:
             return inbox
-        roots, ids, parts = self._open(inbox, self.rank + 1)
+        roots, ids, parts = self._open(inbox)
         ids, starts = np.unique(ids, return_index=True)
         factors = self._solve(np.add.reduceat(parts, starts))
         outcomes = [(ids, factors), (None, self._condense(np.vstack([roots, factors])))]
         told = [_messages(block, *outcome) for block in range(self.blocks) for outcome in outcomes]
         return pa.concat_tables([self._as_result(ids, factors), *told]).combine_chunks()
 
-    def _messages_of_block(self, pairs: pa.Table, inbox: pa.Table, with_result: bool) -> Iterator[pa.Table]:
-        columns = {name: pairs[name].to_numpy() for name in pairs.column_names}
-        ids, starts, sizes = np.unique(columns["id"], return_index=True, return_counts=True)
-        whole, factors = ~columns["is_split"][starts], np.zeros((len(ids), self.rank))
-        for some, equations in self._equations(columns, starts, sizes, inbox):
-            factors[some[whole[some]]] = self._solve(equations[whole[some]])
-            if len(split := ids[some[~whole[some]]]):
-                yield _messages(RELAY - split % self.blocks, split, equations[~whole[some]].reshape(len(split), -1))
-        routes = np.unique(np.repeat(np.arange(len(ids)), sizes) * self.blocks + columns["partner_block"])
-        senders, receivers = np.divmod(routes[whole[routes // self.blocks]], self.blocks)
-        yield _messages(receivers, ids[senders], factors[senders])
+    def _messages_of_block(self, pairs: pa.Table, inbox: _Inbox, with_result: bool) -> Iterator[pa.Table]:
+        roots, results = np.zeros((0, self.rank)), []
+        for columns in _runs_of_ids(pairs, max(NUMBERS_PER_STEP // self.rank, 1)):
+            ids, starts, sizes = np.unique(columns["id"], return_index=True, return_counts=True)
+            whole, factors = ~columns["is_split"][starts], np.zeros((len(ids), self.rank))
+            for some, equations in self._equations(columns, starts, sizes, inbox):
+                factors[some[whole[some]]] = self._solve(equations[whole[some]])
+                if len(split := ids[some[~whole[some]]]):
+                    yield _messages(RELAY - split % self.blocks, split, equations[~whole[some]].reshape(len(split), -1))
+            routes = np.unique(np.repeat(np.arange(len(ids)), sizes) * self.blocks + columns["partner_block"])
+            senders, receivers = np.divmod(routes[whole[routes // self.blocks]], self.blocks)
+            yield _messages(receivers, ids[senders], factors[senders])
+            roots = self._condense(np.vstack([roots, factors]))
+            if with_result:
+                results.append((ids[whole], factors[whole]))
         if self.implicit:
-            yield _messages(RELAY, None, self._condense(factors))
+            yield _messages(RELAY, None, roots)
         if with_result:
-            yield self._as_result(ids[whole], factors[whole])
+            yield self._as_result(*map(np.concatenate, zip(*results)))
 
     def _as_result(self, ids: np.ndarray, factors: np.ndarray) -> pa.Table:
         """Results take turns over as many addresses as there are blocks, so that no task has to pass them all on."""
         return _messages(self.blocks + np.arange(len(ids)) % self.blocks, ids, factors)
 
     def _equations(
-        self, pairs: dict[str, np.ndarray], starts: np.ndarray, sizes: np.ndarray, inbox: pa.Table
+        self, pairs: dict[str, np.ndarray], starts: np.ndarray, sizes: np.ndarray, inbox: _Inbox
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Places of ids with their equations. Ids with about as many pairs are padded alike and multiplied at once."""
-        roots, known_ids, known = self._open(inbox, 1)
-        partners, unrated = np.searchsorted(known_ids, pairs["partner_id"]), roots.T @ roots
+        unrated, widest = inbox.roots.T @ inbox.roots, max(NUMBERS_PER_STEP // self.rank, 1)
         widths = 1 << np.ceil(np.log2(sizes)).astype(np.int64)
         for width in np.unique(widths):
             alike = np.flatnonzero(widths == width)
             step = max(NUMBERS_PER_STEP // (self.rank * max(width, self.rank)), 1)
             for some in np.split(alike, range(step, len(alike), step)):
-                real = np.arange(width) < sizes[some, None]
-                rows = starts[some, None] + np.arange(width) * real
-                weight, target, count = ((pairs[name][rows] * real)[..., None] for name in TERMS)
-                design = known[partners[rows], :, 0]
-                equations = design.transpose(0, 2, 1) @ np.concatenate([design * weight, target], axis=2)
-                equations[..., :-1] += self.regularisation * count.sum(axis=1, keepdims=True) * np.eye(self.rank)
+                equations = np.zeros((len(some), self.rank, self.rank + 1))
+                for first in range(0, sizes[some].max(), widest):
+                    offsets = np.arange(first, min(first + widest, width))
+                    real = offsets < sizes[some, None]
+                    rows = starts[some, None] + offsets * real
+                    weight, target, count = ((pairs[name][rows] * real)[..., None] for name in TERMS)
+                    design = inbox.factors_of(pairs["partner_id"][rows])
+                    equations += design.transpose(0, 2, 1) @ np.concatenate([design * weight, target], axis=2)
+                    equations[..., :-1] += self.regularisation * count.sum(axis=1, keepdims=True) * np.eye(self.rank)
                 equations[..., :-1] += pairs["is_home"][starts[some], None, None] * unrated
                 yield some, equations
 
-    def _open(self, inbox: pa.Table, columns: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The rows without an id; the others' ids in order; and their numbers, as matrices with so many columns."""
+    def _open(self, inbox: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A relay's rows without an id; the others' ids in order; and their partial equations."""
         anonymous, named = inbox.filter(inbox["id"].is_null()), inbox.filter(inbox["id"].is_valid()).sort_by("id")
         roots, numbers = (rows["numbers"].combine_chunks().flatten().to_numpy() for rows in (anonymous, named))
-        return roots.reshape(-1, self.rank), named["id"].to_numpy(), numbers.reshape(-1, self.rank, columns)
+        return roots.reshape(-1, self.rank), named["id"].to_numpy(), numbers.reshape(-1, self.rank, self.rank + 1)
 
     def _solve(self, equations: np.ndarray) -> np.ndarray:
         """An id that prefers nothing has no right side and maybe a singular left one. Its factors are zero."""

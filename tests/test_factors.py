@@ -1,12 +1,15 @@
 """Matrix factorisation: its quality on the supplied ratings, and its parts against NumPy."""
 
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tallymill.ingest.inputs import read_ratings
+from tallymill.plans.arrays import as_lists, as_matrix
 from tallymill.plans.bounded import small_frame
 from tallymill.recommend import jobs, least_squares
 from tallymill.recommend.factors import FactorModel, fit_factors
@@ -156,6 +159,35 @@ def test_no_block_holds_all_ratings_of_a_hot_item(spark, configure):
     assert max(size for _, size in rows_of(placed.groupBy("item_block").count())) < 450
 
 
+def solve_measuring_memory(ids: np.ndarray, implicit: bool) -> float:
+    """Solve a block in which each pair has its own partner and check the first id. Returns memory used over input."""
+    random, ones = np.random.default_rng(4), np.ones(len(ids))
+    partners, known = random.permutation(len(ids)), random.normal(size=(len(ids), 10))
+    columns = {"id": ids, "is_split": ones < 0, "is_home": ones > 0, "partner_block": 0 * ids, "partner_id": partners}
+    pairs = pa.table({**columns, **dict.fromkeys(least_squares.TERMS, ones)})
+    roots = np.eye(10)[: 10 * implicit]
+    senders = pa.array([*partners.tolist(), *[None] * len(roots)])
+    inbox = pa.table({"id": senders, "numbers": as_lists(np.vstack([known, roots]))})
+    pairs, inbox = (pa.Table.from_batches(table.to_batches(10_000)) for table in (pairs, inbox))
+    tracemalloc.start()
+    try:
+        sent = least_squares._Solver(10, 0.1, implicit, blocks=1).solve_block(pairs, inbox, with_result=False)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    design, numbers = known[ids == 0], as_matrix(sent["numbers"].combine_chunks())
+    left = design.T @ design + roots.T @ roots + 0.1 * len(design) * np.eye(10)
+    assert numbers[0] == pytest.approx(np.linalg.solve(left, design.sum(axis=0)))
+    assert sent["id"].drop_null().to_pylist() == list(range(ids[-1] + 1))
+    if implicit:
+        assert numbers[-10:].T @ numbers[-10:] == pytest.approx(numbers[:-10].T @ numbers[:-10])
+    return peak / (pairs.nbytes + inbox.nbytes)
+
+
+def test_a_block_of_implicit_feedback_is_solved_without_copying_it():
+    assert solve_measuring_memory(np.arange(400_000) // 20, implicit=True) < 0.5
+
+
 def test_cross_validation_predicts_each_fold_from_the_others_alone(spark, data_dir, ratings):
     result = columns_of(jobs.als_cross_validation(spark, data_dir), "line_no")
     assert (result["fold"] == 1 + 5 * np.arange(len(ratings["rating"])) // len(ratings["rating"])).all()
