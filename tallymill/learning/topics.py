@@ -10,15 +10,20 @@ from tallymill.functions.generators import once
 from tallymill.functions.sampling import DEFAULT_SEED
 from tallymill.functions.vectors import literal_array, sum_of, total
 from tallymill.learning.data import VECTOR, require_rows
+from tallymill.learning.online_topics import fit_online
 from tallymill.plans.workspace import enable_checkpoints
 
+# Up to this many terms, documents are inferred together as dense matrices. Wider ones are mostly zeros.
+MAX_DENSE_TERMS = 500
+
 
 def fit_topics(
     documents: DataFrame, topics: int, iterations: int, optimizer: str = "online", seed: int = DEFAULT_SEED
 ) -> LDAModel:
     """Fit by ``online`` variational Bayes, which shuffles only topic statistics, or by ``em``.
 
-    Every iteration learns from all documents, so the online updates are damped far less than MLlib would by default.
+    An online iteration draws as many documents as there are, with replacement, so its update is damped far less than
+    MLlib would by default.
     """
     enable_checkpoints(documents.sparkSession)
     learner = LDA(
@@ -31,7 +36,10 @@ def fit_topics(
         learningOffset=0.1,
         seed=seed,
     )
-    return learner.fit(require_rows(documents))
+    terms = len(require_rows(documents).select(VECTOR).first()[0])
+    if optimizer == "online" and terms <= MAX_DENSE_TERMS:
+        return fit_online(learner, documents)
+    return learner.fit(documents)
 
 
 def term_probabilities(model: LDAModel) -> np.ndarray:

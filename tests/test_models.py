@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.clustering import LDA
 from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
 from pyspark.sql import functions as F
 
@@ -157,6 +158,24 @@ def test_topics_recover_two_separate_vocabularies(spark, optimizer):
     assert sorted(sorted(terms) for _, terms, _ in topics.top_terms(model, 2)) == [[0, 1], [2, 3]]
 
 
+@pytest.mark.parametrize(("size", "tasks"), [(90, 3), (2, 1)])
+def test_topics_are_inferred_in_batches_and_equal_those_of_mllib(spark, configure, monkeypatch, tmp_path, size, tasks):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 20)
+    random = np.random.default_rng(8)
+    counts = np.vstack([np.zeros(6), random.poisson(random.gamma(0.5, 8, (size - 1, 6)))])
+    rows = small_frame(spark, enumerate(counts.tolist()), "id bigint, features array<double>")
+    documents = with_vector(rows.coalesce(tasks), 6)
+    settings = {"featuresCol": VECTOR, "topicDistributionCol": "mixture", "subsamplingRate": 1.0, "learningOffset": 0.1}
+    expected = LDA(k=3, maxIter=6, seed=5, **settings).fit(documents)
+    monkeypatch.setattr(LDA, "fit", lambda *_: pytest.fail("the documents were inferred one by one"))
+    model = topics.fit_topics(documents, topics=3, iterations=6, seed=5)
+    assert model.logLikelihood(documents) == pytest.approx(expected.logLikelihood(documents), rel=1e-8)
+    found, wanted = (columns_of(topics.explain_documents(each, documents), "id") for each in (model, expected))
+    assert found["mixture"] == pytest.approx(wanted["mixture"], abs=1e-8)
+    reloaded = save_and_reload(model, tmp_path / "model")
+    assert reloaded.topicsMatrix().toArray() == pytest.approx(expected.topicsMatrix().toArray(), rel=1e-8)
+
+
 def test_roc_areas_of_several_groups(spark, as_if_large):
     random = np.random.default_rng(7)
     groups, outcomes, scores = random.integers(0, 3, 90), random.integers(0, 2, 90), random.integers(0, 6, 90) / 5
