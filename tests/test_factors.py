@@ -192,6 +192,10 @@ def test_a_block_of_explicit_ratings_is_solved_without_copying_it():
     assert solve_measuring_memory(np.sqrt(np.arange(400_000) / 5).astype(np.int64), implicit=False) < 0.5
 
 
+def test_the_equations_of_an_id_with_very_many_ratings_are_set_up_in_parts():
+    assert solve_measuring_memory(np.arange(800_000) // 200_000, implicit=False) < 0.5
+
+
 def test_cross_validation_predicts_each_fold_from_the_others_alone(spark, data_dir, ratings):
     result = columns_of(jobs.als_cross_validation(spark, data_dir), "line_no")
     assert (result["fold"] == 1 + 5 * np.arange(len(ratings["rating"])) // len(ratings["rating"])).all()
