@@ -10,7 +10,7 @@ scaling of the penalty by each id's number of ratings.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -23,6 +23,7 @@ from tallymill.functions.sampling import uniform_draw
 from tallymill.operators.joins import LookupTable
 from tallymill.plans.arrays import as_lists, as_matrix
 from tallymill.plans.lineage import cached, checkpoint, checkpoint_measuring
+from tallymill.plans.pages import PagedTable, in_pages
 from tallymill.plans.parallelism import run_together, tasks_for
 from tallymill.plans.shipping import ship_with_tasks
 from tallymill.settings import RATINGS_PER_TASK
@@ -37,7 +38,7 @@ ITERATIONS_PER_CHECKPOINT = 2
 # An id is split into lanes of at most this part of a task's ratings.
 LANES_PER_TASK = 4
 
-# A task leaves its pairs and its inbox in the batches they came in, and copies out about this many factors at a time.
+# A task leaves its pairs in their pages and its inbox in its batches, and copies out about this many factors at a time.
 NUMBERS_PER_STEP = 1 << 18
 
 # A message to a block holds an id's factors. With implicit feedback, rows without an id have the same sum of outer
@@ -60,7 +61,7 @@ def alternate(
     def half_step(held: DataFrame, messages: DataFrame, is_last: bool) -> DataFrame:
         inboxes = messages.where(F.col("block").between(0, blocks - 1)).repartitionById(blocks, "block")
         delivered = held.groupBy("block").cogroup(inboxes.groupBy("block"))
-        sent = delivered.applyInArrow(lambda own, inbox: solver.solve_block(own, inbox, is_last), MESSAGES)
+        sent = delivered.applyInArrow(lambda own, inbox: solver.solve_block(PagedTable(own), inbox, is_last), MESSAGES)
         if has_hot_ids or implicit:
             sent = sent.groupBy("block").applyInArrow(lambda inbox: solver.relay(inbox), MESSAGES)
         return sent
@@ -115,17 +116,30 @@ def place_pairs(pairs: DataFrame) -> tuple[DataFrame, int, bool]:
 def _in_blocks(pairs: DataFrame, blocks: int, side: str, other: str) -> DataFrame:
     own = [F.col(f"{side}_{name}").alias(name) for name in ("block", "id", "is_split", "is_home")]
     partner = [F.col(f"{other}_{name}").alias(f"partner_{name}") for name in ("block", "id")]
-    rows = pairs.select(*own, *partner, *TERMS)
-    return rows.repartitionById(blocks, "block").sortWithinPartitions("block", "id", "partner_id")
+    return in_pages(pairs.select(*own, *partner, *TERMS), blocks, "id", "partner_id")
 
 
-def _runs_of_ids(pairs: pa.Table, size: int) -> Iterator[dict[str, np.ndarray]]:
+def _runs_of_ids(pairs: Iterable[pa.RecordBatch], size: int) -> Iterator[dict[str, np.ndarray]]:
     """The columns of pairs that are sorted by id, ``size`` rows at a time and on to the end of the last id."""
-    ids, start = pairs["id"].to_numpy(), 0
-    while start < len(ids):
-        end = np.searchsorted(ids, ids[min(start + size, len(ids)) - 1], side="right")
-        yield {name: pairs[name][start:end].to_numpy() for name in pairs.column_names}
-        start = end
+    run, missing = [], size
+    for batch in pairs:
+        while len(batch):
+            ids = batch["id"].to_numpy()
+            if missing > 0:
+                last = ids[:missing][-1]
+            end = np.searchsorted(ids, last, side="right")
+            run.append(batch[:end])
+            batch, missing = batch[end:], missing - end
+            if len(batch):
+                columns, run, missing = _columns(run), [], size
+                yield columns
+    if run:
+        yield _columns(run)
+
+
+def _columns(batches: list[pa.RecordBatch]) -> dict[str, np.ndarray]:
+    table = pa.Table.from_batches(batches)
+    return {name: table[name].to_numpy() for name in table.column_names}
 
 
 class _Inbox:
@@ -161,11 +175,11 @@ class _Solver:
     implicit: bool
     blocks: int
 
-    def solve_block(self, pairs: pa.Table, inbox: pa.Table, with_result: bool) -> pa.Table:
+    def solve_block(self, pairs: pa.Table | PagedTable, inbox: pa.Table, with_result: bool) -> pa.Table:
         # A relay also writes to blocks that hold no pairs.
-        if not len(pairs):
+        if not pairs:
             return _messages(RELAY, None, np.zeros((0, self.rank)))
-        return pa.concat_tables(self._messages_of_block(pairs, _Inbox(inbox, self.rank), with_result))
+        return pa.concat_tables(self._messages_of_block(pairs.to_batches(), _Inbox(inbox, self.rank), with_result))
 
     def relay(self, inbox: pa.Table) -> pa.Table:
         """Combine what was sent to a relay, and tell every block the outcome. Other messages pass unchanged."""
@@ -178,7 +192,9 @@ class _Solver:
         told = [_messages(block, *outcome) for block in range(self.blocks) for outcome in outcomes]
         return pa.concat_tables([self._as_result(ids, factors), *told]).combine_chunks()
 
-    def _messages_of_block(self, pairs: pa.Table, inbox: _Inbox, with_result: bool) -> Iterator[pa.Table]:
+    def _messages_of_block(
+        self, pairs: Iterable[pa.RecordBatch], inbox: _Inbox, with_result: bool
+    ) -> Iterator[pa.Table]:
         roots, results = np.zeros((0, self.rank)), []
         for columns in _runs_of_ids(pairs, max(NUMBERS_PER_STEP // self.rank, 1)):
             ids, starts, sizes = np.unique(columns["id"], return_index=True, return_counts=True)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallymill.ingest.inputs import read_ratings
 from tallymill.plans.arrays import as_lists, as_matrix
 from tallymill.plans.bounded import small_frame
+from tallymill.plans.pages import ROWS_PER_PAGE, PagedTable
 from tallymill.recommend import jobs, least_squares
 from tallymill.recommend.factors import FactorModel, fit_factors
 from tallymill.recommend.top_items import recommend_to_all
@@ -196,6 +197,29 @@ def test_the_equations_of_an_id_with_very_many_ratings_are_set_up_in_parts():
     assert solve_measuring_memory(np.arange(800_000) // 200_000, implicit=False) < 0.5
 
 
+@pytest.mark.parametrize(("rows_per_batch", "large_types"), [(3_000, False), (100_000, True)])
+def test_a_task_gets_all_ratings_of_its_block_in_a_fraction_of_their_size(
+    spark, configure, rows_per_batch, large_types
+):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", rows_per_batch)
+    configure("spark.sql.execution.arrow.useLargeVarTypes", large_types)
+    rows = spark.range(40_000).selectExpr("id % 800 AS user_id", "id % 4001 AS item_id", "pmod(hash(id), 5) AS rating")
+    pairs, blocks, _ = least_squares.place_pairs(least_squares._rated_pairs(rows, implicit=False))
+    held = least_squares._in_blocks(pairs, blocks, "user", "item").toArrow()
+    assert held.nbytes < 8 * 40_000
+    batches = list(PagedTable(held[::-1]).to_batches())
+    assert max(map(len, batches)) <= ROWS_PER_PAGE
+    found = pa.Table.from_batches(batches).to_pydict()
+    assert list(zip(found["id"], found["partner_id"], found["target"])) == sorted(map(tuple, rows.collect()))
+
+
+@pytest.mark.parametrize("rows_per_page", [1, 2, 3, 5, 20])
+def test_an_id_that_spans_pages_is_solved_in_one_run(rows_per_page):
+    pages = pa.table({"id": [1, 2, 3, 3, 3, 3, 3, 4, 4, 5, 6, 6, 6, 6, 7]}).to_batches(rows_per_page)
+    runs = [run["id"].tolist() for run in least_squares._runs_of_ids(iter(pages), 3)]
+    assert runs == [[1, 2, 3, 3, 3, 3, 3], [4, 4, 5], [6, 6, 6, 6], [7]]
+
+
 def test_cross_validation_predicts_each_fold_from_the_others_alone(spark, data_dir, ratings):
     result = columns_of(jobs.als_cross_validation(spark, data_dir), "line_no")
     assert (result["fold"] == 1 + 5 * np.arange(len(ratings["rating"])) // len(ratings["rating"])).all()
