@@ -10,7 +10,7 @@ scaling of the penalty by each id's number of ratings.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -41,12 +41,16 @@ LANES_PER_TASK = 4
 # A task leaves its pairs in their pages and its inbox in its batches, and copies out about this many factors at a time.
 NUMBERS_PER_STEP = 1 << 18
 
-# A message to a block holds an id's factors. With implicit feedback, rows without an id have the same sum of outer
-# products as the factors of all ids together, which stands for the unrated pairs.
-MESSAGES = "block int, id bigint, numbers array<double>"
+# A message holds an id's factors once, and Spark copies it to each of the blocks that receive it. With implicit
+# feedback, rows without an id have the same sum of outer products as the factors of all ids together, which stands for
+# the unrated pairs.
+MESSAGES = "receivers array<int>, id bigint, numbers array<double>"
 
-# The addresses from this one down are for parts to be combined first. Those above the blocks are for the final factors.
-RELAY = -1
+# Parts that a relay has to combine first have no receivers yet.
+TO_RELAY = ()
+
+# The final factors have this among their receivers.
+RESULT = -1
 
 
 def alternate(
@@ -56,14 +60,17 @@ def alternate(
     pairs, blocks, has_hot_ids = place_pairs(_rated_pairs(ratings, implicit))
     solver = _Solver(rank, regularisation, implicit, blocks)
     start = F.array(*[uniform_draw("id", seed + position) / rank**0.5 for position in range(rank)])
-    users = pairs.select("item_block", "user_id").distinct().toDF("block", "id").withColumn("numbers", start)
+    needed = pairs.select("item_block", "user_id").distinct().toDF("block", "id")
+    users = needed.select(F.array("block").alias("receivers"), "id", start.alias("numbers"))
 
     def half_step(held: DataFrame, messages: DataFrame, is_last: bool) -> DataFrame:
-        inboxes = messages.where(F.col("block").between(0, blocks - 1)).repartitionById(blocks, "block")
+        copies = messages.select(F.explode("receivers").alias("block"), "id", "numbers")
+        inboxes = copies.where(F.col("block") != RESULT).repartitionById(blocks, "block")
         delivered = held.groupBy("block").cogroup(inboxes.groupBy("block"))
         sent = delivered.applyInArrow(lambda own, inbox: solver.solve_block(PagedTable(own), inbox, is_last), MESSAGES)
         if has_hot_ids or implicit:
-            sent = sent.groupBy("block").applyInArrow(lambda inbox: solver.relay(inbox), MESSAGES)
+            relays = sent.groupBy(F.size("receivers") == 0, F.pmod(F.hash("id"), blocks))
+            sent = relays.applyInArrow(lambda inbox: solver.relay(inbox), MESSAGES)
         return sent
 
     by_user, by_item = _in_blocks(pairs, blocks, "user", "item"), _in_blocks(pairs, blocks, "item", "user")
@@ -75,7 +82,7 @@ def alternate(
             items = items if remaining else checkpoint(items)
             users = half_step(by_user, items, not remaining)
             users = users if remaining % ITERATIONS_PER_CHECKPOINT else checkpoint(users)
-    return tuple(side.where(F.col("block") >= blocks).drop("block") for side in (users, items))
+    return tuple(side.where(F.array_contains("receivers", RESULT)).drop("receivers") for side in (users, items))
 
 
 def _rated_pairs(ratings: DataFrame, implicit: bool) -> DataFrame:
@@ -178,45 +185,43 @@ class _Solver:
     def solve_block(self, pairs: pa.Table | PagedTable, inbox: pa.Table, with_result: bool) -> pa.Table:
         # A relay also writes to blocks that hold no pairs.
         if not pairs:
-            return _messages(RELAY, None, np.zeros((0, self.rank)))
+            return _messages_to(TO_RELAY, None, np.zeros((0, self.rank)))
         return pa.concat_tables(self._messages_of_block(pairs.to_batches(), _Inbox(inbox, self.rank), with_result))
 
     def relay(self, inbox: pa.Table) -> pa.Table:
         """Combine what was sent to a relay, and tell every block the outcome. Other messages pass unchanged."""
-        if inbox["block"][0].as_py() > RELAY:
+        if len(inbox["receivers"][0]):
             return inbox
         roots, ids, parts = self._open(inbox)
         ids, starts = np.unique(ids, return_index=True)
         factors = self._solve(np.add.reduceat(parts, starts))
-        outcomes = [(ids, factors), (None, self._condense(np.vstack([roots, factors])))]
-        told = [_messages(block, *outcome) for block in range(self.blocks) for outcome in outcomes]
-        return pa.concat_tables([self._as_result(ids, factors), *told]).combine_chunks()
+        roots, everyone = self._condense(np.vstack([roots, factors])), range(self.blocks)
+        told = [_messages_to([RESULT, *everyone], ids, factors), _messages_to(everyone, None, roots)]
+        return pa.concat_tables(told).combine_chunks()
 
     def _messages_of_block(
         self, pairs: Iterable[pa.RecordBatch], inbox: _Inbox, with_result: bool
     ) -> Iterator[pa.Table]:
-        roots, results = np.zeros((0, self.rank)), []
+        roots = np.zeros((0, self.rank))
         for columns in _runs_of_ids(pairs, max(NUMBERS_PER_STEP // self.rank, 1)):
             ids, starts, sizes = np.unique(columns["id"], return_index=True, return_counts=True)
             whole, factors = ~columns["is_split"][starts], np.zeros((len(ids), self.rank))
             for some, equations in self._equations(columns, starts, sizes, inbox):
                 factors[some[whole[some]]] = self._solve(equations[whole[some]])
                 if len(split := ids[some[~whole[some]]]):
-                    yield _messages(RELAY - split % self.blocks, split, equations[~whole[some]].reshape(len(split), -1))
-            routes = np.unique(np.repeat(np.arange(len(ids)), sizes) * self.blocks + columns["partner_block"])
-            senders, receivers = np.divmod(routes[whole[routes // self.blocks]], self.blocks)
-            yield _messages(receivers, ids[senders], factors[senders])
+                    yield _messages_to(TO_RELAY, split, equations[~whole[some]].reshape(len(split), -1))
+            yield _messages(self._receivers(columns["partner_block"], sizes, with_result), ids, factors).filter(whole)
             roots = self._condense(np.vstack([roots, factors]))
-            if with_result:
-                results.append((ids[whole], factors[whole]))
         if self.implicit:
-            yield _messages(RELAY, None, roots)
-        if with_result:
-            yield self._as_result(*map(np.concatenate, zip(*results)))
+            yield _messages_to(TO_RELAY, None, roots)
 
-    def _as_result(self, ids: np.ndarray, factors: np.ndarray) -> pa.Table:
-        """Results take turns over as many addresses as there are blocks, so that no task has to pass them all on."""
-        return _messages(self.blocks + np.arange(len(ids)) % self.blocks, ids, factors)
+    def _receivers(self, partner_blocks: np.ndarray, sizes: np.ndarray, with_result: bool) -> pa.ListArray:
+        """The distinct blocks of each id's partners, for consecutive ids with ``sizes`` pairs."""
+        routes = np.unique(np.repeat(np.arange(len(sizes)), sizes) * self.blocks + partner_blocks)
+        offsets, receivers = np.searchsorted(routes, np.arange(len(sizes) + 1) * self.blocks), routes % self.blocks
+        if with_result:
+            offsets, receivers = offsets + np.arange(len(offsets)), np.insert(receivers, offsets[:-1], RESULT)
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), receivers.astype(np.int32))
 
     def _equations(
         self, pairs: dict[str, np.ndarray], starts: np.ndarray, sizes: np.ndarray, inbox: _Inbox
@@ -257,11 +262,15 @@ class _Solver:
         return np.linalg.qr(factors, mode="r") if self.implicit else factors[:0]
 
 
-def _messages(blocks: int | np.ndarray, ids: np.ndarray | None, numbers: np.ndarray) -> pa.Table:
+def _messages(receivers: pa.ListArray, ids: np.ndarray | None, numbers: np.ndarray) -> pa.Table:
     return pa.table(
         {
-            "block": np.full(len(numbers), blocks, np.int32),
+            "receivers": receivers,
             "id": pa.nulls(len(numbers), pa.int64()) if ids is None else ids,
             "numbers": as_lists(numbers),
         }
     )
+
+
+def _messages_to(receivers: Sequence[int], ids: np.ndarray | None, numbers: np.ndarray) -> pa.Table:
+    return _messages(as_lists(np.tile(np.array(receivers, np.int32), (len(numbers), 1))), ids, numbers)

@@ -220,6 +220,19 @@ def test_an_id_that_spans_pages_is_solved_in_one_run(rows_per_page):
     assert runs == [[1, 2, 3, 3, 3, 3, 3], [4, 4, 5], [6, 6, 6, 6], [7]]
 
 
+@pytest.mark.parametrize("with_result", [False, True])
+def test_a_task_holds_the_factors_of_an_id_once_however_many_blocks_need_them(with_result):
+    ids, ones = np.arange(4_000) // 40, np.ones(4_000)
+    partners = ids + 2 * (np.arange(4_000) % 40)
+    columns = {"id": ids, "is_split": ones < 0, "is_home": ones > 0, "partner_block": partners % 60}
+    pairs = pa.table({**columns, "partner_id": partners, **dict.fromkeys(least_squares.TERMS, ones)})
+    inbox = pa.table({"id": np.arange(180), "numbers": as_lists(np.random.default_rng(5).normal(size=(180, 10)))})
+    sent = least_squares._Solver(10, 0.1, False, blocks=60).solve_block(pairs, inbox, with_result)
+    assert sent["id"].to_pylist() == list(range(100))
+    for sender, receivers in enumerate(sent["receivers"].to_pylist()):
+        assert receivers == [least_squares.RESULT] * with_result + sorted(set(partners[ids == sender] % 60))
+
+
 def test_cross_validation_predicts_each_fold_from_the_others_alone(spark, data_dir, ratings):
     result = columns_of(jobs.als_cross_validation(spark, data_dir), "line_no")
     assert (result["fold"] == 1 + 5 * np.arange(len(ratings["rating"])) // len(ratings["rating"])).all()
