word_count_sliding: shuffle counts per slide, not per window

Symptom: word_count_sliding shuffled 177 MB to count the words in 21 MB of messages.
Evidence: 157 MB of that were counts already copied to their three windows; each batch shuffled them to sum, again to emit and again to store.
Fix: Counts are stored and shuffled per slide, and become windows after the last shuffle, which goes by word and span of time so that a frequent word stays spread out. Folders that hold totals per window are continued.
Effect: at 1 GB of input CPU 735 -> 628 s, shuffle 3.10 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.35 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 201 -> 101 MB; at 6 GB of input CPU 2078 -> 1478 s, shuffle 12.27 -> 3.91 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 1.16 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 604 -> 336 MB; with hot keys, at 1 GB of input CPU 793 -> 606 s, shuffle 3.10 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.35 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 201 -> 101 MB.

@@ -5,7 +5,7 @@ from abc import abstractmethod
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,7 +14,7 @@ from tallymill.functions.time import at_second, epoch_seconds, interval_start
 from tallymill.operators.joins import LookupTable
 from tallymill.paths import Location
 from tallymill.plans.bounded import small_frame
-from tallymill.plans.parallelism import run_together
+from tallymill.plans.parallelism import file_count, run_together, tasks_for
 from tallymill.streaming.job import StreamJob
 from tallymill.streaming.outputs import KeyedTable, summing, write_and_read
 from tallymill.text.words import count_words, split_words
@@ -23,6 +23,14 @@ log = logging.getLogger(__name__)
 
 TOTAL_SCHEMA = "word string, total bigint"
 
+# A slide is named by the epoch second at which it starts.
+SLIDE_SCHEMA = "slide bigint, word string, occurrences bigint"
+
+# A span lasts as long as this many windows. A frequent word is spread over tasks by span, at the price of
+# shuffling the slides on a span's border twice.
+WINDOWS_PER_SPAN = 16
+MIN_WINDOWS_PER_TASK, MAX_WINDOWS_PER_TASK = 25_000, 250_000
+
 
 class CountLog(StreamJob):
     """Appends each batch's counts to the log ``counts``, and adds them to the table ``totals``."""
@@ -111,7 +119,8 @@ class SlidingWordCounts(_TimedCounts):
     """Lower-cased words per window of ``window_seconds``, one starting every ``seconds``.
 
     Each batch emits to ``counts`` the whole count so far of every window and word that it adds to, so a later entry
-    replaces an earlier one. Words are counted once per slide, and only those counts are copied to the windows.
+    replaces an earlier one. Words are counted, shuffled and stored once per slide, in the table ``slides``. Windows
+    are added up from those after the last shuffle, for one word and *span* of time at once.
     """
 
     window_seconds: int
@@ -122,23 +131,72 @@ class SlidingWordCounts(_TimedCounts):
         if not 0 < self.seconds <= self.window_seconds or self.window_seconds % self.seconds:
             raise ValueError("the window must be a positive multiple of the slide")
         super().__post_init__()
+        self._slides = KeyedTable(self.batches, "slides", SLIDE_SCHEMA, summing("slide", "word"))
+        # Two slides share a window if they start at most this many seconds apart.
+        self._reach = self.window_seconds - self.seconds
 
     def count(self, batch: DataFrame) -> DataFrame:
-        words = split_words(batch.withColumn("payload", lower_case(F.col("payload"))), "payload")
-        per_slide = words.groupBy("interval_start", "word").agg(F.count("*").alias("occurrences"))
-        earlier = F.explode(F.lit(list(range(0, self.window_seconds, self.seconds))))
-        window_start = F.timestamp_add("SECOND", -F.col("earlier"), "interval_start").alias("window_start")
-        copies = per_slide.withColumn("earlier", earlier).select(window_start, "word", "occurrences")
-        return summing(*self._keys)(copies)
+        """One batch's counts per slide, with the columns of ``SLIDE_SCHEMA``."""
+        slide, line = epoch_seconds(F.col("interval_start")), lower_case(F.col("payload"))
+        words = split_words(batch.select(slide.alias("slide"), line.alias("line")))
+        return words.groupBy("slide", "word").agg(F.count("*").alias("occurrences"))
 
     def process(self, batch: DataFrame, pending: Location) -> None:
-        added = LookupTable(self.count(batch), self._keys, earliest=F.min(epoch_seconds(F.col("window_start"))))
-        # The bound on the time lets the scan skip the files of older windows.
-        earliest = at_second(F.lit(added.measured["earliest"] or 0))
-        recent = self._totals.unmerged().where(F.col("window_start") >= earliest)
-        current = summing(*self._keys)(added.rows.unionByName(added.join_to(recent, "left_semi")))
-        emit = partial(current.write.parquet, str(pending / "counts"))
-        run_together(self.spark, [emit, partial(self._totals.upsert, added.rows, pending)])
+        added = LookupTable(self._in_spans(self.count(batch)), ["span", "word"], earliest=F.min("slide"))
+        each_once = added.rows.where(~F.col("is_copy")).drop("is_copy", "span")
+        store = partial(self._slides.upsert, each_once, pending)
+        run_together(self.spark, [partial(self._emit, added, pending), store])
+
+    def result(self) -> DataFrame:
+        """The windows of all batches together."""
+        windows = self._windows(self._in_spans(self._slides.read()), self._slides.unmerged().count())
+        return self._with_totals(windows, self._totals.unmerged())
+
+    def _emit(self, added: LookupTable, pending: Location) -> None:
+        # The bound on the time lets the scans skip the files of older windows.
+        earliest = F.lit((added.measured["earliest"] or 0) - self._reach)
+        totals = self._totals.unmerged().where(F.col("window_start") >= at_second(earliest))
+        recent = self._in_spans(self._slides.unmerged().where(F.col("slide") >= earliest))
+        # Done by shuffle, this filter would move more rows than it saves.
+        recent = added.join_to(recent, "left_semi") if added.is_small else recent
+        slides = added.rows.withColumn("new", F.lit(1)).unionByName(recent.withColumn("new", F.lit(0)))
+        windows = self._with_totals(self._windows(slides, added.count + recent.count()), totals)
+        windows.where(F.col("new") > 0).drop("new").write.parquet(str(pending / "counts"))
+
+    def _in_spans(self, slides: DataFrame) -> DataFrame:
+        """Each slide with its ``span``, and a copy for the span before if one of its windows starts there."""
+        on_border = self._span_at(F.col("slide") - self._reach) < self._span_at(F.col("slide"))
+        copies = F.when(on_border, F.lit([False, True])).otherwise(F.lit([False]))
+        return slides.withColumn("is_copy", F.explode(copies)).withColumn("span", self._span())
+
+    def _windows(self, slides: DataFrame, size: int) -> DataFrame:
+        """The counts of about ``size`` rows from ``_in_spans``, added up per ``window_start`` and word."""
+        offsets = list(range(0, self.window_seconds, self.seconds))
+        tasks = tasks_for(self.spark, size * len(offsets), MIN_WINDOWS_PER_TASK, MAX_WINDOWS_PER_TASK)
+        start = F.col("slide") - F.col("earlier")
+        copies = (
+            # The rows multiply after the shuffle, which adaptive execution cannot foresee.
+            slides.repartition(tasks, self._span(), "word")
+            # Computed anew, the span need not be shuffled.
+            .withColumn("span", self._span())
+            .withColumn("earlier", F.explode(F.lit(offsets)))
+            .where(self._span_at(start).eqNullSafe(F.col("span")))
+            .withColumn("window_start", at_second(start))
+            .drop("slide", "is_copy", "earlier")
+        )
+        return summing("span", *self._keys)(copies).drop("span")
+
+    def _with_totals(self, windows: DataFrame, totals: DataFrame) -> DataFrame:
+        """A folder that was begun before slides were stored has its first batches in ``totals``, per window."""
+        if not file_count(totals):
+            return windows
+        return summing(*self._keys)(windows.unionByName(totals, allowMissingColumns=True))
+
+    def _span(self) -> Column:
+        return self._span_at(F.col("slide")) - F.col("is_copy").cast("int")
+
+    def _span_at(self, second: Column) -> Column:
+        return F.floor(second / (WINDOWS_PER_SPAN * self.window_seconds))
 
 
 @dataclass

@@ -3,12 +3,12 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tallymill.session import build_session
 from tallymill.settings import BROADCAST_BYTES, ROWS_PER_LANE
 from tests.awkward_tables import AWKWARD_TABLES
-from tests.support import write_tables
+from tests.support import Shuffle, shuffles_in, write_tables
 
 
 def pytest_addoption(parser):
@@ -72,3 +72,27 @@ def as_if_large(configure) -> None:
     configure("spark.sql.adaptive.forceOptimizeSkewedJoin", False)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+
+
+@pytest.fixture
+def shuffles(spark, configure, monkeypatch) -> list[Shuffle]:
+    """Collects the shuffles of everything that is checkpointed or written as Parquet during the test."""
+    configure("spark.sql.adaptive.enabled", False)
+    frame, found = type(spark.range(0)), []
+    checkpoint, parquet = frame.checkpoint, DataFrameWriter.parquet
+
+    def watched_checkpoint(rows: DataFrame) -> DataFrame:
+        stored = checkpoint(rows)
+        found.extend(shuffles_in(rows._jdf.queryExecution().executedPlan()))
+        return stored
+
+    def watched_parquet(writer: DataFrameWriter, path: str) -> None:
+        # A write does not keep its plan, so the rows are computed once more.
+        execution = writer._df._jdf.queryExecution()
+        execution.toRdd().count()
+        found.extend(shuffles_in(execution.executedPlan()))
+        parquet(writer, path)
+
+    monkeypatch.setattr(frame, "checkpoint", watched_checkpoint)
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched_parquet)
+    return found

@@ -5,6 +5,7 @@ import math
 from collections.abc import Iterable, Mapping, Sequence
 from contextlib import redirect_stdout
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import numpy as np
@@ -72,6 +73,23 @@ def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     return text.getvalue()
 
 
+class Shuffle(NamedTuple):
+    partitioning: str
+    columns: list[str]
+    rows: int
+    size: int
+
+
+def shuffles_in(plan) -> list[Shuffle]:
+    """What the exchanges of a physical plan have moved, if it ran without adaptive execution."""
+    children, metrics = plan.children(), plan.metrics()
+    found = [shuffle for place in range(children.size()) for shuffle in shuffles_in(children.apply(place))]
+    if plan.nodeName() == "Exchange":
+        moved = (metrics.apply(name).value() for name in ("shuffleRecordsWritten", "dataSize"))
+        found.append(Shuffle(plan.outputPartitioning().toString(), list(plan.schema().names()), *moved))
+    return found
+
+
 def lines_in(folder: Path) -> list[str]:
     """The lines of a text output, in file order."""
     return [line for file in sorted(folder.glob("part-*")) for line in file.read_text().split("\n")[:-1]]

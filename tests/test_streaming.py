@@ -15,11 +15,13 @@ from pyspark.errors import StreamingQueryException
 from tallymill.catalog import JOBS, sql_definition
 from tallymill.paths import Location
 from tallymill.plans.bounded import small_frame
+from tallymill.plans.lineage import checkpoint
 from tallymill.recommend.live import LiveInterest
 from tallymill.settings import REWRITE_BYTES
 from tallymill.sources.tables import SCHEMAS, BatchAppender, StoredTable
 from tallymill.streaming import counts, line_source
 from tallymill.streaming.faces import CaptureCounts, FaceAlerts
+from tallymill.streaming.job import StreamJob
 from tallymill.streaming.outputs import BatchFolders, KeyedTable, summing
 from tallymill.streaming.positions import PayloadDelivery, read_positions
 from tallymill.streaming.recommendations import DatedRecommendations, RecommendationLists
@@ -28,8 +30,10 @@ from tallymill.streaming.sources import Subscription, file_stream, from_kafka_re
 from tallymill.streaming.traffic import DeviceTotals, PassArchive
 from tests.support import assert_same_rows, lines_in, rows_of, run_sql, write_parquet
 
+EPOCH = datetime(1970, 1, 1)
 START = datetime(2024, 3, 1)
 MESSAGES = SCHEMAS["topic_messages"]
+TIMED_LINES = "sent_at timestamp_ntz, payload string"
 PASS = '{"HPHM":"A1","PUID":"7"}'
 
 
@@ -231,6 +235,67 @@ def test_the_last_emitted_count_of_a_window_is_its_whole_count(spark, inbox, fol
     assert {row[:2]: row[2] for row in emitted} == {row[:2]: row[2] for row in rows_of(job.result())}
 
 
+def process_batch(job: StreamJob, messages: list[tuple], schema: str) -> Location:
+    """Hand the messages to the job as its next batch, and return that batch's folder."""
+    with job.batches.publishing(len(job.batches.published)) as pending:
+        job.process(job.prepare(small_frame(job.spark, messages, schema)), pending)
+    return job.batches.published[-1]
+
+
+def window_counts(lines: list[tuple], seconds: int, window_seconds: int) -> Counter:
+    found, slide = Counter(), timedelta(seconds=seconds)
+    for sent_at, line in lines:
+        for back in range(window_seconds // seconds if line is not None else 0):
+            start = sent_at and EPOCH + ((sent_at - EPOCH) // slide - back) * slide
+            found.update((start, word) for word in line.lower().split(" "))
+    return found
+
+
+@pytest.mark.parametrize(("seconds", "window_seconds", "is_large"), [(2, 6, False), (2, 6, True), (3, 3, False)])
+def test_windows_are_whole_across_spans_and_for_odd_lines(spark, request, folder, seconds, window_seconds, is_large):
+    def assert_counts(rows, expected: dict) -> None:
+        assert Counter(rows_of(rows)) == Counter((*key, count) for key, count in expected.items())
+
+    if is_large:
+        request.getfixturevalue("as_if_large")
+        request.getfixturevalue("configure")(REWRITE_BYTES.key, 0)
+    border = counts.WINDOWS_PER_SPAN * window_seconds
+    near_borders = [EPOCH + timedelta(seconds=at + step / 2) for at in (-border, 0, border) for step in range(-14, 15)]
+    batches = [
+        [(moment, "a  A b") for moment in near_borders] + [(None, "a"), (EPOCH, None), (EPOCH, "")],
+        [],
+        [(moment, "a c") for moment in near_borders[::17]] * 2,
+        [(EPOCH + timedelta(seconds=border), "b")],
+    ]
+    job, so_far = counts.SlidingWordCounts(spark, folder, seconds, window_seconds), Counter()
+    for lines in batches:
+        emitted = job.batches.read_folders([process_batch(job, lines, TIMED_LINES) / "counts"], job.schema)
+        so_far.update(added := window_counts(lines, seconds, window_seconds))
+        assert_counts(emitted, {key: so_far[key] for key in added})
+    assert_counts(job.result(), so_far)
+
+
+@pytest.mark.parametrize("is_large", [False, True])
+def test_words_are_shuffled_per_slide_and_not_per_window(spark, request, folder, shuffles, is_large):
+    if is_large:
+        request.getfixturevalue("as_if_large")
+    job, line = counts.SlidingWordCounts(spark, folder, 2, 6), " ".join(map(str, range(100)))
+    for second in (10, 30):
+        process_batch(job, [(START + timedelta(seconds=second), line)], TIMED_LINES)
+    assert checkpoint(job.result()).count() == 600
+    assert max(shuffle.rows for shuffle in shuffles) == 200
+
+
+def test_a_folder_with_totals_per_window_is_continued(spark, folder):
+    job, lines = counts.SlidingWordCounts(spark, folder, 2, 6), [(START, "a b"), (START + timedelta(seconds=2), "a")]
+    stored = [(*key, count) for key, count in window_counts(lines[:1], 2, 6).items()]
+    with job.batches.publishing(0) as pending:
+        small_frame(spark, stored, job.schema).write.parquet(str(pending / "totals"))
+    process_batch(job, lines[1:], TIMED_LINES)
+    assert [row[1:] for row in rows_of(job.batches.read("counts", job.schema))] == [("a", 2), ("a", 2), ("a", 1)]
+    assert rows_of(job.result()) == sorted((*key, count) for key, count in window_counts(lines, 2, 6).items())
+
+
 def test_groups_that_share_a_position_table_each_get_their_own_messages(spark, inbox, folder, tmp_path):
     inbox.send("a", "bc")
     inbox.send("def")
