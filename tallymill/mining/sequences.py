@@ -5,6 +5,10 @@ all baskets does not fit. Here a history is cut into *blocks* of consecutive bas
 mask per frequent product. A *match* is a block, a pattern, and the mask of the baskets at which the pattern can
 end. An *opening* is a block, a pattern, and the mask of the baskets from which its next product may come.
 
+Only a *common* product, one in at least as many baskets as a pattern needs shoppers, can be frequent. Baskets are
+cut down to short *codes* of those before they are shuffled. How many there are depends on the purchases per shopper
+and on the support, not on the number of shoppers.
+
 A step is counted only if it also led to a frequent pattern from the pattern's parent. Each pattern carries those
 products as a *sieve* of 64 hashed bits, one for its last basket and one for later baskets.
 
@@ -18,12 +22,18 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallymill.functions.generators import once
 from tallymill.mining.baskets import MAX_BASKETS_PER_TASK, MIN_BASKETS_PER_TASK, least_count
 from tallymill.operators.joins import HotKeys, LookupTable
 from tallymill.operators.ordering import with_row_number
-from tallymill.plans.lineage import checkpoint
+from tallymill.plans.lineage import checkpoint, checkpoint_measuring
 from tallymill.plans.parallelism import tasks_for
 
+BASKET_ORDER = ("shopper_id", "bought_at", "basket_id")
+
+# The longest list of product names that is sent to every task, and searched for each purchase.
+MAX_CODES = 1_000
+
 # One bit per basket, leaving the sign bit of a bigint free.
 BLOCK_SIZE = 63
 BLOCK = ("shopper_id", "start", "products", "masks")
@@ -43,15 +53,15 @@ def mine_sequences(baskets: DataFrame, min_support: float, max_products: int) ->
     if max_products < 1:
         raise ValueError(f"a pattern has at least one product, got a limit of {max_products}")
     usable = baskets.dropna(subset=["shopper_id", "bought_at"]).where(F.size("products") > 0)
-    ordered, size = with_row_number(usable, ["shopper_id", "bought_at", "basket_id"], "position")
+    needed, common = _common_products(usable, min_support)
+    coded, names = _with_codes(usable, common)
+    ordered, size = with_row_number(coded, BASKET_ORDER, "position")
     histories = ordered.groupBy("shopper_id").agg(F.min("position").alias("first"), F.count("*").alias("baskets"))
     shoppers = LookupTable(histories, ["shopper_id"], load="baskets")
-    needed = least_count(min_support, shoppers.count)
 
-    purchases = shoppers.join_to(ordered).withColumn("pattern_text", F.explode("products"))
-    products = _frequent_products(purchases, needed)
+    products = _frequent_products(ordered, names, needed)
     tasks = tasks_for(baskets.sparkSession, size, MIN_BASKETS_PER_TASK, MAX_BASKETS_PER_TASK)
-    blocks = checkpoint(_to_blocks(products.join_to(purchases), tasks))
+    blocks = checkpoint(_to_blocks(shoppers.join_to(ordered), products, tasks))
     routes = [_ShortHistories(blocks.where(~F.col("is_long")))]
     if (shoppers.measured["heaviest"] or 0) > BLOCK_SIZE:
         routes.append(_LongHistories(blocks.where(F.col("is_long"))))
@@ -127,11 +137,43 @@ class _LongHistories(_Histories):
         return steps.select("shopper_id", *STEP).distinct().drop("shopper_id")
 
 
-def _frequent_products(purchases: DataFrame, needed: int) -> LookupTable:
+def _common_products(baskets: DataFrame, min_support: float) -> tuple[int, DataFrame]:
+    """How many shoppers a pattern needs, and the ``pattern_text`` of the products in at least as many baskets."""
+    keys = ["shopper_id", "pattern_text"]
+    purchases = baskets.select("shopper_id", F.explode("products").alias("pattern_text"))
+    counts = purchases.groupingSets([[key] for key in keys], *keys).count()
+    counts, measured = checkpoint_measuring(counts, shoppers=F.count("shopper_id"))
+    needed = least_count(min_support, measured["shoppers"])
+    return needed, counts.where(F.col("shopper_id").isNull() & (F.col("count") >= needed)).select("pattern_text")
+
+
+def _with_codes(baskets: DataFrame, common: DataFrame) -> tuple[DataFrame, LookupTable]:
+    """The baskets with codes for their ``common`` products and no others, and the ``pattern_text`` of each ``code``.
+
+    If the common products are too many to list, the baskets stay as they are, and a product's code is its name.
+    """
+    if common.count() > MAX_CODES:
+        return baskets, LookupTable(common.withColumn("code", F.col("pattern_text")), ["code"])
+
+    def code_of(name: Column) -> Column:
+        return F.array_position("names", name).cast("smallint")
+
+    listed = F.broadcast(common.agg(F.sort_array(F.collect_list("pattern_text")).alias("names")))
+    codes = F.sort_array(F.array_remove(F.transform("products", code_of), F.lit(0).cast("smallint")))
+    coded = baskets.crossJoin(listed).select(*BASKET_ORDER, once(codes).alias("products"))
+    names = common.crossJoin(listed).select("pattern_text", code_of(F.col("pattern_text")).alias("code"))
+    # Gaps are allowed, so a basket with nothing left changes no pattern.
+    filled = coded.where(F.size("products") > 0)
+    # Stored, because the sort that follows reads its input twice.
+    return checkpoint(filled), LookupTable(names, ["code"])
+
+
+def _frequent_products(baskets: DataFrame, names: LookupTable, needed: int) -> LookupTable:
     """The patterns of one product. Their ids rise with the name, and serve as the products' ids too."""
-    counts = purchases.groupBy("pattern_text").agg(F.count_distinct("shopper_id").alias("shoppers"))
-    frequent = counts.where(F.col("shoppers") >= needed).orderBy("pattern_text")
-    return LookupTable(frequent.withColumn("pattern", F.monotonically_increasing_id()), ["pattern_text"])
+    purchases = baskets.withColumn("code", F.explode("products"))
+    counts = purchases.groupBy("code").agg(F.count_distinct("shopper_id").alias("shoppers"))
+    frequent = names.join_to(counts.where(F.col("shoppers") >= needed), "left").orderBy("pattern_text")
+    return LookupTable(frequent.withColumn("pattern", F.monotonically_increasing_id()), ["code"])
 
 
 def _frequent_patterns(steps: DataFrame, needed: int, parents: LookupTable, products: LookupTable) -> LookupTable:
@@ -146,17 +188,18 @@ def _frequent_patterns(steps: DataFrame, needed: int, parents: LookupTable, prod
     return LookupTable(named.withColumn("pattern", F.monotonically_increasing_id()), ["pattern"])
 
 
-def _to_blocks(purchases: DataFrame, tasks: int) -> DataFrame:
+def _to_blocks(baskets: DataFrame, products: LookupTable, tasks: int) -> DataFrame:
     place = F.col("position") - F.col("first")
     bit = place % BLOCK_SIZE
     is_long = F.col("baskets") > BLOCK_SIZE
     block = ["shopper_id", "start", "is_long"]
+    placed = baskets.withColumns({"start": place - bit, "is_long": is_long, "bit": bit})
+    # A fixed number of partitions, because a block is little data but much work.
+    purchases = placed.repartition(tasks, "shopper_id", "start").withColumn("code", F.explode("products"))
     return (
-        purchases.withColumns({"start": place - bit, "is_long": is_long, "mask": _shifted(1, bit)})
-        # A fixed number of partitions, because a block is little data but much work.
-        .repartition(tasks, "shopper_id", "start")
+        products.join_to(purchases)
         .groupBy(*block, "pattern")
-        .agg(F.bit_or("mask").alias("mask"))
+        .agg(F.bit_or(_shifted(1, F.col("bit"))).alias("mask"))
         .groupBy(*block)
         .agg(F.collect_list(F.struct("pattern", "mask")).alias("held"))
         .select(*block, F.col("held.pattern").alias("products"), F.col("held.mask").alias("masks"))

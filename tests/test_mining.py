@@ -6,6 +6,7 @@ from itertools import combinations, product
 
 import pytest
 
+from tallymill.mining import sequences
 from tallymill.mining.baskets import least_count
 from tallymill.mining.itemsets import mine_itemsets
 from tallymill.mining.sequences import BLOCK_SIZE, mine_sequences
@@ -16,6 +17,10 @@ PRODUCTS = "abcd"
 SCHEMA = "basket_id bigint, shopper_id bigint, bought_at timestamp_ntz, products array<string>"
 
 
+def day(number: int) -> datetime:
+    return datetime(2024, 1, 1) + timedelta(number)
+
+
 def has_pattern(history: list[list[str]], pattern: tuple) -> bool:
     baskets = iter(history)
     return all(any(set(wanted) <= set(basket) for basket in baskets) for wanted in pattern)
@@ -54,6 +59,33 @@ def test_sequences_are_found_across_the_blocks_of_long_histories(spark, request,
     assert rows_of(found) == sorted(row for row in counted if row[2] >= 2)
 
 
+def test_rare_products_and_long_names_stay_out_of_the_shuffled_baskets(spark, shuffles):
+    names = [letter * 100 for letter in "abc"]
+    baskets = [(number, number % 10, day(number), [*names, f"rare{number}"]) for number in range(100)]
+    baskets += [(number, number % 10, day(number), [f"rare{number}"]) for number in range(100, 200)]
+    found = mine_sequences(small_frame(spark, baskets, SCHEMA), min_support=0.5, max_products=1)
+    assert rows_of(found) == [(name, 1, 10) for name in names]
+    moved = [shuffle for shuffle in shuffles if {"bought_at", "start"} & set(shuffle.columns)]
+    assert [shuffle.rows for shuffle in moved] == [100, 100]
+    assert all(shuffle.size < shuffle.rows * len(names[0]) for shuffle in moved)
+
+
+@pytest.mark.parametrize("max_codes", [1, 3])
+def test_shoppers_count_once_each_whatever_is_left_of_their_baskets(spark, monkeypatch, max_codes):
+    monkeypatch.setattr(sequences, "MAX_CODES", max_codes)
+    repeated = [(1, 1, day(1), ["é", "a"]), (2, 2, day(1), ["a", "é"]), (3, 3, day(1), ["a"])] * 2
+    others = [(4, 3, day(0), ["é", "of-two"]), (5, 1, day(2), ["of-two"]), (6, 4, day(0), ["rare"])]
+    of_one_shopper = [(number, 5, day(number), ["habit"]) for number in range(7, 12)]
+    skipped = [(12, None, day(0), ["of-two"]), (13, 6, None, ["of-two"]), (14, 7, day(0), []), (15, 8, day(0), None)]
+    baskets = small_frame(spark, repeated + others + of_one_shopper + skipped, SCHEMA)
+    assert rows_of(mine_sequences(baskets, 0.5, 3)) == [("a", 1, 3), ("a > a", 2, 3), ("é", 1, 3), ("é > a", 2, 3)]
+
+
+def test_no_pattern_is_found_without_a_common_product(spark):
+    baskets = [(number, number, day(0), [str(number)]) for number in range(4)]
+    assert mine_sequences(small_frame(spark, baskets, SCHEMA), 0.5, 3).isEmpty()
+
+
 def test_a_set_exactly_on_the_limit_is_frequent(spark):
     baskets = small_frame(spark, [(["a"],)] * 7 + [(["b"],)] * 6 + [([],)] * 87, "products array<string>")
     assert 0.07 * 100 > 7
