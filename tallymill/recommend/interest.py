recommend_table_upsert: rank only the click that is served

Symptom: recommend_table_upsert shuffled 49 MB for 29 MB of input.
Evidence: Each batch ranked a list for every account and goods clicked (about 39,000) and shuffled them all twice, to keep one per account (about 17,000).
Fix: The goods that have any candidate are found once from the dictionary. A batch keeps each account's last click on such goods, and ranks only that one. The id tables are broadcast only while they measure below the broadcast limit.
Effect: at 1 GB of input CPU 1006 -> 805 s, shuffle 1.76 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.24 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 186 -> 179 MB; at 6 GB of input CPU 2511 -> 1888 s, shuffle 9.28 -> 6.26 GB, spill 0.00 -> 0.00 GB, read 1.93 -> 1.52 GB, longest task 24 -> 15 s, peak JVM execution memory of a task 810 -> 763 MB; with hot keys, at 1 GB of input CPU 1007 -> 804 s, shuffle 1.73 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.23 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 186 -> 179 MB.

@@ -80,6 +80,13 @@ class InterestModel:
             .agg(F.sort_array(F.collect_list(ranking))["goods_id"].alias("ranked"))
         )
 
+    def goods_with_candidates(self) -> LookupTable:
+        """Each ``goods_id`` for which a click gets a ranked list. Histories decide only the order within a list."""
+        lists = self._lists.rows
+        scored = LookupTable(lists.where(F.col("total") > 0).select(F.col("goods_id").alias("other_id")), ["other_id"])
+        offers = lists.select("goods_id", F.explode("entries.other_id").alias("other_id"))
+        return LookupTable(scored.join_to(offers, "left_semi").select("goods_id").distinct(), ["goods_id"])
+
     def _candidates(self, clicks: DataFrame) -> DataFrame:
         pairs = self._outlines.join_to(clicks.select(self._owner, "goods_id").distinct(), "left")
         # A fixed number of partitions: each pair grows a hundredfold, which adaptive execution cannot foresee.

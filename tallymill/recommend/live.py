@@ -21,9 +21,13 @@ class LiveInterest:
     dictionary: StoredTable
     histories: StoredTable
 
+    def model_for(self, clicks: DataFrame) -> InterestModel:
+        """What these clicks need of the dictionary and of each account's newest history, as they are now."""
+        return InterestModel.of_newest(self._lists_for(clicks), self._histories_for(clicks))
+
     def ranked_lists(self, clicks: DataFrame) -> DataFrame:
         """``InterestModel.ranked_lists`` by each account's newest history."""
-        return InterestModel.of_newest(self._lists_for(clicks), self._histories_for(clicks)).ranked_lists(clicks)
+        return self.model_for(clicks).ranked_lists(clicks)
 
     def with_lists_as_of(self, clicks: DataFrame, moment: Column) -> DataFrame:
         """The clicks that have candidates, ``ranked`` by the account's newest history at the click's ``moment``.

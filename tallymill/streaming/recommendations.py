@@ -93,22 +93,32 @@ class DatedRecommendations(_ListPerClick):
 
 
 class RecommendationTable(_ClickJob):
-    """Keeps in ``serving`` the list for each account's last click that has one, by the time it was sent."""
+    """Keeps in ``serving`` the list for each account's last click that has one, by the time it was sent.
+
+    The dictionary alone tells which clicks have a list, so a batch ranks only one click per account.
+    """
 
     def __post_init__(self):
         super().__post_init__()
-        self._newest_first = [F.desc(name) for name in CLICK_ORDER]
-        newest = keeping_first(["account_id"], self._newest_first)
-        self._serving = KeyedTable(self.batches, "serving", SERVING_SCHEMA, newest)
+        self._newest = keeping_first(["account_id"], [F.desc(name) for name in CLICK_ORDER])
+        self._serving = KeyedTable(self.batches, "serving", SERVING_SCHEMA, self._newest)
+        # Found here, because a table made within a batch lasts only for that batch.
+        self._listed_goods = None if isinstance(self.model, LiveInterest) else self.model.goods_with_candidates()
 
     def process(self, batch: DataFrame, pending: Location) -> None:
-        # With one click left per account and goods, the join below has no repeated keys.
-        with cached(keeping_first(["account_id", "goods_id"], self._newest_first)(batch)) as clicks:
-            listed = clicks.withColumnRenamed("goods_id", "clicked_goods").join(
-                self.model.ranked_lists(clicks), ["account_id", "clicked_goods"]
-            )
-            recommended = F.array_join("ranked", ",").alias("recommended")
-            self._serving.upsert(listed.select("account_id", "clicked_goods", recommended, *CLICK_ORDER), pending)
+        if isinstance(self.model, LiveInterest):
+            with cached(batch) as clicks:
+                model = self.model.model_for(clicks)
+                self._serve(clicks, model, model.goods_with_candidates(), pending)
+        else:
+            self._serve(batch, self.model, self._listed_goods, pending)
 
     def result(self) -> DataFrame:
         return self._serving.read().drop(*CLICK_ORDER)
+
+    def _serve(self, clicks: DataFrame, model: InterestModel, listed_goods: LookupTable, pending: Location) -> None:
+        # With one click left per account, the join below has no repeated keys.
+        with cached(self._newest(listed_goods.join_to(clicks, "left_semi"))) as last:
+            listed = last.join(model.ranked_lists(last), "account_id")
+            recommended = F.array_join("ranked", ",").alias("recommended")
+            self._serving.upsert(listed.select("account_id", "clicked_goods", recommended, *CLICK_ORDER), pending)

@@ -15,7 +15,8 @@ from pyspark.errors import StreamingQueryException
 from tallymill.catalog import JOBS, sql_definition
 from tallymill.paths import Location
 from tallymill.plans.bounded import small_frame
-from tallymill.plans.lineage import checkpoint
+from tallymill.plans.lineage import checkpoint, temporary_checkpoints
+from tallymill.recommend.interest import InterestModel
 from tallymill.recommend.live import LiveInterest
 from tallymill.settings import REWRITE_BYTES
 from tallymill.sources.tables import SCHEMAS, BatchAppender, StoredTable
@@ -24,11 +25,11 @@ from tallymill.streaming.faces import CaptureCounts, FaceAlerts
 from tallymill.streaming.job import StreamJob
 from tallymill.streaming.outputs import BatchFolders, KeyedTable, summing
 from tallymill.streaming.positions import PayloadDelivery, read_positions
-from tallymill.streaming.recommendations import DatedRecommendations, RecommendationLists
+from tallymill.streaming.recommendations import DatedRecommendations, RecommendationLists, RecommendationTable
 from tallymill.streaming.replay import OFFSET_ORDER, replay_messages
 from tallymill.streaming.sources import Subscription, file_stream, from_kafka_records, open_messages
 from tallymill.streaming.traffic import DeviceTotals, PassArchive
-from tests.support import assert_same_rows, lines_in, rows_of, run_sql, write_parquet
+from tests.support import assert_same_rows, lines_in, rows_of, run_sql, write_parquet, write_tables
 
 EPOCH = datetime(1970, 1, 1)
 START = datetime(2024, 3, 1)
@@ -358,6 +359,39 @@ def test_changed_stores_reach_later_lists_and_batches_leave_no_checkpoints(spark
     assert set(shared.glob("*/rdd-*")) <= checkpoints
 
 
+def click_message(second: int, *clicks: str) -> tuple:
+    payload = " ".join(f'{{"Data":"0={click}"}}' for click in clicks)
+    return "t", 0, second, START + timedelta(seconds=second), payload or None
+
+
+def test_the_serving_table_ranks_one_click_per_account(spark, folder, configure, shuffles):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    dictionary = small_frame(spark, [(str(goods), "0:1,1:1") for goods in range(20)], SCHEMAS["goods_similarity"])
+    model = InterestModel.of_newest(dictionary, small_frame(spark, [], SCHEMAS["user_traces"]))
+    job = RecommendationTable(spark, folder, model)
+    process_batch(job, [click_message(goods, f"5:{goods}", f"6:{19 - goods}") for goods in range(20)], MESSAGES)
+    assert rows_of(job.result()) == [(5, "19", "0,1"), (6, "0", "0,1")]
+    assert max(shuffle.rows for shuffle in shuffles if "ranked" in shuffle.columns) == 2
+
+
+@pytest.mark.parametrize("route", ["small", "large", "live"])
+def test_clicks_that_are_late_or_have_no_candidates_replace_no_list(spark, request, folder, tmp_path, route):
+    if route == "large":
+        request.getfixturevalue("as_if_large")
+    # 3, 4 and 5 offer only goods without a positive divisor, and 2 is listed twice.
+    lists = [("1", "2:1,3:1,4:1"), ("2", "1:1"), ("2", "9:1"), ("3", "4:1,5:1,9:1"), ("4", "9:1,9:-1"), ("5", "junk")]
+    tables = {"goods_similarity": [*lists, ("6", "1:-1"), (None, "1:1")], "user_traces": [(1, 10, "4:order", None)]}
+    live = LiveInterest(*(StoredTable(write_tables(tmp_path, tables), name) for name in tables))
+    frames = (small_frame(spark, rows, SCHEMAS[name]) for name, rows in tables.items())
+    job = RecommendationTable(spark, folder, live if route == "live" else InterestModel.of_newest(*frames))
+    first = [click_message(5, "10:2", "10:1", "11:1"), click_message(6, "10:3", "10:4", "10:5", "10:9", "12:3")]
+    second = [click_message(1, "10:2", "13:2"), click_message(7, "11:6", "11:3"), click_message(8)] * 2
+    for messages in (first, second):
+        with temporary_checkpoints():
+            process_batch(job, messages, MESSAGES)
+    assert rows_of(job.result()) == [(10, "1", "3,2"), (11, "6", "1"), (13, "2", "1")]
+
+
 @pytest.mark.parametrize("text_files", [1, 3])
 def test_a_log_ordered_by_topic_is_replayed_in_several_filled_batches(spark, inbox, folder, tmp_path, text_files):
     for topic in ["face"] * 7 + ["text"] * text_files:
